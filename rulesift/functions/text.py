@@ -40,7 +40,9 @@ def strip_sql(expression: str) -> str:
 def tidy_sql(expression: str) -> str:
     """``expression`` with single inner spaces, no outer ones, and a-z in upper case."""
     spaced = f"trim(regexp_replace({expression}, '[{WHITE_SPACE}]+', ' '))"
-    return f"translate({spaced}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    tidied = f"translate({spaced}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    needs_it = f"{expression} != '' AND {expression} RLIKE '[^!-`]'"
+    return f"if({needs_it}, {tidied}, {expression})"
 
 
 def text(name: str) -> Column:

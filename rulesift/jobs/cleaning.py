@@ -48,7 +48,7 @@ def write_tsv(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Export the voters as TSV, setting aside rows that it can't hold, and read the lines back."""
     output = output or new_folder(spark, "export")
     voters = read_voters(spark, data_dir)
-    tsv.write_tsv(spread(voters), f"{output}/rows", rejects=f"{output}/set_aside")
+    tsv.write_tsv(voters, f"{output}/rows", rejects=f"{output}/set_aside")
     written = tsv.read_written_lines(spark, f"{output}/rows", voters.columns)
     row_id = F.substring_index("line_text", lines.SEPARATOR, 1).try_cast("long")
     return written.select(row_id.alias("row_id"), "line_text")
@@ -56,7 +56,8 @@ def write_tsv(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's lines without any copy of its header."""
-    return lines.drop_header_rows(*tsv.read_with_header(spark, table_path(data_dir, "extract_lines")))
+    raw, header = tsv.read_with_header(spark, table_path(data_dir, "extract_lines"))
+    return lines.drop_header_rows(raw, header)
 
 
 def wellformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

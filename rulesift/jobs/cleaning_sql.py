@@ -45,7 +45,8 @@ DROP_HEADER_ROWS = """SELECT line_id, file_name, line_text FROM extract_lines
 
 WELLFORMED_ROWS = f"SELECT * FROM snapshot_lines WHERE {_N_FOUND} = {len(FIELDS)}"
 
-MALFORMED_ROWS = f"SELECT *, {_N_FOUND} AS n_found FROM snapshot_lines WHERE n_found <> {len(FIELDS)}"
+MALFORMED_ROWS = f"""SELECT *, {_N_FOUND} AS n_found FROM snapshot_lines
+    WHERE n_found <> {len(FIELDS)}"""
 
 ROW_COUNTS = statement(
     SNAPSHOT_ROWS,
@@ -62,7 +63,8 @@ SELECT_KEPT = statement(
     rows(),
     profile("rec", NOTHING_DENIED),
     """kept AS (
-        SELECT coalesce(list(pos ORDER BY pos), []) AS places FROM judged WHERE verdict = 'kept')""",
+        SELECT coalesce(list(pos ORDER BY pos), []) AS places
+        FROM judged WHERE verdict = 'kept')""",
     """SELECT row_id, len(places)::INT AS n_kept,
            coalesce(array_to_string(list_select(v, places), chr(9)), '') AS kept_values
     FROM rec, kept""",

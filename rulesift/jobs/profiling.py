@@ -69,13 +69,13 @@ def profile_table(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the dictionary of values of the cleaned fields as a table, and return it as read back."""
+    """Save the values of the cleaned fields with their counts, and read the table back."""
     dictionary = profiling.value_frequencies(read_voters(spark, data_dir), CLEANED)
     return tables.write_report(dictionary, output or new_folder(spark, "dictionary"))
 
 
 def profile_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each field per county, to find offices that leave it empty or always fill it alike."""
+    """Profile each field per county, to find offices that leave it empty or never vary it."""
     others = [name for name in FIELDS if name != "county_id"]
     return profiling.profile_by(read_voters(spark, data_dir), "county_id", others)
 

@@ -77,8 +77,8 @@ REDUNDANT_COLUMNS = statement(
     FROM judged j JOIN field f ON f.pos = j.pos - 1 WHERE verdict = 'redundant'""",
 )
 
-_TABLE_PROFILE = f"""{FIELD}, {rows(columns=["row_id", *FIELDS])},
-{profile("rec", "SELECT pos + 1 AS pos, name, denied FROM field UNION SELECT 1, 'row_id', false")}"""
+_ID_AND_FIELDS = "SELECT pos + 1 AS pos, name, denied FROM field UNION SELECT 1, 'row_id', false"
+_TABLE_PROFILE = f"{FIELD}, {rows(columns=['row_id', *FIELDS])}, {profile('rec', _ID_AND_FIELDS)}"
 
 UNINFORMATIVE_COLUMNS = statement(
     _TABLE_PROFILE,

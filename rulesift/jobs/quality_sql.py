@@ -24,7 +24,8 @@ def _listed(dependencies: Sequence[Dependency]) -> str:
         str((number, [FIELDS.index(name) + 1 for name in each.lhs], each.rhs))
         for number, each in enumerate(dependencies)
     )
-    return f"dep AS (SELECT *, list_position({FIELDS}, rhs) AS r FROM (VALUES {values}) t(id, l, rhs))"
+    return f"""dep AS (
+    SELECT *, list_position({FIELDS}, rhs) AS r FROM (VALUES {values}) t(id, l, rhs))"""
 
 
 PRUNE_IMPLIED = statement(

@@ -7,7 +7,7 @@
 ``voter_updates``
     The change feed since ``voters`` was taken; see :mod:`rulesift.operators.changes`.
 ``fd_candidates``, ``declared_rules``
-    Dependencies ``cand_id, lhs, rhs`` to score, and ``rule_id, kind, lhs, rhs`` that stewards claim.
+    Dependencies ``cand_id, lhs, rhs`` to score, and stewards' rules ``rule_id, kind, lhs, rhs``.
 ``code_book``
     The published labels of codes: ``left_col, right_col, left_value, right_value``.
 ``review_labels``

@@ -125,12 +125,12 @@ def dependency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How nearly each cleaned field determines each other one."""
-    return pairwise.dependency_matrix(spread(read_voters(spark, data_dir)), CLEANED)
+    return pairwise.dependency_matrix(read_voters(spark, data_dir), CLEANED)
 
 
 def approx_dependency_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all pairs of cleaned fields for likely dependencies, from estimated counts."""
-    return estimates.approx_dependency_screen(spread(read_voters(spark, data_dir)), CLEANED)
+    return estimates.approx_dependency_screen(read_voters(spark, data_dir), CLEANED)
 
 
 def approx_row_error(spark: SparkSession, data_dir: str) -> DataFrame:

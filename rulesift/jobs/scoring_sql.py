@@ -48,7 +48,9 @@ DISTINCT_RHS_VALUES = statement(
     _SCORED, f"SELECT id AS cand_id, {GROUP_COLUMNS}, b AS rhs_value FROM cell"
 )
 
-SOFT_SCORES = statement(_SCORED, "SELECT id AS cand_id, n_groups, n_peak, p_peak, p_min FROM scored")
+SOFT_SCORES = statement(
+    _SCORED, "SELECT id AS cand_id, n_groups, n_peak, p_peak, p_min FROM scored"
+)
 
 DELTA_SCORES = statement(_SCORED, DISTANCES, "SELECT id AS cand_id, dist AS max_dist FROM distance")
 

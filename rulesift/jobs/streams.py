@@ -58,8 +58,8 @@ def stream_code_violations_daily(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Daily counts of arriving records whose labels disagree with the code book."""
-    code_book, path = read_table(spark, data_dir, "code_book"), output or new_folder(spark, "monitor")
-    monitor = profiles.CodeViolationMonitor(path, code_book, FIELDS)
+    path = output or new_folder(spark, "monitor")
+    monitor = profiles.CodeViolationMonitor(path, read_table(spark, data_dir, "code_book"), FIELDS)
     return _follow_updates(spark, data_dir, monitor, monitor.book.columns)
 
 

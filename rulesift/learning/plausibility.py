@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from rulesift.dependency import MAX_LHS, Candidates, Dependency, closure, columns_of, numbered
+from rulesift.dependency import Candidates, Dependency, closure, columns_of, numbered
 from rulesift.learning.classifier import fit_and_score
 from rulesift.operators.columns import WEIGHT
 from rulesift.operators.contingency import pair_counts
@@ -28,9 +28,11 @@ def _groupings(search: Search, sides: Sequence[tuple[str, ...]]) -> dict[tuple[s
     return {sides[row.cand_id]: row for row in groupings.collect()}
 
 
-def _features(claim: Dependency, left: Row, right: Row, n_rows: int, order: Sequence[str]) -> list:
+def _features(
+    claim: Dependency, n_groups: int, right: Row, n_rows: int, order: Sequence[str]
+) -> list[float]:
     """What a dependency looks like, leaving out whether it holds, as declared ones may not."""
-    n_tests = n_rows - left.n_groups
+    n_tests = n_rows - n_groups
     dominance = right.n_largest / n_rows
     right_words = set(claim.rhs.split("_")[:-1])
     return [
@@ -39,46 +41,48 @@ def _features(claim: Dependency, left: Row, right: Row, n_rows: int, order: Sequ
         dominance,
         # About this many rows would break the dependency if the two sides were unrelated.
         math.log1p(n_tests * (1 - dominance)),
-        math.log(left.n_groups / right.n_groups),
+        math.log(n_groups / right.n_groups),
         math.log(min(abs(order.index(name) - order.index(claim.rhs)) for name in claim.lhs)),
         float(any(right_words & set(name.split("_")) for name in claim.lhs)),
     ]
 
 
-def judge_dependencies(
-    df: DataFrame, rules: Candidates, columns: Sequence[str] = (), max_lhs: int = MAX_LHS
-) -> DataFrame:
+def judge_dependencies(df: DataFrame, rules: Candidates, columns: Sequence[str] = ()) -> DataFrame:
     """``lhs, rhs, declared, real_score, verdict, dep_rank`` for each minimal exact dependency.
 
-    The search covers ``columns`` and all that ``rules`` name. The declared rules, and findings that
-    follow from them, are examples of real rules. The other findings are mostly accidents and serve
-    as counterexamples, as is usual where only one class has labels. A finding that scores at least
-    one half resembles the rules more than the rest, and gets the verdict 'rule', else 'accident'.
+    The search covers ``columns`` and all that ``rules`` name, with left sides as long as theirs. A
+    finding is ``declared`` if it follows from the rules. The rules are the examples of real ones.
+    Undeclared findings are mostly accidents and serve as counterexamples, as is usual where only
+    one class has labels. The verdict is 'rule' for a finding that is declared or scores at least
+    one half, and so resembles the rules more than the rest; otherwise it is 'accident'.
     """
     stated = {rule.in_order(df.columns) for rule in numbered(rules).values() if not rule.is_trivial}
     searched = [name for name in df.columns if name in {*columns, *columns_of(stated)}]
-    with Search(df, searched, max_lhs) as search:
-        found = set(search.hard())
-        claims = sorted(found | stated) if search.n_rows else []
-        sides = sorted({side for claim in claims for side in (claim.lhs, (claim.rhs,))})
-        grouping = _groupings(search, sides)
+    with Search(df, searched, max((len(rule.lhs) for rule in stated), default=1)) as search:
+        found = search.hard()
+        sides = {rule.lhs for rule in stated} | {(name,) for name in searched}
+        grouping = _groupings(search, sorted(sides))
+    n_groups = found | {rule: grouping[rule.lhs].n_groups for rule in stated if grouping}
 
     facts = {
         claim: (
             claim in found,
+            claim in stated,
             claim.rhs in closure(claim.lhs, stated),
-            _features(claim, grouping[claim.lhs], grouping[claim.rhs,], search.n_rows, df.columns),
+            _features(claim, size, grouping[(claim.rhs,)], search.total_weight, df.columns),
         )
-        for claim in claims
+        for claim, size in sorted(n_groups.items())
     }
-    table = dependency_table(df.sparkSession, facts, "found boolean, label boolean, x array<double>")
-    examples = table.coalesce(1).withColumn("features", array_to_vector(F.col("x")))
-    scored = fit_and_score(examples, examples.where("found"), "real_score", _PENALTY, balance=True)
+    fields = "found boolean, label boolean, declared boolean, features array<double>"
+    claims = dependency_table(df.sparkSession, facts, fields).coalesce(1)
+    claims = claims.withColumn("features", array_to_vector(F.col("features")))
+    examples = claims.where("label OR NOT declared")
+    scored = fit_and_score(examples, claims.where("found"), "real_score", _PENALTY, balance=True)
     return scored.select(
         "lhs",
         "rhs",
-        F.col("label").alias("declared"),
+        "declared",
         "real_score",
-        F.when(F.col("real_score") >= 0.5, "rule").otherwise("accident").alias("verdict"),
+        F.expr("if(declared OR real_score >= 0.5, 'rule', 'accident')").alias("verdict"),
         F.row_number().over(Window.orderBy(F.desc("real_score"), "lhs", "rhs")).alias("dep_rank"),
     )

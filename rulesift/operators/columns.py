@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,22 +59,22 @@ def as_text(
     return df.selectExpr(*map(quoted, carry), *cells)
 
 
+def _rewrite(df: DataFrame, columns: Sequence[str], rule: Callable[[str], str]) -> DataFrame:
+    """Apply ``rule``, which maps SQL to SQL, to ``columns`` and leave the others alone."""
+    chosen = set(map(quoted, columns))
+    names = map(quoted, df.columns)
+    return df.selectExpr(*(f"{rule(name)} AS {name}" if name in chosen else name for name in names))
+
+
 def trim_fields(df: DataFrame, skip_first: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Strip outer white space from the fields, which are all columns outside ``carry``."""
     fields = [name for name in df.columns if name not in carry]
-    trimmed = set(fields[1:] if skip_first else fields)
-    return df.selectExpr(
-        *(
-            f"{strip_sql(quoted(name))} AS {quoted(name)}" if name in trimmed else quoted(name)
-            for name in df.columns
-        )
-    )
+    return _rewrite(df, fields[1:] if skip_first else fields, strip_sql)
 
 
 def tidy_fields(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` as text in which the case of a-z and the layout of white space don't show."""
-    names = chosen_columns(df, columns)
-    return df.selectExpr(*(f"{tidy_sql(text_sql(name))} AS {quoted(name)}" for name in names))
+    """Rewrite ``columns`` so that the case of a-z and the layout of white space don't show."""
+    return _rewrite(df, chosen_columns(df, columns), tidy_sql)
 
 
 def collapse_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -112,8 +112,11 @@ def _tiles(values: DataFrame) -> DataFrame:
         .agg(
             F.min_by("members", "block").alias("lefts"),
             F.max_by("members", "block").alias("rights"),
+            F.count("*").alias("n_filled_blocks"),
         )
-        .select(*key, "lefts", "rights", (F.col("low") == F.col("high")).alias("diagonal"))
+        .withColumn("diagonal", F.col("low") == F.col("high"))
+        .where("diagonal OR n_filled_blocks = 2")
+        .select(*key, "lefts", "rights", "diagonal")
     )
 
 

@@ -14,7 +14,9 @@ from rulesift.operators.scoring import soft_scores
 from rulesift.sources.tables import local_table
 
 
-def profile_drift(old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def profile_drift(
+    old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
     """``col_name, n_added, n_removed, distance``: how each column's values changed.
 
     ``distance`` is the total variation distance of the two distributions, from 0 to 1. It is null

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Candidates, numbered
-from rulesift.functions.text import text_sql
 from rulesift.operators.columns import chosen_columns
 from rulesift.operators.contingency import (
     count_pairs,
@@ -19,6 +18,7 @@ from rulesift.operators.contingency import (
     group_sizes,
     summarize_groups,
 )
+from rulesift.operators.pairwise import partial_joint_counts
 from rulesift.operators.profiling import name_at, sum_per_column, unpivot
 from rulesift.operators.sampling import SEED, sample_rows
 from rulesift.operators.scoring import soft_scores
@@ -76,24 +76,14 @@ def approx_dependency_screen(
 ) -> DataFrame:
     """``lhs, rhs, strength``: estimated distinct left values over distinct pairs, at most 1.
 
-    The true ratio is 1 exactly when ``lhs`` determines ``rhs``. The columns stand in a ring, and
-    each is sketched with itself and the half of the ring after it, which covers every pair.
+    The true ratio is 1 exactly when ``lhs`` determines ``rhs``.
     """
     names = chosen_columns(df, columns)
-    steps = range(len(names) // 2 + 1)
-    hashes = ", ".join(f"xxhash64({text_sql(name)})" for name in names)
-    partners = (f"ring[(place + {step}) % {len(names)}]" for step in steps)
-    sketches = (f"hll_sketch_agg(xxhash64(own, {partner}), {precision})" for partner in partners)
-    estimates = (
-        df.selectExpr(f"array({hashes}) AS ring")
-        .selectExpr("ring", "posexplode(ring) AS (place, own)")
-        .groupBy("place")
-        .agg(*(F.expr(f"hll_sketch_estimate({sketch})") for sketch in sketches))
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("value_a", "value_b"), precision)
+    pairs = partial_joint_counts(df, names).groupBy("place_a", "place_b")
     n_distinct = {
-        frozenset([names[place], names[(place + step) % len(names)]]): estimate
-        for place, *counts in estimates.collect()
-        for step, estimate in enumerate(counts)
+        frozenset([names[a], names[b]]): estimate
+        for a, b, estimate in pairs.agg(F.hll_sketch_estimate(sketch)).collect()
     }
     rows = [
         (lhs, rhs, min(1.0, n_distinct[frozenset([lhs])] / n_distinct[frozenset([lhs, rhs])]))
@@ -140,7 +130,8 @@ def approx_row_error(
 
     hits = F.col("hits")
     spared = (hits < _TRUSTED_SAMPLE) | (F.col("_luck") * hits / rate < rows_per_group)
-    members = lookup_join(observations.withColumn("digest", digest), picked, ["digest"], stored=True)
+    keyed = observations.withColumn("digest", digest)
+    members = lookup_join(keyed, picked, ["digest"], stored=True)
     groups = summarize_groups(count_pairs(members.where(spared))).withColumn("digest", digest)
     error = 1 - F.col("n_majority") / F.col("n_group")
     return (

@@ -2,33 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched, combinations_with_replacement, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulesift.dependency import Dependency
 from rulesift.functions.aggregates import total_bits
+from rulesift.functions.text import text_sql
 from rulesift.operators.columns import chosen_columns
-from rulesift.operators.contingency import pair_counts
 from rulesift.operators.profiling import name_at
+from rulesift.sources.tables import is_columnar
+
+_COLUMNS_PER_BAND = 9
+_BATCHES_PER_COUNT = 10
+_JOINT_COUNTS = "place_a int, place_b int, value_a string, value_b string, n_rows long"
+
+
+def _count_tile(
+    df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Count some pairs of columns within runs of rows, as integer codes rather than as text."""
+    places = sorted({place for pair in pairs for place in pair})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in batched(batches, _BATCHES_PER_COUNT):
+            cells = pa.Table.from_batches(run).columns
+            coded = {p: each.combine_chunks().dictionary_encode() for p, each in zip(places, cells)}
+            codes = {p: each.indices.to_numpy().astype(np.int64) for p, each in coded.items()}
+            for a, b in pairs:
+                keys, counts = np.unique(codes[a] << 32 | codes[b], return_counts=True)
+                yield pa.record_batch(
+                    {
+                        "place_a": np.full(len(keys), a, dtype=np.int32),
+                        "place_b": np.full(len(keys), b, dtype=np.int32),
+                        "value_a": coded[a].dictionary.take(keys >> 32),
+                        "value_b": coded[b].dictionary.take(keys & 0xFFFFFFFF),
+                        "n_rows": counts,
+                    }
+                )
+
+    cells = df.selectExpr(*(f"{text_sql(columns[place])} AS c{place}" for place in places))
+    return cells.mapInArrow(count, _JOINT_COUNTS)
+
+
+def partial_joint_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``place_a <= place_b, value_a, value_b, n_rows`` before any shuffle, so keys may repeat.
+
+    A column is also paired with itself. The columns of a columnar table are dealt into bands, and
+    the pairs between two bands come from a scan of just those.
+    """
+    n_bands = math.ceil(len(columns) / _COLUMNS_PER_BAND) if is_columnar(df) else 1
+    bands = [range(start, len(columns), n_bands) for start in range(n_bands)]
+    tiles = [
+        sorted({(min(pair), max(pair)) for pair in product(first, second)})
+        for first, second in combinations_with_replacement(bands, 2)
+    ]
+    tiles.sort(key=len, reverse=True)
+    return reduce(DataFrame.union, (_count_tile(df, columns, tile) for tile in tiles))
 
 
 def _joint_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``place_a <= place_b, value_a, value_b, n_rows``. A column is also paired with itself."""
-    width = len(columns)
-    pairs = {
-        a * width + b: Dependency(columns[a], columns[b])
-        for a, b in combinations_with_replacement(range(width), 2)
-    }
-    return pair_counts(df, pairs).selectExpr(
-        f"cast(cand_id div {width} AS int) AS place_a",
-        f"cast(cand_id % {width} AS int) AS place_b",
-        "x1 AS value_a",
-        "rhs_value AS value_b",
-        "n_rows",
-    )
+    """:func:`partial_joint_counts` summed up. They are combined already, so they go unchanged."""
+    cell = ["place_a", "place_b", "value_a", "value_b"]
+    parts = partial_joint_counts(df, columns).repartition(*cell)
+    return parts.groupBy(*cell).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def dependency_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -50,7 +92,7 @@ def dependency_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> Da
         .groupBy("lhs", "value")
         .agg(F.expr(f"array({majorities})").alias("majorities"))
         .selectExpr(
-            "lhs", "majorities[lhs] AS n_group", "posexplode(majorities) AS (rhs, n_majority)"
+            "lhs", "majorities[lhs] AS n_group", "posexplode_outer(majorities) AS (rhs, n_majority)"
         )
     )
     size, majority = F.col("n_group"), F.col("n_majority")

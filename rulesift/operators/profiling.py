@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rulesift.functions.aggregates import most_frequent
 from rulesift.functions.text import names_array, text_sql
 from rulesift.operators.columns import chosen_columns, require_columns
-from rulesift.sources.tables import is_columnar, local_table, spread
+from rulesift.sources.tables import is_columnar, local_table
 
 COLUMNS_PER_SCAN = 12
 

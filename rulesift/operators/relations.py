@@ -78,8 +78,8 @@ def value_inclusion(
         .groupBy("words")
         .count()
         .withColumn("places", F.expr(f"filter(sequence(0, {len(names)}), place -> {has_bit})"))
-        .withColumn("place", F.explode("places"))
-        .withColumn("within", F.explode("places"))
+        .withColumn("place", F.explode_outer("places"))
+        .withColumn("within", F.explode_outer("places"))
         .groupBy("place", "within")
         .agg(F.sum("count").alias("n_shared"))
     )

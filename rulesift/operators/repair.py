@@ -22,7 +22,7 @@ from rulesift.operators.rules import departures
 def apply_changes(
     df: DataFrame, changes: DataFrame, columns: Iterable[str], row_id: str = "row_id"
 ) -> DataFrame:
-    """``df`` with the change log applied to ``columns``. Other cells stay as they are, nulls too."""
+    """``df`` with the change log applied to ``columns``. Other cells stay, even null ones."""
     slots = {name: f"_new{place}" for place, name in enumerate(dict.fromkeys(columns))}
     if not slots:
         return df

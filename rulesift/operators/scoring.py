@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulesift.dependency import Candidates, Dependency, columns_of, numbered
+from rulesift.dependency import Candidates, Dependency, numbered
 from rulesift.functions.aggregates import total_bits
 from rulesift.functions.text import text_sql
 from rulesift.operators.columns import tidy_fields
 from rulesift.operators.contingency import (
+    count_pairs,
     distinct_rhs_values,
     expand_candidates,
     group_key,
@@ -93,7 +94,7 @@ def high_peak_scores(df: DataFrame, candidates: Candidates, tau: float, weight:
 
 
 def broken_candidates(df: DataFrame, candidates: Candidates, delta: int = 0) -> set[int]:
-    """The ids of the candidates with two right values more than ``delta`` edits apart in a group."""
+    """The ids of the candidates with a group whose values lie over ``delta`` edits apart."""
     by_id = numbered(candidates)
     if not by_id:
         return set()
@@ -172,11 +173,16 @@ def numeric_delta_scores(df: DataFrame, candidates: Candidates, tolerance: int =
 
 
 def scores_after_text_cleanup(df: DataFrame, candidates: Candidates) -> DataFrame:
-    """``cand_id, n_off_raw, n_off_clean``: offending rows with and without case and spacing."""
-    by_id = numbered(candidates)
-    raw = soft_scores(df, by_id).select("cand_id", F.col("n_off").alias("n_off_raw"))
-    clean = soft_scores(tidy_fields(df, columns_of(by_id)), by_id)
-    return raw.join(clean.select("cand_id", F.col("n_off").alias("n_off_clean")), "cand_id")
+    """``cand_id, n_off_raw, n_off_clean``: offending rows with and without case and spacing.
+
+    It is the pair counts that get cleaned and merged, so a repeated value is cleaned once.
+    """
+    raw = pair_counts(df, candidates)
+    clean = count_pairs(tidy_fields(raw, [*left_values(raw), "rhs_value"]), weight="n_rows")
+    before, after = (score_groups(summarize_groups(counts)) for counts in (raw, clean))
+    return before.selectExpr("cand_id", "n_off AS n_off_raw").join(
+        after.selectExpr("cand_id", "n_off AS n_off_clean"), "cand_id"
+    )
 
 
 def counterexamples(df: DataFrame, candidates: Candidates, row_id: str = "row_id") -> DataFrame:

@@ -20,6 +20,9 @@ from rulesift.operators.scoring import broken_candidates
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table, spread
 
+# So few observations are grouped sooner in one task than they are shuffled.
+_OBSERVATIONS_FOR_ONE_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class _Outcome:
@@ -41,21 +44,25 @@ def _run(
     key: str | None,
 ) -> _Outcome:
     alive = numbered(candidates)
-    stages = range(1, len(fractions) + 1)
     drawn = nested_samples(df, fractions, seed, key, stage="_stage")
     samples = materialize(spread(as_text(drawn, columns_of(alive), carry=["_stage"])))
     newcomers = dict(samples.groupBy("_stage").count().collect())
-    tables = {stage: samples.where(F.col("_stage") <= stage) for stage in sorted(newcomers)}
-    tables[len(fractions) + 1] = spread(df)
+    sizes = list(accumulate(newcomers.get(stage + 1, 0) for stage in range(len(fractions))))
 
     refuted_in: dict[int, int] = {}
-    for stage, rows in tables.items():
+    for stage in [*sorted(newcomers), len(fractions) + 1]:
         if not alive:
             break
+        if stage > len(fractions):
+            rows = spread(df)
+        else:
+            rows = samples.where(F.col("_stage") <= stage)
+            if sizes[stage - 1] * len(alive) <= _OBSERVATIONS_FOR_ONE_TASK:
+                rows = rows.coalesce(1)
         for number in broken_candidates(rows, alive, delta):
             refuted_in[number] = stage
             del alive[number]
-    return _Outcome(list(accumulate(newcomers.get(stage, 0) for stage in stages)), refuted_in)
+    return _Outcome(sizes, refuted_in)
 
 
 def sample_cascade(

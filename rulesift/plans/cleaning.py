@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rulesift.concurrency import side_by_side
 from rulesift.operators.columns import require_columns, select_columns, trim_fields
 from rulesift.operators.lines import (
     drop_header_rows,
@@ -35,6 +37,13 @@ class Layout:
     def __post_init__(self) -> None:
         require_columns(self.columns, self.deny)
 
+    @classmethod
+    def of(cls, header: str | None) -> Layout:
+        """The layout that a header line announces."""
+        if header is None:
+            raise ValueError("there is no line to take the column names from")
+        return cls(header_fields(header))
+
     def rows(self, lines: DataFrame, header: str | None, carry: Sequence[str] = ()) -> DataFrame:
         """The well-formed lines that aren't headers, as rows trimmed from the second field on."""
         data = drop_header_rows(wellformed_rows(lines, len(self.columns)), header, padded=True)
@@ -81,9 +90,7 @@ def clean_table(
 ) -> DataFrame:
     """Clean raw lines without saving anything. ``columns`` defaults to those of the first line."""
     header = find_header(lines, columns and len(columns))
-    if columns is None and header is None:
-        raise ValueError("there are no lines to take the column names from")
-    layout = Layout(columns or header_fields(header), deny, start)
+    layout = Layout(columns or Layout.of(header).columns, deny, start)
     rows = layout.rows(spread(lines), header)
     return select_columns(rows, layout.kept(layout.profile(rows)))
 
@@ -99,14 +106,15 @@ def clean_file(
     if not output:
         raise ValueError("the output path is empty")
     lines, header = read_with_header(spark, source, len(layout.columns))
-    write_report(malformed_rows(lines, len(layout.columns)), f"{output}/rejected")
-
+    rejected = malformed_rows(lines, len(layout.columns))
     rows = layout.rows(lines if single_file else spread(lines), header)
-    profile = layout.profile(rows)
+    save_rejected = partial(write_report, rejected, f"{output}/rejected")
+    profile, _ = side_by_side(spark, [partial(layout.profile, rows), save_rejected])
     write_report(profile_report(spark, profile).coalesce(1), f"{output}/profile")
 
     kept = layout.kept(profile)
-    spelling = dict(zip(layout.columns, layout.columns if header is None else header_fields(header)))
+    as_spelt = layout.columns if header is None else header_fields(header)
+    spelling = dict(zip(layout.columns, as_spelt, strict=True))
     cleaned = CleanedFile(f"{output}/rows", kept, [spelling[name] for name in kept])
     write_tsv(select_columns(rows, kept), cleaned.path, single_file, header=cleaned.header)
     return cleaned

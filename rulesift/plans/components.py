@@ -52,10 +52,11 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     ``links`` has two nodes ``a`` and ``b`` of any ordered type. Rows that differ in the columns
     ``within`` belong to separate graphs. Links from a node to itself are ignored.
     """
-    edges = links.where("a != b").selectExpr(*within, "greatest(a, b) AS high", "least(a, b) AS low")
-    for contract in cycle([_large_star, _small_star]):
+    proper = links.where("a != b")
+    edges = proper.selectExpr(*within, "greatest(a, b) AS high", "least(a, b) AS low")
+    for step in cycle([_large_star, _small_star]):
         edges = materialize(edges.distinct())
         if _are_stars(edges, within):
             break
-        edges = contract(edges, within)
+        edges = step(edges, within)
     return edges.selectExpr(*within, "stack(2, high, low) AS node", "low AS root").distinct()

@@ -8,9 +8,11 @@ dependency and null for a delta one; ``max_dist`` is 0 for a hard one and null f
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rulesift.concurrency import side_by_side
 from rulesift.dependency import DELTA, MAX_LHS, TAU, Dependency
 from rulesift.operators.columns import first_columns
 from rulesift.operators.sampling import limit_rows
@@ -97,11 +99,15 @@ def discover_all(
     Hard findings prune the other two searches; soft and delta findings don't prune each other.
     """
     with Search(df, columns, max_lhs) as search:
-        exact = search.hard() if hard else []
-        soft = None if tau is None else search.soft(tau, score, exact)
-        nothing_to_add = delta is None or (hard and delta == 0)
-        close = None if nothing_to_add else search.delta(delta, exact)
-    return _findings(df.sparkSession, exact, soft, close)
+        exact = search.hard() if hard else {}
+        further = {}
+        if tau is not None:
+            further["soft"] = partial(search.soft, tau, score, exact)
+        # At distance 0 the delta search could only find what the hard one has found.
+        if delta is not None and not (hard and delta == 0):
+            further["delta"] = partial(search.delta, delta, exact)
+        found = side_by_side(df.sparkSession, further.values())
+    return _findings(df.sparkSession, exact, **dict(zip(further, found, strict=True)))
 
 
 def load_table(
@@ -127,7 +133,7 @@ def discover_file(
     score: str = "p_min",
     report: str | None = None,
 ) -> DataFrame:
-    """Search a TSV file, a folder of them or a table of lines, and save the result at ``report``."""
+    """Search a TSV file, a folder of them or a table of lines; save the result at ``report``."""
     findings = discover_all(load_table(spark, path, n_columns, n_rows), hard, tau, delta, score)
     return findings if report is None else write_report(findings.coalesce(1), report)
 
@@ -138,7 +144,7 @@ def trial_run(spark: SparkSession, path: str, n_columns: int, n_rows: int) -> Da
     The last column tells which findings of the trial survive on the whole file.
     """
     with Search(load_table(spark, path, n_columns, n_rows)) as search:
-        found = search.hard()
+        found = list(search.hard())
     broken = broken_candidates(load_table(spark, path, n_columns), found)
     facts = {each: (len(each.lhs), number not in broken) for number, each in enumerate(found)}
     return dependency_table(spark, facts, "depth int, holds_on_all boolean")

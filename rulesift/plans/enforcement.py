@@ -1,31 +1,34 @@
 """Making a set of exact rules hold together by changing few cells.
 
-Finding the very fewest is NP-hard (Bohannon et al., 2005), so this is greedy. It always ends with
-every rule holding, only uses values that a column already had, and is optimal among repairs of
-right sides where rules don't share columns.
-
-Columns are mended in the order in which rules feed each other, each by majority vote, so a later
-step can't undo an earlier one. A row that is outvoted on a column which feeds further rules would
-drag more changes behind it; where one cell that no other rule reads can move the row to a group
-that agrees with it, that cell is changed instead.
+Finding the very fewest is NP-hard (Kolahi and Lakshmanan, 2009), so this is greedy. It always ends
+with every rule holding, and it is optimal where rules share no columns.
+
+Columns are mended by majority vote, in the order in which rules feed each other, so a later step
+can't undo an earlier one. One lost vote can drag several changes behind it, though. Where a single
+left cell ties a row to all the groups that outvote it, that cell gets a placeholder instead: its
+old text followed by ``?`` and the row id, which marks it as the cell to look into.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Candidates, Dependency, columns_of, cover, numbered
 from rulesift.functions.aggregates import most_frequent
 from rulesift.functions.text import quoted
-from rulesift.operators.columns import as_text
+from rulesift.operators.columns import as_text, select_columns
+from rulesift.operators.contingency import pair_counts, summarize_groups
 from rulesift.operators.profiling import name_at
+from rulesift.operators.repair import apply_changes, first_offers
+from rulesift.operators.rules import departures, violating_rows
 from rulesift.operators.scoring import broken_candidates
 from rulesift.operators.skew import lookup_join
 from rulesift.plans.components import connected_components
 from rulesift.sources.scratch import materialize
+from rulesift.sources.tables import local_table
 
 # Rules that feed each other in a circle may keep outvoting each other. After this many sweeps the
 # least value wins instead of the majority; cells can then only go down, so the sweeps must end.
@@ -33,7 +36,7 @@ MAJORITY_SWEEPS = 3
 
 
 def _levels(rules: Sequence[Dependency]) -> list[list[str]]:
-    """The right columns in layers, each reading only earlier ones. A circle is cut at one column."""
+    """The right columns in layers that read only earlier ones. A circle is cut at one column."""
     waiting = list(dict.fromkeys(rule.rhs for rule in rules))
     levels = []
     while waiting:
@@ -43,90 +46,92 @@ def _levels(rules: Sequence[Dependency]) -> list[list[str]]:
     return levels
 
 
-def _winners(rows: DataFrame, keys: Sequence[str], target: str, by_majority: bool) -> DataFrame:
-    """``<keys>, _winner`` for the groups in which ``target`` varies."""
-    key, value = [quoted(name) for name in keys], F.col(quoted(target))
-    winner = most_frequent(value, F.col("_votes")) if by_majority else F.min(value)
-    votes = rows.groupBy(*key, value).agg(F.count("*").alias("_votes"))
-    groups = votes.groupBy(*key).agg(winner.alias("_winner"), F.count("*").alias("_values"))
-    return groups.where("_values > 1").drop("_values")
-
-
-def _overwrite(rows: DataFrame, target: str, value: Column) -> DataFrame:
-    return rows.withColumn(target, F.coalesce(value, F.col(quoted(target))))
-
-
-def _rehome(rows: DataFrame, rule: Dependency, free: str) -> DataFrame:
-    """Move outvoted rows, by their ``free`` left cell, to the largest group that agrees with them."""
-    rest = [name for name in rule.columns if name != free]
-    left, value = [quoted(name) for name in rule.lhs], F.col(quoted(rule.rhs))
-    votes = rows.groupBy(*left, value).agg(F.count("*").alias("_votes"))
-    groups = materialize(
-        votes.groupBy(*left).agg(
-            most_frequent(value, F.col("_votes")).alias("_winner"), F.max("_votes").alias("_votes")
-        )
+def _detach(rows: DataFrame, rules: Sequence[Dependency], row_id: str) -> DataFrame:
+    """Put in the placeholders that spare a row more than one change."""
+    written = {rule.rhs for rule in rules}
+    read = {name for rule in rules for name in rule.lhs}
+    traits = local_table(
+        rows.sparkSession,
+        [
+            (number, [name for name in rule.lhs if name not in written], rule.rhs, rule.rhs in read)
+            for number, rule in enumerate(rules)
+        ],
+        "rule_id long, loose array<string>, rhs string, feeds_on boolean",
     )
-    homes = (
-        groups.withColumnRenamed("_winner", rule.rhs)
-        .where(F.col(quoted(free)) != "")
-        .groupBy(*map(quoted, rest))
-        .agg(most_frequent(F.col(quoted(free)), F.col("_votes")).alias("_home"))
+    shared = "reduce(loose, loose[0], (common, each) -> array_intersect(common, each))"
+    changes = (
+        violating_rows(rows, rules, row_id)
+        .join(F.broadcast(traits), "rule_id")
+        .groupBy(row_id)
+        .agg(
+            F.collect_list("loose").alias("loose"),
+            F.expr("bool_or(feeds_on) OR min(rhs) != max(rhs)").alias("costly"),
+        )
+        .where("costly")
+        .select(row_id, F.expr(f"get({shared}, 0)").alias("_detached"))
     )
-    judged = lookup_join(rows, groups.drop("_votes"), rule.lhs, "left", stored=True)
-    housed = lookup_join(judged, homes, rest, "left")
-    moved = _overwrite(housed, free, F.when(value != F.col("_winner"), F.col("_home")))
-    return moved.drop("_winner", "_home")
+    marked = {
+        name: F.when(
+            F.col("_detached") == name, F.concat_ws("?", quoted(name), row_id)
+        ).otherwise(F.col(quoted(name)))
+        for name in read - written
+    }
+    return rows.join(changes, row_id, "left").withColumns(marked).drop("_detached")
 
 
-def _with_classes(rows: DataFrame, rules: Sequence[Dependency]) -> DataFrame:
-    """Add ``_class``, which rows share if a chain of groups under ``rules`` connects them."""
+def _with_classes(rows: DataFrame, rules: Sequence[Dependency], name: str) -> DataFrame:
+    """Add a label ``name``, which rows share if a chain of groups under ``rules`` connects them."""
     first, *others = (
         F.struct(F.lit(number).alias("rule"), F.array(*map(quoted, rule.lhs)).alias("group"))
         for number, rule in enumerate(rules)
     )
     links = rows.select(first.alias("a"), F.explode(F.array(*others)).alias("b"))
-    roots = connected_components(links).toDF("_node", "_class")
+    roots = connected_components(links).select("node", F.to_json("root")).toDF("_node", name)
     return lookup_join(rows.withColumn("_node", first), roots, ["_node"]).drop("_node")
 
 
-def _free_column(rule: Dependency, rules: Sequence[Dependency]) -> str | None:
-    """A left column worth changing instead of the right one, if the rule has any."""
-    others = [other for other in rules if other != rule]
-    if not any(rule.rhs in other.lhs for other in others):
-        return None
-    return next((name for name in rule.lhs if name not in columns_of(others)), None)
-
-
 def _mend_level(
-    rows: DataFrame, due: Sequence[Dependency], rules: Sequence[Dependency], by_majority: bool
+    rows: DataFrame,
+    due: Sequence[Dependency],
+    rules: Sequence[Dependency],
+    row_id: str,
+    by_majority: bool,
 ) -> DataFrame:
     """Make the rules ``due`` hold, none of which reads a column that another of them writes."""
-    for rule in due:
-        if by_majority and (free := _free_column(rule, rules)):
-            rows = materialize(_rehome(rows, rule, free))
-    mended = rows
+    columns = rows.columns
+    ballots = []
     for target in dict.fromkeys(rule.rhs for rule in due):
         writers = [rule for rule in rules if rule.rhs == target]
-        if len(writers) == 1:
-            voters, keys = rows, writers[0].lhs
-        else:
-            mended = voters = materialize(_with_classes(mended, writers))
-            keys = ["_class"]
-        mended = lookup_join(mended, _winners(voters, keys, target, by_majority), keys, "left")
-        mended = _overwrite(mended, target, F.col("_winner")).drop("_winner", "_class")
-    return materialize(mended)
-
-
-def minimum_change_repair(df: DataFrame, rules: Candidates, row_id: str = "row_id") -> DataFrame:
+        if len(writers) > 1:
+            label = f"_class{len(ballots)}"
+            rows = materialize(_with_classes(rows, writers, label))
+            writers = [Dependency(label, target)]
+        ballots += writers
+
+    value = F.col("rhs_value")
+    winner = most_frequent(value, F.col("n_rows")) if by_majority else F.min(value)
+    groups = summarize_groups(pair_counts(rows, ballots), winner.alias("expected_value"))
+    outvoted = departures(rows, ballots, groups.where("n_values > 1"), row_id)
+    changes = first_offers(outvoted, ballots, row_id)
+    mended = apply_changes(rows, changes, (ballot.rhs for ballot in ballots), row_id)
+    return materialize(select_columns(mended, columns))
+
+
+def minimum_change_repair(
+    df: DataFrame, rules: Candidates, row_id: str = "row_id", placeholders: bool = True
+) -> DataFrame:
     """``<row_id>, col_name, old_value, new_value``: a short change log after which all rules hold.
 
-    A missing value counts as a value like any other, as it does when rules are validated.
+    A missing value counts as a value like any other, as it does when rules are validated. Without
+    ``placeholders`` the log is longer, but only has values that their column already had.
     """
     stated = [rule.in_order(df.columns) for rule in numbered(rules).values()]
     needed = sorted(cover(stated), key=stated.index)
     names = columns_of(needed)
     cells = F.expr(f"cast(array({', '.join(map(quoted, names))}) AS array<string>)")
     rows = materialize(as_text(df, names, carry=[row_id]).withColumn("_before", cells))
+    if placeholders:
+        rows = materialize(_detach(rows, needed, row_id))
 
     sweeps = 0
     while broken := {needed[number] for number in broken_candidates(rows, needed)}:
@@ -134,7 +139,7 @@ def minimum_change_repair(df: DataFrame, rules: Candidates, row_id: str = "row_i
         for level in _levels(needed):
             at_risk = (rule for rule in needed if rule in broken or changed & set(rule.lhs))
             if due := [rule for rule in at_risk if rule.rhs in level]:
-                rows = _mend_level(rows, due, needed, by_majority=sweeps < MAJORITY_SWEEPS)
+                rows = _mend_level(rows, due, needed, row_id, sweeps < MAJORITY_SWEEPS)
                 changed |= {rule.rhs for rule in due}
         sweeps += 1
 

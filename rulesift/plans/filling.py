@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulesift.dependency import Candidates, Dependency, columns_of, numbered
+from rulesift.dependency import Candidates, columns_of, numbered
 from rulesift.functions.text import quoted
 from rulesift.operators.columns import as_text
 from rulesift.operators.contingency import expand_candidates, group_key
@@ -16,9 +16,18 @@ from rulesift.operators.rules import departures
 from rulesift.sources.scratch import materialize
 
 
-def _evidence(rows: DataFrame, rules: dict[int, Dependency]) -> DataFrame:
-    """The observations in which nothing is missing."""
-    return expand_candidates(rows, rules, filled_lhs=True).where(F.col("rhs_value") != "")
+def _unanimous(observations: DataFrame) -> DataFrame:
+    """The groups that have a gap and just one right value otherwise, as ``expected_value``."""
+    return (
+        observations.distinct()
+        .groupBy(*group_key(observations))
+        .agg(
+            F.count("*").alias("n_values"),
+            F.min("rhs_value").alias("least"),
+            F.max("rhs_value").alias("expected_value"),
+        )
+        .where("n_values = 2 AND least = ''")
+    )
 
 
 def fill_missing(df: DataFrame, rules: Candidates, row_id: str = "row_id") -> DataFrame:
@@ -29,27 +38,27 @@ def fill_missing(df: DataFrame, rules: Candidates, row_id: str = "row_id") -> Da
     judging the table as it found it, until a pass fills nothing.
 
     Rows without a gap never change. They are reduced to their distinct evidence once, and the
-    passes only go over the rows with gaps.
+    passes go over the rows with gaps, under just the rules that the last pass gave something new.
     """
-    by_id = numbered(rules)
+    active = by_id = numbered(rules)
     targets = sorted({rule.rhs for rule in by_id.values()})
     has_gap = F.expr(" OR ".join(["false", *(f"{quoted(name)} = ''" for name in targets)]))
     table = as_text(df, columns_of(by_id), carry=[row_id])
-    settled = materialize(_evidence(table.where(~has_gap), by_id).distinct())
+    complete = table.where(~has_gap)
+    settled = materialize(expand_candidates(complete, by_id, filled_lhs=True).distinct())
     gapped = materialize(table.where(has_gap))
 
     log = None
     for round_no in count(1):
-        unanimous = (
-            settled.union(_evidence(gapped, by_id))
-            .groupBy(*group_key(settled))
-            .agg(F.min("rhs_value").alias("expected_value"), F.max("rhs_value").alias("greatest"))
-            .where("expected_value = greatest")
-        )
-        offers = departures(gapped, by_id, unanimous, row_id).where("found_value = ''")
-        filled = materialize(first_offers(offers, by_id, row_id).drop("old_value"))
+        evidence = settled.where(F.col("cand_id").isin(list(active)))
+        offers = _unanimous(evidence.union(expand_candidates(gapped, active, filled_lhs=True)))
+        takers = departures(gapped, active, offers, row_id)
+        filled = materialize(first_offers(takers, active, row_id).drop("old_value"))
         entries = filled.withColumn("round_no", F.lit(round_no))
         log = entries if log is None else log.union(entries)
-        if filled.isEmpty():
+
+        changed = {row.col_name for row in filled.select("col_name").distinct().collect()}
+        active = {number: rule for number, rule in by_id.items() if changed & set(rule.columns)}
+        if not active:
             return log
-        gapped = materialize(apply_changes(gapped, filled, targets, row_id))
+        gapped = materialize(apply_changes(gapped, filled, sorted(changed), row_id))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rulesift.concurrency import side_by_side
 from rulesift.dependency import Dependency, closure
-from rulesift.functions.text import quoted
 from rulesift.operators.columns import as_text, select_columns
-from rulesift.operators.contingency import group_sizes
 from rulesift.operators.profiling import distinct_counts
+from rulesift.operators.sampling import FRACTIONS
 from rulesift.operators.scoring import broken_candidates
 from rulesift.operators.skew import lookup_join
 from rulesift.plans.search import Search
@@ -20,6 +21,11 @@ from rulesift.sources.tables import local_table, spread, write_report
 
 MAIN = "main"
 
+# A dependency nearly holds if at most this share of rows breaks it, which a sample of this many
+# rows is enough to tell.
+_NEARLY_HOLDS = 0.01
+_TELLING_SAMPLE = 10_000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -60,8 +66,10 @@ def write_decomposition(
     moved = {name for lookup in lookups for name in lookup.moved}
     parts = {MAIN: select_columns(spread(df), [name for name in df.columns if name not in moved])}
     parts |= {each.name: as_text(df, [*each.key, *each.moved]).distinct() for each in lookups}
-    tables = {name: write_report(part, f"{output}/{name}") for name, part in parts.items()}
-    if _checksum(rejoin(tables, lookups), df.columns) != _checksum(df, df.columns):
+    writes = (partial(write_report, part, f"{output}/{name}") for name, part in parts.items())
+    original, *saved = side_by_side(df.sparkSession, [partial(_checksum, df, df.columns), *writes])
+    tables = dict(zip(parts, saved, strict=True))
+    if _checksum(rejoin(tables, lookups), df.columns) != original:
         raise ValueError(f"joining the tables in {output} does not restore the input")
     return tables
 
@@ -116,49 +124,66 @@ def propose_lookups(
         remaining = [name for name in remaining if name not in moved]
 
 
-def normalize_schema(
-    df: DataFrame, columns: Sequence[str], output: str, max_lhs: int = 2
-) -> DataFrame:
-    """Discover the dependencies among ``columns``, decompose by them and save the tables.
+def _holding_for_a_reason(
+    search: Search, candidates: Sequence[Dependency]
+) -> dict[Dependency, int]:
+    """The candidates that hold, except where a part of the left side nearly does so alone.
 
-    The result describes them: ``table_name, key_cols, other_cols, n_rows``. Columns of ``df`` that
-    aren't in ``columns`` identify a row and stay in the main table. Constant columns go to a table
-    of one row.
+    There the other columns just happen to set a few dirty rows apart, and make a poor key.
     """
-    spark = df.sparkSession
-    n_rows = df.count()
-    n_values = dict(distinct_counts(df, columns).collect())
-    constant = tuple(name for name in columns if n_values[name] <= 1)
-    varying = [name for name in columns if name not in constant]
-    repeating = [name for name in varying if 2 * n_values[name] <= n_rows]
+    parts = sorted({part for each in candidates for part in each.generalizations()})
+    fraction = max(FRACTIONS[-1], min(1.0, _TELLING_SAMPLE / search.n_rows))
+    n_off = search.scores(parts, "n_off", sample=fraction)
+    telling = _NEARLY_HOLDS * fraction * search.total_weight
+    return search.holding(
+        [c for c in candidates if all(n_off.get(part, 0) > telling for part in c.generalizations())]
+    )
 
+
+def _design(df: DataFrame, columns: Sequence[str], max_lhs: int) -> list[Lookup]:
+    n_values = dict(distinct_counts(df, columns).collect())
+    varying = [name for name in columns if n_values[name] > 1]
     with Search(df, varying, max_lhs) as search:
+        repeating = [name for name in varying if 2 * n_values[name] <= search.total_weight]
         found = search.hard(columns=repeating, targets=varying, depths=[1])
+        # Of columns that determine each other, the leftmost can stand for the rest from here on.
         aliases = {
             each.rhs
             for each in found
             if n_values[each.rhs] == n_values[each.lhs[0]]
             and columns.index(each.lhs[0]) < columns.index(each.rhs)
         }
-        if max_lhs > 1:
-            found += search.hard(
-                found,
-                columns=[name for name in repeating if name not in aliases],
-                targets=[name for name in varying if name not in aliases],
-                depths=search.depths[1:],
-            )
-        sides = list({each.lhs: each for each in found if not aliases & set(each.lhs)}.values())
-        sizes = dict(group_sizes(search.rows, sides).groupBy("cand_id").count().collect())
-    n_groups = {each.lhs: sizes[number] for number, each in enumerate(sides)}
-
-    lookups = propose_lookups(varying, n_rows, found, n_groups)
-    if constant:
-        lookups.append(Lookup("constants", (), constant))
+        found |= search.walk(
+            partial(_holding_for_a_reason, search),
+            search.block_screen(),
+            known=found,
+            columns=[name for name in repeating if name not in aliases],
+            targets=[name for name in varying if name not in aliases],
+            depths=search.depths[1:],
+        )
+    n_groups = {each.lhs: size for each, size in found.items() if not aliases & set(each.lhs)}
+    lookups = propose_lookups(varying, search.total_weight, found, n_groups)
+    constant = tuple(name for name in columns if name not in varying)
+    return [*lookups, Lookup("constants", (), constant)] if constant else lookups
+
+
+def normalize_schema(
+    df: DataFrame, columns: Sequence[str], output: str, max_lhs: int = 2
+) -> DataFrame:
+    """Discover the dependencies among ``columns``, decompose by them and save the tables.
+
+    The result describes them: ``table_name, key_cols, other_cols, n_rows``. Keys have up to
+    ``max_lhs`` columns. Columns of ``df`` outside ``columns`` identify a row and stay in the main
+    table. Constant columns go to a table of one row.
+    """
+    lookups = _design(df, columns, max_lhs)
     tables = write_decomposition(df, lookups, output)
-    identity = [name for name in df.columns if name not in columns]
+    keys = {MAIN: [name for name in df.columns if name not in columns]}
+    keys |= {each.name: each.key for each in lookups}
+    sizes = side_by_side(df.sparkSession, (table.count for table in tables.values()))
     rows = [
-        (MAIN, identity, [name for name in tables[MAIN].columns if name in columns], n_rows),
-        *((each.name, each.key, each.moved, n_groups.get(each.key, min(1, n_rows))) for each in lookups),
+        (name, keys[name], [column for column in table.columns if column not in keys[name]], size)
+        for (name, table), size in zip(tables.items(), sizes, strict=True)
     ]
     schema = "table_name string, key_cols array<string>, other_cols array<string>, n_rows long"
-    return local_table(spark, rows, schema)
+    return local_table(df.sparkSession, rows, schema)

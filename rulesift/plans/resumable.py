@@ -36,7 +36,8 @@ def discover_resumably(
 
     known = [Dependency(*each) for depth in finished for each in depth.found]
     run_no = 1 + max((depth.run_no for depth in finished), default=0)
-    if remaining := [depth for depth in search.depths[:stop_after] if depth not in progress.versions]:
+    remaining = [depth for depth in search.depths[:stop_after] if depth not in progress.versions]
+    if remaining:
         with search:
             for depth in remaining:
                 found = search.hard(known, depths=[depth])

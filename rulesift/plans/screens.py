@@ -17,13 +17,14 @@ from rulesift.dependency import Dependency
 from rulesift.functions.text import quoted
 from rulesift.operators.columns import WEIGHT
 from rulesift.operators.contingency import expand_candidates, group_key
+from rulesift.operators.sampling import SEED
 from rulesift.plans import witnesses
 from rulesift.plans.lattice import Lattice
 
 ROWS_PER_BLOCK = 1 << 17
 
 _BYTES_PER_BLOCK = 128 << 20
-_CANDIDATES_PER_TASK = 100_000
+_CANDIDATES_PER_TASK = 200_000
 _MAX_TASKS = 256
 _COLUMNS_PER_WORD = 15
 
@@ -41,7 +42,7 @@ def screen_by_blocks(
 ) -> None:
     """Close the candidates for which some block of ``rows`` holds a counterexample.
 
-    Rows are hashed into blocks of bounded size, and as many blocks as there are cores are searched
+    Rows are dealt into blocks of bounded size, and as many blocks as there are cores are searched
     side by side. Where candidates are many, several tasks share a block and split the right sides.
     """
     live = np.flatnonzero(lattice.undecided.any(axis=0))
@@ -62,7 +63,7 @@ def screen_by_blocks(
     first_task = (F.col("block") * n_shares).cast("int")
     verdicts = (
         rows.selectExpr(*cells)
-        .withColumn("block", F.expr(f"pmod(xxhash64(*), {n_blocks})"))
+        .withColumn("block", F.floor(F.rand(SEED) * n_blocks))
         .where(F.col("block") < n_tasks // n_shares)
         .withColumn("task", F.explode(F.sequence(first_task, first_task + n_shares - 1)))
         .drop("block")
@@ -76,7 +77,7 @@ def screen_by_blocks(
         lattice.undecided[:, shares[share]] &= refuted.reshape(shape) == 0
 
 
-def left_sides(lattice: Lattice) -> dict[int, Dependency]:
+def _left_sides(lattice: Lattice) -> dict[int, Dependency]:
     """The left sides that have undecided candidates, by lattice row, as trivial dependencies."""
     live = np.flatnonzero(lattice.undecided.any(axis=1)).tolist()
     return {row: Dependency(lattice.lefts[row], lattice.lefts[row][0]) for row in live}
@@ -96,7 +97,8 @@ def screen_by_small_groups(rows: DataFrame, lattice: Lattice, tau: float) -> Non
         f"_word{start}": F.expr(" | ".join(nibbles[start : start + _COLUMNS_PER_WORD]))
         for start in range(0, len(nibbles), _COLUMNS_PER_WORD)
     }
-    observations = expand_candidates(rows.withColumns(words), left_sides(lattice), [WEIGHT, *words])
+    marked = rows.withColumns(words)
+    observations = expand_candidates(marked, _left_sides(lattice), [WEIGHT, *words])
     size = F.col("n_group")
     varying = (
         observations.groupBy(*group_key(observations))

@@ -13,29 +13,36 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import DELTA, MAX_LHS, TAU, Dependency, minimal
 from rulesift.functions.text import quoted
-from rulesift.operators.columns import WEIGHT, chosen_columns, collapse_rows
+from rulesift.operators.columns import WEIGHT, as_text, chosen_columns, collapse_rows
 from rulesift.operators.distances import delta_scores
+from rulesift.operators.sampling import FRACTIONS, sample_rows
 from rulesift.operators.scoring import broken_candidates, high_peak_scores, soft_scores
 from rulesift.plans.lattice import Lattice
-from rulesift.plans.screens import screen_by_blocks, screen_by_small_groups
+from rulesift.plans.screens import ROWS_PER_BLOCK, screen_by_blocks, screen_by_small_groups
+from rulesift.plans.verification import holding_candidates
+from rulesift.sources.tables import is_columnar, spread
 
 type Judge[Measure] = Callable[[Sequence[Dependency]], dict[Dependency, Measure]]
 type Screen = Callable[[Lattice], None]
 
+# Across more columns than this rows seldom repeat, so collapsing would shuffle them for nothing.
+WIDEST_COLLAPSE = 24
+
 CANDIDATES_PER_JOB = 8192
 CANDIDATES_PER_LATTICE = 4_000_000
+SMALLEST_SAMPLE = 4 * ROWS_PER_BLOCK
 
-# Below this many observations per core, judging candidates that may turn out not to be minimal
-# costs less than waiting for another job.
-OBSERVATIONS_PER_CORE = 200_000
+# Up to this many observations, judging candidates that may turn out not to be minimal costs less
+# than waiting for another job.
+CHEAP_OBSERVATIONS = 100_000
 
 
 class Search:
     """A table prepared for searching, as a context manager.
 
-    On entry the table is read once and collapsed to its distinct rows with weights, which stay
-    cached until exit. Whatever a search reports has been judged on all of them. Only candidates
-    and their verdicts leave the cluster. A table without rows has no dependencies.
+    ``rows`` holds the searched columns as text with a ``WEIGHT``. For a narrow search these are the
+    distinct rows, cached until exit. Whatever a search reports has been judged on all of them, and
+    only candidates and their verdicts leave the cluster. A table without rows has no dependencies.
     """
 
     def __init__(
@@ -45,22 +52,29 @@ class Search:
             raise ValueError(f"max_lhs must be at least 1, got {max_lhs}")
         self.columns = chosen_columns(df, columns)
         self.depths = range(1, min(max_lhs or len(self.columns), len(self.columns)) + 1)
-        self.rows = collapse_rows(df, self.columns)
-        self.n_rows = self.n_distinct = self.n_bytes = 0
+        if len(self.columns) <= WIDEST_COLLAPSE:
+            self.rows = collapse_rows(df, self.columns)
+            self._worth_caching = True
+        else:
+            cells = as_text(spread(df), self.columns)
+            self.rows = cells.withColumn(WEIGHT, F.lit(1))
+            self._worth_caching = not is_columnar(cells)
+        self.total_weight = self.n_rows = self.n_bytes = 0
 
     def __enter__(self) -> Self:
-        self.rows.persist()
-        width = " + ".join(["0L", *(f"octet_length({quoted(name)})" for name in self.columns)])
+        if self._worth_caching:
+            self.rows.persist()
+        width = f"octet_length(concat({', '.join(map(quoted, self.columns))}))"
         totals = self.rows.agg(F.sum(WEIGHT), F.count("*"), F.sum(F.expr(width))).first()
-        self.n_rows, self.n_distinct, self.n_bytes = (total or 0 for total in totals)
+        self.total_weight, self.n_rows, self.n_bytes = (total or 0 for total in totals)
         return self
 
     def __exit__(self, *_: object) -> None:
         self.rows.unpersist()
 
-    def hard(self, known: Iterable[Dependency] = (), **scope: Sequence) -> list[Dependency]:
-        """The minimal exact dependencies that ``known`` doesn't imply. See :meth:`walk`."""
-        return list(self.walk(self._judge_exact, self.block_screen(), known, **scope))
+    def hard(self, known: Iterable[Dependency] = (), **scope: Sequence) -> dict[Dependency, int]:
+        """The minimal exact dependencies and their numbers of groups. See :meth:`walk`."""
+        return self.walk(self.holding, self.block_screen(), known, **scope)
 
     def soft(
         self, tau: float = TAU, score: str = "p_min", known: Iterable[Dependency] = ()
@@ -69,7 +83,7 @@ class Search:
         if not 0 < tau <= 1:
             raise ValueError(f"tau must lie in (0, 1], got {tau}")
         if score == "p_peak":
-            return self.walk(partial(self._judge_peak, tau), None, known)
+            return self.walk(partial(self._judge_peak, tau), None, known, all_at_once=True)
         if score != "p_min":
             raise ValueError(f"score must be 'p_min' or 'p_peak', got {score!r}")
 
@@ -83,8 +97,9 @@ class Search:
         """The minimal dependencies that hold up to ``delta`` edits, and their widest distances."""
         if delta < 0:
             raise ValueError(f"delta must not be negative, got {delta}")
-        judge = partial(self._judge_distance, delta) if delta else self._judge_exact
-        return self.walk(judge, self.block_screen(delta), known)
+        if delta == 0:
+            return dict.fromkeys(self.hard(known), 0)
+        return self.walk(partial(self._judge_distance, delta), self.block_screen(delta), known)
 
     def walk[Measure](
         self,
@@ -95,18 +110,19 @@ class Search:
         columns: Sequence[str] | None = None,
         targets: Sequence[str] | None = None,
         depths: Sequence[int] | None = None,
+        all_at_once: bool = False,
     ) -> dict[Dependency, Measure]:
         """The candidates that ``judge`` accepts while it accepts no subset of their left side.
 
         ``judge`` takes candidates and returns the accepted ones with a measure of its choice. It
         needn't be monotone: a candidate is tried unless one that implies it was accepted or is
         ``known``. Left sides come from ``columns`` in the sizes ``depths``, right sides from
-        ``targets``; each defaults to all.
+        ``targets``; each defaults to all. ``all_at_once`` suits a judge whose cost hardly falls
+        with fewer right sides: it gets all depths together, and is pruned afterwards.
         """
         columns = self.columns if columns is None else columns
         known, found = list(known), {}
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        for band in _bands(len(columns), depths or self.depths):
+        for band in _bands(len(columns), self.depths if depths is None else depths):
             lattice = Lattice(columns, band, targets)
             lattice.close_implied([*known, *found])
             if not self.n_rows or not lattice:
@@ -114,33 +130,35 @@ class Search:
             if screen:
                 screen(lattice)
             while lattice:
-                cheap = len(lattice) * self.n_distinct <= cores * OBSERVATIONS_PER_CORE
+                cheap = all_at_once or len(lattice) * self.n_rows <= CHEAP_OBSERVATIONS
                 candidates = lattice.candidates() if cheap else lattice.frontier()
                 accepted = {}
                 for batch in batched(candidates, CANDIDATES_PER_JOB):
                     accepted |= judge(batch)
-                least = minimal(accepted)
+                least = minimal(each for each in candidates if each in accepted)
                 found |= {each: accepted[each] for each in least}
                 lattice.close(candidates)
                 lattice.close_implied(least)
         return found
 
-    def scores(self, candidates: Sequence[Dependency], measure: str = "p_min") -> dict:
+    def holding(self, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
+        """The candidates that hold exactly, and their numbers of groups."""
+        return holding_candidates(self.rows, self.n_rows, self._surviving_samples(candidates, 0))
+
+    def scores(
+        self, candidates: Sequence[Dependency], measure: str = "p_min", sample: float | None = None
+    ) -> dict[Dependency, float]:
         """One column of :func:`~rulesift.operators.scoring.soft_scores`, by candidate."""
-        scored = soft_scores(self.rows, candidates, weight=WEIGHT).select("cand_id", measure)
+        scored = soft_scores(self.rows, candidates, sample, WEIGHT).select("cand_id", measure)
         return {candidates[number]: value for number, value in scored.collect()}
 
     def block_screen(self, delta: int = 0, skip_missing: bool = False) -> Screen:
-        sized = partial(screen_by_blocks, self.rows, self.n_distinct, self.n_bytes)
+        sized = partial(screen_by_blocks, self.rows, self.n_rows, self.n_bytes)
         return partial(sized, delta=delta, skip_missing=skip_missing)
 
     def small_group_screen(self, tau: float) -> Screen:
         return partial(screen_by_small_groups, self.rows, tau=tau)
 
-    def _judge_exact(self, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
-        broken = broken_candidates(self.rows, candidates)
-        return {each: 0 for number, each in enumerate(candidates) if number not in broken}
-
     def _judge_peak(self, tau: float, candidates: Sequence[Dependency]) -> dict[Dependency, float]:
         high = high_peak_scores(self.rows, candidates, tau, WEIGHT)
         return {candidates[number]: p_peak for number, p_peak in high.collect()}
@@ -148,9 +166,19 @@ class Search:
     def _judge_distance(
         self, delta: int, candidates: Sequence[Dependency]
     ) -> dict[Dependency, int]:
+        candidates = self._surviving_samples(candidates, delta)
         close = delta_scores(self.rows, candidates, delta).where(F.col("max_dist") <= delta)
         return {candidates[number]: max_dist for number, max_dist in close.collect()}
 
+    def _surviving_samples(self, candidates: Sequence[Dependency], delta: int) -> list[Dependency]:
+        """Try the candidates on those of the growing samples that are larger than a block."""
+        alive = list(candidates)
+        for fraction in FRACTIONS:
+            if fraction * self.n_rows > SMALLEST_SAMPLE:
+                broken = broken_candidates(sample_rows(self.rows, fraction), alive, delta)
+                alive = [each for number, each in enumerate(alive) if number not in broken]
+        return alive
+
 
 def _bands(n_columns: int, depths: Sequence[int]) -> Iterator[list[int]]:
     """Runs of depths whose candidates are few enough to be tracked together."""

@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulesift.concurrency import side_by_side
 from rulesift.dependency import MAX_LHS, Dependency, all_candidates, cover, minimal
 from rulesift.functions.text import quoted
-from rulesift.operators.columns import WEIGHT, as_text, select_columns
+from rulesift.operators.columns import WEIGHT, as_text, collapse_rows
 from rulesift.operators.contingency import (
     count_pairs,
+    distinct_rhs_values,
     expand_candidates,
-    pair_counts,
     summarize_groups,
 )
 from rulesift.operators.rules import prune_implied
+from rulesift.operators.sampling import FRACTIONS
 from rulesift.operators.scoring import score_groups
+from rulesift.operators.skew import near_keys
 from rulesift.plans.discovery import dependency_table
-from rulesift.plans.search import Search
+from rulesift.plans.lattice import Lattice
+from rulesift.plans.search import CANDIDATES_PER_JOB, Search
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table
 
@@ -46,14 +52,26 @@ def discover_ignoring_missing(
 def discover_by_row_error(
     df: DataFrame, max_error: float, columns: Sequence[str] | None = None, max_lhs: int = MAX_LHS
 ) -> DataFrame:
-    """``lhs, rhs, n_off``: minimal dependencies that hold without a ``max_error`` share of rows."""
+    """``lhs, rhs, n_off``: minimal dependencies that hold without a ``max_error`` share of rows.
+
+    A part of the table never has more offending rows than the whole, so candidates that exceed
+    the allowance on a sample already aren't scored in full.
+    """
     with Search(df, columns, max_lhs) as search:
 
+        def allowed(n_off: int) -> bool:
+            return n_off / search.total_weight <= max_error
+
+        def screen(lattice: Lattice) -> None:
+            for batch in batched(lattice.candidates(), CANDIDATES_PER_JOB):
+                errors = search.scores(batch, "n_off", sample=FRACTIONS[-1]).items()
+                lattice.close(each for each, n_off in errors if not allowed(n_off))
+
         def judge(candidates: Sequence[Dependency]) -> dict[Dependency, tuple[int]]:
             errors = search.scores(candidates, "n_off").items()
-            return {each: (n_off,) for each, n_off in errors if n_off / search.n_rows <= max_error}
+            return {each: (n_off,) for each, n_off in errors if allowed(n_off)}
 
-        found = search.walk(judge)
+        found = search.walk(judge, screen if max_error < FRACTIONS[-1] else None)
     return dependency_table(df.sparkSession, found, "n_off long")
 
 
@@ -88,13 +106,18 @@ def threshold_sweep(
 def discover_keys(df: DataFrame, columns: Sequence[str], max_size: int = MAX_LHS) -> DataFrame:
     """``key_cols, depth``: the minimal sets of ``columns`` that tell all distinct rows apart.
 
-    Each distinct row gets a number, and a key is a left side that determines that number.
+    Rows that agree in all of ``columns`` must be copies of each other, or there is no key at all.
+    Only those rows are compared in full. Each record then gets a number, and a key is a left side
+    that determines that number.
     """
-    records = select_columns(as_text(df).distinct(), columns)
     # The numbers depend on the order of rows, so they are stored rather than ever recomputed.
-    numbered_records = materialize(records.withColumn("_record", F.monotonically_increasing_id()))
-    with Search(numbered_records, max_lhs=max_size) as search:
-        keys = search.hard(columns=columns, targets=["_record"])
+    serial = F.monotonically_increasing_id()
+    records = materialize(collapse_rows(df, columns).withColumn("_record", serial))
+    lookalikes = near_keys(as_text(df), records.where(F.col(WEIGHT) > 1), columns)
+    keys = {}
+    if collapse_rows(lookalikes.distinct(), columns).where(F.col(WEIGHT) > 1).isEmpty():
+        with Search(records, [*columns, "_record"], max_size) as search:
+            keys = search.hard(columns=columns, targets=["_record"])
     rows = [(key.lhs, len(key.lhs)) for key in keys]
     return local_table(df.sparkSession, rows, "key_cols array<string>, depth int")
 
@@ -104,24 +127,35 @@ def discover_per_segment(
 ) -> DataFrame:
     """``<segment>, lhs, rhs, holds_overall``: the minimal exact dependencies within each segment.
 
-    Segments may be many, so they aren't searched one by one. The segment column joins every left
-    side, and the verdicts per segment are pruned to the minimal ones on the cluster.
+    Segments may be many, so they aren't searched one by one. The distinct values of every set of
+    columns are counted per segment; a dependency holds where adding its right side adds none. The
+    verdicts are pruned to the minimal ones on the cluster.
     """
+    spark = df.sparkSession
     candidates = all_candidates(columns, max_lhs)
-    within = [Dependency((segment, *each.lhs), each.rhs) for each in candidates]
+    sets: dict[frozenset[str], int] = {}
+    uses = [
+        (sets.setdefault(frozenset(side), len(sets)), number)
+        for number, each in enumerate(candidates)
+        for side in (each.lhs, each.columns)
+    ]
+    counted = [Dependency((segment, *others), last) for *others, last in map(sorted, sets)]
     with Search(df, [segment, *columns], max_lhs) as search:
         overall = search.hard(columns=columns)
         holding = materialize(
-            summarize_groups(pair_counts(search.rows, within))
-            .groupBy("cand_id", F.col("x1").alias("_segment"))
-            .agg(F.max("n_values").alias("most_values"))
-            .where(F.col("most_values") == 1)
+            distinct_rhs_values(search.rows, counted)
+            .groupBy(F.col("cand_id").alias("set_id"), F.col("x1").alias("_segment"))
+            .count()
+            .join(F.broadcast(local_table(spark, uses, "set_id long, cand_id long")), "set_id")
+            .groupBy("cand_id", "_segment")
+            .agg((F.min("count") == F.max("count")).alias("holds"))
+            .where("holds")
         )
     facts = {
         each: (number, any(rule.implies(each) for rule in overall))
         for number, each in enumerate(candidates)
     }
-    names = dependency_table(df.sparkSession, facts, "cand_id long, holds_overall boolean")
+    names = dependency_table(spark, facts, "cand_id long, holds_overall boolean")
     named = holding.join(F.broadcast(names), "cand_id")
     least = prune_implied(named, named, within=["_segment"], strictly=True)
     return least.selectExpr(f"_segment AS {quoted(segment)}", "lhs", "rhs", "holds_overall")
@@ -136,10 +170,10 @@ def rank_by_redundancy(
     because their left side is nearly unique make few cells redundant and sink to the bottom.
     """
     with Search(df, columns, max_lhs) as search:
-        n_groups = search.scores(search.hard(), "n_groups")
+        n_groups = search.hard()
     fewest_first = sorted(n_groups.values())
     facts = {
-        each: (search.n_rows - groups, fewest_first.index(groups) + 1)
+        each: (search.total_weight - groups, fewest_first.index(groups) + 1)
         for each, groups in n_groups.items()
     }
     return dependency_table(df.sparkSession, facts, "n_redundant long, dep_rank int")
@@ -159,11 +193,13 @@ def reduce_to_cover(
 def compare_dependencies(
     old: DataFrame, new: DataFrame, columns: Sequence[str] | None = None, max_lhs: int = MAX_LHS
 ) -> DataFrame:
-    """``lhs, rhs, status``: minimal exact dependencies 'kept', 'lost' or 'gained' between tables."""
-    with Search(old, columns, max_lhs) as search:
-        before = set(search.hard())
-    with Search(new, search.columns, max_lhs) as search:
-        after = set(search.hard())
+    """``lhs, rhs, status``: each minimal exact dependency as 'kept', 'lost' or 'gained'."""
+
+    def found_in(table: DataFrame) -> set[Dependency]:
+        with Search(table, columns or old.columns, max_lhs) as search:
+            return set(search.hard())
+
+    before, after = side_by_side(old.sparkSession, [partial(found_in, old), partial(found_in, new)])
     by_status = {"kept": before & after, "lost": before - after, "gained": after - before}
     facts = {each: (status,) for status, found in by_status.items() for each in sorted(found)}
     return dependency_table(old.sparkSession, facts, "status string")

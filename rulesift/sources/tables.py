@@ -34,13 +34,11 @@ def is_columnar(df: DataFrame) -> bool:
     if df.isStreaming:
         return False
     plan = df._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() == "Project":
+    if plan.nodeName() == "Project":
+        if plan.references().size() < len(df.columns):
+            return False
         plan = plan.child()
-    return (
-        plan.nodeName() == "LogicalRelation"
-        and plan.relation().toString() in ("parquet", "orc")
-        and plan.output().size() >= len(df.columns)
-    )
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() in ("parquet", "orc")
 
 
 def local_table(

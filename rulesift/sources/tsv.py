@@ -7,11 +7,13 @@ into null, and its CSV writer gives a meaning to quotes and to a leading ``#``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulesift.concurrency import side_by_side
 from rulesift.functions.text import text_sql
 from rulesift.operators.lines import (
     SEPARATOR,
@@ -122,8 +124,15 @@ def joined_fields(columns: Sequence[str]) -> Column:
     return F.expr(f"concat_ws({', '.join([repr(SEPARATOR), *map(text_sql, columns)])})")
 
 
-def _reads_back(line: Column, n_fields: int) -> Column:
-    return (field_count(line) == n_fields) & ~line.contains("\n") & ~line.contains("\r")
+def _write_lines(lines: DataFrame, path: str, header_line: str) -> None:
+    """Write the column ``_line``, a file per partition, each opening with the header."""
+    spark = lines.sparkSession
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    opening = F.when(opens_file, header_line + "\n").otherwise("")
+    writer = lines.select(F.concat(opening, "_line")).write.option("maxRecordsPerFile", 0)
+    writer.mode("errorifexists").text(path)
+    if spark.read.text(path).isEmpty():
+        local_table(spark, [(header_line,)], "line string").write.mode("append").text(path)
 
 
 def write_tsv(
@@ -143,26 +152,17 @@ def write_tsv(
         raise ValueError("the output path is empty")
     if not df.columns:
         raise ValueError("a table without columns can't be written as TSV")
-    spark = df.sparkSession
-    header_line = SEPARATOR.join(header or df.columns)
-
     # As a generator the line is built once; as a projection it would be rebuilt for each test.
-    with_line = df.select("*", F.explode(F.array(joined_fields(df.columns))).alias("_line"))
+    rows = df.select("*", F.explode_outer(F.array(joined_fields(df.columns))).alias("_line"))
     line = F.col("_line")
-    fits = _reads_back(line, len(df.columns))
+    fits = (field_count(line) == len(df.columns)) & ~line.contains("\n") & ~line.contains("\r")
     if rejects is None:
         complaint = F.raise_error("a value holds a tab or a line break; give a path for rejects")
-        lines = with_line.select(F.when(fits, line).otherwise(complaint).alias("_line"))
+        lines, writes = rows.select(F.when(fits, line).otherwise(complaint).alias("_line")), []
     else:
-        lines = with_line.where(fits).select(line)
+        lines = rows.where(fits).select(line)
+        writes = [partial(write_report, rows.where(~fits).drop("_line"), rejects)]
     if single_file:
         lines = lines.coalesce(1)
-
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    opening = F.when(opens_file, header_line + "\n").otherwise("")
-    writer = lines.select(F.concat(opening, line)).write.option("maxRecordsPerFile", 0)
-    writer.mode("errorifexists").text(path)
-    if spark.read.text(path).isEmpty():
-        local_table(spark, [(header_line,)], "line string").write.mode("append").text(path)
-    if rejects is not None:
-        write_report(with_line.where(~fits).drop("_line"), rejects)
+    writes.append(partial(_write_lines, lines, path, SEPARATOR.join(header or df.columns)))
+    side_by_side(df.sparkSession, writes)

@@ -91,7 +91,9 @@ class DeltaAlertMonitor(Monitor):
     tracked from then on.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Candidates, delta: int = DELTA) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Candidates, delta: int = DELTA
+    ) -> None:
         super().__init__(path)
         self.rules, self.delta = numbered(rules), delta
         group = group_fields(self.rules)

@@ -13,11 +13,12 @@ from rulesift.operators.changes import is_delete
 from rulesift.operators.columns import select_columns
 from rulesift.operators.contingency import group_key
 from rulesift.operators.skew import near_keys
+from rulesift.sources import files
 from rulesift.sources.versioned import CountTable
 
 
 def trigger(every: str | None) -> dict[str, str | bool]:
-    """Trigger options: a batch per interval, such as '1 minute', or else what has arrived so far."""
+    """Trigger options: a batch per interval, such as '1 minute', or else just what has arrived."""
     return {"availableNow": True} if every is None else {"processingTime": every}
 
 
@@ -61,13 +62,13 @@ class Monitor(ABC):
         self.start(stream).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark's own state only advances if the batch is computed, also when it is stored already.
-        batch.persist()
-        try:
+        attempt = f"{self.path}/attempts/{batch_id}"
+        if files.exists(batch.sparkSession, attempt):
+            # Spark insists that a batch be computed, even if all that follows from it is stored.
             batch.write.format("noop").mode("append").save()
-            self.absorb(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
+        else:
+            files.touch(batch.sparkSession, attempt)
+        self.absorb(batch, batch_id + 1)
 
 
 def fresh_records(feed: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -23,9 +23,8 @@ class ColumnProfileMonitor(Monitor):
         super().__init__(path)
         self.columns = list(columns)
         self.values = CountTable(spark, f"{path}/values", "place int, value string, n_rows long")
-        self.profile = VersionedTable(
-            spark, f"{path}/profile", "col_name string, n_rows long, n_distinct long, n_missing long"
-        )
+        statistics = "col_name string, n_rows long, n_distinct long, n_missing long"
+        self.profile = VersionedTable(spark, f"{path}/profile", statistics)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return fresh_records(stream, self.columns)
