@@ -19,6 +19,7 @@ from rulesift.operators.lines import (
     wellformed_rows,
 )
 from rulesift.operators.profiling import ColumnProfile, profile_columns, profile_report
+from rulesift.sources import files
 from rulesift.sources.tables import spread, write_report
 from rulesift.sources.tsv import read_with_header, read_written_lines, write_tsv
 
@@ -112,9 +113,11 @@ def clean_file(
     profile, _ = side_by_side(spark, [partial(layout.profile, rows), save_rejected])
     write_report(profile_report(spark, profile).coalesce(1), f"{output}/profile")
 
-    kept = layout.kept(profile)
-    as_spelt = layout.columns if header is None else header_fields(header)
-    spelling = dict(zip(layout.columns, as_spelt, strict=True))
-    cleaned = CleanedFile(f"{output}/rows", kept, [spelling[name] for name in kept])
-    write_tsv(select_columns(rows, kept), cleaned.path, single_file, header=cleaned.header)
+    kept, path = layout.kept(profile), f"{output}/rows"
+    if header is None:
+        files.make_folder(spark, path)
+        return CleanedFile(path, kept, kept)
+    spelling = dict(zip(layout.columns, header_fields(header), strict=True))
+    cleaned = CleanedFile(path, kept, [spelling[name] for name in kept])
+    write_tsv(select_columns(rows, kept), path, single_file, header=cleaned.header)
     return cleaned

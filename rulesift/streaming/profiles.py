@@ -141,7 +141,10 @@ class CodeViolationMonitor(Monitor):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.days.append(batch.join(F.broadcast(self.book.places), "place").coalesce(1), version)
+        left_col = name_at([left for left, _ in self.book.pairs])
+        right_col = name_at([right for _, right in self.book.pairs])
+        revised = batch.withColumns({"left_col": left_col, "right_col": right_col})
+        self.days.append(revised, version)
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -33,3 +33,5 @@ def replay(
     for number, delivery in enumerate(deliveries):
         files.move(spark, delivery.path, f"{inbox}/{number:05d}")
         catch_up(stream)
+    if not deliveries:
+        catch_up(stream)

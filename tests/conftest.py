@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 from rulesift.operators.skew import BROADCAST_SETTING
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="smudged",
+        help="where jobs are compared with SQL, separated by commas: folders of TEST_DATA_DIR such"
+        " as sf0.01, or the altered registers smudged, no_rows, one_row and no_rules",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

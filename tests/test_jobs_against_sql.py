@@ -1,12 +1,26 @@
-"""Every job with a single right answer gives the one that DuckDB computes by brute force."""
+"""Every job with a single right answer gives the one that DuckDB computes by brute force.
+
+By default this runs on a deliberately soiled register. ``--tables`` selects other tables.
+"""
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.odd_register import VARIANTS, write_variant
 from tests.stated_jobs import STATED_JOBS
 
 
+def pytest_generate_tests(metafunc):
+    metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), scope="module")
+
+
+@pytest.fixture(scope="module")
+def data_dir(tables, data_root, tmp_path_factory):
+    if tables not in VARIANTS:
+        return f"{data_root}/{tables}"
+    return write_variant(tables, f"{data_root}/sf0.001", tmp_path_factory.mktemp(tables))
+
+
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_root, job):
-    data_dir = f"{data_root}/sf0.001"
+def test_job_matches_its_statement(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), STATED_JOBS[job], data_dir)

@@ -115,8 +115,8 @@ def test_tiles_list_each_pair_once(spark, monkeypatch, join_path):
     df = table(spark, "a b", [*(("x", value) for value in values * 2), ("y", None)])
     pairs = rulesift.pair_distances(df, [Dependency("a", "b")])
     unordered = combinations_with_replacement(values, 2)
-    expected = [("x", a, b, min(2, edits(a, b))) for a, b in unordered]
-    assert same_rows(pairs.select("x1", "value_a", "value_b", "dist"), [*expected, ("y", "", "", 0)])
+    expected = [("x", a, b, min(2, edits(a, b))) for a, b in unordered] + [("y", "", "", 0)]
+    assert same_rows(pairs.select("x1", "value_a", "value_b", "dist"), expected)
 
 
 def test_entropy_is_exactly_zero_where_nothing_varies(spark):
