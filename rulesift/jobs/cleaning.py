@@ -13,16 +13,16 @@ from rulesift.plans import cleaning
 from rulesift.plans.discovery import load_table
 from rulesift.sources import tsv
 from rulesift.sources.scratch import new_folder
-from rulesift.sources.tables import spread, write_report
+from rulesift.sources.tables import local_table, spread, write_report
 
 
 def clean_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw snapshot into a narrower TSV, and return its header and rows as read back."""
     source = table_path(data_dir, "snapshot_lines")
     cleaned = cleaning.clean_file(spark, source, output or new_folder(spark, "snapshot"), SNAPSHOT)
-    header = tsv.read_lines(spark, cleaned.path).orderBy("line_id").limit(1)
+    _, header = tsv.read_with_header(spark, cleaned.path)
     rows = cleaned.lines(spark).selectExpr("false AS is_header", "line_text")
-    return header.selectExpr("true AS is_header", "line_text").union(rows)
+    return rows if header is None else local_table(spark, [(True, header)], rows.schema).union(rows)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from rulesift.jobs.register import (
     table_path,
 )
 from rulesift.operators.rules import value_rules
+from rulesift.operators.skew import lookup_join
 from rulesift.plans import cascade, discovery, greedy, variants
 from rulesift.plans.cleaning import clean_file
 from rulesift.plans.resumable import discover_resumably
@@ -208,13 +209,16 @@ def discover_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_typed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimal exact dependencies of orders joined to their customer, nation and region."""
-    joined = read_table(spark, data_dir, "orders")
-    for name, link in (
-        ("customer", "o_custkey = c_custkey"),
-        ("nation", "c_nationkey = n_nationkey"),
-        ("region", "n_regionkey = r_regionkey"),
-    ):
-        joined = joined.join(read_table(spark, data_dir, name), F.expr(link))
+    orders, customer, nation, region = (
+        read_table(spark, data_dir, name) for name in ("orders", "customer", "nation", "region")
+    )
+    nations = nation.join(region, nation.n_regionkey == region.r_regionkey).selectExpr(
+        "n_nationkey AS c_nationkey", "n_name", "r_name"
+    )
+    customers = lookup_join(customer, nations, ["c_nationkey"]).selectExpr(
+        "c_custkey AS o_custkey", "c_name", "c_nationkey", "c_mktsegment", "n_name", "r_name"
+    )
+    joined = lookup_join(orders, customers, ["o_custkey"])
     return flat(discovery.discover_hard(joined, ORDER_SEARCH).select("lhs", "rhs", "depth"))
 
 

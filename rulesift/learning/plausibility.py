@@ -76,7 +76,7 @@ def judge_dependencies(df: DataFrame, rules: Candidates, columns: Sequence[str]
     fields = "found boolean, label boolean, declared boolean, features array<double>"
     claims = dependency_table(df.sparkSession, facts, fields).coalesce(1)
     claims = claims.withColumn("features", array_to_vector(F.col("features")))
-    examples = claims.where("label OR NOT declared")
+    examples = claims.where("label OR NOT declared").withColumn("count", F.lit(1))
     scored = fit_and_score(examples, claims.where("found"), "real_score", _PENALTY, balance=True)
     return scored.select(
         "lhs",

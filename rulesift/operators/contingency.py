@@ -11,7 +11,7 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rulesift.dependency import MAX_LHS, Candidates, columns_of, numbered
@@ -30,6 +30,14 @@ def group_key(df: DataFrame) -> list[str]:
     return ["cand_id", *left_values(df)]
 
 
+def by_group(df: DataFrame) -> GroupedData:
+    """``df`` grouped by its :func:`group_key`.
+
+    Spark sorts in order to aggregate strings, which is much faster with a varied first key.
+    """
+    return df.groupBy(*left_values(df), "cand_id")
+
+
 def group_fields(candidates: Candidates) -> str:
     """The declaration of the :func:`group_key` that results for ``candidates`` have."""
     depth = max([MAX_LHS, *(len(each.lhs) for each in numbered(candidates).values())])

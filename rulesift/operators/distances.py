@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import DELTA, Candidates
 from rulesift.functions.edits import bounded_distance, widest_distance
-from rulesift.operators.contingency import distinct_rhs_values, group_key
+from rulesift.operators.contingency import by_group, distinct_rhs_values, group_key
 from rulesift.operators.sampling import sample_rows
 from rulesift.operators.skew import lookup_join, shuffle_width
 from rulesift.sources.scratch import materialize
@@ -55,7 +55,7 @@ def _judge_by_extremes(values: DataFrame, delta: int, *extra: Column) -> DataFra
         F.reverse(F.min(F.reverse(value))),
         F.reverse(F.max(F.reverse(value))),
     )
-    groups = values.groupBy(*group_key(values)).agg(
+    groups = by_group(values).agg(
         F.count("*").alias("_n_values"), F.array_distinct(extremes).alias("_extremes"), *extra
     )
     found = F.col("_extremes")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulesift.functions.text import names_array, text
+from rulesift.functions.text import names_array
+from rulesift.operators.columns import as_text
 from rulesift.operators.profiling import left_column_stats, name_at, paired_counts, with_next
 from rulesift.operators.skew import lookup_join, row_numbers
 from rulesift.sources.scratch import materialize
@@ -68,20 +69,22 @@ class CodeBook:
             [(place, *pair) for place, pair in enumerate(self.pairs)],
             "place int, left_col string, right_col string",
         )
-        self._labels = materialize(
-            usable.join(F.broadcast(self.places), ["left_col", "right_col"])
-            .groupBy("place", text("left_value").alias("left_value"))
-            .agg(F.collect_set(text("right_value")).alias("labels"))
-        )
+        listed = usable.join(F.broadcast(self.places), ["left_col", "right_col"])
+        values = as_text(listed, ["left_value", "right_value"], carry=["place"])
+        self._listed = materialize(values.distinct())
 
     def check(self, cells: DataFrame) -> DataFrame:
-        """Add ``unmapped`` and ``violates`` to rows with ``place, left_value, right_value``."""
-        listed = F.coalesce(F.array_contains("labels", F.col("right_value")), F.lit(False))
-        return (
-            lookup_join(cells, self._labels, ["place", "left_value"], "left", stored=True)
-            .withColumns({"unmapped": F.col("labels").isNull(), "violates": ~listed})
-            .drop("labels")
-        )
+        """Add ``violates`` to rows with ``place, left_value, right_value``."""
+        return _flag_absent(cells, self._listed, "violates")
+
+    def check_codes(self, cells: DataFrame) -> DataFrame:
+        """Add ``unmapped`` to rows with ``place, left_value``."""
+        return _flag_absent(cells, self._listed.drop("right_value").distinct(), "unmapped")
+
+
+def _flag_absent(rows: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
+    marked = listed.withColumn(flag, F.lit(False))
+    return lookup_join(rows, marked, listed.columns, "left", stored=True).fillna({flag: True})
 
 
 def mapping_violations(df: DataFrame, code_book: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def mapping_violations(df: DataFrame, code_book: DataFrame) -> DataFrame:
     book = CodeBook(code_book, df.columns)
     n_rows = F.col("n_rows")
     totals = (
-        book.check(paired_counts(df, book.pairs))
+        book.check_codes(book.check(paired_counts(df, book.pairs)))
         .groupBy("place")
         .agg(
             F.sum(n_rows).alias("n_rows"),

@@ -6,6 +6,8 @@ A screen only ever refutes, and only on real evidence. What it misses costs time
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,10 @@ from rulesift.plans.lattice import Lattice
 ROWS_PER_BLOCK = 1 << 17
 
 _BYTES_PER_BLOCK = 128 << 20
+_ROWS_WEIGHED = 200
 _CANDIDATES_PER_TASK = 200_000
 _MAX_TASKS = 256
+_MAX_CLUSTERINGS = 8
 _COLUMNS_PER_WORD = 15
 
 # The in-task code travels with the task, so executors need not have this package installed.
@@ -33,48 +37,87 @@ cloudpickle.register_pickle_by_value(witnesses)
 
 
 def screen_by_blocks(
-    rows: DataFrame,
-    n_rows: int,
-    n_bytes: int,
-    lattice: Lattice,
-    delta: int = 0,
-    skip_missing: bool = False,
+    rows: DataFrame, n_rows: int, lattice: Lattice, delta: int = 0, skip_missing: bool = False
 ) -> None:
     """Close the candidates for which some block of ``rows`` holds a counterexample.
 
-    Rows are dealt into blocks of bounded size, and as many blocks as there are cores are searched
-    side by side. Where candidates are many, several tasks share a block and split the right sides.
+    Blocks have a bounded size, and about one per core is searched. The first are random. Two rows
+    of a small group seldom meet in those, so a table of many blocks gets a second look, at blocks
+    that keep together the rows that agree in the most varied column of a surviving left side.
     """
-    live = np.flatnonzero(lattice.undecided.any(axis=0))
     n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
-    n_shares = min(n_tasks, len(live), math.ceil(len(lattice) / _CANDIDATES_PER_TASK))
-    n_blocks = math.ceil(max(n_rows / ROWS_PER_BLOCK, n_bytes / _BYTES_PER_BLOCK))
-    shares = [live[start::n_shares] for start in range(n_shares)]
-    members, undecided, refute = lattice.members, lattice.undecided, witnesses.refute
+    n_shares = min(n_tasks, math.ceil(len(lattice) / _CANDIDATES_PER_TASK))
+    cell = "nullif({}, '')" if skip_missing else "{}"
+    cells = rows.selectExpr(
+        *(f"{cell.format(quoted(name))} AS c{place}" for place, name in enumerate(lattice.columns))
+    )
+    n_blocks = math.ceil(n_rows / _rows_per_block(cells))
 
-    def search_block(block: pa.Table) -> pa.Table:
-        share = block["task"][0].as_py() % n_shares
-        targets = shares[share]
-        refuted = refute(block.drop_columns("task"), members, targets, undecided[:, targets], delta)
-        return pa.table({"share": [share], "refuted": [np.packbits(refuted).tobytes()]})
+    n_searched = min(n_blocks, n_tasks // n_shares)
+    blocks = _random_blocks(cells, n_blocks, n_searched, n_shares)
+    n_values = _search(blocks, lattice, n_shares, delta)
+    if n_blocks > 1 and lattice:
+        lefts = dict.fromkeys(each.lhs for each in lattice.frontier())
+        most_varied = Counter(max(lhs, key=n_values.__getitem__) for lhs in lefts)
+        chosen = most_varied.most_common(min(n_tasks, _MAX_CLUSTERINGS))
+        by = [f"c{lattice.columns.index(name)}" for name, _ in chosen]
+        _search(_clustered_blocks(cells, by, n_rows, n_blocks, n_tasks), lattice, 1, delta)
 
-    cell = "nullif({}, '')" if skip_missing else "{}"
-    cells = [f"{cell.format(quoted(name))} AS c{n}" for n, name in enumerate(lattice.columns)]
+
+def _rows_per_block(cells: DataFrame) -> float:
+    """``ROWS_PER_BLOCK``, or fewer if the first rows suggest that they would be too many bytes."""
+    widths = cells.selectExpr("octet_length(concat_ws('', *)) + 1").take(_ROWS_WEIGHED)
+    return min(ROWS_PER_BLOCK, _BYTES_PER_BLOCK / np.mean(widths))
+
+
+def _random_blocks(cells: DataFrame, n_blocks: int, n_searched: int, n_shares: int) -> DataFrame:
+    """Deal the rows into ``n_blocks`` and give each of the first few to ``n_shares`` tasks."""
     first_task = (F.col("block") * n_shares).cast("int")
-    verdicts = (
-        rows.selectExpr(*cells)
-        .withColumn("block", F.floor(F.rand(SEED) * n_blocks))
-        .where(F.col("block") < n_tasks // n_shares)
+    return (
+        cells.withColumn("block", F.floor(F.rand(SEED) * n_blocks))
+        .where(F.col("block") < n_searched)
         .withColumn("task", F.explode(F.sequence(first_task, first_task + n_shares - 1)))
         .drop("block")
-        .repartitionById(min(n_tasks, n_blocks * n_shares), "task")
-        .groupBy("task")
-        .applyInArrow(search_block, "share long, refuted binary")
+        .repartitionById(n_searched * n_shares, "task")
     )
-    for share, packed in verdicts.collect():
-        shape = (len(lattice.lefts), len(shares[share]))
-        refuted = np.unpackbits(np.frombuffer(packed, np.uint8), count=math.prod(shape))
-        lattice.undecided[:, shares[share]] &= refuted.reshape(shape) == 0
+
+
+def _clustered_blocks(
+    cells: DataFrame, by: Sequence[str], n_rows: int, n_blocks: int, n_tasks: int
+) -> DataFrame:
+    """Give each task the rows of some values of a column in ``by``, thinned if they are hot."""
+    each = n_tasks // len(by)
+    blocks = [F.pmod(F.hash(name), F.lit(n_blocks)) for name in by]
+    tasks = [F.when(block < each, block + number * each) for number, block in enumerate(blocks)]
+    dealt = cells.withColumn("task", F.explode(F.array(*tasks))).where("task IS NOT NULL")
+    sizes = dealt.groupBy("task").count().collect()
+    shares = {task: min(1.0, n_rows / n_blocks / size) for task, size in sizes}
+    return dealt.sampleBy("task", shares, SEED).repartitionById(n_tasks, "task")
+
+
+def _search(blocks: DataFrame, lattice: Lattice, n_shares: int, delta: int) -> Counter[str]:
+    """Close what the tasks refute, and return the number of values that they saw of each column.
+
+    The ``n_shares`` tasks that have the same block split the right sides between them.
+    """
+    members, undecided, refute = lattice.members, lattice.undecided, witnesses.refute
+    shares = [np.arange(start, len(lattice.columns), n_shares) for start in range(n_shares)]
+
+    def search_block(block: pa.Table) -> pa.Table:
+        share, cells = block["task"][0].as_py() % n_shares, block.drop_columns("task")
+        refuted = refute(cells, members, shares[share], undecided[:, shares[share]], delta)
+        n_values = [len(column.unique()) for column in cells.columns]
+        verdict = {"share": share, "refuted": np.packbits(refuted).tobytes(), "n_values": n_values}
+        return pa.Table.from_pylist([verdict])
+
+    schema = "share long, refuted binary, n_values array<long>"
+    seen = Counter()
+    for verdict in blocks.groupBy("task").applyInArrow(search_block, schema).collect():
+        shape = (len(lattice.lefts), len(shares[verdict.share]))
+        refuted = np.unpackbits(np.frombuffer(verdict.refuted, np.uint8), count=math.prod(shape))
+        lattice.undecided[:, shares[verdict.share]] &= refuted.reshape(shape) == 0
+        seen.update(dict(zip(lattice.columns, verdict.n_values, strict=True)))
+    return seen
 
 
 def _left_sides(lattice: Lattice) -> dict[int, Dependency]:

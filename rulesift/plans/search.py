@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import DELTA, MAX_LHS, TAU, Dependency, minimal
-from rulesift.functions.text import quoted
 from rulesift.operators.columns import WEIGHT, as_text, chosen_columns, collapse_rows
 from rulesift.operators.distances import delta_scores
 from rulesift.operators.sampling import FRACTIONS, sample_rows
@@ -59,14 +58,13 @@ class Search:
             cells = as_text(spread(df), self.columns)
             self.rows = cells.withColumn(WEIGHT, F.lit(1))
             self._worth_caching = not is_columnar(cells)
-        self.total_weight = self.n_rows = self.n_bytes = 0
+        self.total_weight = self.n_rows = 0
 
     def __enter__(self) -> Self:
         if self._worth_caching:
             self.rows.persist()
-        width = f"octet_length(concat({', '.join(map(quoted, self.columns))}))"
-        totals = self.rows.agg(F.sum(WEIGHT), F.count("*"), F.sum(F.expr(width))).first()
-        self.total_weight, self.n_rows, self.n_bytes = (total or 0 for total in totals)
+        total_weight, self.n_rows = self.rows.agg(F.sum(WEIGHT), F.count("*")).first()
+        self.total_weight = total_weight or 0
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -153,10 +151,12 @@ class Search:
         return {candidates[number]: value for number, value in scored.collect()}
 
     def block_screen(self, delta: int = 0, skip_missing: bool = False) -> Screen:
-        sized = partial(screen_by_blocks, self.rows, self.n_rows, self.n_bytes)
-        return partial(sized, delta=delta, skip_missing=skip_missing)
+        """A screen for judges that reject values more than ``delta`` edits apart in a group."""
+        screen = partial(screen_by_blocks, self.rows, self.n_rows)
+        return partial(screen, delta=delta, skip_missing=skip_missing)
 
     def small_group_screen(self, tau: float) -> Screen:
+        """A screen for judges that reject a group whose majority share is below ``tau``."""
         return partial(screen_by_small_groups, self.rows, tau=tau)
 
     def _judge_peak(self, tau: float, candidates: Sequence[Dependency]) -> dict[Dependency, float]:

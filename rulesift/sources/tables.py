@@ -7,26 +7,37 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rulesift.sources import files
 
-_BYTES_PER_SPLIT = 64 << 20
+# By default Spark cuts files into splits of at least this many bytes.
+_SMALLEST_SPLIT = 4 << 20
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores if the files behind ``df`` are too few and small to do so.
+    """Deal the rows out to all cores if the files behind ``df`` would keep under half busy.
 
     Worth a shuffle before work that multiplies each row. Large inputs are returned as they are.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = df.inputFiles()
-    if not 0 < len(paths) < cores:
-        return df
-    total = sum(files.size(spark, unquote(path)) for path in paths)
-    return df.repartition(cores) if total < cores * _BYTES_PER_SPLIT else df
+    if 0 < 2 * len(paths) < cores and 2 * _busy_tasks(spark, paths) < cores:
+        return df.repartition(cores)
+    return df
+
+
+def _busy_tasks(spark: SparkSession, paths: Sequence[str]) -> int:
+    """About how many tasks of a scan get rows. A Parquet row group can't be shared among them."""
+    n_bytes = sum(files.size(spark, unquote(path)) for path in paths)
+    n_splits = max(len(paths), n_bytes // _SMALLEST_SPLIT)
+    if n_splits == len(paths) or not paths[0].endswith(".parquet"):
+        return n_splits
+    footers_only = spark.read.schema(StructType()).parquet(*map(unquote, paths))
+    return len(footers_only.select(F.spark_partition_id()).distinct().collect())
 
 
 def is_columnar(df: DataFrame) -> bool:

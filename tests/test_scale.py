@@ -2,6 +2,9 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
 from rulesift.operators import scoring, skew
-from rulesift.sources.tables import is_columnar
+from rulesift.sources.tables import is_columnar, spread
 from tests.tables import tuples
 
 COLUMNS = [f"c{place}" for place in range(30)]
@@ -54,6 +57,17 @@ def test_a_computed_table_is_not_computed_once_per_slice(stored, plan_of):
     assert scanned(plan_of(rulesift.distinct_counts(parsed))) == [["c0"]]
 
 
+@pytest.mark.parametrize(("rows_per_group", "shuffled"), [(6_000_000, True), (100_000, False)])
+def test_a_file_is_only_spread_if_its_row_groups_are_too_few(
+    spark, tmp_path, monkeypatch, plan_of, rows_per_group, shuffled
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    path = tmp_path / "one file.parquet"
+    noise = pa.table({"x": np.random.default_rng(0).random(6_000_000)})
+    pq.write_table(noise, path, row_group_size=rows_per_group)
+    assert ("Exchange" in plan_of(spread(spark.read.parquet(str(path))))) == shuffled
+
+
 def test_the_worst_groups_are_picked_before_the_shuffle(stored, plan_of):
     assert ", 10, Partial" in plan_of(scoring.worst_groups(stored, [Dependency("c0", "c1")]))
 
