@@ -106,7 +106,7 @@ def discover_default_run(
 
 
 def discover_all_kinds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Search twelve columns of the extract for hard, soft and delta dependencies at once."""
+    """Search twelve columns of the extract for all three kinds, scoring by the peak."""
     findings = discovery.discover_file(
         spark,
         table_path(data_dir, "extract_lines"),
@@ -119,6 +119,12 @@ def discover_all_kinds(spark: SparkSession, data_dir: str, output: str | None =
     return flat(findings.drop("depth"))
 
 
+def discover_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search eight columns of the extract for all three kinds, scoring by the worst group."""
+    source = table_path(data_dir, "extract_lines")
+    return flat(discovery.discover_file(spark, source, n_columns=8, tau=TAU, delta=DELTA))
+
+
 def discover_trial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the start of the extract as a trial, and check its findings on the whole file."""
     source = table_path(data_dir, "extract_lines")

@@ -38,19 +38,24 @@ DISCOVER_DEFAULT_RUN = statement(
     "SELECT 'hard' AS kind, lhs, rhs, depth FROM found",
 )
 
-DISCOVER_ALL_KINDS = statement(
-    EXTRACT_ROWS,
-    lattice(_EXTRACT_NAMES, 12),
-    groups("extracted"),
-    DISTANCES,
-    least(
-        """SELECT id, 'hard' AS kind, p_min AS score, 0 AS max_dist FROM scored WHERE n_off = 0
-        UNION ALL SELECT id, 'soft', p_peak, NULL FROM scored WHERE p_peak >= 0.995 AND p_peak < 1
-        UNION ALL SELECT id, 'delta', NULL, dist FROM distance WHERE dist = 1""",
-        same=_PRUNED_BY_KIND,
-    ),
-    "SELECT kind, lhs, rhs, score, max_dist FROM found",
-)
+
+def _all_kinds(n_columns: int, score: str, result: str) -> str:
+    passing = f"""SELECT id, 'hard' AS kind, p_min AS score, 0 AS max_dist FROM ({EXACT})
+    UNION ALL SELECT id, 'soft', {score}, NULL FROM scored WHERE {score} >= 0.995 AND {score} < 1
+    UNION ALL SELECT id, 'delta', NULL, dist FROM distance WHERE dist = 1"""
+    return statement(
+        EXTRACT_ROWS,
+        lattice(_EXTRACT_NAMES, n_columns),
+        groups("extracted"),
+        DISTANCES,
+        least(passing, same=_PRUNED_BY_KIND),
+        f"SELECT {result} FROM found",
+    )
+
+
+DISCOVER_ALL_KINDS = _all_kinds(12, "p_peak", "kind, lhs, rhs, score, max_dist")
+
+DISCOVER_ALL = _all_kinds(8, "p_min", "kind, lhs, rhs, depth, score, max_dist")
 
 DISCOVER_TRIAL_RUN = statement(
     EXTRACT_ROWS,

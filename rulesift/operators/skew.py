@@ -15,6 +15,7 @@ from rulesift.sources.tables import local_table
 BROADCAST_SETTING = "spark.rulesift.maxBroadcastBytes"
 
 _BROADCAST_BYTES = 32 << 20
+_BYTES_PER_DIGEST = 32
 _KEY_BUCKETS = 1 << 16
 
 # The keys of a stream can't be counted ahead, so all of them get this many salts.
@@ -61,7 +62,9 @@ def lookup_join(
         marked = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
         return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
 
-    scattered = salted(rows, F.pmod(F.hash(*map(quoted, rows.columns)), salts))
+    # Unlike a random salt, this is the same on a retry. The partition sets copies apart.
+    identity = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
+    scattered = salted(rows, F.pmod(identity, salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -84,7 +87,7 @@ def near_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFram
     This narrows a large table to a batch without shuffling it. Hashes of the batch's keys are
     broadcast if they are few enough; if not, ``df`` is returned whole.
     """
-    if 8 * wanted.count() > broadcast_limit(df.sparkSession):
+    if _BYTES_PER_DIGEST * wanted.count() > broadcast_limit(df.sparkSession):
         return df
     digest = F.xxhash64(*map(quoted, keys))
     digests = F.broadcast(wanted.select(digest.alias("_digest")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="rulesift-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

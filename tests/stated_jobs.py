@@ -63,6 +63,7 @@ STATED_JOBS = {
     scoring.dependency_matrix: scoring_sql.DEPENDENCY_MATRIX,
     discovery.discover_default_run: discovery_sql.DISCOVER_DEFAULT_RUN,
     discovery.discover_all_kinds: discovery_sql.DISCOVER_ALL_KINDS,
+    discovery.discover_all: discovery_sql.DISCOVER_ALL,
     discovery.discover_trial_run: discovery_sql.DISCOVER_TRIAL_RUN,
     discovery.clean_then_discover: discovery_sql.CLEAN_THEN_DISCOVER,
     discovery.discover_hard: discovery_sql.DISCOVER_HARD,
