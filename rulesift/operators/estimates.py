@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Candidates, numbered
+from rulesift.operators.cells import aggregate_each
 from rulesift.operators.columns import chosen_columns
 from rulesift.operators.contingency import (
     count_pairs,
@@ -19,7 +20,6 @@ from rulesift.operators.contingency import (
     summarize_groups,
 )
 from rulesift.operators.pairwise import partial_joint_counts
-from rulesift.operators.profiling import name_at, sum_per_column, unpivot
 from rulesift.operators.sampling import SEED, sample_rows
 from rulesift.operators.scoring import soft_scores
 from rulesift.operators.skew import lookup_join
@@ -37,12 +37,9 @@ def approx_distinct_counts(
     df: DataFrame, columns: Sequence[str] | None = None, precision: int = 14
 ) -> DataFrame:
     """``col_name, n_estimate`` by HyperLogLog, with a standard error of 2 ** (-precision / 2)."""
-    names = chosen_columns(df, columns)
     # The sketch would skip empty strings, so it is fed their hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), precision)
-    estimates = unpivot(df, value=names).groupBy("place")
-    parts = estimates.agg(F.hll_sketch_estimate(sketch).alias("n_estimate"))
-    return sum_per_column(parts, names)
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({{cell}}), {precision}))"
+    return aggregate_each(df, chosen_columns(df, columns), n_estimate=estimate)
 
 
 def approx_frequent_values(
@@ -56,18 +53,12 @@ def approx_frequent_values(
     names = chosen_columns(df, columns)
     reported = math.ceil(2 / min_share)
     tracked = math.ceil(5 * _FREQUENT_ITEMS_ERROR / min_share)
-    top = F.expr(f"approx_top_k(value, {reported}, {tracked})")
+    top = f"approx_top_k({{cell}}, {reported}, {tracked})"
     return (
-        unpivot(df, value=names)
-        .groupBy("place")
-        .agg(F.count("*").alias("n_rows"), top.alias("top"))
-        .select("place", "n_rows", F.inline("top"))
+        aggregate_each(df, names, n_rows="count(*)", top=top)
+        .select("col_name", "n_rows", F.inline("top"))
         .where(F.col("count") >= 0.75 * min_share * F.col("n_rows"))
-        .select(
-            name_at(names).alias("col_name"),
-            F.col("item").alias("field_value"),
-            F.col("count").alias("n_estimate"),
-        )
+        .selectExpr("col_name", "item AS field_value", "count AS n_estimate")
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.functions.text import names_array
+from rulesift.operators.cells import name_at
 from rulesift.operators.columns import as_text
-from rulesift.operators.profiling import left_column_stats, name_at, paired_counts, with_next
+from rulesift.operators.profiling import left_column_stats, paired_counts, with_next
 from rulesift.operators.skew import lookup_join, row_numbers
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rulesift.functions.aggregates import total_bits
 from rulesift.functions.text import text_sql
+from rulesift.operators.cells import name_at
 from rulesift.operators.columns import chosen_columns
-from rulesift.operators.profiling import name_at
 from rulesift.sources.tables import is_columnar
 
 _COLUMNS_PER_BAND = 9

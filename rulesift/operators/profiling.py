@@ -7,19 +7,17 @@ reaches the shuffle once per task. ``columns`` defaults to all columns everywher
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import batched, zip_longest
+from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesift.functions.aggregates import most_frequent
-from rulesift.functions.text import names_array, text_sql
+from rulesift.functions.text import text_sql
+from rulesift.operators.cells import aggregate_each, name_at, unpivot
 from rulesift.operators.columns import chosen_columns, require_columns
-from rulesift.sources.tables import is_columnar, local_table
-
-COLUMNS_PER_SCAN = 12
+from rulesift.sources.tables import local_table
 
 
 class ColumnStats(NamedTuple):
@@ -47,37 +45,6 @@ PROFILE = (
 )
 
 
-def unpivot(df: DataFrame, carry: Sequence[str] = (), **roles: Sequence[str]) -> DataFrame:
-    """One row per input row and ``place``, with the text of that place's column in each role.
-
-    ``unpivot(df, left=["a", "b"], right=["b", "c"])`` gives (0, a, b) and (1, b, c). ``carry`` are
-    SQL expressions to keep. A columnar table is read in slices of a few columns each. That costs
-    no more I/O, keeps the generated code and hash tables small, and lets several cores share one
-    row group.
-    """
-    entries = [
-        "struct({} AS place, {})".format(
-            place, ", ".join(f"{text_sql(name)} AS {role}" for role, name in zip(roles, names))
-        )
-        for place, names in enumerate(zip(*roles.values(), strict=True))
-    ]
-    if not entries:
-        blanks = (f"'' AS {role}" for role in roles)
-        return df.selectExpr(*carry, "0 AS place", *blanks).where(F.lit(False))
-    if not is_columnar(df):
-        return df.selectExpr(*carry, f"inline(array({', '.join(entries)}))")
-    slices = [
-        df.selectExpr(*carry, f"inline(array({', '.join(part)}))")
-        for part in batched(entries, COLUMNS_PER_SCAN)
-    ]
-    return reduce(DataFrame.union, slices)
-
-
-def name_at(columns: Sequence[str], place: str = "place") -> Column:
-    """The name of the column at a zero-based place."""
-    return F.get(names_array(columns), F.col(place))
-
-
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``place, value, n_rows`` for every value of every column."""
     return unpivot(df, value=columns).groupBy("place", "value").agg(F.count("*").alias("n_rows"))
@@ -111,13 +78,8 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``col_name, n_rows, n_missing, missing_share``. Only null and '' are missing."""
     names = chosen_columns(df, columns)
-    parts = (
-        unpivot(df, value=names)
-        .groupBy("place")
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.col("value") == "").alias("n_missing"))
-    )
-    share = F.try_divide("n_missing", "n_rows")
-    return sum_per_column(parts, names).withColumn("missing_share", share)
+    counts = aggregate_each(df, names, n_rows="count(*)", n_missing="count_if({cell} = '')")
+    return counts.withColumn("missing_share", F.try_divide("n_missing", "n_rows"))
 
 
 def profile_by(df: DataFrame, segment: str, columns: Sequence[str]) -> DataFrame:

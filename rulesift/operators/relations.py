@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency
 from rulesift.functions.text import quoted
+from rulesift.operators.cells import name_at, unpivot
 from rulesift.operators.columns import as_text, chosen_columns
-from rulesift.operators.profiling import name_at, unpivot
 from rulesift.operators.scoring import broken_candidates
 from rulesift.sources.tables import local_table, spread
 

@@ -102,13 +102,14 @@ def clean_file(
     """Clean a TSV file, a folder of them or a table of lines into three new folders of ``output``.
 
     ``rows`` is the cleaned TSV, ``rejected`` a table of the lines with a wrong number of fields,
-    and ``profile`` a table of the statistics and the verdict of each profiled field.
+    and ``profile`` a table of the statistics and the verdict of each profiled field. With
+    ``single_file`` the rows keep their order, at the price of passing through one task.
     """
     if not output:
         raise ValueError("the output path is empty")
     lines, header = read_with_header(spark, source, len(layout.columns))
     rejected = malformed_rows(lines, len(layout.columns))
-    rows = layout.rows(lines if single_file else spread(lines), header)
+    rows = layout.rows(spread(lines), header)
     save_rejected = partial(write_report, rejected, f"{output}/rejected")
     profile, _ = side_by_side(spark, [partial(layout.profile, rows), save_rejected])
     write_report(profile_report(spark, profile).coalesce(1), f"{output}/profile")
@@ -119,5 +120,8 @@ def clean_file(
         return CleanedFile(path, kept, kept)
     spelling = dict(zip(layout.columns, header_fields(header), strict=True))
     cleaned = CleanedFile(path, kept, [spelling[name] for name in kept])
+    if single_file:
+        numbered_rows = layout.rows(lines, header, carry=["line_id"])
+        rows = numbered_rows.repartition(1).sortWithinPartitions("line_id")
     write_tsv(select_columns(rows, kept), path, single_file, header=cleaned.header)
     return cleaned

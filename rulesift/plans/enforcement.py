@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from rulesift.dependency import Candidates, Dependency, columns_of, cover, numbered
 from rulesift.functions.aggregates import most_frequent
 from rulesift.functions.text import quoted
+from rulesift.operators.cells import name_at
 from rulesift.operators.columns import as_text, select_columns
 from rulesift.operators.contingency import pair_counts, summarize_groups
-from rulesift.operators.profiling import name_at
 from rulesift.operators.repair import apply_changes, first_offers
 from rulesift.operators.rules import departures, violating_rows
 from rulesift.operators.scoring import broken_candidates

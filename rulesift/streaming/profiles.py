@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Candidates, columns_of, numbered
+from rulesift.operators.cells import name_at
 from rulesift.operators.contingency import group_fields, pair_counts
 from rulesift.operators.mappings import CodeBook
-from rulesift.operators.profiling import name_at, paired_cells, value_counts
+from rulesift.operators.profiling import paired_cells, value_counts
 from rulesift.operators.skew import near_keys
 from rulesift.sources.versioned import CountTable, UpsertTable, VersionedTable
 from rulesift.streaming.monitor import Monitor, fresh_records, revised_groups

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rulesift.operators.skew import BROADCAST_SETTING
+from tests.odd_register import VARIANTS
 
 
 def pytest_addoption(parser):
@@ -13,7 +14,7 @@ def pytest_addoption(parser):
         "--tables",
         default="smudged",
         help="where jobs are compared with SQL, separated by commas: folders of TEST_DATA_DIR such"
-        " as sf0.01, or the altered registers smudged, no_rows, one_row and no_rules",
+        f" as sf0.01, or the altered registers {', '.join(VARIANTS)}",
     )
 
 

@@ -16,6 +16,7 @@ RULE_TABLES = ("fd_candidates", "declared_rules", "code_book")
 
 _ODD_CELLS = [None, "", " ", "a", "b", "ab", "A", "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
 _ODD_CELLS += ["07", "7", "x;y", '"', "\\", "\N{NO-BREAK SPACE}x", "long " * 40]
+_SHORT_WORDS = [None, "", "a", "b", "c", "ab", "ba", "aa", "ac", "abc", "é", "aé", "1", "03", "A "]
 _ODD_CLAIMS = [
     (["age", "age"], "age_group"),
     (["age_group"], "age"),
@@ -75,8 +76,31 @@ def _smudge(name, rows, luck):
     return rows
 
 
+def _scrambled_cells(luck):
+    """Cells from tiny domains, often copied from the left, so ties and near misses abound."""
+    cells, design = [], random.Random(0)
+    for _ in FIELDS:
+        domain = design.sample(_SHORT_WORDS, design.choice([1, 2, 3, 5, len(_SHORT_WORDS)]))
+        copied = cells and luck.random() < design.choice([0, 0, 0.998, 1])
+        cells.append(cells[-1] if copied else luck.choice(domain))
+    return cells
+
+
+def _scramble(name, rows, luck):
+    if name == "voter_updates":
+        rows = list({row["update_id"]: row for row in rows}.values())
+    if name in ("voters", "voter_updates"):
+        return [row | dict(zip(FIELDS, _scrambled_cells(luck))) for row in rows]
+    if name.endswith("_lines"):
+        width = rows[0]["line_text"].count("\t") + 1
+        for row in rows[1:]:
+            row["line_text"] = "\t".join(cell or "" for cell in _scrambled_cells(luck)[:width])
+    return rows
+
+
 VARIANTS = {
     "smudged": _smudge,
+    "scrambled": _scramble,
     "no_rows": lambda name, rows, _: rows if name in RULE_TABLES else [],
     "one_row": lambda name, rows, _: rows if name in RULE_TABLES else rows[:1],
     "no_rules": lambda name, rows, _: [] if name in RULE_TABLES else rows[:3],

@@ -151,6 +151,14 @@ def test_cleaning_saves_rows_rejects_and_profile(spark, tmp_path, as_text):
     assert tuples(profile_file(spark, source, str(tmp_path / "report"), LAYOUT)) == tuples(profile)
 
 
+def test_a_single_cleaned_file_keeps_the_reading_order(spark, tmp_path):
+    write_text(tmp_path / "raw" / "1.tsv", ["a", "z", "y"])
+    write_text(tmp_path / "raw" / "2.tsv", ["a", *["x"] * 9, "y"])
+    clean_file(spark, str(tmp_path / "raw"), str(tmp_path), Layout(["a"]), single_file=True)
+    (written,) = (tmp_path / "rows").glob("part-*")
+    assert written.read_text().split() == ["a", "z", "y", *["x"] * 9, "y"]
+
+
 def test_columns_before_the_profiled_ones_can_only_be_denied(spark):
     cleaned = rulesift.clean_table(line_table(spark, RAW[1:]), start=3, deny=["id"])
     assert cleaned.columns == ["state", "code", "label", "note", "size"]
