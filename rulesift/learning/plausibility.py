@@ -78,6 +78,7 @@ def judge_dependencies(df: DataFrame, rules: Candidates, columns: Sequence[str]
     claims = claims.withColumn("features", array_to_vector(F.col("features")))
     examples = claims.where("label OR NOT declared").withColumn("count", F.lit(1))
     scored = fit_and_score(examples, claims.where("found"), "real_score", _PENALTY, balance=True)
+    # There is one row per finding, so ranking them all in one window is safe.
     return scored.select(
         "lhs",
         "rhs",

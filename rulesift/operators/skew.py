@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from rulesift.functions.text import quoted
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table
 
+type JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 BROADCAST_SETTING = "spark.rulesift.maxBroadcastBytes"
 
 _BROADCAST_BYTES = 32 << 20
 _BYTES_PER_DIGEST = 32
 _KEY_BUCKETS = 1 << 16
+_PIECES_PER_TASK = 32
 
 # The keys of a stream can't be counted ahead, so all of them get this many salts.
 _STREAM_SALTS = 16
@@ -33,27 +37,35 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` measures within the limit. It is read for this, so it should be stored."""
+    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return n_bytes <= broadcast_limit(table.sparkSession)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
+    how: JoinType = "inner",
     stored: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``lookup`` with few rows per key.
 
     The lookup is computed once, unless it is ``stored`` already, and measured. A small one is
-    broadcast. Otherwise the rows of hot keys are salted over as many tasks as they need. ``how``
-    is 'inner', 'left', 'left_semi' or 'left_anti'.
+    broadcast, and a large one goes through :func:`salted_join`.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
     if not stored:
         lookup = materialize(lookup)
-    n_bytes = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if n_bytes <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner"
+) -> DataFrame:
+    """A shuffle join that first counts ``rows`` by key, to split hot keys as far as they need."""
     bucket = F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(_KEY_BUCKETS))
     hot = F.broadcast(_hot_buckets(rows, bucket))
     salts = F.coalesce("_salts", F.lit(1))
@@ -70,13 +82,13 @@ def lookup_join(
 
 
 def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
-    """``_bucket, _salts`` for those of the fixed number of key buckets that overfill a task."""
+    """``_bucket, _salts`` for those of the fixed number of key buckets that need splitting."""
     spark = rows.sparkSession
     if rows.isStreaming:
         unknown = spark.range(_KEY_BUCKETS)
         return unknown.selectExpr("id AS _bucket", f"{_STREAM_SALTS} AS _salts")
     sizes = dict(rows.groupBy(bucket).count().collect())
-    share = sum(sizes.values()) / (4 * shuffle_width(spark))
+    share = sum(sizes.values()) / min(_KEY_BUCKETS, _PIECES_PER_TASK * shuffle_width(spark))
     hot = [(number, math.ceil(size / share)) for number, size in sizes.items() if size > share]
     return local_table(spark, hot, "_bucket long, _salts int")
 

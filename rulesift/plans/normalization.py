@@ -15,8 +15,9 @@ from rulesift.operators.columns import as_text, select_columns
 from rulesift.operators.profiling import distinct_counts
 from rulesift.operators.sampling import FRACTIONS
 from rulesift.operators.scoring import broken_candidates
-from rulesift.operators.skew import lookup_join
+from rulesift.operators.skew import fits_broadcast, salted_join
 from rulesift.plans.search import Search
+from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table, spread, write_report
 
 MAIN = "main"
@@ -45,13 +46,16 @@ def _checksum(df: DataFrame, columns: Sequence[str]) -> Row:
 def rejoin(tables: Mapping[str, DataFrame], lookups: Sequence[Lookup]) -> DataFrame:
     """The wide table again, from the tables that :func:`write_decomposition` returned."""
     wide = as_text(tables[MAIN])
-    for lookup in lookups:
+    checks = (partial(fits_broadcast, tables[lookup.name]) for lookup in lookups)
+    for lookup, is_small in zip(lookups, side_by_side(wide.sparkSession, checks), strict=True):
         table = tables[lookup.name]
-        if lookup.key:
-            wide = lookup_join(wide, table, lookup.key, stored=True)
-        else:
+        if not lookup.key:
             constants = table.first() or [""] * len(lookup.moved)
             wide = wide.withColumns(dict(zip(lookup.moved, map(F.lit, constants), strict=True)))
+        elif is_small:
+            wide = wide.join(F.broadcast(table), list(lookup.key))
+        else:
+            wide = materialize(salted_join(wide, table, lookup.key))
     return wide
 
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 from rulesift.cli import main, register_jobs
 from tests.stated_jobs import STATED_JOBS
 
@@ -25,4 +27,5 @@ def test_a_job_is_run_by_name(spark, data_root, tmp_path):
 def test_all_jobs_are_listed_and_described():
     jobs = register_jobs()
     assert set(STATED_JOBS) < set(jobs.values())
-    assert all(job.__doc__ for job in jobs.values())
+    catalogue = (Path(__file__).parent.parent / "JOBS.md").read_text()
+    assert all(f"| `{name}` | {job.__doc__} |" in catalogue for name, job in jobs.items())
