@@ -35,6 +35,8 @@ SMALLEST_SAMPLE = 4 * ROWS_PER_BLOCK
 # than waiting for another job.
 CHEAP_OBSERVATIONS = 100_000
 
+_FEWEST_ROWS_PER_TASK = 10_000
+
 
 class Search:
     """A table prepared for searching, as a context manager.
@@ -52,23 +54,26 @@ class Search:
         self.columns = chosen_columns(df, columns)
         self.depths = range(1, min(max_lhs or len(self.columns), len(self.columns)) + 1)
         if len(self.columns) <= WIDEST_COLLAPSE:
-            self.rows = collapse_rows(df, self.columns)
-            self._worth_caching = True
+            self.rows = self._cached = collapse_rows(df, self.columns)
         else:
             cells = as_text(spread(df), self.columns)
             self.rows = cells.withColumn(WEIGHT, F.lit(1))
-            self._worth_caching = not is_columnar(cells)
+            self._cached = None if is_columnar(cells) else self.rows
         self.total_weight = self.n_rows = 0
 
     def __enter__(self) -> Self:
-        if self._worth_caching:
-            self.rows.persist()
+        if self._cached is not None:
+            self._cached.persist()
         total_weight, self.n_rows = self.rows.agg(F.sum(WEIGHT), F.count("*")).first()
         self.total_weight = total_weight or 0
+        # Adaptive execution doesn't merge the partitions of a cached table, however empty they are.
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        self.rows = self.rows.coalesce(max(cores, self.n_rows // _FEWEST_ROWS_PER_TASK))
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.rows.unpersist()
+        if self._cached is not None:
+            self._cached.unpersist()
 
     def hard(self, known: Iterable[Dependency] = (), **scope: Sequence) -> dict[Dependency, int]:
         """The minimal exact dependencies and their numbers of groups. See :meth:`walk`."""

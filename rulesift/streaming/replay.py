@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,24 @@ from rulesift.sources import files
 
 DELIVERIES = 3
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 1 << 20
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Lower the number of shuffle partitions, for a while, to what so many bytes can fill.
+
+    Spark doesn't adapt a stateful stream to its input, and commits every partition in every batch.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    needed = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_PARTITION)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
 
 def replay(
     table: DataFrame,
@@ -30,8 +49,9 @@ def replay(
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
     deliveries = [each for each in files.children(spark, waiting) if "=" in each.name]
-    for number, delivery in enumerate(deliveries):
-        files.move(spark, delivery.path, f"{inbox}/{number:05d}")
-        catch_up(stream)
-    if not deliveries:
-        catch_up(stream)
+    with _partitions_for(spark, files.size(spark, waiting)):
+        for number, delivery in enumerate(deliveries):
+            files.move(spark, delivery.path, f"{inbox}/{number:05d}")
+            catch_up(stream)
+        if not deliveries:
+            catch_up(stream)
