@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import Candidates, Dependency, numbered
 from rulesift.functions.aggregates import total_bits
-from rulesift.functions.text import text_sql
 from rulesift.operators.columns import tidy_fields
 from rulesift.operators.contingency import (
     count_pairs,
@@ -18,15 +17,12 @@ from rulesift.operators.contingency import (
     expand_candidates,
     group_key,
     group_majorities,
-    group_sizes,
     left_values,
     pair_counts,
     summarize_groups,
 )
 from rulesift.operators.distances import delta_scores
 from rulesift.operators.sampling import sample_rows
-from rulesift.operators.skew import lookup_join
-from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table
 
 
@@ -57,42 +53,6 @@ def soft_scores(
     return score_groups(summarize_groups(pair_counts(rows, candidates, weight)))
 
 
-def high_peak_scores(df: DataFrame, candidates: Candidates, tau: float, weight: str) -> DataFrame:
-    """``cand_id, p_peak`` for just the candidates with ``tau <= p_peak < 1``.
-
-    Such a peak can only lie in a group nearly as large as the largest. Groups are therefore sized
-    once per left side, and right values are counted in the leading groups alone.
-    """
-    by_id = numbered(candidates)
-    sides = {each.lhs: each for each in by_id.values()}
-    side_of = {lhs: side for side, lhs in enumerate(sides)}
-    rights = sorted({each.rhs for each in by_id.values()})
-    uses = local_table(
-        df.sparkSession,
-        [(side_of[each.lhs], number, rights.index(each.rhs)) for number, each in by_id.items()],
-        "side long, cand_id long, place int",
-    )
-
-    size = F.col("n_group")
-    large_enough = size / (size + 1) >= tau
-    sizes = materialize(group_sizes(df, list(sides.values()), weight).where(large_enough))
-    largest = sizes.groupBy("cand_id").agg(F.max(size).alias("n_largest"))
-    leading = sizes.join(F.broadcast(largest), "cand_id").where(size / F.col("n_largest") >= tau)
-
-    rows = df.withColumn("_rights", F.expr(f"array({', '.join(map(text_sql, rights))})"))
-    observations = expand_candidates(rows, list(sides.values()), [weight, "_rights"])
-    return (
-        lookup_join(observations, leading, group_key(leading))
-        .withColumnRenamed("cand_id", "side")
-        .join(F.broadcast(uses), "side")
-        .groupBy(*group_key(leading), "n_largest", F.get("_rights", F.col("place")))
-        .agg(F.sum(weight).alias("n_rows"))
-        .groupBy("cand_id")
-        .agg(F.max(F.col("n_rows") / F.col("n_largest")).alias("p_peak"))
-        .where((F.col("p_peak") >= tau) & (F.col("p_peak") < 1))
-    )
-
-
 def broken_candidates(df: DataFrame, candidates: Candidates, delta: int = 0) -> set[int]:
     """The ids of the candidates with a group whose values lie over ``delta`` edits apart."""
     by_id = numbered(candidates)

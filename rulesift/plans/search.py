@@ -15,8 +15,9 @@ from rulesift.dependency import DELTA, MAX_LHS, TAU, Dependency, minimal
 from rulesift.operators.columns import WEIGHT, as_text, chosen_columns, collapse_rows
 from rulesift.operators.distances import delta_scores
 from rulesift.operators.sampling import FRACTIONS, sample_rows
-from rulesift.operators.scoring import broken_candidates, high_peak_scores, soft_scores
+from rulesift.operators.scoring import broken_candidates, soft_scores
 from rulesift.plans.lattice import Lattice
+from rulesift.plans.peaks import high_peaks
 from rulesift.plans.screens import ROWS_PER_BLOCK, screen_by_blocks, screen_by_small_groups
 from rulesift.plans.verification import holding_candidates
 from rulesift.sources.tables import is_columnar, spread
@@ -86,7 +87,7 @@ class Search:
         if not 0 < tau <= 1:
             raise ValueError(f"tau must lie in (0, 1], got {tau}")
         if score == "p_peak":
-            return self.walk(partial(self._judge_peak, tau), None, known, all_at_once=True)
+            return self.walk(partial(high_peaks, self.rows, tau), None, known, all_at_once=True)
         if score != "p_min":
             raise ValueError(f"score must be 'p_min' or 'p_peak', got {score!r}")
 
@@ -164,10 +165,6 @@ class Search:
         """A screen for judges that reject a group whose majority share is below ``tau``."""
         return partial(screen_by_small_groups, self.rows, tau=tau)
 
-    def _judge_peak(self, tau: float, candidates: Sequence[Dependency]) -> dict[Dependency, float]:
-        high = high_peak_scores(self.rows, candidates, tau, WEIGHT)
-        return {candidates[number]: p_peak for number, p_peak in high.collect()}
-
     def _judge_distance(
         self, delta: int, candidates: Sequence[Dependency]
     ) -> dict[Dependency, int]:

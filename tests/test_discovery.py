@@ -57,6 +57,16 @@ def test_soft_search_by_the_peak(tangled, join_path):
     assert expected and dependencies(found) == expected
 
 
+def test_a_long_left_side_is_found_beside_those_without_large_groups(spark):
+    bits = [f"string(bit_get(id, {place})) AS {name}" for place, name in enumerate("abcd")]
+    parity = "string(if(id < 16, 9, bit_count(id % 16) % 2)) AS e"
+    df = spark.range(160).selectExpr(*bits, parity, "string(id) AS f")
+    rows = records(df)
+    expected = least_passing(COLUMNS, lambda each: 0.9 <= tables.p_peak(rows, each) < 1, 5)
+    assert Dependency(tuple("abcd"), "e") in expected
+    assert dependencies(rulesift.discover_soft(df, 0.9, "p_peak", max_lhs=5)) == expected
+
+
 @pytest.mark.parametrize("delta", [0, 1, 2])
 def test_delta_search(tangled, table_size, delta):
     rows = records(tangled)
