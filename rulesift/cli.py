@@ -122,6 +122,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    """Run one command. Settings that the library refuses end it with a message and status 2."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
     builder = SparkSession.builder.appName("rulesift").config("spark.ui.enabled", "false")
-    options.command(SparkSession.getActiveSession() or builder.getOrCreate(), options)
+    try:
+        options.command(SparkSession.getActiveSession() or builder.getOrCreate(), options)
+    except ValueError as refusal:
+        parser.error(str(refusal))

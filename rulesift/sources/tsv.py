@@ -150,8 +150,10 @@ def write_tsv(
     """
     if not path:
         raise ValueError("the output path is empty")
-    if not df.columns:
-        raise ValueError("a table without columns can't be written as TSV")
+    names = list(header or df.columns)
+    if not names or len(names) != len(df.columns) or set("".join(names)) & set("\t\r\n"):
+        raise ValueError(f"{names} can't be the header of {len(df.columns)} columns")
+
     # As a generator the line is built once; as a projection it would be rebuilt for each test.
     rows = df.select("*", F.explode_outer(F.array(joined_fields(df.columns))).alias("_line"))
     line = F.col("_line")
@@ -164,5 +166,5 @@ def write_tsv(
         writes = [partial(write_report, rows.where(~fits).drop("_line"), rejects)]
     if single_file:
         lines = lines.coalesce(1)
-    writes.append(partial(_write_lines, lines, path, SEPARATOR.join(header or df.columns)))
+    writes.append(partial(_write_lines, lines, path, SEPARATOR.join(names)))
     side_by_side(df.sparkSession, writes)

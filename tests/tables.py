@@ -2,12 +2,18 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from functools import cache
-from itertools import combinations
+from itertools import combinations, count
 
 from rulesift import Dependency
 from rulesift.sources.tables import local_table
 
+FEED = (
+    "update_id long, row_id long, change_type string, changed_at timestamp_ntz,"
+    " received_at timestamp_ntz, a string, b string"
+)
+
 
 def table(spark, columns, rows):
     """A table of strings; ``columns`` is a space-separated list of names."""
@@ -25,6 +31,13 @@ def line_table(spark, texts, file_name="a.tsv"):
     return local_table(spark, reversed(rows), "line_id long, file_name string, line_text string")
 
 
+def change(update_id, row_id, day, a=None, b=None, received=28):
+    """A feed row made on a day of March; without values it is a delete."""
+    kind = "delete" if a is None and b is None else "update"
+    made = day and datetime(2021, 3, day)
+    return (update_id, row_id, kind, made, datetime(2021, 3, received), a, b)
+
+
 def tuples(df, *columns):
     """The rows of ``df`` in a fixed order."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=repr)
@@ -112,3 +125,21 @@ def least_passing(columns, passes, max_lhs=3):
         for each in passing
         if not any(other.rhs == each.rhs and set(other.lhs) < set(each.lhs) for other in passing)
     }
+
+
+def filled_by_hand(rows, rules):
+    """The change log of filling ``rows``, which are changed in place."""
+    log = []
+    for round_no in count(1):
+        offers = {}
+        for rule_id, rule in sorted(rules.items(), reverse=True):
+            values = groups([row for row in rows if row[rule.rhs]], rule)
+            for place, row in enumerate(rows):
+                left = tuple(row[name] for name in rule.lhs)
+                if all(left) and not row[rule.rhs] and len(values[left]) == 1:
+                    offers[place, rule.rhs] = (*values[left], rule_id)
+        if not offers:
+            return log
+        for (place, name), (value, rule_id) in offers.items():
+            rows[place][name] = value
+            log.append((rows[place]["row_id"], name, value, rule_id, round_no))

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from rulesift.cli import main, register_jobs
 from tests.stated_jobs import STATED_JOBS
 
@@ -18,6 +20,12 @@ def test_clean_then_discover(spark, tmp_path, capsys):
     assert spark.read.parquet(str(output / "found")).count() == 2
 
 
+def test_an_unknown_denied_name_is_a_usage_error(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["clean", str(tmp_path), str(tmp_path / "out"), "--deny", "shoe_size"])
+    assert "unknown columns: ['shoe_size']" in capsys.readouterr().err
+
+
 def test_a_job_is_run_by_name(spark, data_root, tmp_path):
     main(["run", "malformed_rows", f"{data_root}/sf0.001", "--output", str(tmp_path)])
     result, saved = (spark.read.parquet(str(tmp_path / name)) for name in ("result", "tables"))

@@ -16,8 +16,7 @@ from rulesift.jobs import cleaning, discovery, learning, profiling, quality, reg
 from rulesift.jobs.register import CLEANED, FIELDS
 from rulesift.operators.sampling import FRACTIONS
 from rulesift.plans.enforcement import minimum_change_repair
-from tests.tables import holds, least_passing, n_off, records, same_rows, tuples
-from tests.test_repair import filled_by_hand
+from tests.tables import filled_by_hand, holds, least_passing, n_off, records, same_rows, tuples
 
 
 class Register:

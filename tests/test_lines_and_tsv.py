@@ -111,6 +111,12 @@ def test_a_value_that_does_not_fit_fails_the_write_unless_it_can_be_set_aside(sp
         rulesift.write_tsv(table(spark, "a", [("x\ty",)]), str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("header", [["a\tb"], ["a", "b"]])
+def test_a_header_that_would_not_read_back_is_refused(spark, tmp_path, header):
+    with pytest.raises(ValueError, match="header"):
+        rulesift.write_tsv(table(spark, "a", []), str(tmp_path / "out"), header=header)
+
+
 def test_an_empty_table_keeps_its_header(spark, tmp_path):
     rulesift.write_tsv(table(spark, "a b", []), str(tmp_path / "out"))
     df = rulesift.scan_tsv(spark, str(tmp_path / "out"))

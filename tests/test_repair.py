@@ -1,7 +1,6 @@
 """Repairs, spelling clusters and decomposition. The misspelt names here are made up."""
 
 import random
-from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,25 +12,7 @@ from rulesift.plans.components import connected_components
 from rulesift.plans.filling import fill_missing
 from rulesift.plans.spellings import spelling_clusters
 from rulesift.sources.tables import local_table
-from tests.tables import groups, holds, numbered_table, records, same_rows, table, tuples
-
-
-def filled_by_hand(rows, rules):
-    """The change log of filling ``rows``, which are changed in place."""
-    log = []
-    for round_no in count(1):
-        offers = {}
-        for rule_id, rule in sorted(rules.items(), reverse=True):
-            values = groups([row for row in rows if row[rule.rhs]], rule)
-            for place, row in enumerate(rows):
-                left = tuple(row[name] for name in rule.lhs)
-                if all(left) and not row[rule.rhs] and len(values[left]) == 1:
-                    offers[place, rule.rhs] = (*values[left], rule_id)
-        if not offers:
-            return log
-        for (place, name), (value, rule_id) in offers.items():
-            rows[place][name] = value
-            log.append((rows[place]["row_id"], name, value, rule_id, round_no))
+from tests.tables import filled_by_hand, holds, numbered_table, records, same_rows, table, tuples
 
 
 def test_rules_hold_on_an_empty_table_unless_they_are_invalid(spark):

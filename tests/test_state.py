@@ -1,6 +1,5 @@
 """Versioned tables, and the counts and the catalog that are kept in them."""
 
-from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -11,19 +10,7 @@ from rulesift.plans.catalog import RuleCatalog
 from rulesift.plans.maintenance import MaintainedCounts
 from rulesift.sources import scratch, versioned
 from rulesift.sources.tables import local_table, write_split
-from tests.tables import numbered_table, same_rows, table, tuples
-
-FEED = (
-    "update_id long, row_id long, change_type string, changed_at timestamp_ntz,"
-    " received_at timestamp_ntz, a string, b string"
-)
-
-
-def change(update_id, row_id, day, a=None, b=None, received=28):
-    """A feed row made on a day of March; without values it is a delete."""
-    kind = "delete" if a is None and b is None else "update"
-    made = day and datetime(2021, 3, day)
-    return (update_id, row_id, kind, made, datetime(2021, 3, received), a, b)
+from tests.tables import FEED, change, numbered_table, same_rows, table, tuples
 
 
 def test_counts_add_up_across_snapshots_and_vanish_at_zero(spark, tmp_path, monkeypatch):

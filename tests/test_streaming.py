@@ -8,8 +8,7 @@ from rulesift.sources import files
 from rulesift.sources.tables import local_table
 from rulesift.streaming import alerts, profiles
 from rulesift.streaming.cleaning import LineCleaner
-from tests.tables import line_table, numbered_table, same_rows, table, tuples
-from tests.test_state import FEED, change
+from tests.tables import FEED, change, line_table, numbered_table, same_rows, table, tuples
 
 RULES = {8: Dependency("a", "b")}
 DELIVERIES = [
