@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from urllib.parse import urlparse
 
@@ -14,14 +13,14 @@ SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else the context's checkpoint folder.
 
-    Only a session that runs on one machine may name neither; it then gets a temporary folder.
+    Only a session that runs on one machine may name neither; it then works in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="rulesift-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     folder = folder.rstrip("/")
     in_use = context.getCheckpointDir()
     if in_use is None or urlparse(folder).path not in in_use:
@@ -38,3 +37,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, as a compressed Parquet table.
+
+    This suits results that are large or costly, or whose columns are later read apart.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
