@@ -7,6 +7,7 @@ this, one stays, a historical one if there is any. Texts are read once and never
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Iterator
@@ -15,13 +16,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesift.llm.corpus import SPACES, id_of, repeat_rows, row_key, text_of
 from rulesift.llm.perfect_hash import PerfectHash
 from rulesift.llm.words import binary_array, utf8
-from rulesift.operators.skew import lookup_join, shuffle_width
+from rulesift.operators.skew import shuffle_width
 from rulesift.shipping import ship_package
 from rulesift.sources.scratch import new_folder, store
 
@@ -161,16 +162,14 @@ class DigestIndex:
         with any number of copies is looked up by as many tasks as it takes.
         """
         rows = _with_shard(prints.select(*_FINGERPRINT), self.n_shards)
-        n_lanes = F.ceil(F.count("*") / ROWS_PER_TASK).alias("n_lanes")
-        load = store(rows.groupBy("shard").agg(n_lanes), "shard-load")
-
-        def in_lanes(side: DataFrame, lane: str) -> GroupedData:
-            loaded = lookup_join(side, load, ["shard"], stored=True)
-            return loaded.selectExpr(*side.columns, f"{lane} AS lane").groupBy("shard", "lane")
-
-        dealt = in_lanes(rows, "pmod(xxhash64(tag), n_lanes)")
-        copies = in_lanes(self.shards, "explode(sequence(0, n_lanes - 1))")
-        return dealt.cogroup(copies).applyInArrow(_probe_shard, _LOOKUP_SCHEMA)
+        sizes = dict(rows.groupBy("shard").count().collect())
+        lanes = [math.ceil(sizes.get(shard, 0) / ROWS_PER_TASK) for shard in range(self.n_shards)]
+        n_lanes = F.get(F.from_json(F.lit(json.dumps(lanes)), "array<long>"), F.col("shard"))
+        dealt = rows.withColumn("lane", F.pmod(F.xxhash64("tag"), n_lanes))
+        every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+        copies = self.shards.where(n_lanes > 0).withColumn("lane", every_lane)
+        paired = dealt.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+        return paired.applyInArrow(_probe_shard, _LOOKUP_SCHEMA)
 
     def groups(self) -> DataFrame:
         """A row per slot: ``digest, keep_id, keep_tag, keep_chars, group_size``."""
