@@ -23,13 +23,21 @@ def is_delete() -> Column:
     return F.col("change_type") == "delete"
 
 
+def utc_day(feed: DataFrame, name: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    moment = F.col(name)
+    if dict(feed.dtypes)[name] == "timestamp":
+        moment = F.to_utc_timestamp(moment, F.current_timezone())
+    return moment.cast("date")
+
+
 def record(columns: Sequence[str]) -> Column:
     """``columns`` as one struct of text."""
     return F.expr(f"struct({', '.join(f'{text_sql(name)} AS {quoted(name)}' for name in columns)})")
 
 
-def as_revisions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``row_id, revision``, where the greatest revision of a row is the one in force.
+def as_revisions(feed: DataFrame, columns: Sequence[str], *carry: str) -> DataFrame:
+    """``row_id, revision`` and ``carry``, where the greatest revision of a row is the one in force.
 
     A revision is a struct of ``precedence`` and ``record``, which is null for a delete.
     """
@@ -37,7 +45,7 @@ def as_revisions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct("changed_at", "update_id").alias("precedence"),
         F.when(~is_delete(), record(columns)).alias("record"),
     )
-    return feed.select("row_id", revision.alias("revision"))
+    return feed.select("row_id", revision.alias("revision"), *carry)
 
 
 def apply_feed(table: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:

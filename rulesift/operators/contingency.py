@@ -38,10 +38,27 @@ def by_group(df: DataFrame) -> GroupedData:
     return df.groupBy(*left_values(df), "cand_id")
 
 
-def group_fields(candidates: Candidates) -> str:
-    """The declaration of the :func:`group_key` that results for ``candidates`` have."""
+def group_names(candidates: Candidates) -> list[str]:
+    """The :func:`group_key` that results for ``candidates`` have."""
     depth = max([MAX_LHS, *(len(each.lhs) for each in numbered(candidates).values())])
-    return ", ".join(["cand_id long", *(f"x{slot + 1} string" for slot in range(depth))])
+    return ["cand_id", *(f"x{slot + 1}" for slot in range(depth))]
+
+
+def group_fields(candidates: Candidates) -> str:
+    """The declaration of :func:`group_names`."""
+    return ", ".join(["cand_id long", *(f"{name} string" for name in group_names(candidates)[1:])])
+
+
+def candidate_places(candidates: Candidates, columns: Sequence[str]) -> Column:
+    """A constant array with each candidate's ``id`` and its sides as positions in ``columns``."""
+    place = {name: number for number, name in enumerate(columns)}
+    picks = [
+        {"id": number, "lhs": [place[name] for name in each.lhs], "rhs": place[each.rhs]}
+        for number, each in numbered(candidates).items()
+    ]
+    return F.from_json(
+        F.lit(json.dumps(picks)), "array<struct<id: bigint, lhs: array<int>, rhs: int>>"
+    )
 
 
 def expand_candidates(
@@ -56,15 +73,8 @@ def expand_candidates(
     by_id = numbered(candidates)
     names = columns_of(by_id)
     require_columns(df.columns, names)
-    place = {name: number for number, name in enumerate(names)}
     depth = max((len(candidate.lhs) for candidate in by_id.values()), default=0)
-    picks = [
-        {"id": number, "lhs": [place[name] for name in each.lhs], "rhs": place[each.rhs]}
-        for number, each in by_id.items()
-    ]
-    constant = F.from_json(
-        F.lit(json.dumps(picks)), "array<struct<id: bigint, lhs: array<int>, rhs: int>>"
-    )
+    constant = candidate_places(by_id, names)
     carried = [quoted(name) for name in carry]
     cells = f"cast(array({', '.join(map(text_sql, names))}) AS array<string>) AS _cells"
     paired = df.selectExpr(cells, *carried).withColumn("_pick", F.explode(constant))

@@ -96,11 +96,12 @@ def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
 def near_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of ``df`` whose ``keys`` occur in ``wanted``, and maybe all rows of other keys too.
 
-    This narrows a large table to a batch without shuffling it. Hashes of the batch's keys are
-    broadcast if they are few enough; if not, ``df`` is returned whole.
+    This narrows a large table to a batch. Hashes of the batch's keys are broadcast if they are few
+    enough, which spares the table a shuffle; if not, it is joined to the distinct keys.
     """
     if _BYTES_PER_DIGEST * wanted.count() > broadcast_limit(df.sparkSession):
-        return df
+        distinct = wanted.select(*map(quoted, keys)).distinct()
+        return salted_join(df, distinct, keys, "left_semi").select(*map(quoted, df.columns))
     digest = F.xxhash64(*map(quoted, keys))
     digests = F.broadcast(wanted.select(digest.alias("_digest")))
     return df.join(digests, digest == F.col("_digest"), "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rulesift.dependency import Candidates, columns_of, numbered
 from rulesift.operators.changes import as_revisions, record
 from rulesift.operators.contingency import group_key, pair_counts
-from rulesift.operators.skew import near_keys
+from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import spread
 from rulesift.sources.versioned import CountTable, VersionedTable
 
@@ -16,53 +16,61 @@ from rulesift.sources.versioned import CountTable, VersionedTable
 class MaintainedCounts:
     """Stored pair counts of ``base`` and of the change feeds merged into it since.
 
-    Version 0 counts ``base``, which must not change. Each later version takes a changed row out of
-    its old groups and puts it into its new ones, so it costs what the feed costs and the table is
-    never recounted. Changes that were merged before, or are outdated, have no effect.
+    Version 0 counts ``base`` and notes each row's values. Each later version takes a changed row
+    out of its old groups and puts it into its new ones, so only what the feed touches is regrouped.
+    Changes that were merged before, or are outdated, have no effect.
     """
 
     def __init__(self, base: DataFrame, rules: Candidates, path: str) -> None:
         self.base, self.rules, self.path = base, numbered(rules), path
         initial = pair_counts(spread(base), self.rules)
-        self.counts = CountTable(base.sparkSession, f"{path}/counts", initial.schema)
+        self.counts = CountTable(
+            base.sparkSession, f"{path}/counts", initial.schema, group_key(initial)
+        )
         self.counts.append(initial, 0)
 
     def merge(self, feed: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge ``feed`` as ``version``, by default the next, and return the change in counts."""
+        """Merge ``feed`` as ``version``, by default the next, and return the change in counts.
+
+        A merge that stopped between storing its moves and its counts is completed first.
+        """
+        columns = columns_of(self.rules) or ["row_id"]
+        incoming = as_revisions(feed, columns)
+        schema = incoming.withColumn("ousted", F.col("revision.record")).schema
+        moves = VersionedTable(self.base.sparkSession, f"{self.path}/moves", schema, ["row_id"])
+        unrevised = F.struct(F.lit(None).alias("precedence"), record(columns).alias("record"))
+        originals = self.base.select("row_id", unrevised.alias("revision"))
+        moves.append(originals.to(moves.schema), 0)
+
+        for unfinished in sorted({*moves.versions} - {*self.counts.versions}):
+            self._count(moves.additions([unfinished]), unfinished)
         if version is None:
             version = self.counts.versions[-1] + 1
-        moves = self._record_moves(feed, version)
+        standing = moves.near(incoming, version - 1).select("row_id", "revision")
+        return self._count(moves.append(_effective(incoming, standing), version), version)
+
+    def net_changes(self) -> DataFrame:
+        """``cand_id, x1, x2, x3, rhs_value, n_before, n_after`` where the feeds changed a count."""
+        net = materialize(self.counts.merge(self.counts.additions(self.counts.versions[1:])))
+        cell = [*group_key(net), "rhs_value"]
+        before = self.counts.near(net, 0).selectExpr(*cell, "n_rows AS n_before")
+        joined = net.join(before, cell, "left").fillna({"n_before": 0})
+        return joined.selectExpr(*cell, "n_before", "n_before + n_rows AS n_after")
+
+    def _count(self, moves: DataFrame, version: int) -> DataFrame:
         signed = moves.selectExpr("stack(2, -1L, ousted, 1L, revision.record) AS (_sign, _record)")
         rows = signed.where("_record IS NOT NULL").select("_sign", "_record.*")
         change = pair_counts(rows, self.rules, weight="_sign").where("n_rows != 0")
         return self.counts.append(change, version)
 
-    def net_changes(self) -> DataFrame:
-        """``cand_id, x1, x2, x3, rhs_value, n_before, n_after`` where the feeds changed a count."""
-        before = self.counts.log(0).withColumns({"n_before": F.col("n_rows"), "n_after": F.lit(0)})
-        after = self.counts.log().withColumns({"n_before": F.lit(0), "n_after": F.col("n_rows")})
-        return (
-            before.union(after)
-            .groupBy(*group_key(before), "rhs_value")
-            .agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
-            .where("n_before != n_after")
-        )
-
-    def _record_moves(self, feed: DataFrame, version: int) -> DataFrame:
-        """Store ``row_id, revision, ousted`` for the rows in which ``feed`` takes effect."""
-        columns = columns_of(self.rules) or ["row_id"]
-        incoming = as_revisions(feed, columns)
-        schema = incoming.withColumn("ousted", F.col("revision.record")).schema
-        moves = VersionedTable(self.base.sparkSession, f"{self.path}/moves", schema)
 
-        unrevised = F.struct(F.lit(None).alias("precedence"), record(columns).alias("record"))
-        originals = self.base.select("row_id", unrevised.cast(moves.schema["revision"].dataType))
-        standing = moves.read(version - 1).select("row_id", "revision").union(originals)
-        contenders = near_keys(standing, incoming, ["row_id"]).selectExpr("*", "revision AS held")
-        outcome = (
-            contenders.unionByName(incoming, allowMissingColumns=True)
-            .groupBy("row_id")
-            .agg(F.max("revision").alias("revision"), F.max("held").alias("held"))
-            .where("revision IS DISTINCT FROM held")
-        )
-        return moves.append(outcome.withColumn("ousted", F.col("held.record")), version)
+def _effective(incoming: DataFrame, standing: DataFrame) -> DataFrame:
+    """``row_id, revision, ousted`` for the rows in which an ``incoming`` revision takes effect."""
+    return (
+        standing.selectExpr("*", "revision AS held")
+        .unionByName(incoming, allowMissingColumns=True)
+        .groupBy("row_id")
+        .agg(F.max("revision").alias("revision"), F.max("held").alias("held"))
+        .where("revision IS DISTINCT FROM held")
+        .withColumn("ousted", F.col("held.record"))
+    )

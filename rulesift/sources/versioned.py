@@ -13,17 +13,22 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rulesift.functions.text import quoted
+from rulesift.operators.skew import near_keys
 from rulesift.sources import files
 from rulesift.sources.tables import local_table
 
 VERSION = "_version"
 VERSIONS_PER_SNAPSHOT = 32
 
+# Rows are sorted by a hash of their key, so that Parquet's statistics lead to a few keys' pages.
+_KEY_HASH = "_key_hash"
+_MOST_KEYS_SOUGHT = 256
+
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d+)-(rows|snapshot)-[0-9a-f]+")
 
@@ -35,13 +40,23 @@ class _Folder(NamedTuple):
 
 
 class VersionedTable:
-    """A table whose versions either add rows or replace the content."""
+    """A table whose versions either add rows or replace the content.
+
+    ``sought_by`` names the columns by which :meth:`near` finds rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        sought_by: Sequence[str] = (),
+    ) -> None:
+        self.spark, self.path, self.sought_by = spark, path, sought_by
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
-        self._stored_schema = StructType([*self.schema, StructField(VERSION, LongType())])
+        extra = (StructField(name, LongType()) for name in (VERSION, _KEY_HASH))
+        self._stored_schema = StructType([*self.schema, *extra])
         self._folders = [
             _Folder(int(match[1]), match[2] == "snapshot", entry.path)
             for entry in files.children(spark, path)
@@ -62,8 +77,12 @@ class VersionedTable:
             self._write(rows, version, is_snapshot=False)
             if len(self._live_folders(version)) > VERSIONS_PER_SNAPSHOT:
                 self._write(self.read(version), version, is_snapshot=True)
-        added = [each for each in self._folders if each.version == version and not each.is_snapshot]
-        return self._scan(added).drop(VERSION)
+        return self.additions([version])
+
+    def additions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows that were appended as any of ``versions``."""
+        added = [f for f in self._folders if f.version in versions and not f.is_snapshot]
+        return self._scan(added).drop(VERSION, _KEY_HASH)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content from ``version`` on, unless that is stored already."""
@@ -72,7 +91,15 @@ class VersionedTable:
 
     def log(self, as_of: int | None = None) -> DataFrame:
         """The unmerged rows behind the version ``as_of`` or the latest, each with its VERSION."""
-        return self._scan(self._live_folders(as_of))
+        return self._scan(self._live_folders(as_of)).drop(_KEY_HASH)
+
+    def near(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The part of :meth:`log` that has the keys of ``batch``. A small batch reads few pages."""
+        stored = self._scan(self._live_folders(as_of))
+        hashes = batch.select(self._key_hash()).distinct().take(_MOST_KEYS_SOUGHT + 1)
+        if len(hashes) <= _MOST_KEYS_SOUGHT:
+            stored = stored.where(F.col(_KEY_HASH).isin([value for (value,) in hashes]))
+        return near_keys(stored.drop(_KEY_HASH), batch, self.sought_by)
 
     def merge(self, log: DataFrame) -> DataFrame:
         """The content that rows of :meth:`log` amount to."""
@@ -82,6 +109,9 @@ class VersionedTable:
         """The content at the version ``as_of``, or the latest. It is empty before the first."""
         return self.merge(self.log(as_of))
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.lit(0), *map(quoted, self.sought_by))
+
     def _live_folders(self, as_of: int | None) -> list[_Folder]:
         folders = sorted(each for each in self._folders if as_of is None or each.version <= as_of)
         snapshots = [place for place, folder in enumerate(folders) if folder.is_snapshot]
@@ -96,6 +126,9 @@ class VersionedTable:
         kind = "snapshot" if is_snapshot else "rows"
         path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         stamped = rows.selectExpr(*map(quoted, self.schema.names), f"{version}L AS {VERSION}")
+        if self.sought_by:
+            hashed = stamped.withColumn(_KEY_HASH, self._key_hash())
+            stamped = hashed.sortWithinPartitions(_KEY_HASH)
         stamped.write.mode("errorifexists").parquet(path)
         files.touch(self.spark, f"{path}/{_MARKER}")
         self._folders.append(_Folder(version, is_snapshot, path))

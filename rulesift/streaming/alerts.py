@@ -15,10 +15,11 @@ from rulesift.operators.contingency import (
     expand_candidates,
     group_fields,
     group_key,
+    group_names,
     summarize_groups,
 )
 from rulesift.operators.distances import group_diameters
-from rulesift.operators.skew import lookup_join, near_keys
+from rulesift.operators.skew import lookup_join
 from rulesift.plans.maintenance import MaintainedCounts
 from rulesift.sources.versioned import VERSION, UpsertTable, VersionedTable
 from rulesift.streaming.monitor import Monitor, revised_groups
@@ -38,7 +39,9 @@ class FirstViolationMonitor(Monitor):
         super().__init__(path)
         self.candidates = numbered(candidates)
         sighting = f"{group_fields(self.candidates)}, rhs_value string, {_ARRIVAL}"
-        self.sightings = VersionedTable(spark, f"{path}/sightings", sighting)
+        self.sightings = VersionedTable(
+            spark, f"{path}/sightings", sighting, group_names(self.candidates)
+        )
         alert = f"cand_id long, {_ARRIVAL}, old_value string, new_value string"
         self.alerts = VersionedTable(spark, f"{path}/alerts", alert)
 
@@ -60,7 +63,7 @@ class FirstViolationMonitor(Monitor):
         # Spark applies this rank limit in every task before it shuffles.
         turn = F.row_number().over(Window.partitionBy(*key).orderBy("arrival"))
         refutations = (
-            self._earliest(near_keys(self.sightings.log(version), added, key))
+            self._earliest(self.sightings.near(added, version))
             .withColumn("turn", turn)
             .where("turn <= 2")
             .groupBy(*key)
@@ -97,7 +100,9 @@ class DeltaAlertMonitor(Monitor):
         super().__init__(path)
         self.rules, self.delta = numbered(rules), delta
         group = group_fields(self.rules)
-        self.values = VersionedTable(spark, f"{path}/values", f"{group}, rhs_value string")
+        self.values = VersionedTable(
+            spark, f"{path}/values", f"{group}, rhs_value string", group_names(self.rules)
+        )
         self.alerts = VersionedTable(spark, f"{path}/alerts", group)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ class DeltaAlertMonitor(Monitor):
         arriving = distinct_rhs_values(batch, self.rules)
         watched = lookup_join(arriving, raised, key, "left_anti", stored=True)
         added = self.values.append(watched, version)
-        values = near_keys(self.values.log(version), added, key).drop(VERSION).distinct()
+        values = self.values.near(added, version).drop(VERSION).distinct()
         spread_out = group_diameters(values, self.delta).where(F.col("max_dist") > self.delta)
         self.alerts.append(spread_out.join(raised, key, "left_anti"), version)
 

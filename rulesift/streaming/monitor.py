@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from rulesift.operators.changes import is_delete
 from rulesift.operators.columns import select_columns
 from rulesift.operators.contingency import group_key
-from rulesift.operators.skew import near_keys
 from rulesift.sources import files
 from rulesift.sources.versioned import CountTable
 
@@ -83,10 +82,10 @@ def fresh_records(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def revised_groups(counts: CountTable, change: DataFrame, version: int) -> DataFrame:
     """The groups that ``change``, stored as ``version`` of ``counts``, has touched.
 
-    They come with ``n_group, n_majority, n_values`` after it and ``n_values_before``.
+    They come with ``n_group, n_majority, n_values`` after it, and the same with ``_before``.
     """
     key = group_key(change)
-    earlier = near_keys(counts.log(version - 1), change, key)
+    earlier = counts.near(change, version - 1)
     return (
         earlier.selectExpr(*key, "rhs_value", "n_rows", "n_rows AS n_before")
         .union(change.selectExpr(*key, "rhs_value", "n_rows", "0L"))
@@ -97,6 +96,8 @@ def revised_groups(counts: CountTable, change: DataFrame, version: int) -> DataF
             F.sum("n_rows").alias("n_group"),
             F.max("n_rows").alias("n_majority"),
             F.expr("count_if(n_rows > 0)").alias("n_values"),
+            F.sum("n_before").alias("n_group_before"),
+            F.max("n_before").alias("n_majority_before"),
             F.expr("count_if(n_before > 0)").alias("n_values_before"),
             F.expr("bool_or(n_rows != n_before)").alias("touched"),
         )

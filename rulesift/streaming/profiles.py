@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Candidates, columns_of, numbered
 from rulesift.operators.cells import name_at
-from rulesift.operators.contingency import group_fields, pair_counts
+from rulesift.operators.changes import utc_day
+from rulesift.operators.contingency import group_fields, group_names, pair_counts
 from rulesift.operators.mappings import CodeBook
 from rulesift.operators.profiling import paired_cells, value_counts
-from rulesift.operators.skew import near_keys
 from rulesift.sources.versioned import CountTable, UpsertTable, VersionedTable
 from rulesift.streaming.monitor import Monitor, fresh_records, revised_groups
 
@@ -23,7 +23,8 @@ class ColumnProfileMonitor(Monitor):
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
         super().__init__(path)
         self.columns = list(columns)
-        self.values = CountTable(spark, f"{path}/values", "place int, value string, n_rows long")
+        counts = "place int, value string, n_rows long"
+        self.values = CountTable(spark, f"{path}/values", counts, ["place", "value"])
         statistics = "col_name string, n_rows long, n_distinct long, n_missing long"
         self.profile = VersionedTable(spark, f"{path}/profile", statistics)
 
@@ -31,9 +32,9 @@ class ColumnProfileMonitor(Monitor):
         return fresh_records(stream, self.columns)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        key = ["place", "value"]
+        key = self.values.sought_by
         added = self.values.append(value_counts(batch, self.columns), version)
-        seen = near_keys(self.values.log(version - 1), added, key).groupBy(*key).count()
+        seen = self.values.near(added, version - 1).groupBy(*key).count()
         growth = added.join(seen, key, "left").select(
             name_at(self.columns).alias("col_name"),
             "n_rows",
@@ -51,65 +52,41 @@ class ColumnProfileMonitor(Monitor):
 class SoftScoreMonitor(Monitor):
     """``cand_id, n_groups, p_peak, p_min`` over all records so far.
 
-    A batch revises only the groups that it touches. Their number and their largest counts can only
-    grow, so these are carried forward. The worst share can recover, and is taken anew from the
-    groups with several values.
+    Beside the counts, the state says how many groups there are of each *shape*, a size with the
+    size of its majority. There are few shapes, and all scores follow from them. A batch only moves
+    the groups that it touches from one shape to another.
     """
 
     def __init__(self, spark: SparkSession, path: str, candidates: Candidates) -> None:
         super().__init__(path)
         self.candidates = numbered(candidates)
-        group = group_fields(self.candidates)
-        self.counts = CountTable(spark, f"{path}/counts", f"{group}, rhs_value string, n_rows long")
-        self.groups = UpsertTable(
-            spark,
-            f"{path}/groups",
-            key=group,
-            values="n_group long, n_majority long, n_values long, n_values_before long",
-        )
-        self.scores = VersionedTable(
-            spark,
-            f"{path}/scores",
-            "cand_id long, n_groups long, n_peak long, n_largest long, p_min double",
-        )
+        counts = f"{group_fields(self.candidates)}, rhs_value string, n_rows long"
+        self.counts = CountTable(spark, f"{path}/counts", counts, group_names(self.candidates))
+        shapes = "cand_id long, n_group long, n_majority long, n_rows long"
+        self.shapes = CountTable(spark, f"{path}/shapes", shapes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return fresh_records(stream, columns_of(self.candidates))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         change = self.counts.append(pair_counts(batch, self.candidates), version)
-        touched = self.groups.append(revised_groups(self.counts, change, version), version)
-        mixed = self.groups.merge(self.groups.log(version).where("n_values > 1"))
-        scores = (
-            self.scores.read(version - 1)
-            .withColumn("p_min", F.lit(1.0))
-            .union(
-                touched.selectExpr(
-                    "cand_id", "if(n_values_before = 0, 1L, 0L)", "n_majority", "n_group", "1D"
-                )
-            )
-            .union(mixed.selectExpr("cand_id", "0L", "0L", "0L", "n_majority / n_group"))
+        moves = revised_groups(self.counts, change, version).selectExpr(
+            "cand_id",
+            "stack(2, n_group, n_majority, 1L, n_group_before, n_majority_before, -1L)"
+            " AS (n_group, n_majority, n_rows)",
+        )
+        self.shapes.append(self.shapes.merge(moves.where("n_group > 0")), version)
+
+    def result(self) -> DataFrame:
+        return (
+            self.shapes.read()
             .groupBy("cand_id")
             .agg(
-                F.sum("n_groups").alias("n_groups"),
-                F.max("n_peak").alias("n_peak"),
-                F.max("n_largest").alias("n_largest"),
-                F.min("p_min").alias("p_min"),
+                F.sum("n_rows").alias("n_groups"),
+                F.expr("max(n_majority) / max(n_group)").alias("p_peak"),
+                F.expr("min(n_majority / n_group)").alias("p_min"),
             )
         )
-        self.scores.replace(scores, version)
-
-    def result(self) -> DataFrame:
-        peak = "n_peak / n_largest AS p_peak"
-        return self.scores.read().selectExpr("cand_id", "n_groups", peak, "p_min")
-
-
-def _utc_day(feed: DataFrame, name: str) -> Column:
-    """The UTC date of a timestamp column, whatever the session's time zone."""
-    moment = F.col(name)
-    if dict(feed.dtypes)[name] == "timestamp":
-        moment = F.to_utc_timestamp(moment, F.current_timezone())
-    return moment.cast("date")
 
 
 class CodeViolationMonitor(Monitor):
@@ -132,7 +109,7 @@ class CodeViolationMonitor(Monitor):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = F.coalesce(_utc_day(stream, "changed_at"), _utc_day(stream, "received_at"))
+        day = F.coalesce(utc_day(stream, "changed_at"), utc_day(stream, "received_at"))
         dated = stream.withColumn("change_day", day)
         records = fresh_records(dated, ["change_day", *self.book.columns])
         return (

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +11,20 @@ from rulesift.sources import files
 
 DELIVERIES = 3
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_PARTITION = 1 << 20
+_STAGED = "_STAGED"
 
 
-@contextmanager
-def _partitions_for(spark: SparkSession, n_bytes: int) -> Iterator[None]:
-    """Lower the number of shuffle partitions, for a while, to what so many bytes can fill.
-
-    Spark doesn't adapt a stateful stream to its input, and commits every partition in every batch.
-    """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    needed = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_PARTITION)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), needed))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+def _staged(table: DataFrame, folder: str, n_deliveries: int) -> str:
+    """The folder of the deliveries that still wait. A torn write is left, and made again."""
+    spark = table.sparkSession
+    tries = files.children(spark, folder)
+    if tries and files.exists(spark, f"{tries[-1].path}/{_STAGED}"):
+        return tries[-1].path
+    path = f"{folder}/{len(tries):05d}"
+    dealt = table.withColumn("_delivery", F.monotonically_increasing_id() % n_deliveries)
+    dealt.write.mode("errorifexists").partitionBy("_delivery").parquet(path)
+    files.touch(spark, f"{path}/{_STAGED}")
+    return path
 
 
 def replay(
@@ -36,22 +32,31 @@ def replay(
     folder: str,
     catch_up: Callable[[DataFrame], None],
     n_deliveries: int = DELIVERIES,
+    n_partitions: int | None = None,
 ) -> None:
     """Hand the rows of ``table``, unchanged, to a streaming job in several deliveries.
 
-    The deliveries are prepared in the new ``folder`` and moved into its inbox one at a time. After
-    each, ``catch_up`` gets the stream of that inbox, so the job resumes from its checkpoint.
+    The deliveries are prepared in ``folder`` and moved into its inbox one at a time. After each,
+    ``catch_up`` gets the stream of that inbox, so the job resumes from its checkpoint. A replay
+    that was stopped at any point goes on when called again, and a finished one changes nothing.
+
+    A checkpoint fixes its stream's number of partitions for good. That is ``n_partitions``, which
+    leaves the caller's session as it is, or else the session's number of shuffle partitions.
     """
     spark = table.sparkSession
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    dealt = table.withColumn("_delivery", F.monotonically_increasing_id() % n_deliveries)
-    dealt.write.mode("errorifexists").partitionBy("_delivery").parquet(waiting)
+    waiting, inbox = _staged(table, f"{folder}/waiting", n_deliveries), f"{folder}/inbox"
     files.make_folder(spark, inbox)
-    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    session = spark
+    if n_partitions is not None:
+        session = spark.newSession()
+        settings = spark.conf.getAll | {"spark.sql.shuffle.partitions": str(n_partitions)}
+        for name, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+    stream = session.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+
     deliveries = [each for each in files.children(spark, waiting) if "=" in each.name]
-    with _partitions_for(spark, files.size(spark, waiting)):
-        for number, delivery in enumerate(deliveries):
-            files.move(spark, delivery.path, f"{inbox}/{number:05d}")
-            catch_up(stream)
-        if not deliveries:
-            catch_up(stream)
+    if files.children(spark, inbox) or not deliveries:
+        catch_up(stream)
+    for delivery in deliveries:
+        files.move(spark, delivery.path, f"{inbox}/{delivery.name.partition('=')[2]}")
+        catch_up(stream)

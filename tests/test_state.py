@@ -8,7 +8,7 @@ from rulesift import Dependency, pair_counts
 from rulesift.operators.changes import apply_feed
 from rulesift.plans.catalog import RuleCatalog
 from rulesift.plans.maintenance import MaintainedCounts
-from rulesift.sources import scratch, versioned
+from rulesift.sources import files, scratch, versioned
 from rulesift.sources.tables import local_table, write_split
 from tests.tables import FEED, change, numbered_table, same_rows, table, tuples
 
@@ -69,6 +69,36 @@ def test_merged_counts_equal_a_recount_whatever_the_order_of_changes(spark, tmp_
     assert tuples(counts.counts.read()) == tuples(pair_counts(current, rules))
 
 
+def test_a_crash_between_moves_and_counts_loses_nothing_of_the_next_feed(
+    spark, tmp_path, monkeypatch
+):
+    base, rules = numbered_table(spark, "a b", ["x1", "y2"]), [Dependency("a", "b")]
+    first, second = change(1, 0, 5, "x", "8"), change(2, 1, 5, "y", "9")
+
+    def touch_or_crash(session, marker, touch=files.touch):
+        if "/counts/" in marker:
+            raise OSError("a crash made up for this test")
+        touch(session, marker)
+
+    counts = MaintainedCounts(base, rules, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(files, "touch", touch_or_crash)
+        counts.merge(local_table(spark, [first], FEED))
+    reopened = MaintainedCounts(base, rules, str(tmp_path))
+    reopened.merge(local_table(spark, [second], FEED))
+    moved = [("x", "1", 1, 0), ("x", "8", 0, 1), ("y", "2", 1, 0), ("y", "9", 0, 1)]
+    assert tuples(reopened.net_changes(), "x1", "rhs_value", "n_before", "n_after") == moved
+
+
+def test_only_the_state_that_a_batch_touches_is_handed_on(spark, tmp_path, join_path, capsys):
+    state = versioned.CountTable(spark, str(tmp_path), "word long, n_rows long", ["word"])
+    state.append(spark.range(50_000).selectExpr("id AS word", "1L AS n_rows"), 0)
+    small, large = (state.near(spark.range(n_keys).toDF("word")) for n_keys in (3, 1000))
+    assert (small.count(), large.count()) == (3, 1000)
+    small.explain("formatted")
+    assert "In(_key_hash" in capsys.readouterr().out
+
+
 def test_the_catalog_only_stores_what_changes(spark, tmp_path):
     twins = {7: Dependency(("b", "a"), "c"), 3: Dependency(("a", "b"), "c")}
     rules = twins | {5: Dependency("c", "a")}

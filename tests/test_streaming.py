@@ -8,6 +8,7 @@ from rulesift.sources import files
 from rulesift.sources.tables import local_table
 from rulesift.streaming import alerts, profiles
 from rulesift.streaming.cleaning import LineCleaner
+from rulesift.streaming.replay import replay
 from tests.tables import FEED, change, line_table, numbered_table, same_rows, table, tuples
 
 RULES = {8: Dependency("a", "b")}
@@ -51,7 +52,7 @@ MONITORS = {
     ),
     "soft_scores": (
         lambda spark, path: profiles.SoftScoreMonitor(spark, path, RULES),
-        "scores",
+        "shapes",
         [(8, 2, 1 / 2, 1 / 2)],
         [(8, 2, 2 / 3, 1 / 3)],
     ),
@@ -118,3 +119,17 @@ def test_the_cleaner_neither_loses_nor_doubles_lines_across_restarts(spark, tmp_
         cleaner.catch_up(spark.readStream.schema(lines.schema).parquet(inbox))
     assert tuples(cleaner.result()) == [(10, "1\tAnn"), (30, "1\tAnn")]
     assert tuples(spark.read.parquet(str(tmp_path / "rejected")), "line_id") == [(20,), (40,)]
+
+
+def test_a_replay_survives_torn_staging_and_leaves_the_session_alone(spark, tmp_path):
+    torn = tmp_path / "waiting" / "00000" / "_delivery=0"
+    torn.mkdir(parents=True)
+    (torn / "part-0.parquet").write_text("a write that died, made up for this test")
+    setting, seen = "spark.sql.shuffle.partitions", []
+
+    def catch_up(stream):
+        seen.append((stream.sparkSession.conf.get(setting), spark.conf.get(setting)))
+
+    replay(spark.range(9, numPartitions=1), str(tmp_path), catch_up, n_partitions=2)
+    assert seen == [("2", "8")] * 3
+    assert spark.read.parquet(str(tmp_path / "inbox"), recursiveFileLookup=True).count() == 9
