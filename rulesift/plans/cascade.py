@@ -20,9 +20,6 @@ from rulesift.operators.scoring import broken_candidates
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table, spread
 
-# So few observations are grouped sooner in one task than they are shuffled.
-_OBSERVATIONS_FOR_ONE_TASK = 200_000
-
 
 @dataclass(frozen=True)
 class _Outcome:
@@ -57,8 +54,6 @@ def _run(
             rows = spread(df)
         else:
             rows = samples.where(F.col("_stage") <= stage)
-            if sizes[stage - 1] * len(alive) <= _OBSERVATIONS_FOR_ONE_TASK:
-                rows = rows.coalesce(1)
         for number in broken_candidates(rows, alive, delta):
             refuted_in[number] = stage
             del alive[number]

@@ -64,5 +64,9 @@ class Lattice:
                 waiting[np.ix_(self._supersets(lhs), places)] = False
         return frontier
 
+    def frontier_rows(self) -> list[int]:
+        """The left sides of the :meth:`frontier`, as row numbers."""
+        return sorted({self._row[each.lhs] for each in self.frontier()})
+
     def _supersets(self, lhs: Sequence[str]) -> np.ndarray:
         return self.members[:, [self._place[name] for name in lhs]].all(axis=1)

@@ -1,24 +1,56 @@
 """Finding the candidates whose peak score is high without counting every group's right values.
 
 A peak of at least ``tau`` can only lie in a group nearly as large as the largest. To stay below 1
-it also needs room for one more row beside it, so small groups never matter.
+it also needs room for one more row beside it, so small groups never matter. Each value of a large
+group is frequent in its own column, so rows with a rare left value are dropped before any shuffle.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency
 from rulesift.functions.text import quoted
 from rulesift.operators.columns import WEIGHT
-from rulesift.operators.contingency import expand_candidates, group_key, group_sizes
+from rulesift.operators.contingency import expand_candidates, group_key
 from rulesift.operators.skew import lookup_join
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table
 
+# Frequent values are marked, by hash, in a bitmap of this many 64-bit words.
+_BITMAP_WORDS = 1 << 14
+
+
+def _is_large(size: Column, tau: float) -> Column:
+    return size / (size + 1) >= tau
+
+
+def _with_frequent_values(rows: DataFrame, columns: Sequence[str], tau: float) -> DataFrame:
+    """Add ``_left0, _left1, ...``, which stand for ``columns`` but are '' where a value is rare."""
+    marks = [f"xxhash64({place}, {quoted(name)})" for place, name in enumerate(columns)]
+    word, bit = f"int(pmod(shiftright({{}}, 6), {_BITMAP_WORDS}))", "shiftleft(1L, int({} & 63))"
+    words = dict(
+        rows.selectExpr(WEIGHT, f"explode(array({', '.join(marks)})) AS mark")
+        .groupBy("mark")
+        .agg(F.sum(WEIGHT).alias("n_rows"))
+        .where(_is_large(F.col("n_rows"), tau))
+        .groupBy(F.expr(word.format("mark")))
+        .agg(F.bit_or(F.expr(bit.format("mark"))))
+        .collect()
+    )
+    bitmap = json.dumps([words.get(number, 0) for number in range(_BITMAP_WORDS)])
+    stand_ins = (
+        f"if(get(_bitmap, {word.format(mark)}) & {bit.format(mark)} = 0, '', '=' || {quoted(name)})"
+        f" AS _left{place}"
+        for place, (name, mark) in enumerate(zip(columns, marks, strict=True))
+    )
+    marked = rows.withColumn("_bitmap", F.from_json(F.lit(bitmap), "array<long>"))
+    return marked.selectExpr("*", *stand_ins).drop("_bitmap")
+
 
 def _leading_groups(
     rows: DataFrame, sides: dict[int, Dependency], tau: float
@@ -36,7 +68,9 @@ def _leading_groups(
             if (len(side.lhs) > 2) == is_long
             and not any(wider.lhs in hopeless for wider in side.generalizations())
         }
-        parts.append(materialize(group_sizes(rows, wave, WEIGHT).where(size / (size + 1) >= tau)))
+        observations = expand_candidates(rows, wave, [WEIGHT], filled_lhs=True)
+        sizes = observations.groupBy(*group_key(observations)).agg(F.sum(WEIGHT).alias("n_group"))
+        parts.append(materialize(sizes.where(_is_large(size, tau))))
         largest.update(parts[-1].groupBy("cand_id").agg(F.max(size)).collect())
         hopeless |= {side.lhs for number, side in wave.items() if number not in largest}
 
@@ -50,9 +84,14 @@ def high_peaks(
     rows: DataFrame, tau: float, candidates: Sequence[Dependency]
 ) -> dict[Dependency, float]:
     """The candidates with ``tau <= p_peak < 1`` on the weighted ``rows``, and that score."""
-    one_per_side = {each.lhs: each for each in candidates}
-    side_of = {lhs: number for number, lhs in enumerate(one_per_side)}
-    leading, hopeful = _leading_groups(rows, dict(enumerate(one_per_side.values())), tau)
+    side_of = {lhs: number for number, lhs in enumerate(dict.fromkeys(c.lhs for c in candidates))}
+    lefts = sorted({name for lhs in side_of for name in lhs})
+    rows = _with_frequent_values(rows, lefts, tau)
+    sides = {
+        number: Dependency([f"_left{lefts.index(name)}" for name in lhs], "_left0")
+        for lhs, number in side_of.items()
+    }
+    leading, hopeful = _leading_groups(rows, sides, tau)
 
     rights = sorted({each.rhs for each in candidates})
     uses = local_table(
@@ -61,7 +100,7 @@ def high_peaks(
         "side long, cand_id long, place int",
     )
     packed = rows.withColumn("_rights", F.array(*map(quoted, rights)))
-    observations = expand_candidates(packed, hopeful, [WEIGHT, "_rights"])
+    observations = expand_candidates(packed, hopeful, [WEIGHT, "_rights"], filled_lhs=True)
     key = group_key(observations)
     peaks = (
         lookup_join(observations, leading, key)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,92 +19,103 @@ from rulesift.functions.text import quoted
 from rulesift.operators.columns import WEIGHT
 from rulesift.operators.contingency import expand_candidates, group_key
 from rulesift.operators.sampling import SEED
-from rulesift.plans import witnesses
 from rulesift.plans.lattice import Lattice
+from rulesift.plans.witnesses import refute
+from rulesift.shipping import ship_package
 
 ROWS_PER_BLOCK = 1 << 17
 
 _BYTES_PER_BLOCK = 128 << 20
-_ROWS_WEIGHED = 200
-_CANDIDATES_PER_TASK = 200_000
+_FEWEST_BLOCKS = 4
+_BLOCKS_PER_CORE = 4
+_CANDIDATES_PER_TASK = 80_000
 _MAX_TASKS = 256
-_MAX_CLUSTERINGS = 8
+_CLUSTERED_LOOKS = 2
+_MAX_CLUSTERINGS = 12
+_LEFT_SIDES_PER_CLUSTERING = 16
 _COLUMNS_PER_WORD = 15
 
-# The in-task code travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(witnesses)
-
 
 def screen_by_blocks(
-    rows: DataFrame, n_rows: int, lattice: Lattice, delta: int = 0, skip_missing: bool = False
+    rows: DataFrame,
+    n_rows: int,
+    n_bytes: int,
+    lattice: Lattice,
+    delta: int = 0,
+    skip_missing: bool = False,
 ) -> None:
     """Close the candidates for which some block of ``rows`` holds a counterexample.
 
-    Blocks have a bounded size, and about one per core is searched. The first are random. Two rows
-    of a small group seldom meet in those, so a table of many blocks gets a second look, at blocks
-    that keep together the rows that agree in the most varied column of a surviving left side.
+    A table of any size is cut into several blocks of bounded size, of which a few per core are
+    searched. The first are random. Two rows of a small group seldom meet in those, so the survivors
+    get a second look, at blocks that keep together the rows that agree in their most varied column.
     """
-    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
-    n_shares = min(n_tasks, math.ceil(len(lattice) / _CANDIDATES_PER_TASK))
+    ship_package(rows.sparkSession)
+    n_cores = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
     cell = "nullif({}, '')" if skip_missing else "{}"
     cells = rows.selectExpr(
         *(f"{cell.format(quoted(name))} AS c{place}" for place, name in enumerate(lattice.columns))
     )
-    n_blocks = math.ceil(n_rows / _rows_per_block(cells))
-
-    n_searched = min(n_blocks, n_tasks // n_shares)
-    blocks = _random_blocks(cells, n_blocks, n_searched, n_shares)
-    n_values = _search(blocks, lattice, n_shares, delta)
-    if n_blocks > 1 and lattice:
-        lefts = dict.fromkeys(each.lhs for each in lattice.frontier())
-        most_varied = Counter(max(lhs, key=n_values.__getitem__) for lhs in lefts)
-        chosen = most_varied.most_common(min(n_tasks, _MAX_CLUSTERINGS))
-        by = [f"c{lattice.columns.index(name)}" for name, _ in chosen]
-        _search(_clustered_blocks(cells, by, n_rows, n_blocks, n_tasks), lattice, 1, delta)
-
-
-def _rows_per_block(cells: DataFrame) -> float:
-    """``ROWS_PER_BLOCK``, or fewer if the first rows suggest that they would be too many bytes."""
-    widths = cells.selectExpr("octet_length(concat_ws('', *)) + 1").take(_ROWS_WEIGHED)
-    return min(ROWS_PER_BLOCK, _BYTES_PER_BLOCK / np.mean(widths))
-
-
-def _random_blocks(cells: DataFrame, n_blocks: int, n_searched: int, n_shares: int) -> DataFrame:
-    """Deal the rows into ``n_blocks`` and give each of the first few to ``n_shares`` tasks."""
-    first_task = (F.col("block") * n_shares).cast("int")
-    return (
-        cells.withColumn("block", F.floor(F.rand(SEED) * n_blocks))
-        .where(F.col("block") < n_searched)
-        .withColumn("task", F.explode(F.sequence(first_task, first_task + n_shares - 1)))
-        .drop("block")
-        .repartitionById(n_searched * n_shares, "task")
-    )
+    n_blocks = math.ceil(max(_FEWEST_BLOCKS, n_rows / ROWS_PER_BLOCK, n_bytes / _BYTES_PER_BLOCK))
+
+    n_shares = min(n_cores, math.ceil(len(lattice) / _CANDIDATES_PER_TASK))
+    n_random = max(n_blocks, n_shares)
+    by_right = np.arange(len(lattice.columns))[None, :] % n_shares
+    blocks = _random_blocks(cells, n_random, min(n_random, n_cores))
+    n_values = _search(blocks, lattice, by_right, n_shares, delta)
+
+    variety = np.array([n_values[name] for name in lattice.columns])
+    pivots = np.where(lattice.members, variety, -1).argmax(axis=1)
+    unused = np.ones(len(lattice.columns), dtype=bool)
+    for _ in range(_CLUSTERED_LOOKS):
+        n_lefts = np.bincount(pivots[lattice.frontier_rows()], minlength=len(unused)) * unused
+        popular = np.argsort(-n_lefts, kind="stable")[:_MAX_CLUSTERINGS]
+        by = popular[n_lefts[popular] >= _LEFT_SIDES_PER_CLUSTERING].tolist()
+        if not by:
+            break
+        unused[by] = False
+        share_of = np.full(len(unused), -1)
+        share_of[by] = range(len(by))
+        n_each = min(n_blocks, max(_FEWEST_BLOCKS, _BLOCKS_PER_CORE * n_cores // len(by)))
+        blocks = _clustered_blocks(cells, by, n_rows, n_blocks, n_each)
+        _search(blocks, lattice, share_of[pivots, None], len(by), delta)
+
+
+def _random_blocks(cells: DataFrame, n_blocks: int, n_searched: int) -> DataFrame:
+    """Deal the rows into ``n_blocks`` and make a task of each of the first few."""
+    dealt = cells.withColumn("task", (F.rand(SEED) * n_blocks).cast("int"))
+    return dealt.where(F.col("task") < n_searched).repartitionById(n_searched, "task")
 
 
 def _clustered_blocks(
-    cells: DataFrame, by: Sequence[str], n_rows: int, n_blocks: int, n_tasks: int
+    cells: DataFrame, by: Sequence[int], n_rows: int, n_blocks: int, n_each: int
 ) -> DataFrame:
     """Give each task the rows of some values of a column in ``by``, thinned if they are hot."""
-    each = n_tasks // len(by)
-    blocks = [F.pmod(F.hash(name), F.lit(n_blocks)) for name in by]
-    tasks = [F.when(block < each, block + number * each) for number, block in enumerate(blocks)]
+    blocks = [F.pmod(F.hash(f"c{place}"), F.lit(n_blocks)) for place in by]
+    tasks = [F.when(block < n_each, block * len(by) + share) for share, block in enumerate(blocks)]
     dealt = cells.withColumn("task", F.explode(F.array(*tasks))).where("task IS NOT NULL")
     sizes = dealt.groupBy("task").count().collect()
-    shares = {task: min(1.0, n_rows / n_blocks / size) for task, size in sizes}
-    return dealt.sampleBy("task", shares, SEED).repartitionById(n_tasks, "task")
+    rates = {task: min(1.0, 1.5 * n_rows / n_blocks / size) for task, size in sizes}
+    return dealt.sampleBy("task", rates, SEED).repartitionById(n_each * len(by), "task")
 
 
-def _search(blocks: DataFrame, lattice: Lattice, n_shares: int, delta: int) -> Counter[str]:
+def _search(
+    blocks: DataFrame, lattice: Lattice, share_of: np.ndarray, n_shares: int, delta: int
+) -> Counter[str]:
     """Close what the tasks refute, and return the number of values that they saw of each column.
 
-    The ``n_shares`` tasks that have the same block split the right sides between them.
+    ``share_of`` deals the lattice's rows or its columns into shares, which tasks take in turn.
     """
-    members, undecided, refute = lattice.members, lattice.undecided, witnesses.refute
-    shares = [np.arange(start, len(lattice.columns), n_shares) for start in range(n_shares)]
+    members, shares = lattice.members, []
+    for share in range(n_shares):
+        own = lattice.undecided & (share_of == share)
+        lefts, targets = np.flatnonzero(own.any(axis=1)), np.flatnonzero(own.any(axis=0))
+        shares.append((lefts, targets, own[np.ix_(lefts, targets)]))
 
     def search_block(block: pa.Table) -> pa.Table:
         share, cells = block["task"][0].as_py() % n_shares, block.drop_columns("task")
-        refuted = refute(cells, members, shares[share], undecided[:, shares[share]], delta)
+        lefts, targets, asked = shares[share]
+        refuted = refute(cells, members[lefts], targets, asked, delta) if asked.size else asked
         n_values = [len(column.unique()) for column in cells.columns]
         verdict = {"share": share, "refuted": np.packbits(refuted).tobytes(), "n_values": n_values}
         return pa.Table.from_pylist([verdict])
@@ -113,9 +123,9 @@ def _search(blocks: DataFrame, lattice: Lattice, n_shares: int, delta: int) -> C
     schema = "share long, refuted binary, n_values array<long>"
     seen = Counter()
     for verdict in blocks.groupBy("task").applyInArrow(search_block, schema).collect():
-        shape = (len(lattice.lefts), len(shares[verdict.share]))
-        refuted = np.unpackbits(np.frombuffer(verdict.refuted, np.uint8), count=math.prod(shape))
-        lattice.undecided[:, shares[verdict.share]] &= refuted.reshape(shape) == 0
+        lefts, targets, asked = shares[verdict.share]
+        refuted = np.unpackbits(np.frombuffer(verdict.refuted, np.uint8), count=asked.size)
+        lattice.undecided[np.ix_(lefts, targets)] &= refuted.reshape(asked.shape) == 0
         seen.update(dict(zip(lattice.columns, verdict.n_values, strict=True)))
     return seen
 

@@ -6,20 +6,23 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import DELTA, MAX_LHS, TAU, Dependency, minimal
+from rulesift.functions.text import quoted
 from rulesift.operators.columns import WEIGHT, as_text, chosen_columns, collapse_rows
 from rulesift.operators.distances import delta_scores
-from rulesift.operators.sampling import FRACTIONS, sample_rows
-from rulesift.operators.scoring import broken_candidates, soft_scores
+from rulesift.operators.sampling import FRACTIONS, nested_samples
+from rulesift.operators.scoring import soft_scores
 from rulesift.plans.lattice import Lattice
 from rulesift.plans.peaks import high_peaks
 from rulesift.plans.screens import ROWS_PER_BLOCK, screen_by_blocks, screen_by_small_groups
 from rulesift.plans.verification import holding_candidates
+from rulesift.sources.scratch import store
 from rulesift.sources.tables import is_columnar, spread
 
 type Judge[Measure] = Callable[[Sequence[Dependency]], dict[Dependency, Measure]]
@@ -60,13 +63,16 @@ class Search:
             cells = as_text(spread(df), self.columns)
             self.rows = cells.withColumn(WEIGHT, F.lit(1))
             self._cached = None if is_columnar(cells) else self.rows
-        self.total_weight = self.n_rows = 0
+        self.total_weight = self.n_rows = self.n_bytes = 0
+        self._samples: list[tuple[DataFrame, int]] | None = None
+        self._sampling = Lock()
 
     def __enter__(self) -> Self:
         if self._cached is not None:
             self._cached.persist()
-        total_weight, self.n_rows = self.rows.agg(F.sum(WEIGHT), F.count("*")).first()
-        self.total_weight = total_weight or 0
+        width = f"octet_length(concat_ws('', array({', '.join(map(quoted, self.columns))})))"
+        totals = self.rows.selectExpr(f"sum({WEIGHT})", "count(*)", f"sum({width})").first()
+        self.total_weight, self.n_rows, self.n_bytes = (total or 0 for total in totals)
         # Adaptive execution doesn't merge the partitions of a cached table, however empty they are.
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         self.rows = self.rows.coalesce(max(cores, self.n_rows // _FEWEST_ROWS_PER_TASK))
@@ -103,7 +109,8 @@ class Search:
             raise ValueError(f"delta must not be negative, got {delta}")
         if delta == 0:
             return dict.fromkeys(self.hard(known), 0)
-        return self.walk(partial(self._judge_distance, delta), self.block_screen(delta), known)
+        judge = partial(self._on_growing_samples, partial(_within_distance, delta))
+        return self.walk(judge, self.block_screen(delta), known)
 
     def walk[Measure](
         self,
@@ -147,7 +154,7 @@ class Search:
 
     def holding(self, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
         """The candidates that hold exactly, and their numbers of groups."""
-        return holding_candidates(self.rows, self.n_rows, self._surviving_samples(candidates, 0))
+        return self._on_growing_samples(holding_candidates, candidates)
 
     def scores(
         self, candidates: Sequence[Dependency], measure: str = "p_min", sample: float | None = None
@@ -158,28 +165,43 @@ class Search:
 
     def block_screen(self, delta: int = 0, skip_missing: bool = False) -> Screen:
         """A screen for judges that reject values more than ``delta`` edits apart in a group."""
-        screen = partial(screen_by_blocks, self.rows, self.n_rows)
+        screen = partial(screen_by_blocks, self.rows, self.n_rows, self.n_bytes)
         return partial(screen, delta=delta, skip_missing=skip_missing)
 
     def small_group_screen(self, tau: float) -> Screen:
         """A screen for judges that reject a group whose majority share is below ``tau``."""
         return partial(screen_by_small_groups, self.rows, tau=tau)
 
-    def _judge_distance(
-        self, delta: int, candidates: Sequence[Dependency]
+    def _on_growing_samples(
+        self,
+        test: Callable[[DataFrame, int, Sequence[Dependency]], dict[Dependency, int]],
+        candidates: Sequence[Dependency],
     ) -> dict[Dependency, int]:
-        candidates = self._surviving_samples(candidates, delta)
-        close = delta_scores(self.rows, candidates, delta).where(F.col("max_dist") <= delta)
-        return {candidates[number]: max_dist for number, max_dist in close.collect()}
-
-    def _surviving_samples(self, candidates: Sequence[Dependency], delta: int) -> list[Dependency]:
-        """Try the candidates on those of the growing samples that are larger than a block."""
-        alive = list(candidates)
-        for fraction in FRACTIONS:
-            if fraction * self.n_rows > SMALLEST_SAMPLE:
-                broken = broken_candidates(sample_rows(self.rows, fraction), alive, delta)
-                alive = [each for number, each in enumerate(alive) if number not in broken]
-        return alive
+        """Put the candidates to ``test`` on each sample, and the survivors on all rows."""
+        passing = dict.fromkeys(candidates, 0)
+        for rows, n_rows in [*self._stored_samples(), (self.rows, self.n_rows)]:
+            if passing and n_rows:
+                passing = test(rows, n_rows, list(passing))
+        return passing
+
+    def _stored_samples(self) -> list[tuple[DataFrame, int]]:
+        """The nested samples that outgrow the screen's blocks, and their sizes, drawn only once."""
+        with self._sampling:
+            if self._samples is None:
+                self._samples = []
+                if fractions := [f for f in FRACTIONS if f * self.n_rows > SMALLEST_SAMPLE]:
+                    drawn = store(nested_samples(self.rows, fractions, stage="_stage"), "samples")
+                    for stage in range(len(fractions)):
+                        sample = drawn.where(F.col("_stage") <= stage + 1).drop("_stage")
+                        self._samples.append((sample, sample.count()))
+            return self._samples
+
+
+def _within_distance(
+    delta: int, rows: DataFrame, n_rows: int, candidates: Sequence[Dependency]
+) -> dict[Dependency, int]:
+    close = delta_scores(rows, candidates, delta).where(F.col("max_dist") <= delta)
+    return {candidates[number]: max_dist for number, max_dist in close.collect()}
 
 
 def _bands(n_columns: int, depths: Sequence[int]) -> Iterator[list[int]]:

@@ -27,6 +27,7 @@ def table_size(request, monkeypatch):
     if request.param == "large":
         monkeypatch.setattr(screens, "ROWS_PER_BLOCK", 3)
         monkeypatch.setattr(screens, "_CANDIDATES_PER_TASK", 60)
+        monkeypatch.setattr(screens, "_LEFT_SIDES_PER_CLUSTERING", 1)
         monkeypatch.setattr(search, "WIDEST_COLLAPSE", 2)
         monkeypatch.setattr(search, "CHEAP_OBSERVATIONS", 0)
         monkeypatch.setattr(search, "SMALLEST_SAMPLE", 10)
@@ -113,6 +114,28 @@ def test_a_single_odd_row_outside_the_screened_blocks_is_noticed(spark, monkeypa
     assert dependencies(rulesift.discover_hard(df)) == {Dependency("a", "b")}
 
 
+def test_no_task_gets_the_table_and_samples_are_drawn_once(spark, monkeypatch):
+    monkeypatch.setattr(screens, "_LEFT_SIDES_PER_CLUSTERING", 1)
+    monkeypatch.setattr(search, "WIDEST_COLLAPSE", 2)
+    monkeypatch.setattr(search, "SMALLEST_SAMPLE", 100)
+    monkeypatch.setattr(search, "CANDIDATES_PER_JOB", 2)
+    block_sizes, draws = [], []
+
+    def search_blocks(blocks, *rest, original=screens._search):
+        block_sizes.extend(size for _, size in blocks.groupBy("task").count().collect())
+        return original(blocks, *rest)
+
+    def draw(rows, fractions, original=search.nested_samples, **options):
+        draws.append(fractions)
+        return original(rows, fractions, **options)
+
+    monkeypatch.setattr(screens, "_search", search_blocks)
+    monkeypatch.setattr(search, "nested_samples", draw)
+    df = spark.range(2000).selectExpr("greatest(id, 1500) AS hot", "hot % 7 AS b", "b < 3 AS c")
+    assert len(dependencies(rulesift.discover_hard(df))) == 3
+    assert len(block_sizes) == 12 and max(block_sizes) < 1000 and draws == [[0.1]]
+
+
 def test_anchors_change_neither_verdicts_nor_group_counts(spark, monkeypatch, join_path):
     monkeypatch.setattr(verification, "ANCHOR_OBSERVATIONS", 0)
     rows = [(str(n), str(max(n, 9)), *row[:4]) for n, row in enumerate(tangled_rows(2, 80))]
