@@ -120,9 +120,9 @@ def discover_all_kinds(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def discover_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search eight columns of the extract for all three kinds, scoring by the worst group."""
+    """Search every column of the extract for all three kinds, scoring by the worst group."""
     source = table_path(data_dir, "extract_lines")
-    return flat(discovery.discover_file(spark, source, n_columns=8, tau=TAU, delta=DELTA))
+    return flat(discovery.discover_file(spark, source, n_columns=None, tau=TAU, delta=DELTA))
 
 
 def discover_trial_run(spark: SparkSession, data_dir: str) -> DataFrame:

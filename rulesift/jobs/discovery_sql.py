@@ -55,7 +55,7 @@ def _all_kinds(n_columns: int, score: str, result: str) -> str:
 
 DISCOVER_ALL_KINDS = _all_kinds(12, "p_peak", "kind, lhs, rhs, score, max_dist")
 
-DISCOVER_ALL = _all_kinds(8, "p_min", "kind, lhs, rhs, depth, score, max_dist")
+DISCOVER_ALL = _all_kinds(12, "p_min", "kind, lhs, rhs, depth, score, max_dist")
 
 DISCOVER_TRIAL_RUN = statement(
     EXTRACT_ROWS,

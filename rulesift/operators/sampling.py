@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.functions.text import quoted, text
+from rulesift.operators.skew import row_numbers
+from rulesift.sources.scratch import materialize
 
 # The default seed, and the growing sample fractions on which candidates are tried first.
 SEED = 420
@@ -17,10 +19,25 @@ _DRAWS = 1 << 32
 
 
 def limit_rows(df: DataFrame, n: int, order_by: str | None = None) -> DataFrame:
-    """At most ``n`` rows: the least by ``order_by``, or any if that is not given."""
+    """At most ``n`` rows: the least by ``order_by``, or any if that is not given.
+
+    The least are found by ranking that column alone and filtering by its ``n``-th value, so they
+    stay where they are however many they are.
+    """
     if n < 0:
         raise ValueError(f"the row limit must not be negative, got {n}")
-    return (df if order_by is None else df.orderBy(quoted(order_by))).limit(n)
+    if order_by is None or n == 0:
+        return df.limit(n)
+    place = F.col(quoted(order_by))
+    places = df.select(F.lit(0).alias("all"), place.alias("place"))
+    ranked = row_numbers(places, "all", ["place"], "rank")
+    boundary = materialize(ranked.where(F.col("rank") == n + 1).select("place"))
+    if boundary.isEmpty():
+        return df
+    first_left_out = boundary.scalar()
+    tied = place.eqNullSafe(first_left_out)
+    below = df.where((place.isNull() | (place < first_left_out)) & ~tied)
+    return below.union(df.where(tied).limit(n - below.count()))
 
 
 def _draw(seed: int, key: str | None) -> Column:
