@@ -6,25 +6,17 @@ import math
 from collections.abc import Sequence
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulesift.dependency import Candidates, numbered
+from rulesift.dependency import Candidates, columns_of, numbered
+from rulesift.functions.text import text_sql
 from rulesift.operators.cells import aggregate_each
 from rulesift.operators.columns import chosen_columns
-from rulesift.operators.contingency import (
-    count_pairs,
-    expand_candidates,
-    group_key,
-    group_sizes,
-    summarize_groups,
-)
-from rulesift.operators.pairwise import partial_joint_counts
+from rulesift.operators.contingency import candidate_places, group_sizes
 from rulesift.operators.sampling import SEED, sample_rows
-from rulesift.operators.scoring import soft_scores
 from rulesift.operators.skew import lookup_join
-from rulesift.sources.scratch import materialize
-from rulesift.sources.tables import local_table
+from rulesift.sources.tables import local_table, spread
 
 # A frequent-items sketch that tracks m items is off by at most this many times n / m.
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -62,19 +54,34 @@ def approx_frequent_values(
     )
 
 
+def _cell_hashes(columns: Sequence[str]) -> Column:
+    hashes = ", ".join(f"xxhash64({text_sql(name)})" for name in columns)
+    return F.expr(f"cast(array({hashes}) AS array<long>)").alias("hashes")
+
+
 def approx_dependency_screen(
-    df: DataFrame, columns: Sequence[str] | None = None, precision: int = 13
+    df: DataFrame, columns: Sequence[str] | None = None, precision: int = 12
 ) -> DataFrame:
     """``lhs, rhs, strength``: estimated distinct left values over distinct pairs, at most 1.
 
-    The true ratio is 1 exactly when ``lhs`` determines ``rhs``.
+    The true ratio is 1 exactly when ``lhs`` determines ``rhs``. Each column is read and hashed
+    once. With the columns in a ring, it is sketched together with the half ring that follows it.
     """
     names = chosen_columns(df, columns)
-    sketch = F.hll_sketch_agg(F.xxhash64("value_a", "value_b"), precision)
-    pairs = partial_joint_counts(df, names).groupBy("place_a", "place_b")
+    steps = range(len(names) // 2 + 1)
+    cells = spread(df).select(_cell_hashes(names))
+    cells = cells.select("hashes", F.posexplode_outer("hashes").alias("place", "own"))
+    partners = (f"get(hashes, (place + {step}) % {len(names)})" for step in steps)
+    pairs = cells.selectExpr(
+        "place", *(f"xxhash64(own, {other}) AS pair{step}" for step, other in enumerate(partners))
+    )
+    estimates = pairs.groupBy("place").agg(
+        *(F.expr(f"hll_sketch_estimate(hll_sketch_agg(pair{step}, {precision}))") for step in steps)
+    )
     n_distinct = {
-        frozenset([names[a], names[b]]): estimate
-        for a, b, estimate in pairs.agg(F.hll_sketch_estimate(sketch)).collect()
+        frozenset([names[place], names[(place + step) % len(names)]]): estimate
+        for place, *by_step in sorted(estimates.collect())
+        for step, estimate in enumerate(by_step)
     }
     rows = [
         (lhs, rhs, min(1.0, n_distinct[frozenset([lhs])] / n_distinct[frozenset([lhs, rhs])]))
@@ -97,36 +104,49 @@ def approx_group_sizes(
     )
 
 
+def _hashed_observations(df: DataFrame, candidates: Candidates, *carry: str) -> DataFrame:
+    """``cand_id, digest, value`` per row and candidate: hashes of its group and its right value."""
+    names = chosen_columns(df, columns_of(candidates))
+    depth = max((len(each.lhs) for each in numbered(candidates).values()), default=0)
+    lefts = (f"get(hashes, get(pick.lhs, {slot}))" for slot in range(depth))
+    return (
+        df.select(_cell_hashes(names), *carry)
+        .withColumn("pick", F.explode(candidate_places(candidates, names)))
+        .selectExpr(
+            "pick.id AS cand_id",
+            f"xxhash64({', '.join(['pick.id', *lefts])}) AS digest",
+            "get(hashes, pick.rhs) AS value",
+            *carry,
+        )
+    )
+
+
 def approx_row_error(
-    df: DataFrame, candidates: Candidates, sample_size: int = 20_000, seed: int = SEED
+    df: DataFrame, candidates: Candidates, sample_size: int = 12_000, seed: int = SEED
 ) -> DataFrame:
     """``cand_id, error_estimate``: the share of rows outside their group's majority.
 
     Scoring a row sample would miss the conflicts of small groups, whose other rows aren't drawn.
-    So the sample only picks groups. Those are then read from the whole table, huge ones thinned
-    out, and each sampled row is charged its group's error. The standard error is at most about
-    ``0.5 / sqrt(sample_size)``, and a dependency that holds gets exactly 0.
+    So the sample only picks groups. Those are then read from the whole table as hashes, huge ones
+    thinned out, and each sampled row is charged its group's error. The standard error is at most
+    about ``0.5 / sqrt(sample_size)``, and a dependency that holds gets exactly 0.
     """
     by_id = numbered(candidates)
-    n_rows = df.count()
-    rows_per_group = 5 * sample_size
-    if n_rows <= rows_per_group:
-        return soft_scores(df, by_id).selectExpr("cand_id", "n_off / n_rows AS error_estimate")
-
-    rate = sample_size / n_rows
-    observations = expand_candidates(df.withColumn("_luck", F.rand(seed + 1)), by_id, ["_luck"])
-    digest = F.xxhash64(*group_key(observations))
-    sampled = expand_candidates(sample_rows(df, rate, seed), by_id)
-    picked = materialize(sampled.groupBy(digest.alias("digest")).agg(F.count("*").alias("hits")))
+    rate = sample_size / max(df.count(), sample_size)
+    sampled = _hashed_observations(sample_rows(df, rate, seed), by_id)
+    picked = sampled.groupBy("digest").agg(F.count("*").alias("hits"))
 
     hits = F.col("hits")
-    spared = (hits < _TRUSTED_SAMPLE) | (F.col("_luck") * hits / rate < rows_per_group)
-    keyed = observations.withColumn("digest", digest)
-    members = lookup_join(keyed, picked, ["digest"], stored=True)
-    groups = summarize_groups(count_pairs(members.where(spared))).withColumn("digest", digest)
-    error = 1 - F.col("n_majority") / F.col("n_group")
+    spared = (hits < _TRUSTED_SAMPLE) | (F.col("_luck") * hits / rate < 5 * sample_size)
+    observations = _hashed_observations(df.withColumn("_luck", F.rand(seed + 1)), by_id, "_luck")
+    group = ["cand_id", "digest", "hits"]
     return (
-        groups.join(picked, "digest")
+        lookup_join(observations, picked, ["digest"])
+        .where(spared)
+        .groupBy(*group, "value")
+        .agg(F.count("*").alias("n_rows"))
+        .groupBy(*group)
+        .agg((1 - F.max("n_rows") / F.sum("n_rows")).alias("error"))
         .groupBy("cand_id")
-        .agg((F.sum(hits * error) / F.sum(hits)).alias("error_estimate"))
+        .agg((F.sum(hits * F.col("error")) / F.sum(hits)).alias("error_estimate"))
     )
