@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from rulesift.dependency import Candidates, Dependency, closure, columns_of, numbered
+from rulesift.dependency import MAX_LHS, Candidates, Dependency, closure, numbered
 from rulesift.learning.classifier import fit_and_score
-from rulesift.operators.columns import WEIGHT
+from rulesift.operators.columns import WEIGHT, chosen_columns
 from rulesift.operators.contingency import pair_counts
 from rulesift.plans.discovery import dependency_table
 from rulesift.plans.search import Search
@@ -47,28 +47,35 @@ def _features(
     ]
 
 
-def judge_dependencies(df: DataFrame, rules: Candidates, columns: Sequence[str] = ()) -> DataFrame:
+def judge_dependencies(
+    df: DataFrame, rules: Candidates, columns: Sequence[str] | None = None, max_lhs: int = MAX_LHS
+) -> DataFrame:
     """``lhs, rhs, declared, real_score, verdict, dep_rank`` for each minimal exact dependency.
 
-    The search covers ``columns`` and all that ``rules`` name, with left sides as long as theirs. A
-    finding is ``declared`` if it follows from the rules. The rules are the examples of real ones.
-    Undeclared findings are mostly accidents and serve as counterexamples, as is usual where only
-    one class has labels. The verdict is 'rule' for a finding that is declared or scores at least
-    one half, and so resembles the rules more than the rest; otherwise it is 'accident'.
+    The search covers ``columns``, by default all, whatever the ``rules`` say. The rules only serve
+    as examples of real ones. A finding is ``declared`` if it follows from those of them that hold
+    exactly. The other findings are mostly accidents and serve as counterexamples, as is usual where
+    only one class has labels. Verdict and rank both follow from the score alone: a finding is a
+    'rule' from one half on, where it resembles the rules more than the rest, else an 'accident'.
     """
-    stated = {rule.in_order(df.columns) for rule in numbered(rules).values() if not rule.is_trivial}
-    searched = [name for name in df.columns if name in {*columns, *columns_of(stated)}]
-    with Search(df, searched, max((len(rule.lhs) for rule in stated), default=1)) as search:
+    searched = chosen_columns(df, columns)
+    stated = {
+        rule.in_order(searched)
+        for rule in numbered(rules).values()
+        if not rule.is_trivial and set(rule.columns) <= set(searched)
+    }
+    with Search(df, searched, max_lhs) as search:
         found = search.hard()
         sides = {rule.lhs for rule in stated} | {(name,) for name in searched}
         grouping = _groupings(search, sorted(sides))
+    exact = [rule for rule in stated if found.keys() & {rule, *rule.generalizations()}]
     n_groups = found | {rule: grouping[rule.lhs].n_groups for rule in stated if grouping}
 
     facts = {
         claim: (
             claim in found,
             claim in stated,
-            claim.rhs in closure(claim.lhs, stated),
+            claim.rhs in closure(claim.lhs, exact),
             _features(claim, size, grouping[(claim.rhs,)], search.total_weight, df.columns),
         )
         for claim, size in sorted(n_groups.items())
@@ -84,6 +91,6 @@ def judge_dependencies(df: DataFrame, rules: Candidates, columns: Sequence[str]
         "rhs",
         "declared",
         "real_score",
-        F.expr("if(declared OR real_score >= 0.5, 'rule', 'accident')").alias("verdict"),
+        F.expr("if(real_score >= 0.5, 'rule', 'accident')").alias("verdict"),
         F.row_number().over(Window.orderBy(F.desc("real_score"), "lhs", "rhs")).alias("dep_rank"),
     )
