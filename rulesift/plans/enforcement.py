@@ -5,15 +5,15 @@ with every rule holding, and it is optimal where rules share no columns.
 
 Columns are mended by majority vote, in the order in which rules feed each other, so a later step
 can't undo an earlier one. One lost vote can drag several changes behind it, though. Where a single
-left cell ties a row to all the groups that outvote it, that cell gets a placeholder instead: its
-old text followed by ``?`` and the row id, which marks it as the cell to look into.
+left cell ties a row to all the groups that outvote it, that cell is changed instead, so that the
+row joins existing groups with which it agrees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Candidates, Dependency, columns_of, cover, numbered
@@ -21,11 +21,17 @@ from rulesift.functions.aggregates import most_frequent
 from rulesift.functions.text import quoted
 from rulesift.operators.cells import name_at
 from rulesift.operators.columns import as_text, select_columns
-from rulesift.operators.contingency import pair_counts, summarize_groups
-from rulesift.operators.repair import apply_changes, first_offers
+from rulesift.operators.contingency import (
+    expand_candidates,
+    group_key,
+    group_majorities,
+    pair_counts,
+    summarize_groups,
+)
+from rulesift.operators.repair import apply_changes, first_offers, right_column
 from rulesift.operators.rules import departures, violating_rows
 from rulesift.operators.scoring import broken_candidates
-from rulesift.operators.skew import lookup_join
+from rulesift.operators.skew import lookup_join, near_keys
 from rulesift.plans.components import connected_components
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table
@@ -46,12 +52,15 @@ def _levels(rules: Sequence[Dependency]) -> list[list[str]]:
     return levels
 
 
-def _detach(rows: DataFrame, rules: Sequence[Dependency], row_id: str) -> DataFrame:
-    """Put in the placeholders that spare a row more than one change."""
+def _misfits(offences: DataFrame, rules: Sequence[Dependency], row_id: str) -> DataFrame:
+    """``<row_id>, _ties``: rows that voting would change more than once, and the cells to blame.
+
+    A tie is a column that no rule writes and that every rule the row breaks has on its left.
+    """
     written = {rule.rhs for rule in rules}
     read = {name for rule in rules for name in rule.lhs}
     traits = local_table(
-        rows.sparkSession,
+        offences.sparkSession,
         [
             (number, [name for name in rule.lhs if name not in written], rule.rhs, rule.rhs in read)
             for number, rule in enumerate(rules)
@@ -59,24 +68,56 @@ def _detach(rows: DataFrame, rules: Sequence[Dependency], row_id: str) -> DataFr
         "rule_id long, loose array<string>, rhs string, feeds_on boolean",
     )
     shared = "reduce(loose, loose[0], (common, each) -> array_intersect(common, each))"
-    changes = (
-        violating_rows(rows, rules, row_id)
-        .join(F.broadcast(traits), "rule_id")
+    return (
+        offences.join(F.broadcast(traits), "rule_id")
         .groupBy(row_id)
         .agg(
             F.collect_list("loose").alias("loose"),
             F.expr("bool_or(feeds_on) OR min(rhs) != max(rhs)").alias("costly"),
         )
         .where("costly")
-        .select(row_id, F.expr(f"get({shared}, 0)").alias("_detached"))
+        .select(row_id, F.expr(shared).alias("_ties"))
+        .where("size(_ties) > 0")
+    )
+
+
+def _relocate(
+    rows: DataFrame, rules: Sequence[Dependency], row_id: str, placeholders: bool
+) -> DataFrame:
+    """Change one tie of each misfit to the value that rows like it have there.
+
+    Such a row breaks no rule, and equals the misfit in all other columns of the rules that read the
+    tie. Afterwards the misfit is therefore as sound as that row.
+    """
+    loose = [name for name in columns_of(rules) if all(rule.rhs != name for rule in rules)]
+    likenesses = []
+    for name in loose:
+        around = columns_of([rule for rule in rules if name in rule.lhs])
+        likenesses.append(Dependency([other for other in around if other != name], name))
+
+    offences = materialize(violating_rows(rows, rules, row_id))
+    misfits = rows.join(_misfits(offences, rules, row_id), row_id)
+    options = expand_candidates(misfits, likenesses, [row_id, "_ties"])
+    options = options.withColumn("col_name", right_column(likenesses, "cand_id"))
+    options = materialize(options.where("array_contains(_ties, col_name)"))
+    key = group_key(options)
+    sound = pair_counts(rows.join(offences, row_id, "left_anti"), likenesses)
+    homes = group_majorities(near_keys(sound, options, key))
+
+    invented = _placeholder("rhs_value", row_id) if placeholders else F.lit(None)
+    offers = lookup_join(options, homes, key, "left").select(
+        row_id,
+        (-F.coalesce("n_majority", F.lit(0))).alias("rank"),
+        "col_name",
+        F.coalesce("majority_value", invented).alias("new_value"),
     )
-    marked = {
-        name: F.when(
-            F.col("_detached") == name, F.concat_ws("?", quoted(name), row_id)
-        ).otherwise(F.col(quoted(name)))
-        for name in read - written
-    }
-    return rows.join(changes, row_id, "left").withColumns(marked).drop("_detached")
+    best = F.min(F.struct("rank", "col_name", "new_value")).alias("best")
+    changes = offers.where("new_value IS NOT NULL").groupBy(row_id).agg(best)
+    return apply_changes(rows, changes.select(row_id, "best.*"), loose, row_id)
+
+
+def _placeholder(old_value: str, row_id: str) -> Column:
+    return F.concat_ws("?", old_value, row_id)
 
 
 def _with_classes(rows: DataFrame, rules: Sequence[Dependency], name: str) -> DataFrame:
@@ -118,20 +159,21 @@ def _mend_level(
 
 
 def minimum_change_repair(
-    df: DataFrame, rules: Candidates, row_id: str = "row_id", placeholders: bool = True
+    df: DataFrame, rules: Candidates, row_id: str = "row_id", placeholders: bool = False
 ) -> DataFrame:
     """``<row_id>, col_name, old_value, new_value``: a short change log after which all rules hold.
 
-    A missing value counts as a value like any other, as it does when rules are validated. Without
-    ``placeholders`` the log is longer, but only has values that their column already had.
+    A missing value counts as a value like any other, as it does when rules are validated, and every
+    new value is one that its column already had. With ``placeholders``, a misfit that resembles no
+    sound row is instead set apart, by appending ``?`` and the row id to its tie. That shortens the
+    log, and a further column ``is_placeholder`` marks the cells to look into.
     """
     stated = [rule.in_order(df.columns) for rule in numbered(rules).values()]
     needed = sorted(cover(stated), key=stated.index)
     names = columns_of(needed)
     cells = F.expr(f"cast(array({', '.join(map(quoted, names))}) AS array<string>)")
     rows = materialize(as_text(df, names, carry=[row_id]).withColumn("_before", cells))
-    if placeholders:
-        rows = materialize(_detach(rows, needed, row_id))
+    rows = materialize(_relocate(rows, needed, row_id, placeholders))
 
     sweeps = 0
     while broken := {needed[number] for number in broken_candidates(rows, needed)}:
@@ -143,7 +185,7 @@ def minimum_change_repair(
                 changed |= {rule.rhs for rule in due}
         sweeps += 1
 
-    return (
+    log = (
         rows.where(F.col("_before") != cells)
         .select(row_id, "_before", F.posexplode(cells).alias("place", "new_value"))
         .select(
@@ -154,3 +196,6 @@ def minimum_change_repair(
         )
         .where("old_value != new_value")
     )
+    if not placeholders:
+        return log
+    return log.withColumn("is_placeholder", F.col("new_value") == _placeholder("old_value", row_id))

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.concurrency import side_by_side
-from rulesift.dependency import Dependency, closure
+from rulesift.dependency import MAX_LHS, Dependency, closure
+from rulesift.functions.text import quoted
 from rulesift.operators.columns import as_text, select_columns
 from rulesift.operators.profiling import distinct_counts
-from rulesift.operators.sampling import FRACTIONS
 from rulesift.operators.scoring import broken_candidates
-from rulesift.operators.skew import fits_broadcast, salted_join
+from rulesift.operators.skew import lookup_join
 from rulesift.plans.search import Search
-from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table, spread, write_report
 
 MAIN = "main"
+PASSED_OVER = "passed_over"
 
-# A dependency nearly holds if at most this share of rows breaks it, which a sample of this many
-# rows is enough to tell.
+# Why a dependency that holds gets no table of its own.
+SELDOM_REPEATS = "key seldom repeats"
+ACCIDENTAL = "part of the key nearly suffices"
+SAVES_NOTHING = "split saves no cells"
+
+# A dependency nearly holds if at most this share of rows breaks it.
 _NEARLY_HOLDS = 0.01
-_TELLING_SAMPLE = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,43 +42,40 @@ class Lookup:
     moved: tuple[str, ...]
 
 
-def _checksum(df: DataFrame, columns: Sequence[str]) -> Row:
-    """The number of rows and the sum of their hashes, which no order of rows affects."""
-    rows = as_text(df, columns)
-    return rows.agg(F.count("*"), F.expr("sum(cast(xxhash64(*) AS decimal(38)))")).first()
-
-
 def rejoin(tables: Mapping[str, DataFrame], lookups: Sequence[Lookup]) -> DataFrame:
     """The wide table again, from the tables that :func:`write_decomposition` returned."""
     wide = as_text(tables[MAIN])
-    checks = (partial(fits_broadcast, tables[lookup.name]) for lookup in lookups)
-    for lookup, is_small in zip(lookups, side_by_side(wide.sparkSession, checks), strict=True):
+    for lookup in lookups:
         table = tables[lookup.name]
-        if not lookup.key:
+        if lookup.key:
+            wide = lookup_join(wide, table, lookup.key, stored=True)
+        else:
             constants = table.first() or [""] * len(lookup.moved)
             wide = wide.withColumns(dict(zip(lookup.moved, map(F.lit, constants), strict=True)))
-        elif is_small:
-            wide = wide.join(F.broadcast(table), list(lookup.key))
-        else:
-            wide = materialize(salted_join(wide, table, lookup.key))
     return wide
 
 
+def _has_unique_key(table: DataFrame, key: Sequence[str]) -> bool:
+    return table.groupBy(*map(quoted, key)).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty()
+
+
 def write_decomposition(
     df: DataFrame, lookups: Sequence[Lookup], output: str
 ) -> dict[str, DataFrame]:
     """Save each lookup and the remaining ``MAIN`` table in ``output``, and return them by name.
 
-    A lookup must come after any that holds a column of its key. The saved tables are joined again
-    and compared with ``df``, with null read as ''; a difference is an error.
+    A lookup must come after any that holds a column of its key. Each table is a projection of
+    ``df``, with null read as '' in the lookups, so joining them restores it exactly if every lookup
+    has each key once. That is checked on the saved tables, and anything else is an error.
     """
     moved = {name for lookup in lookups for name in lookup.moved}
     parts = {MAIN: select_columns(spread(df), [name for name in df.columns if name not in moved])}
     parts |= {each.name: as_text(df, [*each.key, *each.moved]).distinct() for each in lookups}
     writes = (partial(write_report, part, f"{output}/{name}") for name, part in parts.items())
-    original, *saved = side_by_side(df.sparkSession, [partial(_checksum, df, df.columns), *writes])
-    tables = dict(zip(parts, saved, strict=True))
-    if _checksum(rejoin(tables, lookups), df.columns) != original:
+    tables = dict(zip(parts, side_by_side(df.sparkSession, writes), strict=True))
+    checks = (partial(_has_unique_key, tables[each.name], each.key) for each in lookups)
+    in_order = not any(set(a.key) & set(b.moved) for a, b in combinations(lookups, 2))
+    if not in_order or not all(side_by_side(df.sparkSession, checks)):
         raise ValueError(f"joining the tables in {output} does not restore the input")
     return tables
 
@@ -128,66 +130,113 @@ def propose_lookups(
         remaining = [name for name in remaining if name not in moved]
 
 
-def _holding_for_a_reason(
-    search: Search, candidates: Sequence[Dependency]
-) -> dict[Dependency, int]:
-    """The candidates that hold, except where a part of the left side nearly does so alone.
-
-    There the other columns just happen to set a few dirty rows apart, and make a poor key.
-    """
-    parts = sorted({part for each in candidates for part in each.generalizations()})
-    fraction = max(FRACTIONS[-1], min(1.0, _TELLING_SAMPLE / search.n_rows))
-    n_off = search.scores(parts, "n_off", sample=fraction)
-    telling = _NEARLY_HOLDS * fraction * search.total_weight
-    return search.holding(
-        [c for c in candidates if all(n_off.get(part, 0) > telling for part in c.generalizations())]
-    )
-
+class _Design:
+    """The dependencies found so far, sorted into those to split by and those to pass over."""
 
-def _design(df: DataFrame, columns: Sequence[str], max_lhs: int) -> list[Lookup]:
-    n_values = dict(distinct_counts(df, columns).collect())
-    varying = [name for name in columns if n_values[name] > 1]
-    with Search(df, varying, max_lhs) as search:
-        repeating = [name for name in varying if 2 * n_values[name] <= search.total_weight]
-        found = search.hard(columns=repeating, targets=varying, depths=[1])
+    def __init__(self, search: Search, n_values: Mapping[str, int]) -> None:
+        self.search = search
+        self.accepted: dict[Dependency, int] = {}
+        self.reasons: dict[Dependency, str] = {}
+        self._near_keys = {(c,) for c in search.columns if self._seldom_repeats(n_values[c])}
+        self._sort(search.hard(depths=[1]))
         # Of columns that determine each other, the leftmost can stand for the rest from here on.
-        aliases = {
+        self._aliases = {
             each.rhs
-            for each in found
+            for each in self.accepted
             if n_values[each.rhs] == n_values[each.lhs[0]]
-            and columns.index(each.lhs[0]) < columns.index(each.rhs)
+            and search.columns.index(each.lhs[0]) < search.columns.index(each.rhs)
         }
-        found |= search.walk(
-            partial(_holding_for_a_reason, search),
-            search.block_screen(),
-            known=found,
-            columns=[name for name in repeating if name not in aliases],
-            targets=[name for name in varying if name not in aliases],
-            depths=search.depths[1:],
-        )
-    n_groups = {each.lhs: size for each, size in found.items() if not aliases & set(each.lhs)}
-    lookups = propose_lookups(varying, search.total_weight, found, n_groups)
-    constant = tuple(name for name in columns if name not in varying)
-    return [*lookups, Lookup("constants", (), constant)] if constant else lookups
+
+    def _seldom_repeats(self, n_groups: int) -> bool:
+        return 2 * n_groups >= self.search.total_weight
+
+    def _sort(self, found: Mapping[Dependency, int]) -> None:
+        """Judge new findings on all rows, trying the shortest parts of their left sides first."""
+        rare = [each for each, n_groups in found.items() if self._seldom_repeats(n_groups)]
+        self.reasons |= dict.fromkeys(rare, SELDOM_REPEATS)
+        self._near_keys |= {each.lhs for each in rare}
+        for size in range(max((len(each.lhs) for each in found), default=0)):
+            parts = {
+                each: [Dependency(part, each.rhs) for part in combinations(each.lhs, size)]
+                for each in found
+                if len(each.lhs) > 1 and each not in self.reasons
+            }
+            if parts:
+                n_off = self.search.scores(sorted(set().union(*parts.values())), "n_off")
+                for each, own in parts.items():
+                    if min(map(n_off.get, own)) <= _NEARLY_HOLDS * self.search.total_weight:
+                        self.reasons[each] = ACCIDENTAL
+        self.accepted |= {each: size for each, size in found.items() if each not in self.reasons}
+
+    def deepen(self, columns: Collection[str], depth: int) -> None:
+        """Search ``columns`` for keys of ``depth``. Extending a near key only gives another."""
+        names = [c for c in self.search.columns if c in columns and c not in self._aliases]
+        hopeless = (Dependency(key, name) for key in self._near_keys for name in names)
+        known = [*self.accepted, *self.reasons, *hopeless]
+        self._sort(self.search.hard(known, columns=names, depths=[depth]))
+
+    def lookups(self) -> list[Lookup]:
+        sizes = {d.lhs: n for d, n in self.accepted.items() if not self._aliases & set(d.lhs)}
+        return propose_lookups(self.search.columns, self.search.total_weight, self.accepted, sizes)
+
+    def tables(self) -> dict[str, set[str]]:
+        """The columns of each table that the accepted dependencies lead to."""
+        lookups = self.lookups()
+        main = set(self.search.columns).difference(*(each.moved for each in lookups))
+        return {MAIN: main} | {each.name: {*each.key, *each.moved} for each in lookups}
+
+    def passed_over(self) -> list[tuple[str, tuple[str, ...], str, str]]:
+        """The findings that lie within a table and whose left side is no key of it."""
+        holding = [*self.accepted, *self.reasons]
+        return [
+            (name, each.lhs, each.rhs, self.reasons.get(each, SAVES_NOTHING))
+            for name, columns in self.tables().items()
+            for each in holding
+            if set(each.columns) <= columns
+            and (name == MAIN or not columns <= closure(each.lhs, holding))
+        ]
 
 
 def normalize_schema(
-    df: DataFrame, columns: Sequence[str], output: str, max_lhs: int = 2
+    df: DataFrame, columns: Sequence[str], output: str, max_lhs: int = MAX_LHS
 ) -> DataFrame:
     """Discover the dependencies among ``columns``, decompose by them and save the tables.
 
-    The result describes them: ``table_name, key_cols, other_cols, n_rows``. Keys have up to
-    ``max_lhs`` columns. Columns of ``df`` outside ``columns`` identify a row and stay in the main
-    table. Constant columns go to a table of one row.
+    The result describes them: ``table_name, key_cols, other_cols, n_rows, n_passed_over``. Columns
+    of ``df`` outside ``columns`` identify a row and stay in the main table, and constant columns go
+    to a table of one row. Every decision rests on all rows.
+
+    The tables are in Boyce-Codd normal form for left sides of up to ``max_lhs`` columns whose
+    values occur more than twice on average, with listed exceptions: the table ``passed_over`` has
+    each dependency that was found and left inside a table, and the reason.
     """
-    lookups = _design(df, columns, max_lhs)
+    spark = df.sparkSession
+    n_values = dict(distinct_counts(df, columns).collect())
+    varying = [name for name in columns if n_values[name] > 1]
+    with Search(df, varying, max_lhs) as search:
+        design = _Design(search, n_values)
+        for depth in search.depths[1:]:
+            # Pairs shape the design as a whole; longer keys matter only within its tables.
+            scopes, searched = [set(varying)] if depth == 2 else design.tables().values(), []
+            while scopes:
+                for scope in scopes:
+                    design.deepen(scope, depth)
+                searched += scopes
+                scopes = [t for t in design.tables().values() if not any(t <= s for s in searched)]
+    lookups, passed_over = design.lookups(), design.passed_over()
+    if constant := tuple(name for name in columns if name not in varying):
+        lookups.append(Lookup("constants", (), constant))
+
     tables = write_decomposition(df, lookups, output)
+    listed = "table_name string, lhs array<string>, rhs string, reason string"
+    write_report(local_table(spark, passed_over, listed).coalesce(1), f"{output}/{PASSED_OVER}")
     keys = {MAIN: [name for name in df.columns if name not in columns]}
     keys |= {each.name: each.key for each in lookups}
-    sizes = side_by_side(df.sparkSession, (table.count for table in tables.values()))
+    sizes = side_by_side(spark, (table.count for table in tables.values()))
+    n_passed = Counter(name for name, *_ in passed_over)
     rows = [
-        (name, keys[name], [column for column in table.columns if column not in keys[name]], size)
+        (name, keys[name], [c for c in table.columns if c not in keys[name]], size, n_passed[name])
         for (name, table), size in zip(tables.items(), sizes, strict=True)
     ]
-    schema = "table_name string, key_cols array<string>, other_cols array<string>, n_rows long"
-    return local_table(df.sparkSession, rows, schema)
+    described = "table_name string, key_cols array<string>, other_cols array<string>, n_rows long"
+    return local_table(spark, rows, f"{described}, n_passed_over long")

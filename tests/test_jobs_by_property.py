@@ -12,8 +12,10 @@ import pandas as pd
 import pytest
 
 from rulesift import Dependency, violating_rows
+from rulesift.dependency import columns_of
 from rulesift.jobs import cleaning, discovery, learning, profiling, quality, register, scoring
 from rulesift.jobs.register import CLEANED, FIELDS
+from rulesift.operators.rules import KINDS
 from rulesift.operators.sampling import FRACTIONS
 from rulesift.plans.enforcement import minimum_change_repair
 from tests.tables import filled_by_hand, holds, least_passing, n_off, records, same_rows, tuples
@@ -193,8 +195,9 @@ def test_the_repaired_register_obeys_all_hard_rules_after_few_changes(spark, sma
     # Along a chain of rules no single change can mend a row, so two per offender are allowed.
     voters = register.read_voters(*small.arguments)
     offenders = violating_rows(voters, rules).select("row_id").distinct()
-    by_vote_alone = minimum_change_repair(voters, rules, placeholders=False)
-    assert 0 < changes.count() < min(2 * offenders.count(), by_vote_alone.count())
+    with_placeholders = minimum_change_repair(voters, rules, placeholders=True)
+    assert 0 < with_placeholders.count() < min(2 * offenders.count(), changes.count())
+    assert all((entry.new_value,) in small.counts(entry.col_name) for entry in changes.collect())
 
 
 def test_quarantine_divides_the_rows(spark, small, tmp_path):
@@ -264,5 +267,19 @@ def test_rules_outrank_accidents(medium):
     assert sorted(rank for (rank,) in tuples(judged, "dep_rank")) == list(range(1, len(found) + 1))
     undeclared_rule = found[Dependency("race_desc", "race_code")]
     assert not undeclared_rule.declared and undeclared_rule.verdict == "rule"
-    by_near_key = [row for each, row in found.items() if "ncid" in each.lhs and not row.declared]
+    by_near_key = [row for each, row in found.items() if "ncid" in each.lhs]
     assert sum(row.verdict == "accident" for row in by_near_key) > 0.9 * len(by_near_key) > 0
+    assert found[Dependency(("ncid", "party_cd"), "party_desc")].verdict == "accident"
+    verdicts = [row.verdict for row in sorted(found.values(), key=lambda row: row.dep_rank)]
+    assert verdicts == sorted(verdicts, reverse=True)
+
+    # No steward has a rule for these fields, so their codes and labels are held out of training.
+    declared = columns_of(register.read_rules(*medium.arguments, *KINDS))
+    held_out = [
+        row
+        for each, row in found.items()
+        if each.lhs == (each.rhs.replace("_desc", "_abbrv"),) and each.rhs not in declared
+    ]
+    accidents = [row for row in by_near_key if "," in row.lhs]
+    assert len(held_out) >= 3
+    assert max(row.dep_rank for row in held_out) < min(row.dep_rank for row in accidents)

@@ -1,18 +1,30 @@
 """Repairs, spelling clusters and decomposition. The misspelt names here are made up."""
 
 import random
+from itertools import combinations, count, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from rulesift import Dependency, validate_rules, violating_rows
+from rulesift.operators.columns import as_text
 from rulesift.operators.repair import apply_changes, majority_repairs, spelling_repairs
 from rulesift.plans import enforcement, normalization
 from rulesift.plans.components import connected_components
 from rulesift.plans.filling import fill_missing
 from rulesift.plans.spellings import spelling_clusters
 from rulesift.sources.tables import local_table
-from tests.tables import filled_by_hand, holds, numbered_table, records, same_rows, table, tuples
+from tests.tables import (
+    filled_by_hand,
+    groups,
+    holds,
+    least_passing,
+    numbered_table,
+    records,
+    same_rows,
+    table,
+    tuples,
+)
 
 
 def test_rules_hold_on_an_empty_table_unless_they_are_invalid(spark):
@@ -77,12 +89,49 @@ def test_a_chain_of_rules_is_mended_from_its_start(spark):
     assert repaired(df, rules) == [(2, "b", "q", "p")]
 
 
+COUNTY_RULES = [Dependency("zip", "county"), *(Dependency("county", c) for c in ("name", "seat"))]
+
+
 def test_one_left_cell_is_changed_rather_than_three_right_ones(spark):
     df = numbered_table(spark, "zip county name seat", ["1aAS", "1aAS", "1bBT", "2bBT"])
-    rules = [Dependency("zip", "county"), *(Dependency("county", c) for c in ("name", "seat"))]
-    assert repaired(df, rules) == [(2, "zip", "1", "1?2")]
+    assert repaired(df, COUNTY_RULES) == [(2, "zip", "1", "2")]
+
+
+def test_a_value_is_only_invented_on_request_and_is_then_marked(spark):
+    df = numbered_table(spark, "zip county name seat", ["1aAS", "1aAS", "1bBT"])
     outvoted = [(2, "county", "b", "a"), (2, "name", "B", "A"), (2, "seat", "T", "S")]
-    assert repaired(df, rules, placeholders=False) == outvoted
+    assert repaired(df, COUNTY_RULES) == outvoted
+    assert repaired(df, COUNTY_RULES, placeholders=True) == [(2, "zip", "1", "1?2", True)]
+
+
+def fewest_changes(rows, rules):
+    """By trying all sets of cells, smallest first, with all values that their columns have."""
+    cells = [(row, name) for row in range(len(rows)) for name in rows[0]]
+    for size in count():
+        for chosen in combinations(cells, size):
+            for values in product(*({row[name] for row in rows} for _, name in chosen)):
+                changed = [dict(row) for row in rows]
+                for (row, name), value in zip(chosen, values):
+                    changed[row][name] = value
+                if all(holds(changed, rule) for rule in rules):
+                    return size
+
+
+def test_repairs_of_tiny_tables_against_the_exhaustive_optimum(spark):
+    """The tables share no values, so one run repairs them all, each on its own."""
+    luck, names = random.Random(0), ["zip", "county", "name", "seat"]
+    rows, optima = [], []
+    for number in range(40):
+        tiny = [dict(zip(names, row)) for row in ["1aAS", "2aAS", "3bBT"] * 3]
+        for row in luck.sample(tiny, 1 + number // 20):
+            name = luck.choice(names)
+            row[name] = luck.choice(sorted({other[name] for other in tiny} - {row[name]}))
+        optima.append(fewest_changes(tiny, COUNTY_RULES))
+        rows += [[f"{number}{cell}" for cell in row.values()] for row in tiny]
+    log = repaired(numbered_table(spark, " ".join(names), rows), COUNTY_RULES)
+    made = [sum(entry[0] // 9 == number for entry in log) for number in range(40)]
+    assert made[:20] == optima[:20]
+    assert sum(made[20:]) <= 1.5 * sum(optima[20:])
 
 
 def test_rules_with_one_right_column_are_mended_together(spark):
@@ -137,7 +186,7 @@ def sales(spark):
 def test_normalizing_finds_nested_and_composite_lookups(spark, sales, tmp_path):
     described = normalization.normalize_schema(sales, sales.columns[1:], str(tmp_path))
     assert same_rows(
-        described.drop("table_name"),
+        described.drop("table_name", "n_passed_over"),
         [
             (["row_id"], ["shop", "weekday", "amount"], 600),
             (["shop"], ["shop_name", "region"], 40),
@@ -146,7 +195,35 @@ def test_normalizing_finds_nested_and_composite_lookups(spark, sales, tmp_path):
             ([], ["currency"], 1),
         ],
     )
-    assert {path.name for path in tmp_path.iterdir()} == {row[0] for row in described.collect()}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {normalization.PASSED_OVER, *(row[0] for row in described.collect())}
+
+
+def test_the_normal_form_holds_but_for_what_is_listed(spark, tmp_path):
+    df = spark.range(1200).selectExpr(
+        "id AS row_id",
+        *(f"pmod(hash(id, {n}), 4) AS {name}" for n, name in enumerate("abc")),
+        "(a + b + c) % 3 AS of_three",
+        "if(id = 7, 9, id % 5) AS batch",
+        "if(id = 7, 9, a % 2) AS nearly_of_a",
+        "id DIV 2 AS couple",
+        "pmod(hash(couple), 2) AS of_couple",
+    )
+    described = normalization.normalize_schema(df, df.columns[1:], str(tmp_path)).collect()
+    assert (["a", "b", "c"], ["of_three"]) in [(t.key_cols, t.other_cols) for t in described]
+    listed = spark.read.parquet(str(tmp_path / normalization.PASSED_OVER)).collect()
+    reasons = {Dependency(row.lhs, row.rhs): row.reason for row in listed}
+    assert reasons[Dependency(("a", "batch"), "nearly_of_a")] == normalization.ACCIDENTAL
+    assert reasons[Dependency("couple", "of_couple")] == normalization.SELDOM_REPEATS
+
+    saved = {t.table_name: spark.read.parquet(str(tmp_path / t.table_name)) for t in described}
+    for part in saved.values():
+        rows = records(part)
+        for each in least_passing(part.columns, lambda each: holds(rows, each)):
+            n_groups = len(groups(rows, each))
+            assert n_groups == len(rows) or 2 * n_groups >= 1200 or each in reasons
+    lookups = [normalization.Lookup(*row[:3]) for row in described[1:]]
+    assert tuples(normalization.rejoin(saved, lookups), *df.columns) == tuples(as_text(df))
 
 
 def test_a_lossy_decomposition_is_noticed(sales, tmp_path):
