@@ -10,7 +10,12 @@ from rulesift.operators.contingency import (
     pair_counts,
     peak_counts,
 )
-from rulesift.operators.distances import delta_scores, pair_distances, rhs_value_pairs
+from rulesift.operators.distances import (
+    delta_scores,
+    majority_distances,
+    pair_distances,
+    rhs_value_pairs,
+)
 from rulesift.operators.lines import drop_header_rows, malformed_rows, row_counts, wellformed_rows
 from rulesift.operators.mappings import frequency_mapping, mapping_violations
 from rulesift.operators.profiling import (
@@ -58,6 +63,7 @@ __all__ = [
     "group_ratios",
     "group_sizes",
     "limit_rows",
+    "majority_distances",
     "malformed_rows",
     "mapping_violations",
     "missing_counts",

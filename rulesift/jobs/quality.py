@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency, columns_of
-from rulesift.jobs.register import FIELDS, flat, read_rules, read_table, read_voters
+from rulesift.jobs.register import (
+    FIELDS,
+    SNAPSHOT,
+    flat,
+    read_rules,
+    read_table,
+    read_voters,
+    table_path,
+)
 from rulesift.operators import repair, rules
 from rulesift.operators.contingency import pair_counts
 from rulesift.plans import enforcement, normalization, spellings
+from rulesift.plans.delivery import screen_delivery
 from rulesift.plans.filling import fill_missing
 from rulesift.sources.rules import names_columns
 from rulesift.sources.scratch import new_folder
@@ -76,6 +85,12 @@ def quarantine_violating_rows(
     return reasons
 
 
+def screen_new_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantine the snapshot lines that contradict an exact dependency of the loaded voters."""
+    source, output = table_path(data_dir, "snapshot_lines"), output or new_folder(spark, "delivery")
+    return flat(screen_delivery(read_voters(spark, data_dir), source, SNAPSHOT, output))
+
+
 def repair_by_majority(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Correct the cells that a clear majority outvotes under a soft rule."""
     voters, soft = spread(read_voters(spark, data_dir)), read_rules(spark, data_dir, "soft")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rulesift.dependency import DELTA, Dependency
@@ -16,6 +18,7 @@ from rulesift.jobs.register import (
 )
 from rulesift.operators import contingency, distances, drift, estimates, pairwise, scoring
 from rulesift.operators.columns import trim_fields
+from rulesift.operators.sampling import FRACTIONS
 from rulesift.plans.cascade import sample_cascade
 from rulesift.plans.cleaning import read_rows
 from rulesift.sources.tables import spread
@@ -67,6 +70,25 @@ def delta_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.delta_scores(*_inputs(spark, data_dir))
 
 
+def delta_scores_two_edits(spark: SparkSession, data_dir: str, delta: int = 2) -> DataFrame:
+    """Each candidate's widest distance within a group, with 3 for anything above two edits."""
+    return distances.delta_scores(*_inputs(spark, data_dir), delta)
+
+
+def scores_on_samples(
+    spark: SparkSession, data_dir: str, fractions: Sequence[float] = (*FRACTIONS, 1.0)
+) -> DataFrame:
+    """Each candidate's scores on growing samples and on all voters, to compare them."""
+    return scoring.scores_on_samples(*_inputs(spark, data_dir), fractions, key="row_id")
+
+
+def majority_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each value lies from the most frequent one of its group, under each delta rule."""
+    rules = read_rules(spark, data_dir, "delta")
+    values = distances.majority_distances(spread(read_voters(spark, data_dir)), rules)
+    return values.withColumnRenamed("cand_id", "rule_id")
+
+
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that share a group under each delta rule, and how far apart they are."""
     rules = read_rules(spark, data_dir, "delta")

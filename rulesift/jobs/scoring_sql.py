@@ -54,6 +54,52 @@ SOFT_SCORES = statement(
 
 DELTA_SCORES = statement(_SCORED, DISTANCES, "SELECT id AS cand_id, dist AS max_dist FROM distance")
 
+# DuckDB's distance counts bytes, so the characters of each pair are first renamed to single bytes.
+_AS_BYTES = (
+    "array_to_string([chr(list_position(letters, c)) FOR c IN regexp_extract_all({}, '(?s).')], '')"
+)
+
+DELTA_SCORES_TWO_EDITS = statement(
+    _SCORED,
+    "span AS (SELECT id, x, min(b) AS lo, max(b) AS hi FROM cell GROUP BY ALL)",
+    """far AS (
+    SELECT DISTINCT id FROM span
+    WHERE strlen(lo || hi) = length(lo || hi) AND lo <> hi AND levenshtein(lo, hi) > 2)""",
+    "near AS MATERIALIZED (SELECT * FROM cell ANTI JOIN far USING (id))",
+    """pair AS (
+    SELECT id, p.b AS one, q.b AS other,
+           list_distinct(regexp_extract_all(p.b || q.b, '(?s).')) AS letters
+    FROM near p JOIN near q USING (id, x) WHERE p.b < q.b)""",
+    f"""SELECT id AS cand_id, least(max(dist), 3)::INT AS max_dist FROM (
+        SELECT id, 0 AS dist FROM scored UNION ALL SELECT id, 3 FROM far UNION ALL
+        SELECT id, levenshtein(coalesce({_AS_BYTES.format("one")}, ''),
+                               coalesce({_AS_BYTES.format("other")}, '')) FROM pair)
+    GROUP BY id""",
+)
+
+SCORES_ON_SAMPLES = statement(
+    rows(),
+    SAMPLE,
+    "stages AS (SELECT stage, bound FROM sample_size UNION ALL SELECT 6, 4294967296)",
+    CANDIDATES.replace("dep AS", "asked AS", 1),
+    "dep AS (SELECT [id, stage] AS id, l, r, bound FROM asked, stages)",
+    groups(condition=f"{DRAW.format(key='row_id')} < bound"),
+    DISTANCES,
+    """SELECT id[1] AS cand_id, id[2]::INT AS stage, n_rows, p_peak, p_min, dist AS max_dist
+    FROM scored JOIN distance USING (id)""",
+)
+
+MAJORITY_DISTANCES = statement(
+    rows(),
+    rules("delta"),
+    groups(),
+    MAJORITY,
+    f"""SELECT id AS rule_id, {GROUP_COLUMNS}, b AS rhs_value, c AS n_rows,
+           winner AS majority_value,
+           CASE WHEN b = winner THEN 0 WHEN {one_edit("b", "winner")} THEN 1 ELSE 2 END AS dist
+    FROM cell JOIN majority USING (id, x)""",
+)
+
 PAIR_DISTANCES = statement(
     rows(),
     rules("delta"),

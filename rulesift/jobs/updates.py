@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rulesift.dependency import TAU
 from rulesift.jobs.register import FIELDS, fields, flat, read_rules, read_table, read_voters
 from rulesift.operators.changes import apply_feed
 from rulesift.plans.catalog import RuleCatalog
+from rulesift.plans.history import rule_history
 from rulesift.plans.maintenance import MaintainedCounts
 from rulesift.plans.variants import compare_dependencies
 from rulesift.sources.scratch import new_folder
+from rulesift.sources.tables import write_report
 
 CATALOG_SEARCH = fields(
     "county_id status_cd reason_cd precinct_abbrv municipality_abbrv ward_abbrv cong_dist_abbrv"
@@ -42,3 +46,17 @@ def rediscover_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     voters = read_voters(spark, data_dir)
     current = apply_feed(voters, read_table(spark, data_dir, "voter_updates"), REPEATED_SEARCH)
     return flat(compare_dependencies(voters, current, REPEATED_SEARCH))
+
+
+def backfill_rule_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """How well each hard and soft rule held at the end of each day, to see when it broke."""
+    rules, soft = read_rules(spark, data_dir, "hard", "soft"), read_rules(spark, data_dir, "soft")
+    feed = read_table(spark, data_dir, "voter_updates")
+    needed = F.when(F.col("cand_id").isin(list(soft)), TAU).otherwise(1.0)
+    history = rule_history(read_voters(spark, data_dir), feed, rules)
+    judged = history.withColumn("holds", F.col("p_min") >= needed)
+    return write_report(
+        judged.withColumnRenamed("cand_id", "rule_id"), output or new_folder(spark, "history")
+    )

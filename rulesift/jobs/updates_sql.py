@@ -49,3 +49,22 @@ REDISCOVER_AFTER_UPDATES = f"""SELECT lhs, rhs,
              ELSE 'gained' END AS status
     FROM ({_minimal_exact("voters", updates.REPEATED_SEARCH)}) a
     FULL JOIN ({_minimal_exact(CURRENT_VOTERS, updates.REPEATED_SEARCH)}) b USING (lhs, rhs)"""
+
+RULE_HISTORY = statement(
+    "days AS (SELECT DISTINCT changed_at::DATE AS as_of FROM voter_updates WHERE as_of NOT NULL)",
+    """applied AS (
+    SELECT * FROM days JOIN voter_updates ON coalesce(changed_at::DATE <= as_of, true)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY as_of, row_id ORDER BY changed_at DESC NULLS LAST, update_id DESC))""",
+    """daily AS (
+    SELECT * FROM (SELECT * FROM days, voters) ANTI JOIN applied USING (as_of, row_id)
+    UNION ALL BY NAME SELECT * FROM applied WHERE change_type <> 'delete')""",
+    rows("daily"),
+    rules("hard", "soft"),
+    """cell AS (
+    SELECT id, as_of, list_select(v, l) AS x, v[r], count(*) AS c FROM rec, dep GROUP BY ALL)""",
+    "grp AS (SELECT id, as_of, x, sum(c) AS n, max(c) AS m FROM cell GROUP BY ALL)",
+    """SELECT id AS rule_id, as_of, coalesce(sum(n - m), 0)::BIGINT AS n_off,
+           coalesce(min(m / n), 1) AS p_min, p_min >= if(kind = 'hard', 1, 0.995)::DOUBLE AS holds
+    FROM (SELECT * FROM dep, days) LEFT JOIN grp USING (id, as_of) GROUP BY id, as_of, kind""",
+)

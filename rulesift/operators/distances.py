@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import DELTA, Candidates
 from rulesift.functions.edits import bounded_distance, widest_distance
-from rulesift.operators.contingency import by_group, distinct_rhs_values, group_key
+from rulesift.operators.contingency import (
+    by_group,
+    distinct_rhs_values,
+    group_key,
+    group_majorities,
+    pair_counts,
+)
 from rulesift.operators.sampling import sample_rows
 from rulesift.operators.skew import lookup_join, shuffle_width
 from rulesift.sources.scratch import materialize
@@ -25,10 +31,13 @@ from rulesift.sources.scratch import materialize
 VALUES_PER_BLOCK = 256
 
 
-def group_diameters(values: DataFrame, delta: int, *extra: Column) -> DataFrame:
+def group_diameters(
+    values: DataFrame, delta: int, *extra: Column, worst_only: bool = False
+) -> DataFrame:
     """``max_dist`` per group: its widest distance, or ``delta + 1`` if that is above ``delta``.
 
-    ``values`` has each right value of each group once. ``extra`` are further aggregates.
+    ``values`` has each right value of each group once. ``extra`` are further aggregates. With
+    ``worst_only``, a candidate that one group refutes gets mere lower bounds for its others.
     """
     if delta <= 1:
         return _judge_by_extremes(values, delta, *extra).drop("_extremes", "_n_values")
@@ -36,7 +45,13 @@ def group_diameters(values: DataFrame, delta: int, *extra: Column) -> DataFrame:
     values = materialize(values)
     groups = materialize(_judge_by_extremes(values, delta, *extra))
     in_doubt = F.col("max_dist").between(2, delta) & (F.col("_n_values") > F.size("_extremes"))
-    doubtful = groups.where(in_doubt).select(*key, "_extremes")
+    doubtful = groups.where(in_doubt & (_varying_stretch() > F.col("max_dist")))
+    if worst_only:
+        refuted = groups.where(F.col("max_dist") > delta).select("cand_id").distinct()
+        doubtful = doubtful.join(F.broadcast(refuted), "cand_id", "left_anti")
+    doubtful = materialize(doubtful.select(*key, "_extremes"))
+    if doubtful.isEmpty():
+        return groups.drop("_extremes", "_n_values")
     return (
         groups.join(_measure(values, doubtful, delta), key, "left")
         .withColumn("max_dist", F.coalesce("_measured", "max_dist"))
@@ -44,6 +59,18 @@ def group_diameters(values: DataFrame, delta: int, *extra: Column) -> DataFrame:
     )
 
 
+def _varying_stretch() -> Column:
+    """The most characters between a group's common prefix and suffix; no distance is greater."""
+    shortest = "array_min(transform(_extremes, each -> length(each)))"
+
+    def common(end: str) -> str:
+        agree = f"forall(_extremes, each -> {end}(each, n) = {end}(_extremes[0], n))"
+        return f"array_max(filter(sequence(0, {shortest}), n -> {agree}))"
+
+    shared = f"least({common('left')} + {common('right')}, {shortest})"
+    return F.expr(f"length(_extremes[0]) - {shared}")
+
+
 def _judge_by_extremes(values: DataFrame, delta: int, *extra: Column) -> DataFrame:
     """Per group a lower bound ``max_dist`` that is exact where it is 0, 1 or above ``delta``."""
     value = F.col("rhs_value")
@@ -70,7 +97,8 @@ def _measure(values: DataFrame, doubtful: DataFrame, delta: int) -> DataFrame:
     """The exact bounded diameter, as ``_measured``, of the groups that their extremes left open.
 
     Most fall to one linear pass against the extremes. In the rest every value is within ``delta``
-    edits of one string, which bounds their size whatever the size of the table.
+    edits of all extremes although they vary in more than ``delta`` places, so the alphabet and the
+    length of the values bound their size, whatever the size of the table.
     """
     key = group_key(values)
     reach = widest_distance(F.array("rhs_value"), F.col("_extremes"), delta)
@@ -128,10 +156,25 @@ def delta_scores(
     It is 0 exactly when the dependency holds. ``sample`` scores that fraction of the rows.
     """
     rows = df if sample is None else sample_rows(df, sample)
-    diameters = group_diameters(distinct_rhs_values(rows, candidates), delta)
+    diameters = group_diameters(distinct_rhs_values(rows, candidates), delta, worst_only=True)
     return diameters.groupBy("cand_id").agg(F.max("max_dist").alias("max_dist"))
 
 
+def majority_distances(df: DataFrame, candidates: Candidates, delta: int = DELTA) -> DataFrame:
+    """Each right value of each group with ``n_rows``, ``majority_value`` and the ``dist`` to it.
+
+    Distances are capped at ``delta + 1``. This shows what :func:`pair_distances` shows, the typos
+    and the strangers in a group, in one row per value however large the group is.
+    """
+    counts = materialize(pair_counts(df, candidates))
+    key = group_key(counts)
+    mixed = group_majorities(counts).where("n_values > 1").select(*key, "majority_value")
+    majority = F.coalesce("majority_value", "rhs_value")
+    return lookup_join(counts, mixed, key, "left").withColumns(
+        {"majority_value": majority, "dist": bounded_distance(F.col("rhs_value"), majority, delta)}
+    )
+
+
 def rhs_value_pairs(df: DataFrame, candidates: Candidates) -> DataFrame:
     """List ``value_a <= value_b`` for the distinct right values of each group, equal ones too.
 

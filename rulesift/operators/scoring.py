@@ -5,10 +5,12 @@ A candidate gets a row only if the table has rows to judge it by.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulesift.dependency import Candidates, Dependency, numbered
+from rulesift.dependency import DELTA, Candidates, Dependency, numbered
 from rulesift.functions.aggregates import total_bits
 from rulesift.operators.columns import tidy_fields
 from rulesift.operators.contingency import (
@@ -21,21 +23,22 @@ from rulesift.operators.contingency import (
     pair_counts,
     summarize_groups,
 )
-from rulesift.operators.distances import delta_scores
-from rulesift.operators.sampling import sample_rows
+from rulesift.operators.distances import delta_scores, group_diameters
+from rulesift.operators.sampling import FRACTIONS, SEED, nested_samples, sample_rows
 from rulesift.sources.tables import local_table
 
 
-def score_groups(groups: DataFrame) -> DataFrame:
-    """From group summaries to one row per candidate; see :func:`soft_scores`."""
+def score_groups(groups: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
+    """From group summaries to one row per candidate and ``by``; see :func:`soft_scores`."""
     size, majority = F.col("n_group"), F.col("n_majority")
-    return groups.groupBy("cand_id").agg(
+    return groups.groupBy("cand_id", *by).agg(
         F.count("*").alias("n_groups"),
         F.max(majority).alias("n_peak"),
         (F.max(majority) / F.max(size)).alias("p_peak"),
         F.min(majority / size).alias("p_min"),
         F.sum(size).alias("n_rows"),
         F.sum(size - majority).alias("n_off"),
+        *extra,
     )
 
 
@@ -53,6 +56,30 @@ def soft_scores(
     return score_groups(summarize_groups(pair_counts(rows, candidates, weight)))
 
 
+def scores_on_samples(
+    df: DataFrame,
+    candidates: Candidates,
+    fractions: Sequence[float] = (*FRACTIONS, 1.0),
+    delta: int = DELTA,
+    seed: int = SEED,
+    key: str | None = None,
+) -> DataFrame:
+    """``cand_id, stage, n_rows, p_peak, p_min, max_dist`` on each non-empty nested sample.
+
+    One scan serves all samples: rows are counted by the stage that first draws them, and those
+    counts are then added to every later stage.
+    """
+    drawn = nested_samples(df, fractions, seed, key, stage="_stage")
+    # As a further left value, the stage keeps the groups of different samples apart.
+    entering = expand_candidates(drawn, candidates, ["_stage"]).withColumnRenamed("_stage", "x0")
+    later = F.explode(F.sequence("x0", F.lit(len(fractions))))
+    counts = count_pairs(count_pairs(entering).withColumn("x0", later), weight="n_rows")
+    sizes = F.sum("n_rows").alias("n_group"), F.max("n_rows").alias("n_majority")
+    groups = group_diameters(counts, delta, *sizes).withColumnRenamed("x0", "stage")
+    scores = score_groups(groups, F.max("max_dist").alias("max_dist"), by=["stage"])
+    return scores.select("cand_id", "stage", "n_rows", "p_peak", "p_min", "max_dist")
+
+
 def broken_candidates(df: DataFrame, candidates: Candidates, delta: int = 0) -> set[int]:
     """The ids of the candidates with a group whose values lie over ``delta`` edits apart."""
     by_id = numbered(candidates)

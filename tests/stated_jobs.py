@@ -51,6 +51,9 @@ STATED_JOBS = {
     scoring.distinct_rhs_values: scoring_sql.DISTINCT_RHS_VALUES,
     scoring.soft_scores: scoring_sql.SOFT_SCORES,
     scoring.delta_scores: scoring_sql.DELTA_SCORES,
+    scoring.delta_scores_two_edits: scoring_sql.DELTA_SCORES_TWO_EDITS,
+    scoring.scores_on_samples: scoring_sql.SCORES_ON_SAMPLES,
+    scoring.majority_distances: scoring_sql.MAJORITY_DISTANCES,
     scoring.pair_distances: scoring_sql.PAIR_DISTANCES,
     scoring.sample_cascade_hard: scoring_sql.SAMPLE_CASCADE_HARD,
     scoring.sample_cascade_delta: scoring_sql.SAMPLE_CASCADE_DELTA,
@@ -92,6 +95,7 @@ STATED_JOBS = {
     updates.merge_pair_counts: updates_sql.MERGE_PAIR_COUNTS,
     updates.merge_rule_catalog: updates_sql.MERGE_RULE_CATALOG,
     updates.rediscover_after_updates: updates_sql.REDISCOVER_AFTER_UPDATES,
+    updates.backfill_rule_history: updates_sql.RULE_HISTORY,
     streams.stream_clean_lines: streams_sql.STREAM_CLEAN_LINES,
     streams.stream_column_profile: streams_sql.STREAM_COLUMN_PROFILE,
     streams.stream_soft_scores: streams_sql.STREAM_SOFT_SCORES,
