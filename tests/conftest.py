@@ -12,7 +12,7 @@ from tests.odd_register import VARIANTS
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="smudged",
+        default="smudged,no_rows,one_row",
         help="where jobs are compared with SQL, separated by commas: folders of TEST_DATA_DIR such"
         f" as sf0.01, or the altered registers {', '.join(VARIANTS)}",
     )

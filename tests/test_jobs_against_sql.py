@@ -1,10 +1,16 @@
 """Every job with a single right answer gives the one that DuckDB computes by brute force.
 
-By default this runs on a deliberately soiled register. ``--tables`` selects other tables.
+By default this runs on a deliberately soiled register, an empty one and one of a single row.
+``--tables`` selects other tables. The jobs are small and independent, so several run at once.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+
 import pytest
 
+from rulesift.jobs import streams
+from rulesift.sources import files
 from tests.compare import assert_matches_sql
 from tests.odd_register import VARIANTS, write_variant
 from tests.stated_jobs import STATED_JOBS
@@ -21,6 +27,37 @@ def data_dir(tables, data_root, tmp_path_factory):
     return write_variant(tables, f"{data_root}/sf0.001", tmp_path_factory.mktemp(tables))
 
 
+def move_and_stop(spark, source, target, move=files.move):
+    """Stops a stream once its second delivery has arrived, before that is read."""
+    move(spark, source, target)
+    if target.endswith("/inbox/1"):
+        raise InterruptedError("a stop made up for this test")
+
+
+def compare(spark, data_dir, job, output):
+    """A stream is stopped midway; it must then match when resumed, and when called once more."""
+    if job.__module__ != streams.__name__:
+        assert_matches_sql(job(spark, data_dir), STATED_JOBS[job], data_dir)
+        return
+    with suppress(InterruptedError):
+        job(spark, data_dir, output)
+    for _ in range(2):
+        assert_matches_sql(job(spark, data_dir, output), STATED_JOBS[job], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, data_dir, tmp_path_factory):
+    """The running comparison of each job that is selected for these tables."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    folder = tmp_path_factory.mktemp("streams")
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(files, "move", move_and_stop)
+        yield {
+            job: pool.submit(compare, spark, data_dir, job, f"{folder}/{job.__name__}")
+            for job in (case["job"] for case in cases if case["tables"] == tables)
+        }
+
+
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATED_JOBS[job], data_dir)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
