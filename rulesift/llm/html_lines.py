@@ -69,13 +69,14 @@ class _Element(NamedTuple):
     tag: str
     zone: Zone
     is_prose: bool
+    is_link: bool
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: list[Line] = []
-        self._open = [_Element("", Zone.PLAIN, False)]
+        self._open = [_Element("", Zone.PLAIN, False, False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Element]] = []
 
@@ -86,7 +87,9 @@ class _LineReader(HTMLParser):
             own = next((each for each in filled if each.zone != Zone.FURNITURE), filled[0])
             last_zone = max(own.zone, Zone.ARTICLE)
             text = "".join(text for text, element in self._pieces if element.zone <= last_zone)
-            self.lines.append(Line(" ".join(text.split()), own.zone, own.is_prose))
+            is_link = all(element.is_link for element in filled) and not self._n_open["h1"]
+            zone = Zone.FURNITURE if is_link and own.zone < Zone.ARTICLE else own.zone
+            self.lines.append(Line(" ".join(text.split()), zone, own.is_prose and not is_link))
         self._pieces.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -99,7 +102,8 @@ class _LineReader(HTMLParser):
         if tag not in _VOID:
             parent = self._open[-1]
             zone = _zone_of(tag, dict(attrs), parent.zone)
-            self._open.append(_Element(tag, zone, parent.is_prose or tag in _PROSE))
+            is_prose, is_link = parent.is_prose or tag in _PROSE, parent.is_link or tag == "a"
+            self._open.append(_Element(tag, zone, is_prose, is_link))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
