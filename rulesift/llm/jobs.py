@@ -109,7 +109,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and a checksum of them."""
+    """The pieces of ``docs`` in sequences of 2,048 tokens, with their ids and their checksum."""
     pieces = pack_documents(docs, vocabulary_path(TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
