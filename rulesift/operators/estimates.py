@@ -15,7 +15,7 @@ from rulesift.operators.cells import aggregate_each
 from rulesift.operators.columns import chosen_columns
 from rulesift.operators.contingency import candidate_places, group_sizes
 from rulesift.operators.sampling import SEED, sample_rows
-from rulesift.operators.skew import lookup_join
+from rulesift.operators.skew import broadcast_limit, salted_join
 from rulesift.sources.tables import local_table, spread
 
 # A frequent-items sketch that tracks m items is off by at most this many times n / m.
@@ -24,6 +24,9 @@ _FREQUENT_ITEMS_ERROR = 3.5
 # A group needs this many sampled rows before its size is trusted enough to thin it out.
 _TRUSTED_SAMPLE = 30
 
+# The sample picks at most one group per row and candidate, and each takes this much memory.
+_BYTES_PER_PICK = 48
+
 
 def approx_distinct_counts(
     df: DataFrame, columns: Sequence[str] | None = None, precision: int = 14
@@ -139,10 +142,13 @@ def approx_row_error(
     hits = F.col("hits")
     spared = (hits < _TRUSTED_SAMPLE) | (F.col("_luck") * hits / rate < 5 * sample_size)
     observations = _hashed_observations(df.withColumn("_luck", F.rand(seed + 1)), by_id, "_luck")
+    if _BYTES_PER_PICK * sample_size * len(by_id) <= broadcast_limit(df.sparkSession):
+        members = observations.join(F.broadcast(picked), "digest")
+    else:
+        members = salted_join(observations, picked, ["digest"])
     group = ["cand_id", "digest", "hits"]
     return (
-        lookup_join(observations, picked, ["digest"])
-        .where(spared)
+        members.where(spared)
         .groupBy(*group, "value")
         .agg(F.count("*").alias("n_rows"))
         .groupBy(*group)

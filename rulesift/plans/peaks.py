@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from rulesift.operators.skew import lookup_join
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table
 
-# Frequent values are marked, by hash, in a bitmap of this many 64-bit words.
-_BITMAP_WORDS = 1 << 14
+# Frequent values are marked, by hash, in a bitmap of at most this many bits.
+_MOST_BITS = 1 << 20
 
 
 def _is_large(size: Column, tau: float) -> Column:
@@ -32,24 +33,23 @@ def _is_large(size: Column, tau: float) -> Column:
 def _with_frequent_values(rows: DataFrame, columns: Sequence[str], tau: float) -> DataFrame:
     """Add ``_left0, _left1, ...``, which stand for ``columns`` but are '' where a value is rare."""
     marks = [f"xxhash64({place}, {quoted(name)})" for place, name in enumerate(columns)]
-    word, bit = f"int(pmod(shiftright({{}}, 6), {_BITMAP_WORDS}))", "shiftleft(1L, int({} & 63))"
-    words = dict(
+    frequent = (
         rows.selectExpr(WEIGHT, f"explode(array({', '.join(marks)})) AS mark")
         .groupBy("mark")
         .agg(F.sum(WEIGHT).alias("n_rows"))
         .where(_is_large(F.col("n_rows"), tau))
-        .groupBy(F.expr(word.format("mark")))
-        .agg(F.bit_or(F.expr(bit.format("mark"))))
-        .collect()
     )
-    bitmap = json.dumps([words.get(number, 0) for number in range(_BITMAP_WORDS)])
+    bits = frequent.select(F.pmod("mark", F.lit(_MOST_BITS))).distinct().toArrow()[0].to_numpy()
+    bitmap = np.zeros(min(_MOST_BITS // 64, 1 << (len(bits) // 2).bit_length()), np.int64)
+    np.bitwise_or.at(bitmap, (bits >> 6) % len(bitmap), 1 << (bits & 63))
+    word, bit = f"int(pmod(shiftright({{}}, 6), {len(bitmap)}))", "shiftleft(1L, int({} & 63))"
     stand_ins = (
         f"if(get(_bitmap, {word.format(mark)}) & {bit.format(mark)} = 0, '', '=' || {quoted(name)})"
         f" AS _left{place}"
         for place, (name, mark) in enumerate(zip(columns, marks, strict=True))
     )
-    marked = rows.withColumn("_bitmap", F.from_json(F.lit(bitmap), "array<long>"))
-    return marked.selectExpr("*", *stand_ins).drop("_bitmap")
+    constant = F.from_json(F.lit(json.dumps(bitmap.tolist())), "array<long>")
+    return rows.withColumn("_bitmap", constant).selectExpr("*", *stand_ins).drop("_bitmap")
 
 
 def _leading_groups(

@@ -52,7 +52,10 @@ def screen_by_blocks(
     """
     ship_package(rows.sparkSession)
     n_cores = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
-    cell = "nullif({}, '')" if skip_missing else "{}"
+    # Where only equality matters, tasks get hashes, which are cheaper to ship than text.
+    cell = "{0}" if delta else "xxhash64({0})"
+    if skip_missing:
+        cell = f"if({{0}} = '', null, {cell})"
     cells = rows.selectExpr(
         *(f"{cell.format(quoted(name))} AS c{place}" for place, name in enumerate(lattice.columns))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency
 from rulesift.functions.text import quoted
-from rulesift.operators.contingency import distinct_rhs_values, expand_candidates, left_values
+from rulesift.operators.contingency import expand_candidates, left_values
 from rulesift.operators.skew import lookup_join
 from rulesift.sources.scratch import materialize
 
@@ -87,12 +87,15 @@ def _holding_bundles(
         Dependency((*(first.lhs * depth)[:depth], *(each.rhs for each in others)), first.rhs)
         for first, *others in bundles
     ]
-    values = distinct_rhs_values(rows, packed)
+    observations = expand_candidates(rows, packed)
+    cells = left_values(observations)
+    # Groups are exact. Two different right sides share a hash with a chance of one in 2^64.
+    right = F.xxhash64(*cells[depth:], "rhs_value")
     unbroken = (
-        values.groupBy("cand_id", *left_values(values)[:depth])
-        .count()
+        observations.groupBy("cand_id", *cells[:depth])
+        .agg((F.min(right) == F.max(right)).alias("uniform"))
         .groupBy("cand_id")
-        .agg(F.count("*").alias("n_groups"), F.max("count").alias("most_values"))
-        .where(F.col("most_values") == 1)
+        .agg(F.count("*").alias("n_groups"), F.bool_and("uniform").alias("holds"))
+        .where("holds")
     )
     return {each: row.n_groups for row in unbroken.collect() for each in bundles[row.cand_id]}

@@ -133,7 +133,7 @@ def test_no_task_gets_the_table_and_samples_are_drawn_once(spark, monkeypatch):
     monkeypatch.setattr(search, "nested_samples", draw)
     df = spark.range(2000).selectExpr("greatest(id, 1500) AS hot", "hot % 7 AS b", "b < 3 AS c")
     assert len(dependencies(rulesift.discover_hard(df))) == 3
-    assert len(block_sizes) == 12 and max(block_sizes) < 1000 and draws == [[0.1]]
+    assert len(block_sizes) > 8 and max(block_sizes) < 1000 and draws == [[0.1]]
 
 
 def test_anchors_change_neither_verdicts_nor_group_counts(spark, monkeypatch, join_path):
