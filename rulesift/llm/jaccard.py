@@ -8,6 +8,8 @@ Two postings of a list make a candidate pair if they pass three filters, none of
 - position: enough shingles follow the common one in both sets;
 - suffix: parity bitmaps of what follows do not prove too many differences.
 
+Two postings that follow the same shingle have met in an earlier list, and are not paired again.
+
 Equal sets are joined as one. A group of near copies would still be quadratic, so postings first
 meet only the leaders of their lists. That settles dense groups in linear time. The last pass then
 takes every pair that is still in two components, so the components are those of all links.
@@ -73,7 +75,11 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _postings(prefixes: DataFrame) -> DataFrame:
     spread_out = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle"))
-    return spread_out.withColumn("rest", F.expr("n_shared - position")).drop("prefix", "n_shared")
+    context = {
+        "rest": F.expr("n_shared - position"),
+        "previous": F.expr("coalesce(get(prefix, position - 1), xxhash64(node))"),
+    }
+    return spread_out.withColumns(context).drop("prefix", "n_shared")
 
 
 def _leader_pairs(postings: DataFrame, filters: _Filters, seed: int) -> DataFrame:
@@ -83,11 +89,11 @@ def _leader_pairs(postings: DataFrame, filters: _Filters, seed: int) -> DataFram
     leaders = (
         postings.groupBy("shingle")
         .agg(
-            F.count("*").alias("n"),
+            (F.min("previous") != F.max("previous")).alias("has_new_pairs"),
             F.min_by(posting, F.struct("size", "node")).alias("smallest"),
             F.min_by(posting, lot).alias("drawn"),
         )
-        .where("n > 1")
+        .where("has_new_pairs")
         .selectExpr("shingle", "array_distinct(array(smallest, drawn)) AS leaders")
     )
     followers = postings.select("shingle", posting.alias("a"))
@@ -126,15 +132,19 @@ def _unsettled(postings: DataFrame, filters: _Filters) -> DataFrame:
     ``major`` is the component with most postings in the list, ``n_minor`` counts the others.
     """
     parts = postings.groupBy("shingle", "root").agg(
-        F.count("*").alias("n"), F.min("size").alias("least_size")
+        F.count("*").alias("n"),
+        F.min("size").alias("least_size"),
+        F.min("previous").alias("least_previous"),
+        F.max("previous").alias("most_previous"),
     )
     lists = parts.groupBy("shingle").agg(
         F.sum("n").alias("n_all"),
         (F.sum("n") - F.max("n")).alias("n_minor"),
         F.max_by("root", "n").alias("major"),
         F.min("least_size").alias("least_size"),
+        (F.min("least_previous") != F.max("most_previous")).alias("has_new_pairs"),
     )
-    mixed = store(lists.where("n_minor > 0"), "mixed-lists")
+    mixed = store(lists.where("n_minor > 0 AND has_new_pairs").drop("has_new_pairs"), "mixed-lists")
     listed = lookup_join(postings, mixed, ["shingle"], stored=True)
     return store(listed.where(filters.reaches("rest", "size + least_size")), "unsettled")
 
@@ -184,7 +194,9 @@ def _crossing_pairs(postings: DataFrame, filters: _Filters) -> DataFrame:
     minor = minor.withColumn("column", every_lane("n_all")).repartition(width, *tile)
     whole = postings.withColumn("column", own_lane("n_all"))
     whole = whole.withColumn("row", every_lane("n_minor")).repartition(width, *tile)
-    crossing = F.expr("a.root != b.root AND (b.root = b.major OR a.node < b.node)")
+    crossing = F.expr(
+        "a.previous != b.previous AND a.root != b.root AND (b.root = b.major OR a.node < b.node)"
+    )
     met = minor.alias("a").join(whole.alias("b"), tile)
     return _distinct_pairs(met.where(crossing & filters.length_and_position() & filters.suffix()))
 
