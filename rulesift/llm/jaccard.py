@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ COMPARISONS_PER_POSTING = 1024
 
 _BITMAP = [f"bits_{block}" for block in range(16)]
 _SETS_PER_SLICE = 256
+_BATCHES_PER_CONTRACTION = 100
 
 
 @dataclass(frozen=True)
@@ -116,9 +117,23 @@ def _verify(pairs: DataFrame, sets: DataFrame, filters: _Filters) -> DataFrame:
     return store(compared.select("low", "high", linked.alias("linked")), "verified")
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each run of links by the fewest that connect the same nodes, each to its least."""
+    for run in batched(batches, _BATCHES_PER_CONTRACTION):
+        links = pa.Table.from_batches(run)
+        nodes, (a, b) = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"a": nodes, "b": nodes[root]})
+
+
 def _components(verified: DataFrame) -> DataFrame:
-    links = verified.where("linked").selectExpr("low AS a", "high AS b")
-    return store(connected_components(links), "components")
+    """``node, root``. Contracting within tasks first leaves few passes to the distributed loop."""
+    links = verified.where("linked").selectExpr("low AS a", "high AS b").hint("rebalance")
+    return store(connected_components(links.mapInArrow(_as_stars, "a long, b long")), "components")
 
 
 def _with_root(nodes: DataFrame, components: DataFrame) -> DataFrame:
