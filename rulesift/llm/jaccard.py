@@ -42,6 +42,7 @@ COMPARISONS_PER_POSTING = 1024
 
 _BITMAP = [f"bits_{block}" for block in range(16)]
 _SETS_PER_SLICE = 256
+_LINKS_PER_CONTRACTION = 1_000_000
 _BATCHES_PER_CONTRACTION = 100
 
 
@@ -98,7 +99,7 @@ def _leader_pairs(postings: DataFrame, filters: _Filters, seed: int) -> DataFram
         .selectExpr("shingle", "array_distinct(array(smallest, drawn)) AS leaders")
     )
     followers = postings.select("shingle", posting.alias("a"))
-    met = salted_join(followers, store(leaders, "leaders"), ["shingle"])
+    met = salted_join(followers, leaders, ["shingle"])
     pairs = met.select("a", F.explode("leaders").alias("b"))
     return _distinct_pairs(pairs.where(F.expr("a.node != b.node") & filters.length_and_position()))
 
@@ -112,7 +113,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, filters: _Filters) -> DataFrame:
     """``low, high, linked`` for distinct ``pairs``, from the whole intersection of their sets."""
     lows = sets.selectExpr("node AS low", "struct(size, shared) AS a")
     highs = sets.selectExpr("node AS high", "struct(size, shared) AS b")
-    compared = salted_join(salted_join(store(pairs, "candidates"), lows, ["low"]), highs, ["high"])
+    # Bare pairs are too small for adaptive execution to notice a hot set; with one set they aren't.
+    compared = salted_join(store(pairs, "candidates"), lows, ["low"]).join(highs, "high")
     linked = filters.reaches("bigint(size(array_intersect(a.shared, b.shared)))")
     return store(compared.select("low", "high", linked.alias("linked")), "verified")
 
@@ -132,8 +134,9 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _components(verified: DataFrame) -> DataFrame:
     """``node, root``. Contracting within tasks first leaves few passes to the distributed loop."""
-    links = verified.where("linked").selectExpr("low AS a", "high AS b").hint("rebalance")
-    return store(connected_components(links.mapInArrow(_as_stars, "a long, b long")), "components")
+    links = verified.where("linked").selectExpr("low AS a", "high AS b")
+    runs = links.coalesce(links.count() // _LINKS_PER_CONTRACTION + 1)
+    return store(connected_components(runs.mapInArrow(_as_stars, "a long, b long")), "components")
 
 
 def _with_root(nodes: DataFrame, components: DataFrame) -> DataFrame:
