@@ -2,7 +2,7 @@
 
 from rulesift.llm.exact_dedup import DigestIndex, drop_exact_copies, exact_copies, fingerprint
 from rulesift.llm.extraction import extract_main_text
-from rulesift.llm.jaccard import drop_near_copies, near_copies
+from rulesift.llm.jaccard import drop_near_copies, near_copies, similar_pairs
 from rulesift.llm.language import fit_languages, predict_languages
 from rulesift.llm.mixing import mix_sources, plan_mix
 from rulesift.llm.neighbours import nearest_neighbours
@@ -34,5 +34,6 @@ __all__ = [
     "read_records",
     "redact_secrets",
     "score_quality",
+    "similar_pairs",
     "write_warc",
 ]

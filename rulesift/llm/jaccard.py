@@ -10,9 +10,10 @@ Two postings of a list make a candidate pair if they pass three filters, none of
 
 Two postings that follow the same shingle have met in an earlier list, and are not paired again.
 
-Equal sets are joined as one. A group of near copies would still be quadratic, so postings first
-meet only the leaders of their lists. That settles dense groups in linear time. The last pass then
-takes every pair that is still in two components, so the components are those of all links.
+Equal sets are joined as one. A group of near copies would still be quadratic, so each set first
+tries just two candidates, found among a few postings of each of its lists. That connects dense
+groups in linear time. The last pass then takes every candidate pair that is still in two
+components, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -34,11 +35,14 @@ from rulesift.operators.skew import lookup_join, salted_join, shuffle_width
 from rulesift.plans.components import connected_components
 from rulesift.sources.scratch import store
 
-# The last pass compares long lists in tiles of about this many postings a side.
-TILE = 4096
+# Long lists are cut into lanes of about this many postings, and compared lane by lane.
+TILE = 512
 
-# Leaders are drawn anew while the last pass would make more comparisons than this per posting.
-COMPARISONS_PER_POSTING = 1024
+# A quick pass compares each posting with this many to either side in its shuffled list.
+NEIGHBOURS = 32
+
+# Quick passes go on while the last pass would make more comparisons than this per posting.
+COMPARISONS_PER_POSTING = 256
 
 _BITMAP = [f"bits_{block}" for block in range(16)]
 _SETS_PER_SLICE = 256
@@ -78,45 +82,28 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _postings(prefixes: DataFrame) -> DataFrame:
     spread_out = prefixes.select("*", F.posexplode("prefix").alias("position", "shingle"))
     context = {
+        "root": F.col("node"),
         "rest": F.expr("n_shared - position"),
         "previous": F.expr("coalesce(get(prefix, position - 1), xxhash64(node))"),
     }
     return spread_out.withColumns(context).drop("prefix", "n_shared")
 
 
-def _leader_pairs(postings: DataFrame, filters: _Filters, seed: int) -> DataFrame:
-    """Pair each posting with two leaders of its list: the smallest set and one drawn by lot."""
-    lot = F.xxhash64("node", F.lit(seed))
-    posting = F.struct("node", "size", "rest")
-    leaders = (
-        postings.groupBy("shingle")
-        .agg(
-            (F.min("previous") != F.max("previous")).alias("has_new_pairs"),
-            F.min_by(posting, F.struct("size", "node")).alias("smallest"),
-            F.min_by(posting, lot).alias("drawn"),
-        )
-        .where("has_new_pairs")
-        .selectExpr("shingle", "array_distinct(array(smallest, drawn)) AS leaders")
-    )
-    followers = postings.select("shingle", posting.alias("a"))
-    met = salted_join(followers, leaders, ["shingle"])
-    pairs = met.select("a", F.explode("leaders").alias("b"))
-    return _distinct_pairs(pairs.where(F.expr("a.node != b.node") & filters.length_and_position()))
-
-
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.selectExpr("least(a.node, b.node) AS low", "greatest(a.node, b.node) AS high")
-    return ordered.distinct()
+def _distinct_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    ends = F.least(one, other).alias("low"), F.greatest(one, other).alias("high")
+    return pairs.select(*ends).distinct()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, filters: _Filters) -> DataFrame:
-    """``low, high, linked`` for distinct ``pairs``, from the whole intersection of their sets."""
+    """``low, high, jaccard, linked`` for distinct ``pairs``, from their whole intersections."""
     lows = sets.selectExpr("node AS low", "struct(size, shared) AS a")
     highs = sets.selectExpr("node AS high", "struct(size, shared) AS b")
-    # Bare pairs are too small for adaptive execution to notice a hot set; with one set they aren't.
-    compared = salted_join(store(pairs, "candidates"), lows, ["low"]).join(highs, "high")
-    linked = filters.reaches("bigint(size(array_intersect(a.shared, b.shared)))")
-    return store(compared.select("low", "high", linked.alias("linked")), "verified")
+    # Adaptive execution splits hot keys by their bytes, which suffices once rows carry a set.
+    both = salted_join(store(pairs, "candidates"), lows, ["low"]).join(highs, "high")
+    compared = both.selectExpr("*", "bigint(size(array_intersect(a.shared, b.shared))) AS overlap")
+    jaccard = F.expr("overlap / (a.size + b.size - overlap)").alias("jaccard")
+    linked = filters.reaches("overlap").alias("linked")
+    return store(compared.select("low", "high", jaccard, linked), "verified")
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +127,7 @@ def _components(verified: DataFrame) -> DataFrame:
 
 
 def _with_root(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    joined = lookup_join(nodes, components, ["node"], "left", stored=True)
+    joined = lookup_join(nodes.drop("root"), components, ["node"], "left", stored=True)
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
@@ -163,8 +150,8 @@ def _unsettled(postings: DataFrame, filters: _Filters) -> DataFrame:
         (F.min("least_previous") != F.max("most_previous")).alias("has_new_pairs"),
     )
     mixed = store(lists.where("n_minor > 0 AND has_new_pairs").drop("has_new_pairs"), "mixed-lists")
-    listed = lookup_join(postings, mixed, ["shingle"], stored=True)
-    return store(listed.where(filters.reaches("rest", "size + least_size")), "unsettled")
+    listed = lookup_join(postings.drop(*mixed.columns[1:]), mixed, ["shingle"], stored=True)
+    return listed.where(filters.reaches("rest", "size + least_size"))
 
 
 def _suffix_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,51 +184,143 @@ def _with_suffixes(postings: DataFrame, sets: DataFrame) -> DataFrame:
     return store(wanted.mapInArrow(_suffix_bitmaps, schema.toNullable()), "suffixes")
 
 
+def _own_lane(n: str) -> Column:
+    return F.expr(f"pmod(xxhash64(node, shingle), ceil({n} / {TILE}))")
+
+
+def _nearby_partners(postings: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    """For each posting, the first and the likeliest of its neighbours that pass the filters."""
+    share, whole = threshold.as_integer_ratio()
+    names = ("shingle", "node", "root", "size", "rest")
+    shingle, node, root, size, rest = (postings[name].to_numpy() for name in names)
+    bitmaps = np.column_stack([postings[name].to_numpy() for name in _BITMAP]).view(np.uint64)
+    first, likeliest, promise = np.zeros_like(node), np.zeros_like(node), np.zeros(len(node))
+    for step in range(1, NEIGHBOURS + 1):
+        a = np.flatnonzero((shingle[:-step] == shingle[step:]) & (root[:-step] != root[step:]))
+        b = a + step
+        differences = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64)
+        overlap = np.minimum.reduce([rest[a], rest[b], (rest[a] + rest[b] - differences) // 2])
+        margin = (share + whole) * overlap / (share * (size[a] + size[b]))
+        for own, other in ((a, b), (b, a)):
+            better = (margin >= 1) & (margin > promise[own])
+            own, partner = own[better], node[other[better]]
+            first[own] = np.where(promise[own] == 0, partner, first[own])
+            likeliest[own], promise[own] = partner, margin[better]
+    found = {"node": node, "first": first, "likeliest": likeliest, "promise": promise}
+    return pa.record_batch(found).filter(promise > 0)
+
+
+def _quick_pairs(postings: DataFrame, threshold: Fraction, seed: int) -> DataFrame:
+    """Up to two candidates per set: the likeliest, and a random one that may lead further away."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_nearby_partners(batch, threshold) for batch in batches)
+
+    choices = F.array(F.max_by("likeliest", "promise"), F.min_by("first", F.hash("node", "first")))
+    partners = (
+        postings.repartition("shingle", _own_lane("n_all"))
+        .sortWithinPartitions("shingle", F.xxhash64(F.lit(seed), "node", "shingle"))
+        .mapInArrow(propose, "node long, first long, likeliest long, promise double")
+        .groupBy("node")
+        .agg(F.explode(choices).alias("partner"))
+    )
+    return _distinct_pairs(partners, "node", "partner")
+
+
 def _crossing_pairs(postings: DataFrame, filters: _Filters) -> DataFrame:
     """All candidate pairs between components. Postings of a list's major part never meet."""
 
-    def own_lane(n: str) -> Column:
-        return F.expr(f"pmod(xxhash64(node), ceil({n} / {TILE}))")
-
     def every_lane(n: str) -> Column:
         return F.expr(f"explode(sequence(0, ceil({n} / {TILE}) - 1))")
 
     tile = ["shingle", "row", "column"]
     width = shuffle_width(postings.sparkSession)
-    minor = postings.where("root != major").withColumn("row", own_lane("n_minor"))
+    minor = postings.where("root != major").withColumn("row", _own_lane("n_minor"))
     minor = minor.withColumn("column", every_lane("n_all")).repartition(width, *tile)
-    whole = postings.withColumn("column", own_lane("n_all"))
+    whole = postings.withColumn("column", _own_lane("n_all"))
     whole = whole.withColumn("row", every_lane("n_minor")).repartition(width, *tile)
     crossing = F.expr(
         "a.previous != b.previous AND a.root != b.root AND (b.root = b.major OR a.node < b.node)"
     )
     met = minor.alias("a").join(whole.alias("b"), tile)
-    return _distinct_pairs(met.where(crossing & filters.length_and_position() & filters.suffix()))
-
-
-def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node, root`` for those of the distinct ``sets`` that have a link."""
-    filters = _Filters(threshold)
-    prefixes = store(_prefixes(sets, threshold), "prefixes")
-    verified = _verify(_leader_pairs(_postings(prefixes), filters, 0), sets, filters)
-
-    def and_verified(pairs: DataFrame) -> DataFrame:
-        unseen = pairs.join(verified, ["low", "high"], "left_anti")
-        return verified.unionByName(_verify(unseen, sets, filters))
-
-    work_before = float("inf")
-    for seed in count(1):
-        components = _components(verified)
-        unsettled = _unsettled(_postings(_with_root(prefixes, components)), filters)
-        work, n_postings = unsettled.selectExpr(
-            "sum(if(root = major, 0D, n_all))", "count(*)"
-        ).first()
-        if not work:
-            return components
-        if work <= COMPARISONS_PER_POSTING * n_postings or work > work_before / 2:
-            break
-        verified, work_before = and_verified(_leader_pairs(unsettled, filters, seed)), work
-    return _components(and_verified(_crossing_pairs(_with_suffixes(unsettled, sets), filters)))
+    passing = met.where(crossing & filters.length_and_position() & filters.suffix())
+    return _distinct_pairs(passing, "a.node", "b.node")
+
+
+class _Join:
+    """A corpus made ready for the join. Equal sets form a class, whose number is its ``node``."""
+
+    def __init__(self, docs: DataFrame, threshold: float, n: int, id_col: str, text_col: str):
+        if not 0 < threshold <= 1 or n < 1:
+            raise ValueError("threshold must be above 0 and at most 1, and n at least 1")
+        self.threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self.filters = _Filters(self.threshold)
+        texts = docs.select(
+            id_of(id_col).alias("doc_id"),
+            row_key(id_col, text_col).alias("row_key"),
+            text_of(text_col).alias("text"),
+        )
+        ordered = rare_first_sets(texts, n, self.threshold)
+        rows = store(ordered.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+        self.alone = rows.where("set_digest IS NULL")
+        self.linkable = rows.where("set_digest IS NOT NULL")
+        firsts = F.min("row").alias("node"), F.min("doc_id").alias("least_id")
+        self.classes = store(self.linkable.groupBy("set_digest").agg(*firsts), "equal-sets")
+        sets = self.linkable.selectExpr("row AS node", "n_shingles AS size", "shared")
+        self.sets = lookup_join(sets, self.classes[["node"]], ["node"], "left_semi", stored=True)
+        postings = _postings(_prefixes(self.sets, self.threshold))
+        self.postings = _with_suffixes(_unsettled(postings, self.filters), self.sets)
+
+    def links(self) -> DataFrame:
+        """``low, high, jaccard`` for all linked nodes."""
+        pairs = _crossing_pairs(self.postings, self.filters)
+        return _verify(pairs, self.sets, self.filters).where("linked").drop("linked")
+
+    def components(self) -> DataFrame:
+        """``node, root`` for the nodes that have a link."""
+        postings, filters = self.postings, self.filters
+        verified = _verify(_quick_pairs(postings, self.threshold, 0), self.sets, filters)
+
+        def and_verified(pairs: DataFrame) -> DataFrame:
+            unseen = pairs.join(verified, ["low", "high"], "left_anti")
+            return verified.unionByName(_verify(unseen, self.sets, filters))
+
+        work_before = float("inf")
+        for seed in count(1):
+            components = _components(verified)
+            postings = store(_unsettled(_with_root(postings, components), filters), "unsettled")
+            comparisons = "sum(if(root = major, 0D, n_all))"
+            work, n_left = postings.selectExpr(comparisons, "count(*)").first()
+            if not work:
+                return components
+            if work <= COMPARISONS_PER_POSTING * n_left or work > work_before / 2:
+                break
+            verified, work_before = and_verified(_quick_pairs(postings, self.threshold, seed)), work
+        return _components(and_verified(_crossing_pairs(postings, filters)))
+
+
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = 0.75,
+    n: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``doc_id_a, doc_id_b, jaccard``: the links behind :func:`near_copies`, for inspecting them.
+
+    The least id stands for all documents with its set, each of which is paired only with it. Links
+    between different sets are all listed, and may be very many; grouping does not need them.
+    """
+    join = _Join(docs, threshold, n, id_col, text_col)
+    links = join.links()
+    for end in ("low", "high"):
+        names = join.classes.selectExpr(f"node AS {end}", f"least_id AS {end}_id")
+        links = lookup_join(links, names, [end], stored=True)
+    ends = "sort_array(array(low_id, high_id))"
+    between = links.selectExpr(f"{ends}[0] AS doc_id_a", f"{ends}[1] AS doc_id_b", "jaccard")
+    members = join.linkable.select("doc_id", "set_digest")
+    copies = lookup_join(members, join.classes, ["set_digest"], stored=True)
+    return between.union(copies.where("doc_id != least_id").selectExpr("least_id", "doc_id", "1D"))
 
 
 def near_copies(
@@ -259,32 +338,12 @@ def near_copies(
     component. Rows with null or repeated ids link like any others; a component that has only null
     ids has a null id.
     """
-    if not 0 < threshold <= 1 or n < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and n at least 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(
-        id_of(id_col).alias("doc_id"),
-        row_key(id_col, text_col).alias("row_key"),
-        text_of(text_col).alias("text"),
-    )
-    numbered = rare_first_sets(texts, n, exact).withColumn("row", F.monotonically_increasing_id())
-    rows = store(numbered, "shingle-sets")
-
-    linkable = rows.where("set_digest IS NOT NULL")
-    classes = store(
-        linkable.groupBy("set_digest").agg(
-            F.min("row").alias("node"), F.min("doc_id").alias("least_id")
-        ),
-        "equal-sets",
-    )
-    sets = linkable.selectExpr("row AS node", "n_shingles AS size", "shared")
-    sets = lookup_join(sets, classes.select("node"), ["node"], "left_semi", stored=True)
-
-    rooted = _with_root(classes, _link_sets(sets, exact))
+    join = _Join(docs, threshold, n, id_col, text_col)
+    rooted = _with_root(join.classes, join.components())
     names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = lookup_join(rooted, names, ["root"]).select("set_digest", "component_id")
-    members = lookup_join(linkable.drop("shared"), named, ["set_digest"])
-    alone = rows.where("set_digest IS NULL").withColumn("component_id", F.col("doc_id"))
+    members = lookup_join(join.linkable.drop("shared"), named, ["set_digest"])
+    alone = join.alone.withColumn("component_id", F.col("doc_id"))
     result = ["doc_id", "n_shingles", "component_id", "row_key"]
     return members.select(*result).unionByName(alone.select(*result))
 

@@ -7,17 +7,22 @@ from itertools import combinations
 
 import pytest
 
-from rulesift.llm import drop_near_copies, jaccard, near_copies, shingles
+from rulesift.llm import drop_near_copies, jaccard, near_copies, shingles, similar_pairs
 from tests.llm.samples import documents, with_clashing_columns
 from tests.tables import same_rows
 
 
-def by_brute_force(rows, threshold=0.75, n=5):
+def shingle_sets(rows, n=5):
     sets = {}
     for number, text in rows:
         words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
         n_runs = max(len(words) - n + 1, bool(words))
         sets[number] = {tuple(words[start : start + n]) for start in range(n_runs)}
+    return sets
+
+
+def by_brute_force(rows, threshold=0.75, n=5):
+    sets = shingle_sets(rows, n)
     least = {number: number for number in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
@@ -52,10 +57,23 @@ def test_no_link_is_lost_in_families_of_drifting_copies(spark):
     assert same_rows(near_copies(documents(spark, rows)).drop("row_key"), expected)
 
 
+def test_the_filters_lose_no_pair(spark):
+    rows = drifting_families(seed=3)
+    standing_for, expected = {}, []
+    for number, own in sorted(shingle_sets(rows).items()):
+        if (least := standing_for.setdefault(frozenset(own), number)) != number:
+            expected.append((least, number, 1.0))
+    for a, b in combinations(standing_for, 2):
+        if 4 * len(a & b) >= 3 * len(a | b):
+            expected.append((standing_for[a], standing_for[b], len(a & b) / len(a | b)))
+    assert same_rows(similar_pairs(documents(spark, rows)), expected)
+
+
 @pytest.mark.parametrize("join_path", ["shuffle"], indirect=True)
-def test_small_blocks_tiles_and_further_leaders_change_nothing(spark, monkeypatch, join_path):
+def test_small_blocks_and_tiles_and_weak_quick_passes_change_nothing(spark, monkeypatch, join_path):
     monkeypatch.setattr(shingles, "BLOCK_BYTES", 4000)
     monkeypatch.setattr(jaccard, "TILE", 4)
+    monkeypatch.setattr(jaccard, "NEIGHBOURS", 1)
     monkeypatch.setattr(jaccard, "COMPARISONS_PER_POSTING", 0)
     rows = drifting_families(seed=2)
     found = near_copies(documents(spark, rows), threshold=0.8, n=3)
