@@ -21,6 +21,9 @@ from rulesift.operators.skew import shuffle_width
 from rulesift.shipping import ship_package
 
 _QUERIES_AT_ONCE = 1024
+_USABLE = (
+    "id IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> abs(x) < double('inf'))"
+)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -29,16 +32,11 @@ def _ranks(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
-def _usable(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct ascending ids, their vectors, and a number that equal vectors share."""
-    flat = rows["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    vectors = flat.astype(np.float64).reshape(rows.num_rows, -1)
-    usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-    ids, vectors = rows["id"].to_numpy()[usable], vectors[usable]
-    _, content = np.unique(vectors.view(f"V{8 * vectors.shape[1]}").ravel(), return_inverse=True)
-    order = np.lexsort((content, ids))
-    order = order[_ranks(ids[order]) == 0]
-    return ids[order], vectors[order], content[order]
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in ascending order, and their vectors."""
+    rows = rows.sort_by("id")
+    flat = rows["vector"].combine_chunks().flatten().to_numpy()
+    return rows["id"].to_numpy(), flat.astype(np.float64).reshape(rows.num_rows, -1)
 
 
 def _search_shard(
@@ -46,10 +44,9 @@ def _search_shard(
 ) -> pa.Table:
     if not shard.num_rows or not block.num_rows:
         return _FOUND.empty_table()
-    (ids, vectors, content), (query_ids, queries, _) = _usable(shard), _usable(block)
-    if not len(ids):
-        return _FOUND.empty_table()
+    (ids, vectors), (query_ids, queries) = _matrix(shard), _matrix(block)
     # Ties go to smaller ids, so further copies of a vector can be nobody's neighbours.
+    _, content = np.unique(vectors.view(f"V{8 * vectors.shape[1]}").ravel(), return_inverse=True)
     by_content = np.argsort(content, kind="stable")
     needed = by_content[_ranks(content[by_content]) <= k]
     ids, tree = ids[needed], ProjectedTree(vectors[needed], n_projections, seed)
@@ -93,7 +90,8 @@ def nearest_neighbours(
         """The rows, the part that each belongs to, and a generator of all their parts."""
         rows = df.select(id_of(id_col).alias("id"), F.col(quoted(vector_col)).alias("vector"))
         n_parts = max(1, math.ceil(rows.count() / rows_per_task))
-        sized = rows.withColumn("width", F.size("vector")).where("id IS NOT NULL AND width > 0")
+        once_each = rows.where(_USABLE).groupBy("id").agg(F.min("vector").alias("vector"))
+        sized = once_each.withColumn("width", F.size("vector"))
         own = F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")
         return sized, own, F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 

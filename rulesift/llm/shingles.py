@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rulesift.llm import words
 from rulesift.llm.corpus import slices
@@ -36,6 +37,7 @@ _SETS = pa.schema(
     {
         "doc_id": pa.int64(),
         "row_key": pa.int64(),
+        "n_rows": pa.int64(),
         "n_shingles": pa.int64(),
         "set_digest": pa.binary(),
         "shared": pa.list_(pa.int64()),
@@ -120,7 +122,20 @@ def _order(
         rare_first = shingles[own][np.argsort(grades[own], kind="stable")]
         digests[row] = hashlib.blake2b(shingles[own], digest_size=16).digest()
         shared[row] = rare_first[-n_shared[row] :].view(np.int64)
-    return pa.table([block["doc_id"], block["row_key"], sizes, digests, shared], schema=_SETS)
+    passed_on = block.select(["doc_id", "row_key", "n_rows"]).columns
+    return pa.table([*passed_on, sizes, digests, shared], schema=_SETS)
+
+
+def _distinct_rows(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their number ``n_rows``, and their bytes. Repeats would crowd one block."""
+    measured = texts.groupBy("row_key").agg(
+        F.count("*").alias("n_rows"), F.max(F.octet_length("text")).alias("n_bytes")
+    )
+    totals = F.sum(F.col("n_bytes") + _BYTES_PER_ROW), F.max("n_rows") > 1
+    n_bytes, has_repeats = measured.agg(*totals).first()
+    if has_repeats:
+        return texts.groupBy(*texts.columns).agg(F.count("*").alias("n_rows")), n_bytes
+    return texts.selectExpr("*", "1L AS n_rows"), n_bytes or 0
 
 
 def rare_first_sets(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
@@ -132,7 +147,7 @@ def rare_first_sets(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """
     spark = texts.sparkSession
     ship_package(spark)
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    texts, n_bytes = _distinct_rows(texts)
     n_blocks = max(shuffle_width(spark), math.ceil(n_bytes / BLOCK_BYTES))
     n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
 
@@ -152,6 +167,9 @@ def rare_first_sets(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(_answer, "asker long, bucket int, grades binary")
     )
-    return blocks.cogroup(answers.repartition(n_blocks, "asker").groupBy("asker")).applyInArrow(
-        order, "doc_id long, row_key long, n_shingles long, set_digest binary, shared array<long>"
-    )
+    answered = blocks.cogroup(answers.repartition(n_blocks, "asker").groupBy("asker"))
+    sets = answered.applyInArrow(order, from_arrow_schema(_SETS))
+    # Repeats are restored a thousand at a time, which keeps the generated arrays short.
+    thousands = sets.withColumn("done", F.expr("explode(sequence(0L, n_rows - 1, 1000L))"))
+    each_row = F.expr("explode(sequence(done + 1, least(done + 1000, n_rows)))")
+    return thousands.withColumn("done", each_row).drop("done", "n_rows")

@@ -90,7 +90,8 @@ def test_a_large_group_of_near_copies_costs_a_few_verifications_each(spark, monk
 
     monkeypatch.setattr(jaccard, "_verify", spy)
     rows = [(n, f"{run_of(0, 60)} own{n}") for n in range(2000)]
-    assert {row.component_id for row in near_copies(documents(spark, rows)).collect()} == {0}
+    found = near_copies(documents(spark, rows + [rows[7]] * 2100))
+    assert [row.component_id for row in found.collect()] == [0] * 4100
     assert len(set(verified)) == len(verified) < 3 * len(rows)
 
 
@@ -107,7 +108,7 @@ def test_edges_of_the_definition(spark):
 
 def test_one_document_of_each_group_stays(spark):
     stay = [(1, run_of(0, 50)), (None, "alone"), (4, None), (4, None), (5, "twice")]
-    go = [(2, run_of(0, 51)), (None, run_of(0, 52)), (5, "twice")]
+    go = [(2, run_of(0, 51)), (5, "twice"), *[(None, run_of(0, 52))] * 2500]
     docs = with_clashing_columns(documents(spark, go + stay))
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes and same_rows(kept.select("doc_id", "text"), stay)
