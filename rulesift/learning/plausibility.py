@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, Window
@@ -29,15 +29,21 @@ def _groupings(search: Search, sides: Sequence[tuple[str, ...]]) -> dict[tuple[s
 
 
 def _features(
-    claim: Dependency, n_groups: int, right: Row, n_rows: int, order: Sequence[str]
+    claim: Dependency,
+    n_groups: int,
+    grouping: Mapping[tuple[str, ...], Row],
+    n_rows: int,
+    order: Sequence[str],
 ) -> list[float]:
     """What a dependency looks like, leaving out whether it holds, as declared ones may not."""
-    n_tests = n_rows - n_groups
+    n_tests, right = n_rows - n_groups, grouping[(claim.rhs,)]
     dominance = right.n_largest / n_rows
     right_words = set(claim.rhs.split("_")[:-1])
     return [
         float(len(claim.lhs)),
         n_tests / n_rows,
+        # Further columns beside a nearly unique one merely set a few rows apart.
+        (len(claim.lhs) > 1) * max(grouping[(name,)].n_groups for name in claim.lhs) / n_rows,
         dominance,
         # About this many rows would break the dependency if the two sides were unrelated.
         math.log1p(n_tests * (1 - dominance)),
@@ -76,7 +82,7 @@ def judge_dependencies(
             claim in found,
             claim in stated,
             claim.rhs in closure(claim.lhs, exact),
-            _features(claim, size, grouping[(claim.rhs,)], search.total_weight, df.columns),
+            _features(claim, size, grouping, search.total_weight, df.columns),
         )
         for claim, size in sorted(n_groups.items())
     }

@@ -6,6 +6,7 @@ The tables that jobs write beside their result are checked here too.
 import math
 from collections import Counter, defaultdict
 from itertools import combinations
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -211,6 +212,30 @@ def test_quarantine_divides_the_rows(spark, small, tmp_path):
     assert all(holds(clean, rule) for rule in small.hard_rules.values())
 
 
+def test_delivered_lines_break_the_rules_that_plain_python_finds_broken(small, tmp_path):
+    found = quality.screen_new_delivery(*small.arguments, str(tmp_path))
+
+    def trimmed(cells):
+        return dict(zip(FIELDS, [cells[0], *map(str.strip, cells[1:])]))
+
+    lines = small.table("snapshot_lines").sort_values("line_id")
+    split = {number: text.split("\t") for number, text in zip(lines.line_id, lines.line_text)}
+    rows = {number: trimmed(cells) for number, cells in split.items() if len(cells) == len(FIELDS)}
+    broken = {number: [] for number, row in rows.items() if row != rows[min(rows)]}
+    voters = [trimmed([row[name] for name in FIELDS]) for row in small.voters]
+    for rule in pd.read_parquet(tmp_path / "dependencies").itertuples():
+        left = itemgetter(*rule.lhs)
+        due = {left(row): row[rule.rhs] for row in voters}
+        for number, rights in broken.items():
+            if due.get(left(rows[number])) not in (None, rows[number][rule.rhs]):
+                rights.append(rule.rhs)
+    expected = [
+        (number, len(rights), ",".join(name for name in FIELDS if name in rights))
+        for number, rights in broken.items()
+    ]
+    assert any(broken.values()) and same_rows(found, expected)
+
+
 def test_the_normalized_tables_join_back_to_the_register(small, tmp_path):
     main, *lookups = quality.normalize_schema(*small.arguments, str(tmp_path)).collect()
     joined = pd.read_parquet(tmp_path / main.table_name).fillna("")
@@ -274,11 +299,14 @@ def test_rules_outrank_accidents(medium):
     assert verdicts == sorted(verdicts, reverse=True)
 
     # No steward has a rule for these fields, so their codes and labels are held out of training.
+    # A field that is always empty shows nothing either way.
     declared = columns_of(register.read_rules(*medium.arguments, *KINDS))
     held_out = [
         row
         for each, row in found.items()
-        if each.lhs == (each.rhs.replace("_desc", "_abbrv"),) and each.rhs not in declared
+        if each.lhs == (each.rhs.replace("_desc", "_abbrv"),)
+        and each.rhs not in declared
+        and len(medium.counts(each.rhs)) > 1
     ]
     accidents = [row for row in by_near_key if "," in row.lhs]
     assert len(held_out) >= 3
