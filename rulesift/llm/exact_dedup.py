@@ -26,7 +26,7 @@ from rulesift.operators.skew import shuffle_width
 from rulesift.shipping import ship_package
 from rulesift.sources.scratch import new_folder, store
 
-# About how many digests a shard holds, and how many rows one task looks up in it at a time.
+# About how many digests a shard holds, and the most rows that one task looks up in it at a time.
 ROWS_PER_TASK = 1 << 17
 
 # What a slot holds beside its digest. The id and the tag locate the winner's row.
@@ -163,7 +163,8 @@ class DigestIndex:
         """
         rows = _with_shard(prints.select(*_FINGERPRINT), self.n_shards)
         sizes = dict(rows.groupBy("shard").count().collect())
-        lanes = [math.ceil(sizes.get(shard, 0) / ROWS_PER_TASK) for shard in range(self.n_shards)]
+        per_lane = min(ROWS_PER_TASK, 2 * sum(sizes.values()) // self.n_shards + 1)
+        lanes = [math.ceil(sizes.get(shard, 0) / per_lane) for shard in range(self.n_shards)]
         n_lanes = F.get(F.from_json(F.lit(json.dumps(lanes)), "array<long>"), F.col("shard"))
         dealt = rows.withColumn("lane", F.pmod(F.xxhash64("tag"), n_lanes))
         every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
