@@ -1,6 +1,12 @@
 """Operators that turn crawled pages and raw documents into training data for language models."""
 
-from rulesift.llm.exact_dedup import DigestIndex, drop_exact_copies, exact_copies, fingerprint
+from rulesift.llm.exact_dedup import (
+    DigestIndex,
+    confirm_copies,
+    drop_exact_copies,
+    exact_copies,
+    fingerprint,
+)
 from rulesift.llm.extraction import extract_main_text
 from rulesift.llm.jaccard import drop_near_copies, near_copies, similar_pairs
 from rulesift.llm.language import fit_languages, predict_languages
@@ -16,6 +22,7 @@ __all__ = [
     "archived_pages",
     "assemble_captures",
     "assemble_sequences",
+    "confirm_copies",
     "drop_exact_copies",
     "drop_near_copies",
     "exact_copies",

@@ -2,7 +2,7 @@
 
 Texts are equal if they are identical without ASCII white space, and null is the empty text. Of
 equal texts the longest original stays, then the one of least id, null last. Of rows that tie in all
-this, one stays, a historical one if there is any. Texts are read once and never shuffled.
+this, one stays, a historical one if there is any. Only digests are indexed and looked up.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulesift.llm.corpus import SPACES, id_of, repeat_rows, row_key, text_of
 from rulesift.llm.perfect_hash import PerfectHash
 from rulesift.llm.words import binary_array, utf8
-from rulesift.operators.skew import shuffle_width
+from rulesift.operators.skew import lookup_join, shuffle_width
 from rulesift.shipping import ship_package
 from rulesift.sources.scratch import new_folder, store
 
@@ -40,16 +40,19 @@ _FINGERPRINT = ("doc_id", "row_key", "tag", "n_chars", "digest")
 _LOOKUP_SCHEMA = f"doc_id long, row_key long, tag long, n_chars long, digest binary, {_SLOT_SCHEMA}"
 
 
+def _bare(text: Column) -> Column:
+    return reduce(lambda rest, space: F.replace(rest, F.lit(space)), SPACES, text)
+
+
 def fingerprint(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A stored row per document with its SHA-256 ``digest``, and a ``tag`` that no other has."""
     text = text_of(text_col)
-    bare = reduce(lambda rest, space: F.replace(rest, F.lit(space)), SPACES, text)
     prints = docs.select(
         id_of(id_col).alias("doc_id"),
         row_key(id_col, text_col).alias("row_key"),
         F.monotonically_increasing_id().bitwiseXOR(uuid.uuid4().int >> 65).alias("tag"),
         F.length(text).cast("long").alias("n_chars"),
-        F.unhex(F.sha2(bare, 256)).alias("digest"),
+        F.unhex(F.sha2(_bare(text), 256)).alias("digest"),
     )
     return store(prints, "fingerprints")
 
@@ -202,16 +205,38 @@ class DigestIndex:
         )
 
 
+def confirm_copies(
+    docs: DataFrame, verdicts: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> None:
+    """Fetch the repeats and their winners from ``docs``, and fail unless their bytes are equal.
+
+    A group is uniform if its least and its greatest text are equal, so copies combine map-side.
+    """
+    located = verdicts.where("group_size > 1").select("doc_id", "row_key", "text_sha256")
+    texts = docs.select(
+        id_of(id_col).alias("doc_id"),
+        row_key(id_col, text_col).alias("row_key"),
+        text_of(text_col).alias("text"),
+    )
+    fetched = lookup_join(texts.fillna(0), located.fillna(0).distinct(), ["doc_id", "row_key"])
+    groups = fetched.withColumn("text", _bare(F.col("text"))).groupBy("text_sha256")
+    if clash := groups.agg((F.min("text") != F.max("text")).alias("mixed")).where("mixed").first():
+        raise ValueError(f"different texts are filed under the digest {clash.text_sha256}")
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The verdict on every row of one table; an empty table has none.
 
     The earlier half of the ids is indexed as the history, and the rest then arrives. The result
-    does not depend on where that line is drawn.
+    does not depend on where that line is drawn. Repeats are confirmed against their winner's text.
     """
     prints = fingerprint(docs, id_col, text_col)
     middle = prints.agg(F.percentile_approx("doc_id", 0.5, 100)).first()[0]
     earlier = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
-    return DigestIndex.build(prints.where(earlier)).extend(prints.where(~earlier)).verdicts(prints)
+    index = DigestIndex.build(prints.where(earlier)).extend(prints.where(~earlier))
+    verdicts = store(index.verdicts(prints), "verdicts")
+    confirm_copies(docs, verdicts, id_col, text_col)
+    return verdicts
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

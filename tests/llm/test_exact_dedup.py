@@ -77,5 +77,14 @@ def test_a_saved_history_knows_its_members_and_no_strangers(spark, tmp_path, mon
     assert same_rows(kept.select("doc_id", "group_size"), [(n, 2) for n in range(3000, 4000, 2)])
 
 
+def test_different_texts_under_one_digest_are_noticed(spark):
+    docs = documents(spark, [(1, "a b"), (None, "ab"), (3, "a c")])
+    # A collision made up for this test.
+    verdicts = fingerprint(docs).selectExpr("*", "3 AS group_size", "'f00' AS text_sha256")
+    exact_dedup.confirm_copies(docs.where("text != 'a c'"), verdicts)
+    with pytest.raises(ValueError, match="f00"):
+        exact_dedup.confirm_copies(docs, verdicts)
+
+
 def test_no_documents(spark):
     assert drop_exact_copies(documents(spark, [])).isEmpty()

@@ -59,8 +59,9 @@ def fills(pieces):
 @pytest.mark.parametrize("name", [BY_WORD, BY_BYTE])
 def test_pieces_restore_every_document_and_fill_all_sequences_but_the_last(spark, name):
     luck = random.Random(1)
-    texts = [None, "", " \n", "It's ΟΔΟΣ e\u0301 \u0301x\xa0y\x1cz 😀<|endoftext|>a 12", "z" * 3000]
-    texts += [prose(luck, 30_000), *(prose(luck, luck.randint(1, 80)) for _ in range(100))]
+    texts = [None, "", " \n", "It's ΟΔΟΣ e\u0301 \u0301x\xa0y\x1cz 😀<|endoftext|>a 12"]
+    texts += ["z" * 3000, prose(luck, 30_000)]
+    texts += [prose(luck, luck.randint(1, 80)) for _ in range(100)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, "no id")]))
     pieces = pack_documents(docs, vocabulary_path(name), end_id=1, window=64).collect()
 
