@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import zipfile
 from collections.abc import Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from rulesift.sources import files
-from rulesift.sources.scratch import new_folder
-
 _lock = threading.Lock()
 _supplied_applications: set[str] = set()
 
@@ -27,16 +25,18 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the session's Python workers import this package. Only the first call does anything."""
+    """Let the session's Python workers import this package. Only the first call does anything.
+
+    Spark serves the archive from the application's own folder, which lasts as long as it is needed.
+    """
     context = spark.sparkContext
     with _lock:
         if context.applicationId in _supplied_applications:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        path = Path(SparkFiles.getRootDirectory(), "packaged", f"{__package__}-shipped.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
             for name, source in _modules(resources.files(__package__), __package__):
                 archive.writestr(name, source)
-        path = f"{new_folder(spark, __package__)}.zip"
-        files.write_bytes(spark, path, content.getvalue())
-        context.addPyFile(files.qualified(spark, path))
+        context.addPyFile(path.as_uri())
         _supplied_applications.add(context.applicationId)

@@ -18,12 +18,6 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a full address, with the scheme of its file system."""
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -55,16 +49,6 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file, and fail if there already is one."""
-    system, location = _resolve(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, location = _resolve(spark, source)
     if not system.rename(location, _resolve(spark, target)[1]):

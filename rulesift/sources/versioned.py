@@ -96,6 +96,7 @@ class VersionedTable:
     def near(self, batch: DataFrame, as_of: int | None = None) -> DataFrame:
         """The part of :meth:`log` that has the keys of ``batch``. A small batch reads few pages."""
         stored = self._scan(self._live_folders(as_of))
+        batch = batch.to(StructType([self.schema[name] for name in self.sought_by]))
         hashes = batch.select(self._key_hash()).distinct().take(_MOST_KEYS_SOUGHT + 1)
         if len(hashes) <= _MOST_KEYS_SOUGHT:
             stored = stored.where(F.col(_KEY_HASH).isin([value for (value,) in hashes]))
