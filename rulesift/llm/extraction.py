@@ -3,20 +3,27 @@
 Pages with neighbouring paths share a template but not an article. So all pages are sorted by host
 and path, each is aligned line by line with the nearest, and the lines that they share are deleted.
 
+Copies and near copies that follow each other form a *run*, which counts as one page however long it
+is, so its members are compared with the pages beyond it.
+
 The sorted pages are cut into ranges of about equal size, wherever hosts begin or end, and each
-range also gets the pages next to it. A task streams through its range, so HTML is shuffled and
-parsed once, a host may be of any size, and the result does not depend on where the cuts fall.
+range also gets the ends of the runs next to it. A task streams through its range, so HTML is
+shuffled once, a host or a run may be of any size, and the result does not depend on the cuts.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, batched, chain, groupby, pairwise
+from operator import itemgetter
 from os.path import commonprefix
+from tempfile import TemporaryFile
 from typing import NamedTuple
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,12 +32,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rulesift.functions.text import quoted
 from rulesift.llm.alignment import aligned_positions
-from rulesift.llm.corpus import id_of, slices, text_of
+from rulesift.llm.corpus import id_of, slices, text_function, text_of
 from rulesift.llm.html_lines import Line, Zone, visible_lines
-from rulesift.operators.skew import row_numbers, shuffle_width
+from rulesift.operators.skew import lookup_join, row_numbers, shuffle_width
 from rulesift.shipping import ship_package
+from rulesift.sources.scratch import store
+from rulesift.sources.tables import local_table
 
-# A host may have many templates, so a partner is looked for this many pages to either side.
+# A host may have many templates, so a partner is looked for this many runs to either side.
 REACH = 128
 
 # A range is at least this many times the reach, which bounds the share of pages sent twice.
@@ -38,7 +47,16 @@ _REACHES_PER_RANGE = 16
 
 # This many lines at either end of a page are its frame, which tells its template.
 _FRAME_LINES = 4
-_PARTNERS_TRIED = 6
+
+# Near copies differ in one line of at most half of the page, or else in at most this share.
+_COPY_DIFFERENCE = 0.2
+
+# Text that this many pages have in common, none a copy of the page at hand, is their template.
+_TEMPLATE_WITNESSES = 6
+
+# So few characters, if they are all that sets a page apart, are a date or the like and no article.
+_STAMP_CHARS = 80
+
 _PAGES_PER_BATCH = 256
 
 _URL = r"^(?:[^:/?#]+:)?//(?:[^/?#]*@)?([^/?#]*)([^?#]*)"
@@ -53,6 +71,12 @@ _TEXTS = pa.schema(
         "n_marked_lines": pa.int64(),
     }
 )
+_SEAMS = pa.schema(
+    {"range": pa.int32(), "number": pa.int64(), "before": pa.int64(), "after": pa.int64()}
+)
+
+# The length of each distinct line of a page, by the line's hash.
+type _Outline = Mapping[int, int]
 
 
 class _Page(NamedTuple):
@@ -62,8 +86,39 @@ class _Page(NamedTuple):
     path: str
     range: int
     home: int
+    mark: int
+    opens_run: bool | None
+    closes_run: bool | None
     lines: list[Line]
     frame: frozenset[str]
+    outline: _Outline
+
+
+class _Run:
+    """Copies in a row. They wait for the pages that follow them, on disk if they are many."""
+
+    def __init__(self, page: _Page) -> None:
+        self.first = self.last = page
+        self._pages = [page]
+        self._file = None
+        self._n_spills = 0
+
+    def add(self, page: _Page) -> None:
+        self.last = page
+        self._pages.append(page)
+        if len(self._pages) >= _PAGES_PER_BATCH:
+            self._file = self._file or TemporaryFile()
+            pickle.dump(self._pages, self._file)
+            self._pages, self._n_spills = [], self._n_spills + 1
+
+    def drain(self) -> Iterator[_Page]:
+        if self._file:
+            with self._file as file:
+                file.seek(0)
+                for _ in range(self._n_spills):
+                    yield from pickle.load(file)
+        yield from self._pages
+        self._pages = []
 
 
 class _Difference(NamedTuple):
@@ -79,32 +134,54 @@ def _subtract(page: _Page, partner: _Page) -> _Difference:
     return _Difference(partner.page_id, shared, left)
 
 
-def _nearest(page: _Page, neighbours: Sequence[_Page]) -> list[_Page]:
-    """The nearest by path of the neighbours with the page's template, or else of all of them."""
-    alike = [each for each in neighbours if 2 * len(each.frame & page.frame) >= len(page.frame)]
-    near = alike or neighbours[: 2 * _PARTNERS_TRIED]
-    return sorted(near, key=lambda n: -len(commonprefix([n.path, page.path])))[:_PARTNERS_TRIED]
+def _outline(lines: Iterable[Line]) -> _Outline:
+    return {crc32(line.text.encode()) - (1 << 31): len(line.text) for line in lines}
 
 
-def _difference(page: _Page, neighbours: Sequence[_Page]) -> _Difference:
-    """Subtract the nearest neighbour that is no copy of ``page``.
+def _are_copies(one: _Outline, other: _Outline) -> bool:
+    for own, rest in ((one, other), (other, one)):
+        apart = [own[line] for line in own.keys() - rest.keys()]
+        if sum(apart) > (0.5 if len(apart) == 1 else _COPY_DIFFERENCE) * sum(own.values()):
+            return False
+    return True
 
-    A copy would take the article with it. It gives itself away by leaving nothing, or under half
-    of what another neighbour leaves.
+
+def _compare(page: _Page, neighbours: Iterable[_Page]) -> tuple[list[_Difference], int]:
+    """Subtract neighbours, the nearest by path first, until it is plain what the article is.
+
+    Also returns how many of them were no copies. Only those can settle the matter.
     """
     n_chars = sum(len(line.text) for line in page.lines)
-    tried = []
-    for partner in _nearest(page, neighbours):
+    tried, n_witnesses = [], 0
+    for partner in sorted(neighbours, key=lambda n: -len(commonprefix([n.path, page.path]))):
         tried.append(_subtract(page, partner))
-        if 2 * tried[-1].chars_left >= n_chars:
-            break
-    most = max((each.chars_left for each in tried), default=0)
-    genuine = (each for each in tried if each.chars_left and 2 * each.chars_left >= most)
-    return next(genuine, _Difference(None, set(), n_chars))
+        if not _are_copies(page.outline, partner.outline) and tried[-1].chars_left:
+            n_witnesses += 1
+            if 2 * tried[-1].chars_left >= n_chars or n_witnesses == _TEMPLATE_WITNESSES:
+                break
+    return tried, n_witnesses
+
 
+def _difference(page: _Page, mates: Sequence[_Page], others: Sequence[_Page]) -> _Difference:
+    """Subtract the nearest neighbour that is no copy of ``page``, if possible of its template.
 
-def _extract(page: _Page, neighbours: Sequence[_Page], use_markup: bool) -> tuple:
-    partner_id, shared, _ = _difference(page, neighbours)
+    A copy would take the article with it. It gives itself away by leaving nothing, or under half
+    of what another neighbour leaves. ``mates`` from the page's run are tried beside the ``others``,
+    because short articles in a large template also make a run.
+    """
+    alike = [n for n in (*mates, *others) if 2 * len(n.frame & page.frame) >= len(page.frame)]
+    for neighbours in (alike, others):
+        tried, n_witnesses = _compare(page, neighbours)
+        most = max((each.chars_left for each in tried), default=0)
+        if n_witnesses or most > _STAMP_CHARS:
+            return next(each for each in tried if 2 * each.chars_left >= most)
+    return _Difference(None, set(), sum(len(line.text) for line in page.lines))
+
+
+def _extract(
+    page: _Page, mates: Sequence[_Page], others: Sequence[_Page], use_markup: bool
+) -> tuple:
+    partner_id, shared, _ = _difference(page, mates, others)
     body = max((line.zone for line in page.lines if line.zone < Zone.FURNITURE), default=Zone.PLAIN)
     declared = use_markup and body != Zone.PLAIN
     left = [
@@ -123,43 +200,155 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
         for part in slices(batch["html"]):
             for row in batch[part].to_pylist():
                 lines = visible_lines(row.pop("html"))
-                frame = lines[:_FRAME_LINES] + lines[-_FRAME_LINES:]
-                yield _Page(**row, lines=lines, frame=frozenset(line.text for line in frame))
-
-
-def _with_neighbours(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page that is at home in its range, with the pages of its host around it, inner first."""
-    outwards = [reach + side * step for step in range(1, reach + 1) for side in (-1, 1)]
-    for (_, host), run in groupby(pages, lambda page: (page.range, page.host)):
-        window: deque[_Page | None] = deque([None] * (2 * reach), 2 * reach + 1)
-        for arrival in chain(run, [None] * reach):
+                frame = frozenset(n.text for n in lines[:_FRAME_LINES] + lines[-_FRAME_LINES:])
+                yield _Page(**row, lines=lines, frame=frame, outline=_outline(lines))
+
+
+def _in_one_run(before: _Page, after: _Page) -> bool:
+    """Of the runs in other ranges only the ends are at hand, so these say what they are."""
+    if before.mark == after.mark:
+        return True
+    if before.home < before.range:
+        return not before.closes_run
+    if after.home > after.range:
+        return not after.opens_run
+    return _are_copies(before.outline, after.outline)
+
+
+def _runs(pages: Iterator[_Page]) -> Iterator[_Run]:
+    run = _Run(next(pages))
+    for page in pages:
+        if _in_one_run(run.last, page):
+            run.add(page)
+        else:
+            yield run
+            run = _Run(page)
+    yield run
+
+
+def _with_mates(run: _Run) -> Iterator[tuple[_Page, list[_Page]]]:
+    """Each page of ``run`` that is at home in its range, with those beside it and at the ends."""
+    for (before, page), (_, after) in pairwise(pairwise(chain([None], run.drain(), [None]))):
+        if page.range == page.home:
+            mates = filter(None, (before, after, run.first, run.last))
+            yield page, list({n.mark: n for n in mates if n.mark != page.mark}.values())
+
+
+def _with_neighbours(
+    pages: Iterable[_Page], reach: int
+) -> Iterator[tuple[_Page, list[_Page], list[_Page]]]:
+    """Each page with its mates, and the near ends of its host's runs around it, inner first."""
+    for (_, host), of_host in groupby(pages, lambda page: (page.range, page.host)):
+        if not host:
+            yield from ((page, [], []) for page in of_host)
+            continue
+        window: deque[_Run | None] = deque([None] * (2 * reach), 2 * reach + 1)
+        for arrival in chain(_runs(of_host), [None] * reach):
             window.append(arrival)
-            if (page := window[reach]) and page.range == page.home:
-                yield page, list(filter(None, map(window.__getitem__, outwards))) if host else []
-
+            if run := window[reach]:
+                runs = list(window)
+                earlier = [each and each.last for each in reversed(runs[:reach])]
+                later = [each and each.first for each in runs[reach + 1 :]]
+                others = list(filter(None, chain.from_iterable(zip(earlier, later, strict=True))))
+                yield from ((page, mates, others) for page, mates in _with_mates(run))
 
-def _ranges(pages: DataFrame, most_ranges: int, reach: int) -> Column:
-    """``first, home, last``: the range that a page's ``key`` lies in, and all that need the page.
 
-    The keys alone are ranked for this, and three keys per range are collected.
-    """
-    ranked = row_numbers(pages.select(F.lit(0).alias("all"), "key"), "all", ["key"], "rank")
+def _cuts(pages: DataFrame, most_ranges: int, reach: int) -> dict[bytes, str]:
+    """The keys at which a new range begins, in order, and their hosts. Only keys are ranked."""
+    ranked = row_numbers(pages.select(F.lit(0).alias("all"), "key", "host"), "all", ["key"], "rank")
     n_pages = ranked.count()
     size = max(math.ceil(n_pages / most_ranges), _REACHES_PER_RANGE * reach)
-    marks = ranked.where((F.col("rank") % size).isin(0, reach, size - reach))
-    key_at = {rank: bytes(key) for rank, key in marks.select("rank", "key").collect()}
-    cuts = range(size, n_pages - reach, size)
-    early, exact, late = ([key_at[cut + shift] for cut in cuts] for shift in (-reach, 0, reach))
-    places = pa.struct({"first": pa.int32(), "home": pa.int32(), "last": pa.int32()})
+    starts = ranked.where((F.col("rank") % size == 0) & (F.col("rank") < n_pages - reach))
+    return dict(sorted((bytes(key), host) for key, host in starts.select("key", "host").collect()))
+
+
+def _span(value: str, ends: Sequence, starts: Sequence) -> Column:
+    """The ranges that hold ``value``, from where all but the last end, all but the first start."""
 
     def locate(column: pa.Array) -> pa.Array:
-        found = [
-            (bisect_left(late, key), bisect_right(exact, key), bisect_right(early, key))
-            for key in column.to_pylist()
-        ]
-        return pa.array(found, places)
+        spans = ((bisect_left(ends, v), bisect_right(starts, v)) for v in column.to_pylist())
+        return pa.array([[*range(first, last + 1)] for first, last in spans], pa.list_(pa.int32()))
+
+    return F.arrow_udf(locate, "array<int>")(value)
 
-    return F.arrow_udf(locate, "first int, home int, last int")("key")
+
+def _seams(pages: DataFrame, n_tasks: int, reach: int) -> DataFrame:
+    """``range, number, before, after``: the marks of the pages where one run meets the next.
+
+    A range numbers its seams from 0 and reports those that other ranges can reach. The two pages
+    at its cut come without a number. Only outlines are shuffled for this.
+    """
+
+    def outlines(texts: pa.Array) -> pa.Array:
+        found = [_outline(visible_lines(html)) for html in texts.to_pylist()]
+        return pa.array([[*each, *each.values()] for each in found], pa.list_(pa.int32()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAGES_PER_BATCH):
+                for row in batch.slice(start, _PAGES_PER_BATCH).to_pylist():
+                    packed, half = row["outline"], len(row["outline"]) // 2
+                    yield row | {"outline": dict(zip(packed[:half], packed[half:], strict=True))}
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, rows in groupby(read(batches), itemgetter("range")):
+            found, latest, number = [], deque(maxlen=reach), 0
+            for before, after in pairwise(rows):
+                if before["home"] != place:
+                    continue
+                marks = before["mark"], after["mark"]
+                if after["home"] != place:
+                    found.append((place, None, *marks))
+                same_host = before["host"] == after["host"]
+                if not (same_host and _are_copies(before["outline"], after["outline"])):
+                    (found if number < reach else latest).append((place, number, *marks))
+                    number += 1
+            if seams := [*found, *latest]:
+                yield pa.record_batch(list(zip(*seams, strict=True)), schema=_SEAMS)
+
+    spark = pages.sparkSession
+    outline = text_function(spark, outlines, "array<int>")("html").alias("outline")
+    outlined = pages.select("ranges", "home", "key", "mark", "host", outline)
+    in_order = (
+        outlined.withColumn("range", F.explode("ranges"))
+        .drop("ranges")
+        .repartitionById(n_tasks, "range")
+        .sortWithinPartitions("range", "key", "mark")
+        .drop("key")
+    )
+    return store(in_order.mapInArrow(find, from_arrow_schema(_SEAMS)), "seams")
+
+
+def _margins(located: DataFrame, cuts: Mapping[bytes, str], n_tasks: int, reach: int) -> DataFrame:
+    """The pages that a ``range`` needs from others: those at its cuts, and the ends of runs."""
+    spark = located.sparkSession
+    hosts = local_table(spark, [(host,) for host in set(cuts.values()) if host], "host string")
+    divided = located.join(F.broadcast(hosts), "host", "left_semi")
+    # A blank page before and after all others gives the outermost runs their seams.
+    blanks = [([0], 0, b"", 0, "", ""), ([len(cuts)], len(cuts), b"\xff", 0, "", "")]
+    fields = "ranges array<int>, home int, key binary, mark long, host string, html string"
+    padded = divided.unionByName(local_table(spark, blanks, fields), allowMissingColumns=True)
+    seams = _seams(padded, n_tasks, reach)
+
+    n_seams = dict(seams.groupBy("range").agg(F.max("number") + 1).collect())
+    offsets = [*accumulate(n_seams.get(place) or 0 for place in range(len(cuts)))]
+    shifts = local_table(spark, enumerate([0, *offsets]), "range int, offset long")
+    in_reach = _span("serial", [n + reach - 1 for n in offsets], [n - reach for n in offsets])
+    is_seam = F.col("number").isNotNull()
+    ranges = F.when(is_seam, in_reach).otherwise(F.array("range", F.col("range") + 1))
+    wanted = (
+        seams.join(F.broadcast(shifts), "range")
+        .withColumn("serial", F.expr("offset + coalesce(number, 0)"))
+        .withColumn("range", F.explode(ranges))
+        .withColumn("mark", F.explode(F.array("before", "after")))
+        .groupBy("range", "mark")
+        .agg(
+            F.bool_or(is_seam & (F.col("mark") == F.col("after"))).alias("opens_run"),
+            F.bool_or(is_seam & (F.col("mark") == F.col("before"))).alias("closes_run"),
+        )
+    )
+    fetched = lookup_join(divided, wanted, ["mark"]).where("range != home")
+    return fetched.dropDuplicates(["range", "mark"])
 
 
 def extract_main_text(
@@ -172,9 +361,13 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id, url, text, n_chars, partner_id, n_shared_lines, n_marked_lines`` for every row.
 
-    The partner is one of the ``reach`` pages to either side, if possible one that begins and ends
-    alike. Nearest is the path that shares the longest start, then the closer and the earlier page
-    in the order of URLs and ids. ``text`` joins the blocks that are left by line feeds.
+    The partner is the nearest page that is no copy, however many copies lie between. One that
+    begins and ends alike is preferred, if there is one in the ``reach`` runs to either side.
+    Nearest is the path that shares the longest start, then the closer and the earlier page in the
+    order of URLs and ids. ``text`` joins the blocks that are left by line feeds.
+
+    Near copies differ in one line of at most half their text, or in at most a fifth of it. What a
+    page shares with the six nearest pages that are no near copies of it counts as template.
 
     Differencing alone errs in two ways, which ``use_markup`` corrects where a page is marked up.
     Prose inside ``<article>`` or ``<main>`` stays even if the neighbour has the same passage. And
@@ -196,16 +389,25 @@ def extract_main_text(
     keyed = rows.withColumn("key", F.concat_ws("\0", "host", "path", "url", number).cast("binary"))
 
     n_tasks = shuffle_width(pages.sparkSession)
-    located = keyed.withColumn("ranges", _ranges(keyed, n_tasks, reach))
+    cuts = _cuts(keyed, n_tasks, reach)
+    located = (
+        keyed.withColumn("ranges", _span("key", list(cuts), list(cuts)))
+        .withColumn("home", F.array_max("ranges"))
+        .withColumn("mark", F.xxhash64("key", "html"))
+    )
+    unknown = dict.fromkeys(["opens_run", "closes_run"], F.lit(None).cast("boolean"))
+    dealt = located.withColumns({"range": F.col("home"), **unknown})
+    if any(cuts.values()):
+        dealt = dealt.unionByName(_margins(located, cuts, n_tasks, reach))
     in_order = (
-        located.withColumn("range", F.explode(F.sequence("ranges.first", "ranges.last")))
+        dealt.drop("ranges")
         .repartitionById(n_tasks, "range")
-        .sortWithinPartitions("range", "key", F.xxhash64("html"))
-        .select("page_id", "url", "host", "path", "range", "ranges.home", "html")
+        .sortWithinPartitions("range", "key", "mark")
+        .drop("key")
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (_extract(*pair, use_markup) for pair in _with_neighbours(_parse(batches), reach))
+        texts = (_extract(*near, use_markup) for near in _with_neighbours(_parse(batches), reach))
         for some in batched(texts, _PAGES_PER_BATCH):
             yield pa.record_batch(list(zip(*some, strict=True)), schema=_TEXTS)
 

@@ -86,6 +86,37 @@ def test_the_partner_is_the_nearest_page_of_the_host_that_is_no_copy(spark):
     assert found[2].text == story[0] and found[3].text == f"{story[0]}\nPrinted."
 
 
+@pytest.mark.parametrize("stamp", [[], ["Seen {} times."]], ids=["copies", "near copies"])
+def test_runs_of_copies_are_compared_with_the_page_beyond_them(spark, monkeypatch, stamp):
+    luck, pages, expected = random.Random(3), [], []
+    for host, sizes in {"a": [600, 1], "b": [1, 8, 1, 1, 40, 7], "c": [1, 300]}.items():
+        for place, size in enumerate(sizes):
+            story = [prose(luck, 40), prose(luck, 40)]
+            for copy in range(size):
+                article = [*story, *(line.format(len(pages)) for line in stamp)]
+                url = f"http://{host}.example/{place}?visit={copy}"
+                expected.append((len(pages), "\n".join(article)))
+                pages.append((len(pages), url, unmarked(host, article)))
+    table = local_table(spark, pages, PAGES)
+    whole = extract_main_text(table)
+    assert same_rows(whole.select("page_id", "text"), expected)
+    monkeypatch.setattr(extraction, "_REACHES_PER_RANGE", 3)
+    assert tuples(extract_main_text(table, reach=2)) == tuples(whole)
+
+
+def test_short_articles_in_a_large_template_are_not_taken_for_copies(spark):
+    luck = random.Random(4)
+    terms = [prose(luck, 60) for _ in range(8)]
+    stories = [prose(luck, 30) for _ in range(60)]
+    stories[20:50] = [stories[20]] * 30
+    pages = [
+        (number, f"http://a.example/{number:02d}", unmarked("a", [story, *terms]))
+        for number, story in enumerate(stories)
+    ]
+    texts = extract_main_text(local_table(spark, pages, PAGES), reach=1)
+    assert same_rows(texts.select("page_id", "text"), list(enumerate(stories)))
+
+
 def test_markup_keeps_shared_passages_and_drops_unshared_furniture(spark):
     def marked(n):
         return f"""<body class="has-sidebar"><header>Site</header><div class="x">Advert {n}</div>
