@@ -71,7 +71,7 @@ def judge_dependencies(
         if not rule.is_trivial and set(rule.columns) <= set(searched)
     }
     with Search(df, searched, max_lhs) as search:
-        found = search.hard()
+        found = search.hard_by_representatives()
         sides = {rule.lhs for rule in stated} | {(name,) for name in searched}
         grouping = _groupings(search, sorted(sides))
     exact = [rule for rule in stated if found.keys() & {rule, *rule.generalizations()}]

@@ -55,13 +55,14 @@ class Lattice:
     def frontier(self) -> list[Dependency]:
         """The undecided candidates that no other undecided one would imply."""
         waiting = self.undecided.copy()
-        frontier = []
+        frontier, longest = [], max(map(len, self.lefts), default=0)
         for row in np.flatnonzero(waiting.any(axis=1)):
             places = np.flatnonzero(waiting[row])
             if len(places):
                 lhs = self.lefts[row]
                 frontier += [Dependency(lhs, self.columns[place]) for place in places]
-                waiting[np.ix_(self._supersets(lhs), places)] = False
+                if len(lhs) < longest:
+                    waiting[np.ix_(self._supersets(lhs), places)] = False
         return frontier
 
     def frontier_rows(self) -> list[int]:

@@ -43,12 +43,14 @@ def screen_by_blocks(
     lattice: Lattice,
     delta: int = 0,
     skip_missing: bool = False,
+    clustered: bool = True,
 ) -> None:
     """Close the candidates for which some block of ``rows`` holds a counterexample.
 
     A table of any size is cut into several blocks of bounded size, of which a few per core are
     searched. The first are random. Two rows of a small group seldom meet in those, so the survivors
     get a second look, at blocks that keep together the rows that agree in their most varied column.
+    A judge that itself deals the rows that way has no use for these ``clustered`` blocks.
     """
     ship_package(rows.sparkSession)
     n_cores = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
@@ -70,7 +72,7 @@ def screen_by_blocks(
     variety = np.array([n_values[name] for name in lattice.columns])
     pivots = np.where(lattice.members, variety, -1).argmax(axis=1)
     unused = np.ones(len(lattice.columns), dtype=bool)
-    for _ in range(_CLUSTERED_LOOKS):
+    for _ in range(_CLUSTERED_LOOKS if clustered else 0):
         n_lefts = np.bincount(pivots[lattice.frontier_rows()], minlength=len(unused)) * unused
         popular = np.argsort(-n_lefts, kind="stable")[:_MAX_CLUSTERINGS]
         by = popular[n_lefts[popular] >= _LEFT_SIDES_PER_CLUSTERING].tolist()

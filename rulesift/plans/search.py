@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, product
 from threading import Lock
 from typing import Self
 
@@ -20,6 +20,7 @@ from rulesift.operators.sampling import FRACTIONS, nested_samples
 from rulesift.operators.scoring import soft_scores
 from rulesift.plans.lattice import Lattice
 from rulesift.plans.peaks import high_peaks
+from rulesift.plans.pivots import holding_by_pivots
 from rulesift.plans.screens import ROWS_PER_BLOCK, screen_by_blocks, screen_by_small_groups
 from rulesift.plans.verification import holding_candidates
 from rulesift.sources.scratch import store
@@ -86,6 +87,34 @@ class Search:
         """The minimal exact dependencies and their numbers of groups. See :meth:`walk`."""
         return self.walk(self.holding, self.block_screen(), known, **scope)
 
+    def hard_in_bulk(
+        self, known: Iterable[Dependency] = (), **scope: Sequence
+    ) -> dict[Dependency, int]:
+        """Like :meth:`hard`, for searches in which thousands of left sides survive the screen."""
+        judge = partial(self._on_growing_samples, holding_by_pivots)
+        screen = partial(self.block_screen(), clustered=False)
+        return self.walk(judge, screen, known, per_job=CANDIDATES_PER_LATTICE, **scope)
+
+    def hard_by_representatives(self) -> dict[Dependency, int]:
+        """All that :meth:`hard` finds, from fewer candidates where columns mirror each other.
+
+        Columns that determine each other group the rows alike, so in longer dependencies the
+        leftmost stands for all of them. A constant column is in no longer one that is minimal.
+        """
+        found = self.hard(depths=[1])
+        equivalents: dict[str, list[str]] = {}
+        for name in self.columns:
+            sources = [other for other in self.columns if Dependency(other, name) in found]
+            if not any(found[Dependency(other, name)] == 1 for other in sources):
+                mirrors = (c for c in sources if c in equivalents and Dependency(name, c) in found)
+                equivalents.setdefault(next(mirrors, name), []).append(name)
+        longer = self.hard_in_bulk(found, columns=list(equivalents), depths=self.depths[1:])
+        for each, n_groups in longer.items():
+            for names in product(*map(equivalents.get, each.lhs)):
+                lhs = sorted(names, key=self.columns.index)
+                found |= {Dependency(lhs, rhs): n_groups for rhs in equivalents[each.rhs]}
+        return found
+
     def soft(
         self, tau: float = TAU, score: str = "p_min", known: Iterable[Dependency] = ()
     ) -> dict[Dependency, float]:
@@ -122,6 +151,7 @@ class Search:
         targets: Sequence[str] | None = None,
         depths: Sequence[int] | None = None,
         all_at_once: bool = False,
+        per_job: int | None = None,
     ) -> dict[Dependency, Measure]:
         """The candidates that ``judge`` accepts while it accepts no subset of their left side.
 
@@ -129,7 +159,8 @@ class Search:
         needn't be monotone: a candidate is tried unless one that implies it was accepted or is
         ``known``. Left sides come from ``columns`` in the sizes ``depths``, right sides from
         ``targets``; each defaults to all. ``all_at_once`` suits a judge whose cost hardly falls
-        with fewer right sides: it gets all depths together, and is pruned afterwards.
+        with fewer right sides: it gets all depths together, and is pruned afterwards. ``per_job``
+        is how many candidates the judge gets at a time.
         """
         columns = self.columns if columns is None else columns
         known, found = list(known), {}
@@ -144,7 +175,7 @@ class Search:
                 cheap = all_at_once or len(lattice) * self.n_rows <= CHEAP_OBSERVATIONS
                 candidates = lattice.candidates() if cheap else lattice.frontier()
                 accepted = {}
-                for batch in batched(candidates, CANDIDATES_PER_JOB):
+                for batch in batched(candidates, per_job or CANDIDATES_PER_JOB):
                     accepted |= judge(batch)
                 least = minimal(each for each in candidates if each in accepted)
                 found |= {each: accepted[each] for each in least}

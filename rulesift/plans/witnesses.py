@@ -79,28 +79,31 @@ def refute(
     sizes = sorted({min(_QUICK_LOOK_ROWS, table.num_rows), table.num_rows})
     refuted, waiting = np.zeros_like(undecided), undecided.copy()
 
-    def strike_out(first: np.ndarray, second: np.ndarray) -> None:
+    def strike_out(first: np.ndarray, second: np.ndarray, start: int) -> None:
         alike = np.argsort(-block.agree(first, second).sum(axis=0))[:_PAIRS_PER_WORD]
         first, second = first[alike], second[alike]
         agreeing = np.append(_words(block.agree(first, second)), ~np.uint64(0))
         clashing = _words(np.stack([block.clash(target, first, second) for target in targets]))
-        hit = (np.bitwise_and.reduce(agreeing[lefts])[:, None] & clashing) != 0
-        np.logical_or(refuted, hit, out=refuted)
-        np.logical_and(waiting, ~hit, out=waiting)
+        # Left sides before ``start`` have had their turn.
+        met = np.bitwise_and.reduce(agreeing[lefts[:, start:]])
+        rows = np.flatnonzero(met)
+        hit = (met[rows, None] & clashing) != 0
+        refuted[start + rows] |= hit
+        waiting[start + rows] &= ~hit
 
     places = np.where(members, np.arange(members.shape[1]), members.shape[1])
     lefts = np.sort(places, axis=1)[:, : members.sum(axis=1).max()].T.copy()
     for row in np.flatnonzero(waiting.any(axis=1)):
+        lhs = np.flatnonzero(members[row])
         for n_rows in sizes:
             if not waiting[row].any():
                 break
-            lhs = np.flatnonzero(members[row])
             first, second = block.neighbours(lhs, n_rows)
             for slot in np.flatnonzero(waiting[row]):
                 hits = np.flatnonzero(block.clash(targets[slot], first, second))
                 if len(hits) and waiting[row, slot]:
                     hits = hits[:: 1 + len(hits) // _PAIRS_WEIGHED]
-                    strike_out(first[hits], second[hits])
-        if waiting[row].any():
+                    strike_out(first[hits], second[hits], row)
+        if len(lhs) < len(lefts) and waiting[row].any():
             waiting[np.ix_(members[:, lhs].all(axis=1), waiting[row].copy())] = False
     return refuted

@@ -5,6 +5,7 @@ The tables that jobs write beside their result are checked here too.
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 from operator import itemgetter
 
@@ -285,10 +286,22 @@ def test_predicted_districts_are_as_good_as_guessing_by_postal_code(medium):
     assert n_right >= n_guessed - 0.01 * len(tested)
 
 
+def all_hold(rows, dependencies):
+    """Whether no right column splits a group of its left side, counted exactly on all rows."""
+    codes = {name: pd.factorize(column)[0] for name, column in pd.DataFrame(rows).items()}
+
+    @cache
+    def n_groups(names):
+        keys = np.ravel_multi_index([codes[name] for name in names], [len(rows)] * len(names))
+        return 1 + np.count_nonzero(np.diff(np.sort(keys)))
+
+    return all(n_groups(each.lhs) == n_groups(each.columns) for each in dependencies)
+
+
 def test_rules_outrank_accidents(medium):
     judged = learning.judge_accidental_dependencies(*medium.arguments)
     found = named(judged)
-    assert all(holds(medium.voters, each) for each in found)
+    assert all_hold(medium.voters, found)
     assert sorted(rank for (rank,) in tuples(judged, "dep_rank")) == list(range(1, len(found) + 1))
     undeclared_rule = found[Dependency("race_desc", "race_code")]
     assert not undeclared_rule.declared and undeclared_rule.verdict == "rule"
