@@ -137,7 +137,6 @@ class _Design:
         self.search = search
         self.accepted: dict[Dependency, int] = {}
         self.reasons: dict[Dependency, str] = {}
-        self._near_keys = {(c,) for c in search.columns if self._seldom_repeats(n_values[c])}
         self._sort(search.hard(depths=[1]))
         # Of columns that determine each other, the leftmost can stand for the rest from here on.
         self._aliases = {
@@ -154,7 +153,6 @@ class _Design:
         """Judge new findings on all rows, trying the shortest parts of their left sides first."""
         rare = [each for each, n_groups in found.items() if self._seldom_repeats(n_groups)]
         self.reasons |= dict.fromkeys(rare, SELDOM_REPEATS)
-        self._near_keys |= {each.lhs for each in rare}
         for size in range(max((len(each.lhs) for each in found), default=0)):
             parts = {
                 each: [Dependency(part, each.rhs) for part in combinations(each.lhs, size)]
@@ -169,11 +167,14 @@ class _Design:
         self.accepted |= {each: size for each, size in found.items() if each not in self.reasons}
 
     def deepen(self, columns: Collection[str], depth: int) -> None:
-        """Search ``columns`` for keys of ``depth``. Extending a near key only gives another."""
+        """Search ``columns`` for keys of ``depth``.
+
+        Extensions of a nearly unique key get no table, but belong in the list of exceptions. They
+        are many, so they are decided in bulk, on just the rows that repeat that key.
+        """
         names = [c for c in self.search.columns if c in columns and c not in self._aliases]
-        hopeless = (Dependency(key, name) for key in self._near_keys for name in names)
-        known = [*self.accepted, *self.reasons, *hopeless]
-        self._sort(self.search.hard(known, columns=names, depths=[depth]))
+        known = [*self.accepted, *self.reasons]
+        self._sort(self.search.hard_in_bulk(known, columns=names, depths=[depth]))
 
     def lookups(self) -> list[Lookup]:
         sizes = {d.lhs: n for d, n in self.accepted.items() if not self._aliases & set(d.lhs)}
@@ -206,9 +207,9 @@ def normalize_schema(
     of ``df`` outside ``columns`` identify a row and stay in the main table, and constant columns go
     to a table of one row. Every decision rests on all rows.
 
-    The tables are in Boyce-Codd normal form for left sides of up to ``max_lhs`` columns whose
-    values occur more than twice on average, with listed exceptions: the table ``passed_over`` has
-    each dependency that was found and left inside a table, and the reason.
+    The tables are in Boyce-Codd normal form for left sides of up to ``max_lhs`` columns, with
+    listed exceptions: the table ``passed_over`` has each minimal dependency that was left inside a
+    table, and the reason.
     """
     spark = df.sparkSession
     n_values = dict(distinct_counts(df, columns).collect())

@@ -226,6 +226,25 @@ def test_the_normal_form_holds_but_for_what_is_listed(spark, tmp_path):
     assert tuples(normalization.rejoin(saved, lookups), *df.columns) == tuples(as_text(df))
 
 
+def test_dependencies_on_an_extended_near_key_are_listed(spark, tmp_path):
+    df = spark.range(400).selectExpr(
+        "id AS row_id",
+        "if(id < 120, id DIV 4, id) AS person",
+        "id % 2 AS a",
+        "id DIV 2 % 2 AS b",
+        "pmod(hash(person, a), 3) AS of_two",
+        "pmod(hash(person, a, b), 3) AS of_three",
+    )
+    (main,) = normalization.normalize_schema(df, df.columns[1:], str(tmp_path)).collect()
+    listed = spark.read.parquet(str(tmp_path / normalization.PASSED_OVER)).collect()
+    reasons = {Dependency(row.lhs, row.rhs): row.reason for row in listed}
+    assert reasons[Dependency(("person", "a"), "of_two")] == normalization.SELDOM_REPEATS
+    assert reasons[Dependency(("person", "a", "b"), "of_three")] == normalization.SELDOM_REPEATS
+    rows = records(df)
+    assert set(reasons) == set(least_passing(df.columns[1:], lambda each: holds(rows, each)))
+    assert main.n_passed_over == len(reasons)
+
+
 def test_a_lossy_decomposition_is_noticed(sales, tmp_path):
     wrong = normalization.Lookup("lookup_amount", ("shop",), ("amount",))
     with pytest.raises(ValueError, match="does not restore"):
