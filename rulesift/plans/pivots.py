@@ -1,165 +1,117 @@
 """Deciding thousands of exact candidates on all rows, with one shuffle per column they share.
 
 Rows that agree on a left side agree on its most varied column, its *pivot*. So once the rows are
-dealt into blocks by that column, every group lies within one block, and a task decides all of the
-pivot's candidates in memory. Values too frequent for a block are left to a grouped aggregation.
+dealt into blocks by that column, a task decides all of the pivot's candidates in memory. Rows whose
+value is too frequent for a block go by the next column; see :mod:`rulesift.operators.blocks`.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched, groupby
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import cache, partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency, columns_of
-from rulesift.functions.text import quoted
-from rulesift.operators.skew import shuffle_width
-from rulesift.plans.screens import ROWS_PER_BLOCK
-from rulesift.plans.verification import holding_candidates
-from rulesift.shipping import ship_package
+from rulesift.operators.blocks import (
+    ROWS_PER_BLOCK,
+    Block,
+    CodedTable,
+    Groups,
+    Sides,
+    lists,
+    serves,
+)
 
-_FEWEST_BLOCKS = 4
-_CANDIDATES_PER_AGGREGATION = 8192
-
-# Fewer left sides than this cost less to aggregate one by one than whole rows cost to shuffle.
-_LEFT_SIDES_PER_PIVOT = 4
+# From this many candidates on, one block per pivot refutes enough of them to repay another scan.
+_CANDIDATES_PER_TRIAL = 64
 
 
 def holding_by_pivots(
-    rows: DataFrame, n_rows: int, candidates: Sequence[Dependency]
-) -> dict[Dependency, int]:
-    """The candidates that hold on the ``n_rows`` of ``rows``, each with its number of groups."""
-    if len({each.lhs for each in candidates}) < _LEFT_SIDES_PER_PIVOT:
-        return holding_candidates(rows, n_rows, candidates)
-    profile = _profile(rows, columns_of(candidates))
-    rank = {name: (-column.n_values, name) for name, column in profile.items()}
-    by_pivot = defaultdict(list)
-    for each in candidates:
-        by_pivot[min(each.lhs, key=rank.get)].append(each)
-    few = [p for p, own in by_pivot.items() if len({d.lhs for d in own}) < _LEFT_SIDES_PER_PIVOT]
-    holding = _aggregated(rows, n_rows, [each for pivot in few for each in by_pivot.pop(pivot)])
-
-    dealt = [each for own in by_pivot.values() for each in own]
-    pivot_first = [Dependency(sorted(each.lhs, key=rank.get), each.rhs) for each in dealt]
-    in_blocks = {dealt[number]: n for number, n in _in_blocks(rows, n_rows, pivot_first, profile)}
-    for pivot, own in by_pivot.items():
-        passed = {each: 0 for each in own if each in in_blocks}
-        if hot := profile[pivot].hot:
-            hot_rows = rows.where(F.xxhash64(quoted(pivot)).isin(hot))
-            passed = _aggregated(hot_rows, profile[pivot].n_hot_rows, list(passed))
-        holding |= {each: n_groups + in_blocks[each] for each, n_groups in passed.items()}
-    return holding
-
-
-def _aggregated(
-    rows: DataFrame, n_rows: int, candidates: Sequence[Dependency]
+    rows: DataFrame, n_rows: int, candidates: Sequence[Dependency], coded: CodedTable | None = None
 ) -> dict[Dependency, int]:
-    holding = {}
-    for batch in batched(candidates, _CANDIDATES_PER_AGGREGATION):
-        holding |= holding_candidates(rows, n_rows, batch)
-    return holding
-
-
-def _profile(rows: DataFrame, names: Sequence[str]) -> dict[str, Row]:
-    """Each column's number of values, and the hashes of those too frequent for a block."""
-    cells = rows.select(F.posexplode(F.array(*map(quoted, names))))
-    values = cells.groupBy("pos", F.xxhash64("col").alias("hash")).agg(F.count("*").alias("n"))
-    is_hot = F.col("n") > ROWS_PER_BLOCK
-    columns = values.groupBy("pos").agg(
-        F.count("*").alias("n_values"),
-        F.collect_list(F.when(is_hot, F.col("hash"))).alias("hot"),
-        F.sum(F.when(is_hot, F.col("n"))).alias("n_hot_rows"),
-    )
-    return {names[row.pos]: row for row in columns.collect()}
-
+    """The candidates that hold on the ``n_rows`` of ``rows``, each with its number of groups.
 
-def _in_blocks(
-    rows: DataFrame, n_rows: int, candidates: Sequence[Dependency], profile: Mapping[str, Row]
-) -> list[tuple[int, int]]:
-    """The place and group count of each candidate that holds outside its pivot's hot values."""
+    A caller that has ``coded`` the rows already spares them another count.
+    """
+    holding = dict.fromkeys(candidates, 0)
+    if not n_rows or not holding:
+        return holding
+    table = coded or CodedTable.of(rows, columns_of(candidates), ROWS_PER_BLOCK)
+    if len(holding) >= _CANDIDATES_PER_TRIAL and n_rows > table.rows_per_block:
+        holding = _passing(table, holding, partial(_in_blocks, trial=True))
+    n_common = _passing(table, holding, _in_runs)
+    return {each: n_common[each] + n for each, n in _passing(table, n_common, _in_blocks).items()}
+
+
+def _passing(
+    table: CodedTable,
+    candidates: Collection[Dependency],
+    decide: Callable[[CodedTable, Sides], DataFrame],
+) -> dict[Dependency, int]:
+    """The candidates that hold in all groups that ``decide`` sees, and the number of those."""
     if not candidates:
-        return []
-    ship_package(rows.sparkSession)
-    shares = defaultdict(dict)
-    for number, each in sorted(enumerate(candidates), key=lambda pair: pair[1].lhs):
-        shares[each.lhs[0]][number] = each
-    pivots, names = list(shares), columns_of(candidates)
-    used = [columns_of(shares[pivot]) for pivot in pivots]
-    n_blocks = max(_FEWEST_BLOCKS, math.ceil(n_rows / ROWS_PER_BLOCK))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for share, pivot in enumerate(pivots):
-                cold = batch.filter(~np.isin(batch[pivot].to_numpy(), profile[pivot].hot))
-                tasks = share * n_blocks + cold[pivot].to_numpy() % n_blocks
-                cells = _packed(cold.select(used[share]))
-                yield pa.record_batch({"task": tasks.astype(np.int32), "cells": cells})
-
-    def decide_block(block: pa.Table) -> pa.Table:
-        share = block["task"][0].as_py() // n_blocks
-        own = shares[pivots[share]]
-        hashes = np.frombuffer(b"".join(block["cells"].to_pylist()), np.int64)
-        table = pa.table(list(hashes.reshape(block.num_rows, -1).T.copy()), used[share])
-        holds, n_groups = zip(*_decide(table, list(own.values())), strict=True)
-        return pa.table({"number": list(own), "holds": holds, "n_groups": n_groups})
-
-    n_tasks = max(n_blocks, 2 * shuffle_width(rows.sparkSession))
-    # As in the screen, tasks get hashes. Two values share one with a chance of one in 2^64.
-    verdicts = (
-        rows.select(*(F.xxhash64(quoted(name)).alias(name) for name in names))
-        .mapInArrow(deal, "task int, cells binary")
-        .repartitionById(n_tasks, "task")
-        .groupBy("task")
-        .applyInArrow(decide_block, "number long, holds boolean, n_groups long")
-        .groupBy("number")
-        .agg(F.when(F.bool_and("holds"), F.sum("n_groups")))
+        return {}
+    rights, side_of = _rights_by_side(table, candidates), cache(table.side)
+    verdicts = decide(table, rights).groupBy("side", "pos")
+    sides, sizes = list(rights), {}
+    for side, pos, size in verdicts.agg(F.when(F.bool_and("holds"), F.sum("n"))).collect():
+        sizes[sides[side], rights[sides[side]][pos]] = size
+    found = {each: sizes.get((side_of(each.lhs), each.rhs), 0) for each in candidates}
+    return {each: size for each, size in found.items() if size is not None}
+
+
+def _rights_by_side(table: CodedTable, candidates: Iterable[Dependency]) -> Sides:
+    """The right columns of each left side, with sides that start alike next to each other."""
+    rights, side_of = defaultdict(set), cache(table.side)
+    for each in candidates:
+        rights[side_of(each.lhs)].add(each.rhs)
+    return {side: sorted(rights[side]) for side in sorted(rights)}
+
+
+def _varies(block: Block, groups: Groups, name: str) -> bool:
+    cells = block.cells[name]
+    return bool((groups.own(cells) != cells.take(groups.leaders).take(groups.ids)).any())
+
+
+def _in_runs(table: CodedTable, rights: Sides) -> DataFrame:
+    """``side, pos, holds, n`` for the groups of common values, which runs report once each."""
+    served = {side: own for side, own in rights.items() if serves(table.codings.value, None, side)}
+    # Each task has its own copy, and stops looking at the sides that it has wholly refuted.
+    hopeful = set(served)
+
+    def report(run: Block) -> Iterator[dict]:
+        for number, (side, names) in enumerate(rights.items()):
+            if side in hopeful and (groups := run.groups(side)).count:
+                broken, rows = [_varies(run, groups, name) for name in names], groups.leaders
+                if all(broken):
+                    hopeful.remove(side)
+                    rows = rows[:1]
+                values = lists([run.cells[name][rows] for name in names], unknown=broken)
+                yield {"side": number, "key": run.keys(side, rows), "rights": values}
+
+    return (
+        table.map_runs(served, report, "side int, key binary, rights array<long>")
+        .distinct()
+        .select("side", "key", F.posexplode("rights"))
+        .groupBy("side", "key", "pos")
+        .agg(F.expr("count(col) = count(*) AND min(col) = max(col)").alias("holds"))
+        .withColumn("n", F.lit(1))
     )
-    sizes = dict.fromkeys(range(len(candidates)), 0) | dict(verdicts.collect())
-    return [(number, size) for number, size in sizes.items() if size is not None]
 
 
-def _packed(hashes: pa.RecordBatch) -> pa.Array:
-    """Each row as one binary value, which Spark moves much faster than as many columns."""
-    matrix = np.stack([column.to_numpy() for column in hashes.columns], axis=1)
-    row_type, buffers = pa.binary(matrix.itemsize * matrix.shape[1]), [None, pa.py_buffer(matrix)]
-    return pa.Array.from_buffers(row_type, len(matrix), buffers).cast(pa.binary())
+def _in_blocks(table: CodedTable, rights: Sides, trial: bool = False) -> DataFrame:
+    """``side, pos, holds, n`` for the ``n`` groups of each block."""
 
+    def decide(block: Block) -> Iterator[dict]:
+        for number, (side, names) in enumerate(rights.items()):
+            if serves(block.codings, block.pivot, side):
+                groups = block.groups(side, drop_alone=True)
+                verdicts = [not _varies(block, groups, name) for name in names]
+                yield {"side": number, "verdicts": verdicts, "n": groups.count + groups.n_alone}
 
-def _decide(table: pa.Table, candidates: Sequence[Dependency]) -> Iterator[tuple[bool, int]]:
-    """Whether each candidate holds in ``table``, and its number of groups there.
-
-    Neighbouring left sides that start alike share the grouping by that start.
-    """
-    codes = {
-        name: table[name].combine_chunks().dictionary_encode().indices.to_numpy()
-        for name in columns_of(candidates)
-    }
-    n_rows = table.num_rows
-    groupings = {(): (np.arange(n_rows), np.zeros(n_rows, dtype=np.int64))}
-    for lhs, same in groupby(candidates, lambda each: each.lhs):
-        groupings = {start: kept for start, kept in groupings.items() if start == lhs[: len(start)]}
-        for size in range(len(groupings), len(lhs) + 1):
-            groupings[lhs[:size]] = _refine(*groupings[lhs[: size - 1]], codes[lhs[size - 1]])
-        members, groups = groupings[lhs]
-        tied = groups[1:] == groups[:-1]
-        n_groups = n_rows - int(np.count_nonzero(tied))
-        for each in same:
-            values = codes[each.rhs][members]
-            yield not (tied & (values[1:] != values[:-1])).any(), n_groups
-
-
-def _refine(
-    members: np.ndarray, groups: np.ndarray, codes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Split groups of rows by one more column, and drop the rows that are then alone."""
-    keys = groups * len(codes) + codes[members]
-    order = np.argsort(keys)
-    opens = np.diff(keys[order], prepend=-1, append=-1) != 0
-    in_company = ~(opens[:-1] & opens[1:])
-    return members[order[in_company]], np.cumsum(opens[:-1][in_company])
+    fields = "side int, verdicts array<boolean>, n long"
+    decided = table.map_blocks(rights, decide, fields, trial=trial)
+    return decided.selectExpr("side", "posexplode(verdicts) AS (pos, holds)", "n")

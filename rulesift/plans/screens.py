@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency
 from rulesift.functions.text import quoted
+from rulesift.operators.blocks import ROWS_PER_BLOCK
 from rulesift.operators.columns import WEIGHT
 from rulesift.operators.contingency import expand_candidates, group_key
 from rulesift.operators.sampling import SEED
@@ -23,8 +24,6 @@ from rulesift.plans.lattice import Lattice
 from rulesift.plans.witnesses import refute
 from rulesift.shipping import ship_package
 
-ROWS_PER_BLOCK = 1 << 17
-
 _BYTES_PER_BLOCK = 128 << 20
 _FEWEST_BLOCKS = 4
 _BLOCKS_PER_CORE = 4

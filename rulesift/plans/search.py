@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import DELTA, MAX_LHS, TAU, Dependency, minimal
 from rulesift.functions.text import quoted
+from rulesift.operators.blocks import BULK_OBSERVATIONS, ROWS_PER_BLOCK, CodedTable
 from rulesift.operators.columns import WEIGHT, as_text, chosen_columns, collapse_rows
 from rulesift.operators.distances import delta_scores
 from rulesift.operators.sampling import FRACTIONS, nested_samples
@@ -21,7 +22,7 @@ from rulesift.operators.scoring import soft_scores
 from rulesift.plans.lattice import Lattice
 from rulesift.plans.peaks import high_peaks
 from rulesift.plans.pivots import holding_by_pivots
-from rulesift.plans.screens import ROWS_PER_BLOCK, screen_by_blocks, screen_by_small_groups
+from rulesift.plans.screens import screen_by_blocks, screen_by_small_groups
 from rulesift.plans.verification import holding_candidates
 from rulesift.sources.scratch import store
 from rulesift.sources.tables import is_columnar, spread
@@ -40,6 +41,7 @@ SMALLEST_SAMPLE = 4 * ROWS_PER_BLOCK
 # than waiting for another job.
 CHEAP_OBSERVATIONS = 100_000
 
+_FEWEST_GROUPINGS_IN_BULK = 4
 _FEWEST_ROWS_PER_TASK = 10_000
 
 
@@ -67,6 +69,8 @@ class Search:
         self.total_weight = self.n_rows = self.n_bytes = 0
         self._samples: list[tuple[DataFrame, int]] | None = None
         self._sampling = Lock()
+        self._coded: CodedTable | None = None
+        self._coding = Lock()
 
     def __enter__(self) -> Self:
         if self._cached is not None:
@@ -85,7 +89,9 @@ class Search:
 
     def hard(self, known: Iterable[Dependency] = (), **scope: Sequence) -> dict[Dependency, int]:
         """The minimal exact dependencies and their numbers of groups. See :meth:`walk`."""
-        return self.walk(self.holding, self.block_screen(), known, **scope)
+        is_large = self._is_bulk(math.comb(len(self.columns), 2))
+        screen = partial(self.block_screen(), clustered=not is_large)
+        return self.walk(self.holding, screen, known, per_job=CANDIDATES_PER_LATTICE, **scope)
 
     def hard_in_bulk(
         self, known: Iterable[Dependency] = (), **scope: Sequence
@@ -185,7 +191,25 @@ class Search:
 
     def holding(self, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
         """The candidates that hold exactly, and their numbers of groups."""
-        return self._on_growing_samples(holding_candidates, candidates)
+        if self._is_bulk(len({each.lhs for each in candidates})):
+            return holding_by_pivots(self.rows, self.n_rows, candidates, self.coded())
+        holding = {}
+        for batch in batched(candidates, CANDIDATES_PER_JOB):
+            holding |= self._on_growing_samples(holding_candidates, batch)
+        return holding
+
+    def coded(self) -> CodedTable:
+        """The rows with the codings of their columns, which are counted only once."""
+        with self._coding:
+            if self._coded is None:
+                cores = self.rows.sparkSession.sparkContext.defaultParallelism
+                rows = self.rows.coalesce(max(cores, self.n_rows // ROWS_PER_BLOCK))
+                self._coded = CodedTable.of(rows, self.columns, carry=[WEIGHT])
+            return self._coded
+
+    def _is_bulk(self, n_groupings: int) -> bool:
+        many = n_groupings * self.n_rows > BULK_OBSERVATIONS
+        return many and n_groupings >= _FEWEST_GROUPINGS_IN_BULK
 
     def scores(
         self, candidates: Sequence[Dependency], measure: str = "p_min", sample: float | None = None
