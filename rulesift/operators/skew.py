@@ -78,6 +78,9 @@ def salted_join(
     identity = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
     scattered = salted(rows, F.pmod(identity, salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    if not rows.isStreaming:
+        # Without the hint Spark might broadcast it, going by the size of its compressed files.
+        copied = copied.hint("merge")
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -93,6 +96,27 @@ def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
     return local_table(spark, hot, "_bucket long, _salts int")
 
 
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: JoinType = "inner") -> DataFrame:
+    """Join ``rows`` by their id to a ``lookup`` that has few of them, shuffling hardly any others.
+
+    The lookup's ids are marked, by hash, in a bitmap within the broadcast limit. A row without a
+    mark has no partner, and so stays where it is.
+    """
+    lookup = materialize(lookup)
+    n_words = max(1, broadcast_limit(rows.sparkSession) // _BYTES_PER_DIGEST)
+    digest = F.xxhash64(F.col(quoted(key)).try_cast(rows.select(quoted(key)).schema[0].dataType))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    has_mark = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    joined = marked.where(has_mark).drop("_word", "_bits").join(lookup.hint("merge"), key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    others = marked.where(~has_mark).drop("_word", "_bits")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def near_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of ``df`` whose ``keys`` occur in ``wanted``, and maybe all rows of other keys too.
 

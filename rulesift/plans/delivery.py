@@ -2,76 +2,124 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulesift.dependency import Dependency
+from rulesift.dependency import Dependency, columns_of
 from rulesift.functions.text import names_array, quoted
-from rulesift.operators.cells import name_at
+from rulesift.operators.blocks import Block, CodedTable, Side, lists, serves
 from rulesift.operators.columns import as_text, trim_fields
-from rulesift.operators.contingency import expand_candidates, group_key
 from rulesift.operators.lines import malformed_rows
-from rulesift.operators.skew import lookup_join
+from rulesift.operators.skew import broadcast_limit, lookup_join, sparse_join
 from rulesift.plans.cleaning import Layout
 from rulesift.plans.discovery import discover_hard
 from rulesift.sources.scratch import store
-from rulesift.sources.tables import local_table, spread, write_report, write_split
+from rulesift.sources.tables import spread, write_report, write_split
 from rulesift.sources.tsv import read_with_header
 
+# The right column of each rule of each left side, by the rule's id.
+type Claims = Mapping[Side, Mapping[int, str]]
+
+_BYTES_PER_PATTERN = 32
+_ROW, _TRUSTED = "_row", "_trusted"
+
 
 def contradictions(
     trusted: DataFrame, arrived: DataFrame, rules: Sequence[Dependency], row_id: str
 ) -> DataFrame:
-    """``<row_id>, lhs, rhs`` where an arrived row has trusted left values but another right value.
+    """``<row_id>, rule_id`` where an arrived row has trusted left values but another right value.
 
-    ``rules`` must hold on ``trusted``. Any row of a group then speaks for the group, so rows are
-    matched once per left side, however many rules share it.
+    ``row_id`` is an integer column, and ``rule_id`` a place in ``rules``. These must hold on
+    ``trusted``, so that any trusted row of a group speaks for the group.
     """
-    rights = sorted({rule.rhs for rule in rules})
-    by_left = defaultdict(list)
-    for rule in rules:
-        by_left[rule.lhs].append(rights.index(rule.rhs))
-    sides = [Dependency(lhs, lhs[0]) for lhs in by_left]
-    claims = local_table(
-        trusted.sparkSession,
-        [(number, *claim) for number, claim in enumerate(by_left.items())],
-        "cand_id long, lhs array<string>, places array<int>",
-    )
-    cells = F.expr(f"cast(array({', '.join(map(quoted, rights))}) AS array<string>)")
-    known = store(as_text(trusted).withColumn("_witness", F.monotonically_increasing_id()), "known")
-
-    seen = expand_candidates(known, sides, ["_witness"])
-    asked = expand_candidates(arrived, sides, [row_id])
-    key = group_key(seen)
-    # One aggregation keeps just the groups that occur on both sides, which are few for near keys.
-    witnesses = (
-        seen.select(*key, "_witness")
-        .unionByName(asked.select(*key, F.lit(True).alias("_asked")), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.min("_witness").alias("_witness"), F.max("_asked").alias("_asked"))
-        .dropna()
-    )
-    matches = (
-        lookup_join(asked, witnesses.drop("_asked"), key)
-        .groupBy(row_id, "_witness")
-        .agg(F.collect_list("cand_id").alias("sides"))
-    )
-    expected = known.select("_witness", cells.alias("expected"))
-    found = as_text(arrived, rights, carry=[row_id]).select(row_id, cells.alias("found"))
-    differing = "array_compact(transform(found, (cell, n) -> if(cell = expected[n], null, n)))"
-    clashes = (
-        lookup_join(matches, expected, ["_witness"], stored=True)
-        .join(found, row_id)
-        .selectExpr(row_id, "sides", f"{differing} AS differing")
-        .selectExpr(row_id, "differing", "explode(sides) AS cand_id")
-    )
-    broken = lookup_join(clashes, claims, ["cand_id"], stored=True).selectExpr(
-        row_id, "lhs", "explode(array_intersect(places, differing)) AS place"
-    )
-    return broken.select(row_id, "lhs", name_at(rights).alias("rhs"))
+    names = columns_of(rules)
+    known = as_text(trusted, names).withColumns({_ROW: F.lit(0), _TRUSTED: F.lit(1)})
+    asked = as_text(arrived.withColumn(_ROW, F.col(quoted(row_id))), names, carry=[_ROW])
+    both = known.unionByName(asked.withColumn(_TRUSTED, F.lit(0)))
+    table = CodedTable.of(both, names, carry=[_ROW, _TRUSTED])
+    claims = {side: {} for side in sorted({table.side(rule.lhs) for rule in rules})}
+    for number, rule in enumerate(rules):
+        claims[table.side(rule.lhs)][number] = rule.rhs
+    found = _in_rare_groups(table, claims).union(_in_common_groups(table, claims))
+    return found.toDF(row_id, "rule_id")
+
+
+def _in_rare_groups(table: CodedTable, claims: Claims) -> DataFrame:
+    """``row, rule_id`` for the groups whose trusted and arrived rows meet in one block."""
+
+    def compare(block: Block) -> Iterator[dict]:
+        for side, rights in claims.items():
+            if serves(block.codings, block.pivot, side):
+                groups = block.groups(side, drop_alone=True)
+                vouched = groups.where(block.cells[_TRUSTED])
+                asked = (vouched.sizes() > 0)[groups.ids] & (groups.own(block.cells[_TRUSTED]) == 0)
+                rows, witnesses = groups.members[asked], vouched.leaders[groups.ids[asked]]
+                for number, name in rights.items():
+                    wrong = rows[block.cells[name][rows] != block.cells[name][witnesses]]
+                    if len(wrong):
+                        yield {"row": block.cells[_ROW][wrong], "rule_id": number}
+
+    sides = {side: list(rights.values()) for side, rights in claims.items()}
+    return table.map_blocks(sides, compare, "row long, rule_id int", [_ROW, _TRUSTED])
+
+
+def _in_common_groups(table: CodedTable, claims: Claims) -> DataFrame:
+    """``row, rule_id`` for the groups of common values, from a join to the trusted ones.
+
+    A *pattern* is a group with its right values. As many trusted patterns as fit are broadcast, and
+    a row that repeats one of them is spared the join.
+    """
+    spark, codings = table.rows.sparkSession, table.codings.value
+    sides = {side: [*own.values()] for side, own in claims.items() if serves(codings, None, side)}
+
+    def report(run: Block) -> Iterator[dict]:
+        run = run.where(run.cells[_TRUSTED] == 1)
+        for number, (side, names) in enumerate(sides.items() if run.n_rows else ()):
+            rows = run.groups(side).leaders
+            yield {
+                "side": number,
+                "key": run.keys(side, rows),
+                "pattern": run.keys([*side, *names], rows),
+                "expected": lists([run.cells[name][rows] for name in names]),
+            }
+
+    fields = "side int, key binary, pattern binary, expected array<long>"
+    groups = store(table.map_runs(sides, report, fields, [_TRUSTED]).distinct(), "groups")
+    listed = groups.select("side", "pattern").limit(broadcast_limit(spark) // _BYTES_PER_PATTERN)
+    by_side = listed.toArrow().group_by("side").aggregate([("pattern", "list")])
+    patterns = (pa.concat_arrays([own.values]) for own in by_side["pattern_list"])
+    sound = spark.sparkContext.broadcast(dict(zip(by_side["side"].to_pylist(), patterns)))
+
+    def doubt(run: Block) -> Iterator[dict]:
+        run = run.where(run.cells[_TRUSTED] == 0)
+        for number, (side, names) in enumerate(sides.items() if run.n_rows else ()):
+            alike = run.groups(side)
+            for name in names:
+                alike = alike.split(*run.dense(name))
+            own = run.keys([*side, *names], alike.leaders)
+            is_sound = np.asarray(pc.is_in(own, sound.value.get(number, own[:0])), dtype=bool)
+            if len(rows := alike.members[~is_sound[alike.ids]]):
+                yield {
+                    "row": run.cells[_ROW][rows],
+                    "side": number,
+                    "key": run.keys(side, rows),
+                    "found": lists([run.cells[name][rows] for name in names]),
+                }
+
+    fields = "row long, side int, key binary, found array<long>"
+    doubtful = table.map_runs(sides, doubt, fields, [_ROW, _TRUSTED])
+    ids = F.from_json(F.lit(json.dumps([[*claims[side]] for side in sides])), "array<array<int>>")
+    found, expected = F.col("found"), F.col("expected")
+    broken = F.filter(F.get(ids, "side"), lambda _, place: found[place] != expected[place])
+    matches = lookup_join(doubtful, groups.drop("pattern"), ["side", "key"], stored=True)
+    return matches.select("row", F.explode(broken))
 
 
 def screen_delivery(loaded: DataFrame, source: str, layout: Layout, output: str) -> DataFrame:
@@ -85,17 +133,21 @@ def screen_delivery(loaded: DataFrame, source: str, layout: Layout, output: str)
     trusted = trim_fields(as_text(spread(loaded), layout.columns), skip_first=True)
     trusted = store(as_text(trusted, layout.kept()), "trusted")
     findings = write_report(discover_hard(trusted).coalesce(1), f"{output}/dependencies")
-    rules = [Dependency(row.lhs, row.rhs) for row in findings.collect()]
+    rules = sorted(Dependency(row.lhs, row.rhs) for row in findings.collect())
 
     lines, header = read_with_header(spark, source, len(layout.columns))
     write_report(malformed_rows(lines, len(layout.columns)), f"{output}/malformed")
     rows = layout.rows(spread(lines), header, carry=lines.columns)
-    rows = store(as_text(rows, layout.kept(), carry=lines.columns), "delivered")
-    broken = contradictions(trusted, rows, rules, "line_id").groupBy("line_id")
-    judged = rows.select(*lines.columns).join(
-        broken.agg(F.sort_array(F.collect_list(F.struct("lhs", "rhs"))).alias("broken")),
-        "line_id",
-        "left",
+    rows = as_text(rows, layout.kept(), carry=lines.columns)
+    rows = store(rows.withColumn(_ROW, F.monotonically_increasing_id()), "delivered")
+    broken = contradictions(trusted, rows, rules, _ROW).groupBy(_ROW)
+    broken = broken.agg(F.sort_array(F.collect_list("rule_id")).alias("broken"))
+    named = F.from_json(
+        F.lit(json.dumps([asdict(rule) for rule in rules])),
+        "array<struct<lhs: array<string>, rhs: string>>",
+    )
+    judged = sparse_join(rows.select(_ROW, *lines.columns), broken, _ROW, "left").select(
+        *lines.columns, F.transform("broken", lambda number: F.get(named, number)).alias("broken")
     )
     judged = judged.withColumn("status", F.expr("if(broken IS NULL, 'accepted', 'quarantined')"))
     saved = write_split(judged, "status", ["accepted", "quarantined"], f"{output}/lines")

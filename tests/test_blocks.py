@@ -5,9 +5,9 @@ import pytest
 import rulesift
 from rulesift.dependency import all_candidates
 from rulesift.operators import blocks
-from rulesift.plans import pivots, search, verification
+from rulesift.plans import delivery, pivots, search, verification
 from tests import tables
-from tests.tables import dependencies, holds, least_passing, records
+from tests.tables import dependencies, holds, least_passing, records, same_rows
 
 
 @pytest.fixture
@@ -62,3 +62,23 @@ def test_a_frequent_value_fills_no_block(uneven, bulk):
     coded = blocks.CodedTable.of(uneven, uneven.columns)
     sizes = coded.map_blocks({("phone", "name"): []}, lambda each: [{"n": each.n_rows}], "n long")
     assert max(row.n for row in sizes.collect()) <= 2 * blocks.ROWS_PER_BLOCK
+
+
+def test_arrived_rows_are_held_to_the_trusted_groups(uneven, bulk, join_path):
+    known = records(uneven)
+    rules = sorted(least_passing(uneven.columns, lambda each: holds(known, each)))
+    # The slips in these rows are made up for the test.
+    slips = [{}, {"region": "1"}, {"code": "x"}, {"town": "new", "late": ""}, {"name": "0"}]
+    rows = [row | slips[number % 5] for number, row in enumerate(known)]
+    arrived = tables.numbered_table(
+        uneven.sparkSession, " ".join(uneven.columns), [row.values() for row in rows]
+    )
+    expected = [
+        (row_id, rule_id)
+        for rule_id, rule in enumerate(rules)
+        for seen in [tables.groups(known, rule)]
+        for row_id, row in enumerate(rows)
+        if seen[tuple(row[name] for name in rule.lhs)].keys() - {row[rule.rhs]}
+    ]
+    found = delivery.contradictions(uneven, arrived, rules, "row_id")
+    assert expected and same_rows(found, expected)

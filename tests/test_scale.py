@@ -98,3 +98,17 @@ def test_a_huge_group_is_numbered_by_several_tasks(spark):
     numbered = skew.row_numbers(df, "big", ["id"], "place")
     assert numbered.where("place != if(big, id - 9, id + 1)").isEmpty()
     assert numbered.count() == 400_000
+
+
+def test_a_lookup_is_not_broadcast_because_its_files_are_small(spark, stored, plan_of, monkeypatch):
+    monkeypatch.setattr(skew, "_BROADCAST_BYTES", 100)
+    rows = spark.range(10).selectExpr("string(id) AS c0")
+    assert "SortMergeJoin" in plan_of(skew.lookup_join(rows, stored, ["c0"], stored=True))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one(spark, join_path, how):
+    rows = spark.range(900).selectExpr("id", "nullif(id % 500, 7) AS key")
+    lookup = spark.range(0, 600, 20).selectExpr("int(nullif(id % 540, 60)) AS key", "-id AS found")
+    joined = skew.sparse_join(rows, lookup, "key", how)
+    assert tuples(joined) == tuples(rows.join(lookup, "key", how))
