@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import MAX_LHS, Candidates, Dependency, closure, numbered
 from rulesift.learning.classifier import fit_and_score
-from rulesift.operators.columns import WEIGHT, chosen_columns
-from rulesift.operators.contingency import pair_counts
+from rulesift.operators.columns import chosen_columns
 from rulesift.plans.discovery import dependency_table
 from rulesift.plans.search import Search
 
@@ -21,10 +20,8 @@ _PENALTY = 0.1
 
 def _groupings(search: Search, sides: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], Row]:
     """For each set of columns, its number of groups and the size of the largest."""
-    counts = pair_counts(search.rows, [Dependency(side, side[0]) for side in sides], WEIGHT)
-    groupings = counts.groupBy("cand_id").agg(
-        F.count("*").alias("n_groups"), F.max("n_rows").alias("n_largest")
-    )
+    scores = search.all_scores([Dependency(side, side[0]) for side in sides])
+    groupings = scores.selectExpr("cand_id", "n_groups", "n_peak AS n_largest")
     return {sides[row.cand_id]: row for row in groupings.collect()}
 
 

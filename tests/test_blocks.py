@@ -3,11 +3,12 @@
 import pytest
 
 import rulesift
+from rulesift import Dependency
 from rulesift.dependency import all_candidates
-from rulesift.operators import blocks
+from rulesift.operators import blocks, shapes
 from rulesift.plans import delivery, pivots, search, verification
 from tests import tables
-from tests.tables import dependencies, holds, least_passing, records, same_rows
+from tests.tables import dependencies, holds, least_passing, records, same_rows, tuples
 
 
 @pytest.fixture
@@ -82,3 +83,20 @@ def test_arrived_rows_are_held_to_the_trusted_groups(uneven, bulk, join_path):
     ]
     found = delivery.contradictions(uneven, arrived, rules, "row_id")
     assert expected and same_rows(found, expected)
+
+
+def test_frequent_values_are_not_multiplied_in_a_bulk_search(uneven, bulk, monkeypatch):
+    monkeypatch.setattr(verification, "expand_candidates", refuse)
+    df = uneven.selectExpr("*", "concat('town ', town) AS label")
+    rows = records(df)
+    expected = least_passing(df.columns, lambda each: holds(rows, each))
+    with search.Search(df) as prepared:
+        found = prepared.hard_by_representatives()
+    assert found == {each: len(tables.groups(rows, each)) for each in expected}
+
+
+def test_shapes_give_the_scores_of_the_groups(uneven, bulk):
+    odd = [Dependency(lhs, name) for name in uneven.columns for lhs in [(), (name, "town")]]
+    candidates = [*all_candidates(uneven.columns), *odd]
+    found = shapes.group_shapes(blocks.CodedTable.of(uneven, uneven.columns), candidates)
+    assert tuples(shapes.score_shapes(found)) == tuples(rulesift.soft_scores(uneven, candidates))
