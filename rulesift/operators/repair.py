@@ -17,6 +17,7 @@ from rulesift.functions.edits import bounded_distance
 from rulesift.functions.text import quoted
 from rulesift.operators.contingency import group_majorities, pair_counts
 from rulesift.operators.rules import departures
+from rulesift.operators.skew import sparse_join
 
 
 def apply_changes(
@@ -38,7 +39,7 @@ def apply_changes(
         else quoted(name)
         for name in df.columns
     ]
-    return df.join(per_row, row_id, "left").selectExpr(*cells)
+    return sparse_join(df, per_row, row_id, "left").selectExpr(*cells)
 
 
 def right_column(rules: Candidates, id_column: str = "rule_id") -> Column:

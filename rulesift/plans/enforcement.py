@@ -31,9 +31,9 @@ from rulesift.operators.contingency import (
 from rulesift.operators.repair import apply_changes, first_offers, right_column
 from rulesift.operators.rules import departures, violating_rows
 from rulesift.operators.scoring import broken_candidates
-from rulesift.operators.skew import lookup_join, near_keys
+from rulesift.operators.skew import lookup_join, near_keys, sparse_join
 from rulesift.plans.components import connected_components
-from rulesift.sources.scratch import materialize
+from rulesift.sources.scratch import materialize, store
 from rulesift.sources.tables import local_table
 
 # Rules that feed each other in a circle may keep outvoting each other. After this many sweeps the
@@ -96,12 +96,12 @@ def _relocate(
         likenesses.append(Dependency([other for other in around if other != name], name))
 
     offences = materialize(violating_rows(rows, rules, row_id))
-    misfits = rows.join(_misfits(offences, rules, row_id), row_id)
+    misfits = sparse_join(rows, _misfits(offences, rules, row_id), row_id)
     options = expand_candidates(misfits, likenesses, [row_id, "_ties"])
     options = options.withColumn("col_name", right_column(likenesses, "cand_id"))
     options = materialize(options.where("array_contains(_ties, col_name)"))
     key = group_key(options)
-    sound = pair_counts(rows.join(offences, row_id, "left_anti"), likenesses)
+    sound = pair_counts(sparse_join(rows, offences.select(row_id), row_id, "left_anti"), likenesses)
     homes = group_majorities(near_keys(sound, options, key))
 
     invented = _placeholder("rhs_value", row_id) if placeholders else F.lit(None)
@@ -145,7 +145,7 @@ def _mend_level(
         writers = [rule for rule in rules if rule.rhs == target]
         if len(writers) > 1:
             label = f"_class{len(ballots)}"
-            rows = materialize(_with_classes(rows, writers, label))
+            rows = store(_with_classes(rows, writers, label), "classes")
             writers = [Dependency(label, target)]
         ballots += writers
 
@@ -155,7 +155,7 @@ def _mend_level(
     outvoted = departures(rows, ballots, groups.where("n_values > 1"), row_id)
     changes = first_offers(outvoted, ballots, row_id)
     mended = apply_changes(rows, changes, (ballot.rhs for ballot in ballots), row_id)
-    return materialize(select_columns(mended, columns))
+    return store(select_columns(mended, columns), "mended")
 
 
 def minimum_change_repair(
@@ -172,8 +172,10 @@ def minimum_change_repair(
     needed = sorted(cover(stated), key=stated.index)
     names = columns_of(needed)
     cells = F.expr(f"cast(array({', '.join(map(quoted, names))}) AS array<string>)")
-    rows = materialize(as_text(df, names, carry=[row_id]).withColumn("_before", cells))
-    rows = materialize(_relocate(rows, needed, row_id, placeholders))
+    # As a struct the old cells are stored column by column, and so compress like the new ones.
+    before = F.struct(row_id, *map(quoted, names))
+    rows = store(as_text(df, names, carry=[row_id]).withColumn("_before", before), "ruled")
+    rows = store(_relocate(rows, needed, row_id, placeholders), "relocated")
 
     sweeps = 0
     while broken := {needed[number] for number in broken_candidates(rows, needed)}:
@@ -185,8 +187,10 @@ def minimum_change_repair(
                 changed |= {rule.rhs for rule in due}
         sweeps += 1
 
+    old_cells = F.array(*(F.col("_before")[name] for name in names)).cast("array<string>")
     log = (
-        rows.where(F.col("_before") != cells)
+        rows.withColumn("_before", old_cells)
+        .where(F.col("_before") != cells)
         .select(row_id, "_before", F.posexplode(cells).alias("place", "new_value"))
         .select(
             row_id,

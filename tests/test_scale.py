@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
-from rulesift.operators import scoring, skew
+from rulesift.operators import repair, rules, scoring, skew
 from rulesift.sources.tables import is_columnar, spread
 from tests.tables import tuples
 
@@ -112,3 +112,14 @@ def test_a_sparse_join_equals_a_plain_one(spark, join_path, how):
     lookup = spark.range(0, 600, 20).selectExpr("int(nullif(id % 540, 60)) AS key", "-id AS found")
     joined = skew.sparse_join(rows, lookup, "key", how)
     assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+
+
+def test_rows_without_a_change_stay_in_their_tasks(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id AS row_id", "'old' AS cell")
+    changes = spark.range(0, 10**7).where("id % 100 = 0 AND id < 4000")
+    changes = changes.selectExpr("id AS row_id", "'cell' AS col_name", "'new' AS new_value")
+    changed = repair.apply_changes(rows, changes, ["cell"])
+    placed = tuples(changed.select("row_id", "cell", F.spark_partition_id()))
+    assert sorted(row_id for row_id, cell, _ in placed if cell == "new") == [*range(0, 4000, 100)]
+    new, old = ({task for _, cell, task in placed if cell == state} for state in ("new", "old"))
+    assert len(placed) == 4000 and len(old) == 4 and not new & old
