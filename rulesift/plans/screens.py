@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency
 from rulesift.functions.text import quoted
-from rulesift.operators.blocks import ROWS_PER_BLOCK
+from rulesift.operators.blocks import BULK_OBSERVATIONS, ROWS_PER_BLOCK
 from rulesift.operators.columns import WEIGHT
 from rulesift.operators.contingency import expand_candidates, group_key
 from rulesift.operators.sampling import SEED
@@ -33,6 +33,7 @@ _CLUSTERED_LOOKS = 2
 _MAX_CLUSTERINGS = 12
 _LEFT_SIDES_PER_CLUSTERING = 16
 _COLUMNS_PER_WORD = 15
+_MOST_GROUP_SHARES = 32
 
 
 def screen_by_blocks(
@@ -140,11 +141,12 @@ def _left_sides(lattice: Lattice) -> dict[int, Dependency]:
     return {row: Dependency(lattice.lefts[row], lattice.lefts[row][0]) for row in live}
 
 
-def screen_by_small_groups(rows: DataFrame, lattice: Lattice, tau: float) -> None:
+def screen_by_small_groups(rows: DataFrame, n_rows: int, lattice: Lattice, tau: float) -> None:
     """Close the candidates with a mixed group too small for its majority share to reach ``tau``.
 
     This groups once per left side instead of once per candidate. Each row carries four bits of the
-    hash of every column; where the bits vary within a group, the column does.
+    hash of every column; where the bits vary within a group, the column does. One such group
+    refutes a candidate, so in a large table a share of the groups is looked at, each of them whole.
     """
     nibbles = [
         f"shiftleft(xxhash64({quoted(name)}) & 15, {4 * (place % _COLUMNS_PER_WORD)})"
@@ -155,7 +157,10 @@ def screen_by_small_groups(rows: DataFrame, lattice: Lattice, tau: float) -> Non
         for start in range(0, len(nibbles), _COLUMNS_PER_WORD)
     }
     marked = rows.withColumns(words)
-    observations = expand_candidates(marked, _left_sides(lattice), [WEIGHT, *words])
+    sides = _left_sides(lattice)
+    observations = expand_candidates(marked, sides, [WEIGHT, *words])
+    if (n_shares := min(_MOST_GROUP_SHARES, 1 + n_rows * len(sides) // BULK_OBSERVATIONS)) > 1:
+        observations = observations.where(F.xxhash64(*group_key(observations)) % n_shares == 0)
     size = F.col("n_group")
     varying = (
         observations.groupBy(*group_key(observations))

@@ -5,8 +5,8 @@ import pytest
 import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
-from rulesift.operators import blocks, shapes
-from rulesift.plans import delivery, pivots, search, verification
+from rulesift.operators import blocks, contingency, shapes
+from rulesift.plans import delivery, pivots, screens, search, verification
 from tests import tables
 from tests.tables import dependencies, holds, least_passing, records, same_rows, tuples
 
@@ -100,3 +100,13 @@ def test_shapes_give_the_scores_of_the_groups(uneven, bulk):
     candidates = [*all_candidates(uneven.columns), *odd]
     found = shapes.group_shapes(blocks.CodedTable.of(uneven, uneven.columns), candidates)
     assert tuples(shapes.score_shapes(found)) == tuples(rulesift.soft_scores(uneven, candidates))
+
+
+def test_a_large_soft_search_scores_every_group(uneven, bulk, monkeypatch):
+    monkeypatch.setattr(screens, "BULK_OBSERVATIONS", 1)
+    monkeypatch.setattr(contingency, "expand_candidates", refuse)
+    rows = records(uneven)
+    passing = least_passing(uneven.columns, lambda each: tables.p_min(rows, each) >= 0.4)
+    expected = {each: tables.p_min(rows, each) for each in passing if not holds(rows, each)}
+    found = rulesift.discover_soft(uneven, tau=0.4).collect()
+    assert expected and {Dependency(row.lhs, row.rhs): row.score for row in found} == expected
