@@ -6,7 +6,7 @@ import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
 from rulesift.operators import blocks, contingency, shapes
-from rulesift.plans import delivery, pivots, screens, search, verification
+from rulesift.plans import delivery, normalization, pivots, screens, search, verification
 from tests import tables
 from tests.tables import dependencies, holds, least_passing, records, same_rows, tuples
 
@@ -110,3 +110,19 @@ def test_a_large_soft_search_scores_every_group(uneven, bulk, monkeypatch):
     expected = {each: tables.p_min(rows, each) for each in passing if not holds(rows, each)}
     found = rulesift.discover_soft(uneven, tau=0.4).collect()
     assert expected and {Dependency(row.lhs, row.rhs): row.score for row in found} == expected
+
+
+def test_a_large_table_is_normalized_from_one_coding(spark, bulk, monkeypatch, tmp_path):
+    codings = []
+
+    def count_values(*given, original=blocks._value_counts):
+        codings.append(given)
+        return original(*given)
+
+    monkeypatch.setattr(blocks, "_value_counts", count_values)
+    monkeypatch.setattr(contingency, "expand_candidates", refuse)
+    cells = ["id % 4 AS a", "id % 5 AS b", "(a + b) % 3 AS of_two", "id % 7 AS other"]
+    df = spark.range(420).selectExpr("id AS row_id", *cells)
+    described = normalization.normalize_schema(df, df.columns[1:], str(tmp_path))
+    assert (["a", "b"], ["of_two"], 20) in tuples(described, "key_cols", "other_cols", "n_rows")
+    assert len(codings) == 1
