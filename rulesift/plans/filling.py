@@ -13,7 +13,7 @@ from rulesift.operators.columns import as_text
 from rulesift.operators.contingency import expand_candidates, group_key
 from rulesift.operators.repair import apply_changes, first_offers
 from rulesift.operators.rules import departures
-from rulesift.sources.scratch import materialize
+from rulesift.sources.scratch import materialize, store
 
 
 def _unanimous(observations: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def fill_missing(df: DataFrame, rules: Candidates, row_id: str = "row_id") -> Da
     has_gap = F.expr(" OR ".join(["false", *(f"{quoted(name)} = ''" for name in targets)]))
     table = as_text(df, columns_of(by_id), carry=[row_id])
     complete = table.where(~has_gap)
-    settled = materialize(expand_candidates(complete, by_id, filled_lhs=True).distinct())
-    gapped = materialize(table.where(has_gap))
+    settled = store(expand_candidates(complete, by_id, filled_lhs=True).distinct(), "evidence")
+    gapped = store(table.where(has_gap), "gapped")
 
     log = None
     for round_no in count(1):
@@ -61,4 +61,4 @@ def fill_missing(df: DataFrame, rules: Candidates, row_id: str = "row_id") -> Da
         active = {number: rule for number, rule in by_id.items() if changed & set(rule.columns)}
         if not active:
             return log
-        gapped = materialize(apply_changes(gapped, filled, sorted(changed), row_id))
+        gapped = store(apply_changes(gapped, filled, sorted(changed), row_id), "gapped")

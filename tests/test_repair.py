@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations, count, product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -258,3 +259,15 @@ def test_only_dependencies_that_hold_are_split_off(spark, sales, tmp_path, join_
     main = spark.read.parquet(str(tmp_path / "main"))
     assert set(sales.columns) - set(main.columns) == {"region", "coast"}
     assert main.where(F.col("amount").isNotNull()).count() == 600
+
+
+def test_filling_keeps_its_rows_compressed_between_passes(spark):
+    def n_bytes():
+        folder = Path(spark.conf.get("spark.checkpoint.dir"))
+        return sum(path.stat().st_size for path in folder.rglob("*") if path.is_file())
+
+    label = "if(id % 1000 < 2, '', repeat(string(id % 2), 200)) AS label"
+    df = spark.range(20_000).selectExpr("id AS row_id", "id DIV 4 * 2 + id % 2 AS code", label)
+    before = n_bytes()
+    assert fill_missing(df, [Dependency("code", "label")]).count() == 40
+    assert n_bytes() - before < 20_000 * 200 / 10
