@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rulesift.dependency import MAX_LHS, Dependency
-from rulesift.functions.text import quoted
-from rulesift.operators.columns import WEIGHT, select_columns
-from rulesift.operators.contingency import count_pairs, expand_candidates, summarize_groups
-from rulesift.operators.scoring import score_groups
-from rulesift.operators.skew import lookup_join
 from rulesift.plans.search import Search
 from rulesift.sources.tables import local_table
 
@@ -24,48 +17,28 @@ def _choices(reached: Dependency, columns: Sequence[str]) -> list[Dependency]:
     return [reached, *(Dependency((*reached.lhs, name), reached.rhs) for name in unused)]
 
 
-def _offending_rows(
-    unexplained: Mapping[Dependency, DataFrame], columns: Sequence[str]
-) -> dict[Dependency, int]:
-    """``n_off`` of all choices of all targets, each on its own rows, from one job."""
-    tried: list[Dependency] = []
-    observations = []
-    for reached, rows in unexplained.items():
-        choices = dict(enumerate(_choices(reached, columns), len(tried)))
-        observations.append(expand_candidates(rows, choices, [WEIGHT]))
-        tried += choices.values()
-    groups = summarize_groups(count_pairs(reduce(DataFrame.union, observations), WEIGHT))
-    return {tried[row.cand_id]: row.n_off for row in score_groups(groups).collect()}
-
-
-def _mixed_groups(rows: DataFrame, dependency: Dependency) -> DataFrame:
-    values = select_columns(rows, dependency.columns).distinct()
-    groups = values.groupBy(*map(quoted, dependency.lhs)).agg(F.count("*").alias("_n_values"))
-    return groups.where("_n_values > 1")
-
-
 def greedy_determinants(
     df: DataFrame, targets: Sequence[str], columns: Sequence[str], max_steps: int = MAX_LHS
 ) -> DataFrame:
     """``rhs, round_no, added_col, n_off``: the columns chosen for each target, in order.
 
     ``n_off`` counts the rows outside their group's majority once the column is added. Ties go to
-    the leftmost column, and a target is finished when no column lowers its count. A group with one
-    target value stays that way however it is split, so each step only reads the mixed groups.
+    the leftmost column, and a target is finished when no column lowers its count. Each step scores
+    the choices of all targets together, so that they share their groupings.
     """
     steps = []
     with Search(df, list(dict.fromkeys([*columns, *targets]))) as search:
-        unexplained = {Dependency((), target): search.rows for target in targets if search.n_rows}
+        unexplained = [Dependency((), target) for target in targets if search.n_rows]
         while unexplained:
-            n_off = _offending_rows(unexplained, columns)
-            pending, unexplained = unexplained, {}
-            for reached, rows in pending.items():
-                best = min(_choices(reached, columns), key=n_off.get)
+            pending = {reached: _choices(reached, columns) for reached in unexplained}
+            n_off = search.scores([each for own in pending.values() for each in own], "n_off")
+            unexplained = []
+            for reached, choices in pending.items():
+                best = min(choices, key=n_off.get)
                 if best == reached:
                     continue
                 steps.append((best.rhs, len(best.lhs), best.lhs[-1], n_off[best]))
                 if n_off[best] and len(best.lhs) < max_steps:
-                    mixed = _mixed_groups(rows, best)
-                    unexplained[best] = lookup_join(search.rows, mixed, best.lhs, "left_semi")
+                    unexplained.append(best)
     schema = "rhs string, round_no int, added_col string, n_off long"
     return local_table(df.sparkSession, steps, schema)

@@ -6,7 +6,7 @@ import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
 from rulesift.operators import blocks, contingency, shapes
-from rulesift.plans import delivery, normalization, pivots, screens, search, verification
+from rulesift.plans import delivery, greedy, normalization, pivots, screens, search, verification
 from tests import tables
 from tests.tables import dependencies, holds, least_passing, records, same_rows, tuples
 
@@ -126,3 +126,23 @@ def test_a_large_table_is_normalized_from_one_coding(spark, bulk, monkeypatch, t
     described = normalization.normalize_schema(df, df.columns[1:], str(tmp_path))
     assert (["a", "b"], ["of_two"], 20) in tuples(described, "key_cols", "other_cols", "n_rows")
     assert len(codings) == 1
+
+
+def test_greedy_steps_on_a_large_table_take_one_grouping_each(uneven, bulk, monkeypatch):
+    passes = []
+
+    def group_shapes(*given):
+        passes.append(given)
+        return shapes.group_shapes(*given)
+
+    monkeypatch.setattr(search, "group_shapes", group_shapes)
+    rows, expected = records(uneven), []
+    for target in ("code", "late"):
+        lhs = ()
+        for round_no in (1, 2):
+            choices = [Dependency((*lhs, c), target) for c in uneven.columns if c != target]
+            best = min(choices, key=lambda each: tables.n_off(rows, each))
+            lhs = best.lhs
+            expected.append((target, round_no, lhs[-1], tables.n_off(rows, best)))
+    steps = greedy.greedy_determinants(uneven, ["code", "late"], uneven.columns, max_steps=2)
+    assert same_rows(steps, expected) and len(passes) == 2
