@@ -5,18 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched, combinations_with_replacement, product
+from itertools import batched, combinations_with_replacement, permutations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulesift.dependency import Dependency
 from rulesift.functions.aggregates import total_bits
 from rulesift.functions.text import text_sql
+from rulesift.operators.blocks import CodedTable
 from rulesift.operators.cells import name_at
 from rulesift.operators.columns import chosen_columns
-from rulesift.sources.tables import is_columnar
+from rulesift.operators.shapes import group_shapes, score_shapes
+from rulesift.sources.tables import is_columnar, spread
 
 _COLUMNS_PER_BAND = 9
 _BATCHES_PER_COUNT = 10
@@ -76,33 +79,19 @@ def _joint_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def dependency_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``lhs, rhs, p_min, p_peak, agreement`` for every ordered pair of different columns.
 
-    ``agreement`` is the share of rows that have their group's majority value. Most combinations of
-    two values occur once; those go no further, since every majority is at least 1 anyway.
+    ``agreement`` is the share of rows that have their group's majority value.
     """
     names = chosen_columns(df, columns)
-    both_ways = (
-        "inline(array(struct(place_a AS lhs, value_a AS value, place_b AS rhs),"
-        " struct(place_b AS lhs, value_b AS value, place_a AS rhs)))"
-    )
-    majorities = ", ".join(f"max(if(rhs = {place}, n_rows, 1L))" for place in range(len(names)))
-    groups = (
-        _joint_counts(df, names)
-        .where("n_rows > 1 OR place_a = place_b")
-        .selectExpr(both_ways, "n_rows")
-        .groupBy("lhs", "value")
-        .agg(F.expr(f"array({majorities})").alias("majorities"))
-        .selectExpr(
-            "lhs", "majorities[lhs] AS n_group", "posexplode_outer(majorities) AS (rhs, n_majority)"
-        )
-    )
-    size, majority = F.col("n_group"), F.col("n_majority")
+    pairs = {
+        a * len(names) + b: Dependency(names[a], names[b])
+        for a, b in permutations(range(len(names)), 2)
+    }
     return (
-        groups.where("lhs != rhs")
-        .groupBy("lhs", "rhs")
-        .agg(
-            F.min(majority / size).alias("p_min"),
-            (F.max(majority) / F.max(size)).alias("p_peak"),
-            (F.sum(majority) / F.sum(size)).alias("agreement"),
+        score_shapes(group_shapes(CodedTable.of(spread(df), names), pairs))
+        .selectExpr(
+            f"int(cand_id DIV {len(names)}) AS lhs",
+            f"int(cand_id % {len(names)}) AS rhs",
+            *("p_min", "p_peak", "(n_rows - n_off) / n_rows AS agreement"),
         )
         .withColumns({"lhs": name_at(names, "lhs"), "rhs": name_at(names, "rhs")})
     )

@@ -5,7 +5,7 @@ import pytest
 import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
-from rulesift.operators import blocks, contingency, shapes
+from rulesift.operators import blocks, contingency, pairwise, shapes
 from rulesift.plans import delivery, greedy, normalization, pivots, screens, search, verification
 from tests import tables
 from tests.tables import dependencies, holds, least_passing, records, same_rows, tuples
@@ -146,3 +146,15 @@ def test_greedy_steps_on_a_large_table_take_one_grouping_each(uneven, bulk, monk
             expected.append((target, round_no, lhs[-1], tables.n_off(rows, best)))
     steps = greedy.greedy_determinants(uneven, ["code", "late"], uneven.columns, max_steps=2)
     assert same_rows(steps, expected) and len(passes) == 2
+
+
+def test_the_matrix_is_exact_without_shuffling_pairs_of_texts(uneven, bulk, capsys):
+    rows = records(uneven)
+    expected = [
+        (*each.columns, tables.p_min(rows, each), tables.p_peak(rows, each), n_agree / len(rows))
+        for each in all_candidates(uneven.columns, max_lhs=1)
+        for n_agree in [len(rows) - tables.n_off(rows, each)]
+    ]
+    matrix = pairwise.dependency_matrix(uneven)
+    matrix.explain()
+    assert "value_a" not in capsys.readouterr().out and same_rows(matrix, expected)
