@@ -1,14 +1,13 @@
 """Finding the candidates whose peak score is high without counting every group's right values.
 
 A peak of at least ``tau`` can only lie in a group nearly as large as the largest. To stay below 1
-it also needs room for one more row beside it, so small groups never matter. Each value of a large
-group is frequent in its own column, so rows with a rare left value are dropped before any shuffle.
+it also needs room for one more row beside it, so small groups never matter. Groups with a rare
+value are sized within their block, which only its largest ones leave.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,94 +15,70 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency
 from rulesift.functions.text import quoted
+from rulesift.operators.blocks import Block, CodedTable, Side, serves
 from rulesift.operators.columns import WEIGHT
-from rulesift.operators.contingency import expand_candidates, group_key
+from rulesift.operators.contingency import expand_candidates, group_key, group_names
 from rulesift.operators.skew import lookup_join
 from rulesift.sources.scratch import materialize
 from rulesift.sources.tables import local_table
 
-# Frequent values are marked, by hash, in a bitmap of at most this many bits.
-_MOST_BITS = 1 << 20
 
-
-def _is_large(size: Column, tau: float) -> Column:
+def _is_large[Sizes: (Column, np.ndarray)](size: Sizes, tau: float) -> Sizes:
     return size / (size + 1) >= tau
 
 
-def _with_frequent_values(rows: DataFrame, columns: Sequence[str], tau: float) -> DataFrame:
-    """Add ``_left0, _left1, ...``, which stand for ``columns`` but are '' where a value is rare."""
-    marks = [f"xxhash64({place}, {quoted(name)})" for place, name in enumerate(columns)]
-    frequent = (
-        rows.selectExpr(WEIGHT, f"explode(array({', '.join(marks)})) AS mark")
-        .groupBy("mark")
-        .agg(F.sum(WEIGHT).alias("n_rows"))
-        .where(_is_large(F.col("n_rows"), tau))
-    )
-    bits = frequent.select(F.pmod("mark", F.lit(_MOST_BITS))).distinct().toArrow()[0].to_numpy()
-    bitmap = np.zeros(min(_MOST_BITS // 64, 1 << (len(bits) // 2).bit_length()), np.int64)
-    np.bitwise_or.at(bitmap, (bits >> 6) % len(bitmap), 1 << (bits & 63))
-    word, bit = f"int(pmod(shiftright({{}}, 6), {len(bitmap)}))", "shiftleft(1L, int({} & 63))"
-    stand_ins = (
-        f"if(get(_bitmap, {word.format(mark)}) & {bit.format(mark)} = 0, '', '=' || {quoted(name)})"
-        f" AS _left{place}"
-        for place, (name, mark) in enumerate(zip(columns, marks, strict=True))
-    )
-    constant = F.from_json(F.lit(json.dumps(bitmap.tolist())), "array<long>")
-    return rows.withColumn("_bitmap", constant).selectExpr("*", *stand_ins).drop("_bitmap")
-
-
 def _leading_groups(
-    rows: DataFrame, sides: dict[int, Dependency], tau: float
+    table: CodedTable, sides: Sequence[Side], tau: float
 ) -> tuple[DataFrame, dict[int, Dependency]]:
     """The groups that may hold a high peak, with ``n_largest``, and the sides that have any.
 
-    Short left sides go first: if one has no large group, neither has a side that contains it.
+    A group's values are given by their hashes.
     """
-    size = F.col("n_group")
-    parts, largest, hopeless = [], {}, set()
-    for is_long in (False, True):
-        wave = {
-            number: side
-            for number, side in sides.items()
-            if (len(side.lhs) > 2) == is_long
-            and not any(wider.lhs in hopeless for wider in side.generalizations())
-        }
-        observations = expand_candidates(rows, wave, [WEIGHT], filled_lhs=True)
-        sizes = observations.groupBy(*group_key(observations)).agg(F.sum(WEIGHT).alias("n_group"))
-        parts.append(materialize(sizes.where(_is_large(size, tau))))
-        largest.update(parts[-1].groupBy("cand_id").agg(F.max(size)).collect())
-        hopeless |= {side.lhs for number, side in wave.items() if number not in largest}
-
-    large = parts[0].unionByName(parts[1], allowMissingColumns=True).fillna("")
-    tops = local_table(rows.sparkSession, largest.items(), "cand_id long, n_largest long")
+    groupings = [Dependency(side, side[0]) for side in sides]
+    key = group_names(groupings)
+
+    def measure(block: Block) -> Iterator[dict]:
+        for number, side in enumerate(sides):
+            if serves(block.codings, block.pivot, side) and (groups := block.groups(side)).count:
+                rows, sizes = groups.leaders, groups.sizes(block.cells[WEIGHT])
+                if block.pivot is not None:
+                    leading = _is_large(sizes, tau) & (sizes / sizes.max() >= tau)
+                    rows, sizes = rows[leading], sizes[leading]
+                hashes = (block.codings[name].decode(block.cells[name][rows]) for name in side)
+                yield dict(zip(key, (number, *hashes))) | {"n_group": sizes}
+
+    fields = ", ".join(f"{name} long" for name in [*key, "n_group"])
+    needs, size = dict.fromkeys(sides, ()), F.col("n_group")
+    common = table.map_runs(needs, measure, fields, [WEIGHT]).repartition(*key).groupBy(*key)
+    common = common.agg(F.sum(size).alias("n_group")).where(_is_large(size, tau))
+    large = materialize(common.union(table.map_blocks(needs, measure, fields, [WEIGHT])))
+    largest = dict(large.groupBy("cand_id").agg(F.max(size)).collect())
+
+    large = large.withColumns({name: F.coalesce(name, F.xxhash64(F.lit(""))) for name in key[1:]})
+    tops = local_table(large.sparkSession, largest.items(), "cand_id long, n_largest long")
     leading = large.join(F.broadcast(tops), "cand_id").where(size / F.col("n_largest") >= tau)
-    return leading, {number: sides[number] for number in largest}
+    return leading, {number: groupings[number] for number in largest}
 
 
 def high_peaks(
-    rows: DataFrame, tau: float, candidates: Sequence[Dependency]
+    table: CodedTable, tau: float, candidates: Sequence[Dependency]
 ) -> dict[Dependency, float]:
-    """The candidates with ``tau <= p_peak < 1`` on the weighted ``rows``, and that score."""
-    side_of = {lhs: number for number, lhs in enumerate(dict.fromkeys(c.lhs for c in candidates))}
-    lefts = sorted({name for lhs in side_of for name in lhs})
-    rows = _with_frequent_values(rows, lefts, tau)
-    sides = {
-        number: Dependency([f"_left{lefts.index(name)}" for name in lhs], "_left0")
-        for lhs, number in side_of.items()
-    }
-    leading, hopeful = _leading_groups(rows, sides, tau)
+    """The candidates with ``tau <= p_peak < 1`` on the weighted ``table``, and that score."""
+    lefts = [table.side(each.lhs) for each in candidates]
+    side_of = {side: number for number, side in enumerate(sorted(set(lefts)))}
+    leading, hopeful = _leading_groups(table, list(side_of), tau)
 
     rights = sorted({each.rhs for each in candidates})
     uses = local_table(
-        rows.sparkSession,
-        [(side_of[each.lhs], n, rights.index(each.rhs)) for n, each in enumerate(candidates)],
+        table.rows.sparkSession,
+        [(side_of[lefts[n]], n, rights.index(each.rhs)) for n, each in enumerate(candidates)],
         "side long, cand_id long, place int",
     )
-    packed = rows.withColumn("_rights", F.array(*map(quoted, rights)))
-    observations = expand_candidates(packed, hopeful, [WEIGHT, "_rights"], filled_lhs=True)
+    packed = table.rows.withColumn("_rights", F.array(*map(quoted, rights)))
+    observations = expand_candidates(packed, hopeful, [WEIGHT, "_rights"])
     key = group_key(observations)
     peaks = (
-        lookup_join(observations, leading, key)
+        lookup_join(observations.withColumns({x: F.xxhash64(x) for x in key[1:]}), leading, key)
         .withColumnRenamed("cand_id", "side")
         .join(F.broadcast(uses), "side")
         .groupBy(*key, "n_largest", F.get("_rights", F.col("place")))

@@ -129,7 +129,9 @@ class Search:
         if not 0 < tau <= 1:
             raise ValueError(f"tau must lie in (0, 1], got {tau}")
         if score == "p_peak":
-            return self.walk(partial(high_peaks, self.rows, tau), None, known, all_at_once=True)
+            return self.walk(
+                lambda batch: high_peaks(self.coded(), tau, batch), None, known, all_at_once=True
+            )
         if score != "p_min":
             raise ValueError(f"score must be 'p_min' or 'p_peak', got {score!r}")
 

@@ -7,6 +7,7 @@ from rulesift import Dependency
 from rulesift.dependency import all_candidates
 from rulesift.operators import blocks, contingency, pairwise, shapes
 from rulesift.plans import delivery, greedy, normalization, pivots, screens, search, verification
+from rulesift.plans.peaks import high_peaks
 from tests import tables
 from tests.tables import dependencies, holds, least_passing, records, same_rows, tuples
 
@@ -158,3 +159,12 @@ def test_the_matrix_is_exact_without_shuffling_pairs_of_texts(uneven, bulk, caps
     matrix = pairwise.dependency_matrix(uneven)
     matrix.explain()
     assert "value_a" not in capsys.readouterr().out and same_rows(matrix, expected)
+
+
+@pytest.mark.parametrize("tau", [0.3, 0.5])
+def test_peaks_are_found_in_blocks_and_in_common_groups(uneven, bulk, tau):
+    rows, candidates = records(uneven), all_candidates(uneven.columns)
+    peaks = {each: tables.p_peak(rows, each) for each in candidates}
+    with search.Search(uneven) as prepared:
+        found = high_peaks(prepared.coded(), tau, candidates)
+    assert found and found == {each: peak for each, peak in peaks.items() if tau <= peak < 1}
