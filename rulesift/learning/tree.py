@@ -18,7 +18,8 @@ def dependency_tree(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     joined, edges = set(names[:1]), []
     while len(joined) < len(names):
         leaving = (pair for pair in weights if len(joined.intersection(pair)) == 1)
-        strongest = max(leaving, key=weights.get)
+        # Rounding keeps the order of summation from deciding between equal weights.
+        strongest = max(leaving, key=lambda pair: round(weights[pair], 10))
         joined.update(strongest)
         edges.append((*strongest, weights[strongest]))
     return local_table(df.sparkSession, edges, "col_a string, col_b string, mutual_info double")

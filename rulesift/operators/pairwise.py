@@ -1,79 +1,19 @@
-"""Measures for every two columns of a table, from one contingency table per unordered pair."""
+"""Measures for every two columns of a table. A row is shuffled per varied column, not per pair."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import batched, combinations_with_replacement, permutations, product
+from collections.abc import Sequence
+from itertools import combinations, permutations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency
-from rulesift.functions.aggregates import total_bits
-from rulesift.functions.text import text_sql
 from rulesift.operators.blocks import CodedTable
 from rulesift.operators.cells import name_at
 from rulesift.operators.columns import chosen_columns
 from rulesift.operators.shapes import group_shapes, score_shapes
-from rulesift.sources.tables import is_columnar, spread
-
-_COLUMNS_PER_BAND = 9
-_BATCHES_PER_COUNT = 10
-_JOINT_COUNTS = "place_a int, place_b int, value_a string, value_b string, n_rows long"
-
-
-def _count_tile(
-    df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """Count some pairs of columns within runs of rows, as integer codes rather than as text."""
-    places = sorted({place for pair in pairs for place in pair})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in batched(batches, _BATCHES_PER_COUNT):
-            cells = pa.Table.from_batches(run).columns
-            coded = {p: each.combine_chunks().dictionary_encode() for p, each in zip(places, cells)}
-            codes = {p: each.indices.to_numpy().astype(np.int64) for p, each in coded.items()}
-            for a, b in pairs:
-                keys, counts = np.unique(codes[a] << 32 | codes[b], return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "place_a": np.full(len(keys), a, dtype=np.int32),
-                        "place_b": np.full(len(keys), b, dtype=np.int32),
-                        "value_a": coded[a].dictionary.take(keys >> 32),
-                        "value_b": coded[b].dictionary.take(keys & 0xFFFFFFFF),
-                        "n_rows": counts,
-                    }
-                )
-
-    cells = df.selectExpr(*(f"{text_sql(columns[place])} AS c{place}" for place in places))
-    return cells.mapInArrow(count, _JOINT_COUNTS)
-
-
-def partial_joint_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``place_a <= place_b, value_a, value_b, n_rows`` before any shuffle, so keys may repeat.
-
-    A column is also paired with itself. The columns of a columnar table are dealt into bands, and
-    the pairs between two bands come from a scan of just those.
-    """
-    n_bands = math.ceil(len(columns) / _COLUMNS_PER_BAND) if is_columnar(df) else 1
-    bands = [range(start, len(columns), n_bands) for start in range(n_bands)]
-    tiles = [
-        sorted({(min(pair), max(pair)) for pair in product(first, second)})
-        for first, second in combinations_with_replacement(bands, 2)
-    ]
-    tiles.sort(key=len, reverse=True)
-    return reduce(DataFrame.union, (_count_tile(df, columns, tile) for tile in tiles))
-
-
-def _joint_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """:func:`partial_joint_counts` summed up. They are combined already, so they go unchanged."""
-    cell = ["place_a", "place_b", "value_a", "value_b"]
-    parts = partial_joint_counts(df, columns).repartition(*cell)
-    return parts.groupBy(*cell).agg(F.sum("n_rows").alias("n_rows"))
+from rulesift.sources.tables import spread
 
 
 def dependency_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -102,15 +42,18 @@ def mutual_information(
 ) -> dict[tuple[str, str], float]:
     """The mutual information, in bits, of every two columns; exactly 0 if either is constant."""
     names = chosen_columns(df, columns)
+    table = CodedTable.of(spread(df), names)
+    pairs = {pair: Dependency(*table.side(pair)) for pair in combinations(names, 2)}
+    # A column's own entropy is its entropy given an empty left side.
+    measured = [*(Dependency((), name) for name in names), *pairs.values()]
     entropies = (
-        _joint_counts(df, names)
-        .groupBy("place_a", "place_b")
-        .agg(total_bits(F.col("n_rows")) / F.sum("n_rows"))
+        group_shapes(table, measured)
+        .groupBy("cand_id")
+        .agg(F.sum("bits") / F.sum(F.col("n_groups") * F.col("n_group")))
     )
-    entropy = {(names[a], names[b]): bits for a, b, bits in entropies.collect()}
-    own = {name: entropy.get((name, name), 0.0) for name in names}
+    entropy = {measured[number]: bits for number, bits in entropies.collect()}
+    own = {name: entropy.get(Dependency((), name), 0.0) for name in names}
     return {
-        (a, b): max(0.0, own[a] + own[b] - entropy[a, b]) if own[a] and own[b] else 0.0
-        for a, b in combinations_with_replacement(names, 2)
-        if a != b
+        (a, b): max(0.0, own[each.rhs] - entropy[each]) if own[a] and own[b] else 0.0
+        for (a, b), each in pairs.items()
     }

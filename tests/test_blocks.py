@@ -1,5 +1,9 @@
 """Work on coded blocks and runs, checked against plain Python."""
 
+import math
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 import rulesift
@@ -168,3 +172,23 @@ def test_peaks_are_found_in_blocks_and_in_common_groups(uneven, bulk, tau):
     with search.Search(uneven) as prepared:
         found = high_peaks(prepared.coded(), tau, candidates)
     assert found and found == {each: peak for each, peak in peaks.items() if tau <= peak < 1}
+
+
+def test_mutual_information_comes_from_fewer_rows_than_there_are_pairs(uneven, bulk, monkeypatch):
+    rows, reported = records(uneven), []
+
+    def counts(*names):
+        return Counter(tuple(row[name] for name in names) for row in rows).values()
+
+    def entropy(*names):
+        return -sum(n / len(rows) * math.log2(n / len(rows)) for n in counts(*names))
+
+    def group_shapes(*given):
+        reported.append(shapes.group_shapes(*given))
+        return reported[-1]
+
+    monkeypatch.setattr(pairwise, "group_shapes", group_shapes)
+    pairs = list(combinations(uneven.columns, 2))
+    expected = {(a, b): entropy(a) + entropy(b) - entropy(a, b) for a, b in pairs}
+    assert pairwise.mutual_information(uneven) == pytest.approx(expected, abs=1e-12)
+    assert 5 * reported[0].count() < sum(len(counts(*pair)) for pair in pairs)
