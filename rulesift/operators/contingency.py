@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from rulesift.dependency import MAX_LHS, Candidates, columns_of, numbered
 from rulesift.functions.aggregates import most_frequent
 from rulesift.functions.text import quoted, text_sql
+from rulesift.operators.blocks import BULK_OBSERVATIONS
 from rulesift.operators.columns import require_columns
+from rulesift.sources.tables import is_columnar
 
 
 def left_values(df: DataFrame) -> list[str]:
@@ -92,6 +94,12 @@ def expand_candidates(
     )
 
 
+def bulk_observations(df: DataFrame, n_candidates: int) -> int:
+    """Rows times candidates if ``df`` is a stored table for which that is large, else 0."""
+    n_observations = df.count() * n_candidates if is_columnar(df) else 0
+    return n_observations if n_observations > BULK_OBSERVATIONS else 0
+
+
 def _total(weight: str | None) -> Column:
     return F.count("*") if weight is None else F.sum(weight)
 

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulesift.dependency import DELTA, Candidates, Dependency, numbered
+from rulesift.dependency import DELTA, Candidates, Dependency, columns_of, numbered
 from rulesift.functions.aggregates import total_bits
-from rulesift.operators.columns import tidy_fields
+from rulesift.operators.blocks import CodedTable
+from rulesift.operators.columns import require_columns, tidy_fields
 from rulesift.operators.contingency import (
+    bulk_observations,
     count_pairs,
     distinct_rhs_values,
     expand_candidates,
@@ -25,6 +27,7 @@ from rulesift.operators.contingency import (
 )
 from rulesift.operators.distances import delta_scores, group_diameters
 from rulesift.operators.sampling import FRACTIONS, SEED, nested_samples, sample_rows
+from rulesift.operators.shapes import group_shapes
 from rulesift.sources.tables import local_table
 
 
@@ -87,6 +90,10 @@ def broken_candidates(df: DataFrame, candidates: Candidates, delta: int = 0) ->
         return set()
     if delta:
         broken = delta_scores(df, by_id, delta).where(F.col("max_dist") > delta)
+    elif bulk_observations(df, len(by_id)):
+        require_columns(df.columns, columns_of(by_id))
+        shapes = group_shapes(CodedTable.of(df, columns_of(by_id)), by_id)
+        broken = shapes.where("n_majority < n_group")
     else:
         values = distinct_rhs_values(df, by_id)
         broken = values.groupBy(*group_key(values)).count().where(F.col("count") > 1)

@@ -18,6 +18,7 @@ from rulesift.operators.columns import first_columns
 from rulesift.operators.sampling import limit_rows
 from rulesift.operators.scoring import broken_candidates
 from rulesift.plans.search import Search
+from rulesift.sources.scratch import store
 from rulesift.sources.tables import local_table, write_report
 from rulesift.sources.tsv import scan_tsv
 
@@ -145,6 +146,7 @@ def trial_run(spark: SparkSession, path: str, n_columns: int, n_rows: int) -> Da
     """
     with Search(load_table(spark, path, n_columns, n_rows)) as search:
         found = list(search.hard())
-    broken = broken_candidates(load_table(spark, path, n_columns), found)
+    whole = load_table(spark, path, n_columns)
+    broken = broken_candidates(store(whole, "parsed"), found) if found else set()
     facts = {each: (len(each.lhs), number not in broken) for number, each in enumerate(found)}
     return dependency_table(spark, facts, "depth int, holds_on_all boolean")

@@ -11,6 +11,7 @@ from rulesift import Dependency
 from rulesift.dependency import all_candidates
 from rulesift.operators import blocks, contingency, pairwise, shapes
 from rulesift.plans import delivery, greedy, normalization, pivots, screens, search, verification
+from rulesift.plans.discovery import trial_run
 from rulesift.plans.peaks import high_peaks
 from tests import tables
 from tests.tables import dependencies, holds, least_passing, records, same_rows, tuples
@@ -19,6 +20,7 @@ from tests.tables import dependencies, holds, least_passing, records, same_rows,
 @pytest.fixture
 def bulk(monkeypatch):
     """Thresholds by which a test table has listed and hashed columns, common and rare values."""
+    monkeypatch.setattr(contingency, "BULK_OBSERVATIONS", 0)
     monkeypatch.setattr(search, "BULK_OBSERVATIONS", 0)
     monkeypatch.setattr(search, "_FEWEST_GROUPINGS_IN_BULK", 1)
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 24)
@@ -192,3 +194,15 @@ def test_mutual_information_comes_from_fewer_rows_than_there_are_pairs(uneven, b
     expected = {(a, b): entropy(a) + entropy(b) - entropy(a, b) for a, b in pairs}
     assert pairwise.mutual_information(uneven) == pytest.approx(expected, abs=1e-12)
     assert 5 * reported[0].count() < sum(len(counts(*pair)) for pair in pairs)
+
+
+def test_a_trial_is_checked_on_a_large_file_in_blocks(spark, uneven, bulk, monkeypatch, tmp_path):
+    monkeypatch.setattr(contingency, "expand_candidates", refuse)
+    rows = records(uneven)
+    lines = [uneven.columns, *(row.values() for row in rows)]
+    (tmp_path / "rows.tsv").write_text("".join("\t".join(line) + "\n" for line in lines))
+    early = least_passing(uneven.columns, lambda each: holds(rows[:20], each))
+    found = trial_run(spark, str(tmp_path), n_columns=6, n_rows=20).collect()
+    verdicts = {Dependency(row.lhs, row.rhs): row.holds_on_all for row in found}
+    assert verdicts == {each: holds(rows, each) for each in early}
+    assert set(verdicts.values()) == {True, False}
