@@ -3,24 +3,33 @@
 Results are keyed by ``cand_id`` and by a group: the values ``x1, x2, x3, ...`` of the candidate's
 left columns, with '' beyond their number. Each step is a grouped aggregation that combines on the
 map side, first per pair of group and right value and then per group, so no task holds a group.
+
+A task's hash table would grow with its rows times the candidates. A large stored table is therefore
+combined within runs of bounded length instead, and summed up by as many tasks as its size asks for.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rulesift.dependency import MAX_LHS, Candidates, columns_of, numbered
+from rulesift.dependency import MAX_LHS, Candidates, Dependency, columns_of, numbered
 from rulesift.functions.aggregates import most_frequent
 from rulesift.functions.text import quoted, text_sql
-from rulesift.operators.blocks import BULK_OBSERVATIONS
+from rulesift.operators.blocks import BULK_OBSERVATIONS, ROWS_PER_BLOCK, runs
 from rulesift.operators.columns import require_columns
+from rulesift.shipping import ship_package
 from rulesift.sources.tables import is_columnar
 
+OBSERVATIONS_PER_TASK = 2_500_000
+
 
 def left_values(df: DataFrame) -> list[str]:
     """The names ``x1, x2, ...`` among the columns of ``df``."""
@@ -110,12 +119,46 @@ def count_pairs(observations: DataFrame, weight: str | None = None) -> DataFrame
     return pairs.agg(_total(weight).alias("n_rows"))
 
 
+def _counted_in_runs(
+    df: DataFrame, by_id: Mapping[int, Dependency], n_observations: int, filled_lhs: bool = False
+) -> DataFrame:
+    """The :func:`pair_counts` of each run of rows, dealt by pair to tasks of bounded size."""
+    names, key, size = columns_of(by_id), [*group_names(by_id), "rhs_value"], ROWS_PER_BLOCK
+    require_columns(df.columns, names)
+    ship_package(df.sparkSession)
+    alias = {name: f"c{place}" for place, name in enumerate(names)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, size):
+            coded = [column.combine_chunks().dictionary_encode() for column in run.columns]
+            coded, text = pa.table(coded, run.column_names), run.schema.types[0]
+            for number, each in by_id.items():
+                used = sorted({alias[name] for name in each.columns})
+                pairs = coded.group_by(used, use_threads=False).aggregate([([], "count_all")])
+                *lefts, right = (pairs[alias[name]].cast(text) for name in each.columns)
+                ids = pa.repeat(pa.scalar(number, pa.int64()), len(pairs))
+                blanks = [pa.repeat(pa.scalar("", text), len(pairs))] * (len(key) - 2 - len(lefts))
+                found = pa.table([ids, *lefts, *blanks, right], key)
+                found = found.append_column("n_rows", pairs["count_all"])
+                for name in key[1 : 1 + len(lefts)] if filled_lhs else ():
+                    found = found.filter(pc.not_equal(found[name], ""))
+                yield from found.to_batches()
+
+    cells = df.selectExpr(*(f"{text_sql(name)} AS {alias[name]}" for name in names))
+    parts = cells.mapInArrow(count, f"{group_fields(by_id)}, rhs_value string, n_rows long")
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return parts.repartition(max(n_cores, math.ceil(n_observations / OBSERVATIONS_PER_TASK)), *key)
+
+
 def pair_counts(
     df: DataFrame, candidates: Candidates, weight: str | None = None, filled_lhs: bool = False
 ) -> DataFrame:
     """``cand_id, x1, x2, x3, rhs_value, n_rows``: how often each group has each right value."""
+    by_id = numbered(candidates)
+    if weight is None and (n_observations := bulk_observations(df, len(by_id))):
+        return count_pairs(_counted_in_runs(df, by_id, n_observations, filled_lhs), "n_rows")
     carry = () if weight is None else (weight,)
-    return count_pairs(expand_candidates(df, candidates, carry, filled_lhs), weight)
+    return count_pairs(expand_candidates(df, by_id, carry, filled_lhs), weight)
 
 
 def distinct_rhs_values(df: DataFrame, candidates: Candidates) -> DataFrame:

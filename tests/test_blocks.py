@@ -9,7 +9,7 @@ import pytest
 import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
-from rulesift.operators import blocks, contingency, pairwise, shapes
+from rulesift.operators import blocks, contingency, pairwise, scoring, shapes
 from rulesift.plans import delivery, greedy, normalization, pivots, screens, search, verification
 from rulesift.plans.discovery import trial_run
 from rulesift.plans.peaks import high_peaks
@@ -42,6 +42,17 @@ def uneven(spark):
     return numbers.selectExpr(*(f"string({sql}) AS {name}" for name, sql in cells.items()))
 
 
+@pytest.fixture
+def stored(uneven, bulk, monkeypatch, tmp_path):
+    """The uneven table as a large stored one, which each task reads in several runs."""
+    monkeypatch.setattr(contingency, "ROWS_PER_BLOCK", 24)
+    monkeypatch.setattr(contingency, "OBSERVATIONS_PER_TASK", 900)
+    settings = uneven.sparkSession.conf
+    settings.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    yield rulesift.write_report(uneven, str(tmp_path / "uneven"))
+    settings.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def refuse(*_, **__):
     raise AssertionError("a large table must not be multiplied by its candidates")
 
@@ -206,3 +217,20 @@ def test_a_trial_is_checked_on_a_large_file_in_blocks(spark, uneven, bulk, monke
     verdicts = {Dependency(row.lhs, row.rhs): row.holds_on_all for row in found}
     assert verdicts == {each: holds(rows, each) for each in early}
     assert set(verdicts.values()) == {True, False}
+
+
+@pytest.mark.parametrize("filled_lhs", [False, True])
+def test_pairs_are_counted_alike_within_runs(uneven, stored, monkeypatch, filled_lhs):
+    lefts = [(), "phone", ("town", "town"), ("code", "name"), uneven.columns[:4]]
+    candidates = [Dependency(lhs, "code") for lhs in lefts]
+    expected = tuples(contingency.pair_counts(uneven, candidates, filled_lhs=filled_lhs))
+    monkeypatch.setattr(contingency, "expand_candidates", refuse)
+    assert tuples(contingency.pair_counts(stored, candidates, filled_lhs=filled_lhs)) == expected
+
+
+def test_entropies_of_a_large_table_are_counted_within_runs(uneven, stored, monkeypatch):
+    candidates = all_candidates(uneven.columns, max_lhs=1)
+    expected = tuples(scoring.information_scores(uneven, candidates))
+    monkeypatch.setattr(contingency, "expand_candidates", refuse)
+    found = tuples(scoring.information_scores(stored, candidates))
+    assert found == [pytest.approx(row, abs=1e-12) for row in expected]
