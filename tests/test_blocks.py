@@ -9,10 +9,11 @@ import pytest
 import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
-from rulesift.operators import blocks, contingency, pairwise, scoring, shapes
+from rulesift.operators import blocks, contingency, pairwise, rules, scoring, shapes
 from rulesift.plans import delivery, greedy, normalization, pivots, screens, search, verification
 from rulesift.plans.discovery import trial_run
 from rulesift.plans.peaks import high_peaks
+from rulesift.sources.tables import local_table
 from tests import tables
 from tests.tables import dependencies, holds, least_passing, records, same_rows, tuples
 
@@ -85,7 +86,7 @@ def test_a_frequent_value_fills_no_block(uneven, bulk):
 
 def test_arrived_rows_are_held_to_the_trusted_groups(uneven, bulk, join_path):
     known = records(uneven)
-    rules = sorted(least_passing(uneven.columns, lambda each: holds(known, each)))
+    stated = sorted(least_passing(uneven.columns, lambda each: holds(known, each)))
     # The slips in these rows are made up for the test.
     slips = [{}, {"region": "1"}, {"code": "x"}, {"town": "new", "late": ""}, {"name": "0"}]
     rows = [row | slips[number % 5] for number, row in enumerate(known)]
@@ -94,12 +95,12 @@ def test_arrived_rows_are_held_to_the_trusted_groups(uneven, bulk, join_path):
     )
     expected = [
         (row_id, rule_id)
-        for rule_id, rule in enumerate(rules)
+        for rule_id, rule in enumerate(stated)
         for seen in [tables.groups(known, rule)]
         for row_id, row in enumerate(rows)
         if seen[tuple(row[name] for name in rule.lhs)].keys() - {row[rule.rhs]}
     ]
-    found = delivery.contradictions(uneven, arrived, rules, "row_id")
+    found = delivery.contradictions(uneven, arrived, stated, "row_id")
     assert expected and same_rows(found, expected)
 
 
@@ -234,3 +235,15 @@ def test_entropies_of_a_large_table_are_counted_within_runs(uneven, stored, monk
     monkeypatch.setattr(contingency, "expand_candidates", refuse)
     found = tuples(scoring.information_scores(stored, candidates))
     assert found == [pytest.approx(row, abs=1e-12) for row in expected]
+
+
+def test_rules_are_validated_on_a_large_table_within_runs(spark, uneven, stored, monkeypatch):
+    claims = [(kind, [lhs], "name") for kind in rules.KINDS for lhs in ("phone", "town", "name")]
+    declared = local_table(
+        spark,
+        [(number, *claim) for number, claim in enumerate(claims)],
+        "rule_id long, kind string, lhs array<string>, rhs string",
+    )
+    expected = tuples(rules.validate_rules(uneven, declared))
+    monkeypatch.setattr(contingency, "expand_candidates", refuse)
+    assert tuples(rules.validate_rules(stored, declared)) == expected
