@@ -163,7 +163,10 @@ def pair_counts(
 
 def distinct_rhs_values(df: DataFrame, candidates: Candidates) -> DataFrame:
     """``cand_id, x1, x2, x3, rhs_value``: the right values that occur in each group."""
-    return expand_candidates(df, candidates).distinct()
+    by_id = numbered(candidates)
+    if n_observations := bulk_observations(df, len(by_id)):
+        return _counted_in_runs(df, by_id, n_observations).drop("n_rows").distinct()
+    return expand_candidates(df, by_id).distinct()
 
 
 def summarize_groups(counts: DataFrame, *extra: Column) -> DataFrame:

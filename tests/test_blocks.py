@@ -247,3 +247,10 @@ def test_rules_are_validated_on_a_large_table_within_runs(spark, uneven, stored,
     expected = tuples(rules.validate_rules(uneven, declared))
     monkeypatch.setattr(contingency, "expand_candidates", refuse)
     assert tuples(rules.validate_rules(stored, declared)) == expected
+
+
+def test_distances_in_a_large_table_start_from_runs(uneven, stored, monkeypatch):
+    monkeypatch.setattr(contingency, "expand_candidates", refuse)
+    rows, candidates = records(uneven), all_candidates(uneven.columns, max_lhs=1)
+    expected = [(n, min(3, tables.max_dist(rows, each))) for n, each in enumerate(candidates)]
+    assert same_rows(rulesift.delta_scores(stored, candidates, delta=2), expected)
