@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 import rulesift
 from rulesift import Dependency
@@ -254,3 +255,11 @@ def test_distances_in_a_large_table_start_from_runs(uneven, stored, monkeypatch)
     rows, candidates = records(uneven), all_candidates(uneven.columns, max_lhs=1)
     expected = [(n, min(3, tables.max_dist(rows, each))) for n, each in enumerate(candidates)]
     assert same_rows(rulesift.delta_scores(stored, candidates, delta=2), expected)
+
+
+def test_tasks_for_distinct_values_grow_with_the_table(uneven, stored):
+    candidates = all_candidates(uneven.columns, max_lhs=2)
+    values = contingency.distinct_rhs_values(stored, candidates)
+    n_tasks = values.select(F.spark_partition_id()).distinct().count()
+    assert n_tasks * contingency.OBSERVATIONS_PER_TASK >= stored.count() * len(candidates)
+    assert tuples(values) == tuples(contingency.distinct_rhs_values(uneven, candidates))
