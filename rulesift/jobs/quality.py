@@ -19,6 +19,7 @@ from rulesift.jobs.register import (
 )
 from rulesift.operators import repair, rules
 from rulesift.operators.contingency import pair_counts
+from rulesift.operators.skew import sparse_join
 from rulesift.plans import enforcement, normalization, spellings
 from rulesift.plans.delivery import screen_delivery
 from rulesift.plans.filling import fill_missing
@@ -80,7 +81,7 @@ def quarantine_violating_rows(
     found = rules.violating_rows(voters, read_rules(spark, data_dir, "hard", "soft"))
     reasons = write_report(found, f"{output}/reasons")
     offenders = reasons.select("row_id", F.lit("quarantined").alias("status")).distinct()
-    sorted_out = voters.join(offenders, "row_id", "left").fillna({"status": "clean"})
+    sorted_out = sparse_join(voters, offenders, "row_id", "left").fillna({"status": "clean"})
     write_split(sorted_out, "status", ["clean", "quarantined"], f"{output}/voters")
     return reasons
 

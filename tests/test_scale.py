@@ -123,3 +123,19 @@ def test_rows_without_a_change_stay_in_their_tasks(spark):
     assert sorted(row_id for row_id, cell, _ in placed if cell == "new") == [*range(0, 4000, 100)]
     new, old = ({task for _, cell, task in placed if cell == state} for state in ("new", "old"))
     assert len(placed) == 4000 and len(old) == 4 and not new & old
+
+
+def test_rows_are_only_shuffled_under_the_rules_with_many_mixed_groups(spark, monkeypatch):
+    shuffled = []
+
+    def salted_join(rows, *rest):
+        shuffled.extend(tuples(rows.groupBy("cand_id").count()))
+        return skew.salted_join(rows, *rest)
+
+    monkeypatch.setattr(rules, "salted_join", salted_join)
+    monkeypatch.setattr(skew, "_BROADCAST_BYTES", 1000)
+    df = spark.range(300).selectExpr("id AS row_id", "id DIV 3 AS a", "id % 3 = 0 AS b", "0 AS c")
+    stated = [Dependency("a", "b"), Dependency("c", "b"), Dependency("a", "c")]
+    expected = [(n, rule_id, "true", "false") for n in range(0, 300, 3) for rule_id in (0, 1)]
+    assert sorted(tuples(rules.violating_rows(df, stated))) == expected
+    assert shuffled == [(0, 300)]
