@@ -16,7 +16,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,8 @@ _MOST_LISTED = 1 << 16
 _FEWEST_BLOCKS = 4
 _BLOCKS_PER_TASK = 4
 _ROWS_PER_BATCH = 1 << 16
+_SINGLE_ROWS_PER_BATCH = 1 << 10
+_PIECES = "task int, block long, n_bytes long, piece binary"
 
 
 @dataclass(frozen=True)
@@ -161,7 +163,12 @@ class Block:
     def is_common(self, name: str) -> np.ndarray:
         if name not in self._common:
             coding = self.codings[name]
-            self._common[name] = np.isin(self.cells[name], coding.encode(coding.common))
+            if coding.listed is None:
+                self._common[name] = np.isin(self.cells[name], coding.common)
+            else:
+                marks = np.zeros(coding.n_values, dtype=bool)
+                marks[coding.encode(coding.common)] = True
+                self._common[name] = marks.take(self.cells[name])
         return self._common[name]
 
     def groups(self, side: Side, drop_alone: bool = False) -> Groups:
@@ -178,14 +185,17 @@ class Block:
             self._starts[side] = groups.in_company() if whole and drop_alone else groups
         return self._starts[side]
 
-    def packed(self, names: Sequence[str], rows: np.ndarray) -> np.ndarray:
-        """A matrix with the bytes of these columns for each of ``rows``."""
-        parts = (self.cells[name].take(rows)[:, None].view(np.uint8) for name in names)
-        return np.hstack([np.empty((len(rows), 0), dtype=np.uint8), *parts])
+    def planes(self, names: Sequence[str], rows: np.ndarray) -> np.ndarray:
+        """A matrix with a line for each byte of these columns, and a place for each of ``rows``."""
+        ends = list(accumulate((self.cells[name].itemsize for name in names), initial=0))
+        planes = np.empty((ends[-1], len(rows)), dtype=np.uint8)
+        for name, (start, end) in zip(names, pairwise(ends), strict=True):
+            planes[start:end] = self.cells[name].take(rows)[:, None].view(np.uint8).T
+        return planes
 
     def keys(self, names: Sequence[str], rows: np.ndarray) -> pa.Array:
         """One binary value for each of ``rows``, equal in any block for equal cells."""
-        matrix = self.packed(names, rows)
+        matrix = self.planes(names, rows).T
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * matrix.shape[1]
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
         return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
@@ -263,21 +273,21 @@ class CodedTable:
 
         def work_on_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for run in _decompressed_runs(batches):
-                cells = {
-                    name: (values if name in carry else codings.value[name].encode(values))[ids]
-                    for name, (ids, values) in zip([*names, *carry], run, strict=True)
-                }
+                cells = {}
+                for name, (ids, values) in zip([*names, *carry], run, strict=True):
+                    codes = values if name in carry else codings.value[name].encode(values)
+                    cells[name] = codes.take(ids)
                 yield from _batches(work(Block(cells, codings.value)), schema)
 
         needed = (f"c{self.names.index(name)}" for name in [*names, *carry])
         return self.runs.select("n_rows", *needed).mapInArrow(work_on_runs, fields)
 
     def map_blocks(
-        self, sides: Sides, work: Work, fields: str, carry: Sequence[str] = (), trial: bool = False
+        self, sides: Sides, work: Work, fields: str, carry: Sequence[str] = (), trial: int = 0
     ) -> DataFrame:
         """Like :meth:`map_runs` for each block, which has whole groups of the sides it serves.
 
-        A ``trial`` only makes the first block of each pivot.
+        A ``trial`` only makes that many blocks of each pivot.
         """
         spark, codings, schema = self.rows.sparkSession, self.codings, _schema(fields)
         needs, leads = defaultdict(set), defaultdict(set)
@@ -293,27 +303,18 @@ class CodedTable:
             max(_FEWEST_BLOCKS, math.ceil(codings.value[pivot].n_rare / self.rows_per_block))
             for pivot in pivots
         ]
-        *starts, n_all = accumulate(n_blocks, initial=0)
+        *starts, n_all = accumulate((min(n, trial or n) for n in n_blocks), initial=0)
         n_cores = spark.sparkContext.defaultParallelism
-        n_tasks = len(pivots) if trial else max(min(n_all, 2 * n_cores), n_all // _BLOCKS_PER_TASK)
+        n_tasks = max(min(n_all, 2 * n_cores), n_all // _BLOCKS_PER_TASK)
 
         def deal(run: Block) -> Iterator[dict]:
             for share, pivot in enumerate(pivots):
                 rows = _led_by(run, pivot, leads[pivot])
-                homes = starts[share] + run.cells[pivot][rows].astype(np.int64) % n_blocks[share]
-                order = np.argsort(homes, kind="stable")
+                homes = run.cells[pivot][rows].astype(np.int64) % n_blocks[share]
                 if trial:
-                    order = order[homes[order] == starts[share]]
-                homes, matrix = homes[order], run.packed(used[share], rows[order])
-                for start, end in pairwise(np.flatnonzero(np.diff(homes, prepend=-1, append=-1))):
-                    # Column by column, codes compress to a fraction of what they take row by row.
-                    piece, home = matrix[start:end].T.tobytes(), int(homes[start])
-                    yield {
-                        "task": share if trial else home % n_tasks,
-                        "block": home,
-                        "n_bytes": len(piece),
-                        "piece": pa.compress(piece, "zstd", asbytes=True),
-                    }
+                    rows, homes = rows[homes < trial], homes[homes < trial]
+                for piece in _pieces(run, used[share], rows, starts[share] + homes):
+                    yield piece | {"task": piece["block"] % n_tasks}
 
         def work_on_block(pieces: pa.Table) -> pa.Table:
             share = np.searchsorted(starts, pieces["block"][0].as_py(), "right") - 1
@@ -321,15 +322,44 @@ class CodedTable:
             found = _batches(work(Block(cells, codings.value, pivots[share])), schema)
             return pa.Table.from_batches(list(found), schema)
 
-        pieces = "task int, block long, n_bytes long, piece binary"
         dealt = {(pivot,): list(needs[pivot].difference(carry)) for pivot in pivots}
         return (
-            self.map_runs(dealt, deal, pieces, carry)
+            self.map_runs(dealt, deal, _PIECES, carry)
             .repartitionById(n_tasks, "task")
             .groupBy("task", "block")
             .applyInArrow(work_on_block, fields)
         )
 
+    def random_blocks(self, n_blocks: int, n_drawn: int, seed: int) -> DataFrame:
+        """Deal the rows into ``n_blocks`` and store the first few like runs, each with a ``task``.
+
+        Working on them costs the same however long the table is. See :func:`block_cells`.
+        """
+        codings, names = self.codings, list(self.codings.value)
+        fields = f"task int, {_run_fields(len(names))}"
+        schema = _schema(fields)
+
+        def deal(run: Block) -> Iterator[dict]:
+            homes = np.random.default_rng(seed).integers(n_blocks, size=run.n_rows)
+            rows = np.flatnonzero(homes < n_drawn)
+            for piece in _pieces(run, names, rows, homes[rows]):
+                yield piece | {"task": piece["block"]}
+
+        def gather(pieces: pa.Table) -> pa.Table:
+            cells = _unpacked(pieces, names, codings.value)
+            row = [pieces["task"][0].as_py(), len(cells[names[0]])]
+            row += map(_compressed, cells.values())
+            return pa.table([[value] for value in row], schema=schema)
+
+        dealt = self.map_runs({(): names}, deal, _PIECES).repartitionById(n_drawn, "task")
+        return store(dealt.groupBy("task").applyInArrow(gather, fields), "blocks")
+
+
+def block_cells(stored: pa.Table) -> pa.Table:
+    """From the ``n_rows`` and some columns of one stored block to those columns, as numbers."""
+    (block,) = _decompressed_runs(stored.to_batches())
+    return pa.table([ids for ids, _ in block], stored.column_names[1:])
+
 
 def serves(codings: Mapping[str, Coding], pivot: str | None, side: Side) -> bool:
     """Whether the blocks of ``pivot``, or without one the runs, can have groups of ``side``."""
@@ -347,6 +377,22 @@ def _led_by(run: Block, pivot: str, leads: set[Side]) -> np.ndarray:
     return np.flatnonzero(wanted)
 
 
+def _pieces(
+    run: Block, names: Sequence[str], rows: np.ndarray, homes: np.ndarray
+) -> Iterator[dict]:
+    """``block, n_bytes, piece`` for the ``rows`` of each block that ``homes`` names."""
+    order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
+    # Column by column, codes compress to a fraction of what they take row by row.
+    homes, planes = homes[order], run.planes(names, rows[order])
+    for start, end in pairwise(np.flatnonzero(np.diff(homes, prepend=-1, append=-1))):
+        piece = planes[:, start:end].tobytes()
+        yield {
+            "block": int(homes[start]),
+            "n_bytes": len(piece),
+            "piece": pa.compress(piece, "zstd", asbytes=True),
+        }
+
+
 def _unpacked(
     pieces: pa.Table, names: Sequence[str], codings: Mapping[str, Coding]
 ) -> dict[str, np.ndarray]:
@@ -363,30 +409,39 @@ def _unpacked(
     }
 
 
+def _run_fields(n_columns: int) -> str:
+    return ", ".join(["n_rows long", *(f"c{place} binary" for place in range(n_columns))])
+
+
+def _compressed(column: np.ndarray) -> bytes:
+    """The bytes per place, the place of each row in just that many bytes, then the values."""
+    ids, values = _numbered(column.astype(np.int64, copy=False))
+    ids, sink = ids.astype(np.min_scalar_type(len(values))), pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as stream:
+        stream.write(bytes([ids.itemsize]))
+        stream.write(ids[:, None].view(np.uint8).T.tobytes())
+        stream.write(values.tobytes())
+    return sink.getvalue().to_pybytes()
+
+
 def _compressed_runs(
     rows: DataFrame, names: Sequence[str], carry: Sequence[str], rows_per_run: int
 ) -> DataFrame:
     """``n_rows, c0, c1, ...`` per run. A column is a place for each row, then the hashes there."""
-    cells = [f"xxhash64({text_sql(name)})" for name in names] + [*map(quoted, carry)]
-    fields = ", ".join(["n_rows long", *(f"c{place} binary" for place in range(len(cells)))])
+    fields = _run_fields(len(names) + len(carry))
     schema = _schema(fields)
 
-    def compressed(column: np.ndarray) -> bytes:
-        ids, values = _numbered(column)
-        sink = pa.BufferOutputStream()
-        with pa.CompressedOutputStream(sink, "zstd") as stream:
-            stream.write(ids.astype(np.int32)[:, None].view(np.uint8).T.tobytes())
-            stream.write(values.tobytes())
-        return sink.getvalue().to_pybytes()
-
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, rows_per_run):
             parts = [each.flatten().to_numpy().reshape(len(each), -1).T for each in run[0].chunks]
-            columns = ([compressed(np.concatenate(own))] for own in zip(*parts, strict=True))
+            columns = ([_compressed(np.concatenate(own))] for own in zip(*parts, strict=True))
             yield pa.record_batch([[run.num_rows], *columns], schema=schema)
 
-    hashed = rows.selectExpr(f"cast(array({', '.join(cells)}) AS array<long>) AS cells")
-    return hashed.mapInArrow(compress, fields)
+    # One loop over the cells: a hash spelled out per column makes code too long to be compiled.
+    texts = f"cast(array({', '.join(map(text_sql, names))}) AS array<string>)"
+    carried = f"cast(array({', '.join(map(quoted, carry))}) AS array<long>)"
+    cells = f"concat(transform({texts}, cell -> xxhash64(cell)), {carried}) AS cells"
+    return rows.selectExpr(cells).mapInArrow(compress, fields)
 
 
 def _decompressed_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -394,8 +449,9 @@ def _decompressed_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple
 
     def column(piece: bytes, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
         with pa.CompressedInputStream(pa.BufferReader(piece), "zstd") as stream:
-            planes = np.frombuffer(stream.read(4 * n_rows), np.uint8).reshape(4, n_rows)
-            ids = np.stack(list(planes), axis=1).view(np.int32).ravel()
+            (width,) = stream.read(1)
+            planes = np.frombuffer(stream.read(width * n_rows), np.uint8).reshape(width, n_rows)
+            ids = np.stack(list(planes), axis=1).view(f"u{width}").ravel()
             return ids, np.frombuffer(stream.read(), np.int64)
 
     for batch in batches:
@@ -438,14 +494,25 @@ def _batches(parts: Iterable[Mapping[str, object]], schema: pa.Schema) -> Iterat
     """What some work yields, in batches large enough to be worth sending."""
     types = dict(zip(schema.names, schema.types, strict=True))
 
+    def arrays(part: Mapping[str, object]) -> dict[str, np.ndarray | pa.Array]:
+        return {name: own for name, own in part.items() if isinstance(own, np.ndarray | pa.Array)}
+
     def batch(part: Mapping[str, object]) -> pa.RecordBatch:
-        full = {name: own for name, own in part.items() if isinstance(own, np.ndarray | pa.Array)}
-        size = max(map(len, full.values()), default=1)
+        full = arrays(part)
+        size = max(map(len, full.values()))
         columns = [
             full[name] if name in full else pa.repeat(pa.scalar(part.get(name), kind), size)
             for name, kind in types.items()
         ]
         return pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    for table in runs(map(batch, parts), _ROWS_PER_BATCH):
+    def converted() -> Iterator[pa.RecordBatch]:
+        for are_single_rows, alike in groupby(parts, lambda part: not arrays(part)):
+            if are_single_rows:
+                for rows in batched(alike, _SINGLE_ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(rows), schema)
+            else:
+                yield from map(batch, alike)
+
+    for table in runs(converted(), _ROWS_PER_BATCH):
         yield from table.combine_chunks().to_batches()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rulesift.functions.aggregates import most_frequent
 from rulesift.functions.text import text_sql
+from rulesift.operators.blocks import CodedTable
 from rulesift.operators.cells import aggregate_each, name_at, unpivot
 from rulesift.operators.columns import chosen_columns, require_columns
 from rulesift.sources.tables import local_table
@@ -68,9 +69,17 @@ def sum_per_column(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sums.select(name_at(columns).alias("col_name"), *measures)
 
 
-def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """``col_name, n_distinct``: the exact number of values, with missing as one of them."""
+def distinct_counts(
+    df: DataFrame, columns: Sequence[str] | None = None, coded: CodedTable | None = None
+) -> DataFrame:
+    """``col_name, n_distinct``: the exact number of values, with missing as one of them.
+
+    A caller that has ``coded`` the rows already spares them another count.
+    """
     names = chosen_columns(df, columns)
+    if coded is not None:
+        counts = [(name, coded.codings.value[name].n_values) for name in names]
+        return local_table(df.sparkSession, counts, "col_name string, n_distinct long")
     values = unpivot(df, value=names).distinct()
     return sum_per_column(values.select("place", F.lit(1).alias("n_distinct")), names)
 

@@ -135,9 +135,10 @@ class _Design:
 
     def __init__(self, search: Search, n_values: Mapping[str, int]) -> None:
         self.search = search
+        self.varying = [name for name in search.columns if n_values[name] > 1]
         self.accepted: dict[Dependency, int] = {}
         self.reasons: dict[Dependency, str] = {}
-        self._sort(search.hard(depths=[1]))
+        self._sort(search.hard(columns=self.varying, depths=[1]))
         # Of columns that determine each other, the leftmost can stand for the rest from here on.
         self._aliases = {
             each.rhs
@@ -172,18 +173,18 @@ class _Design:
         Extensions of a nearly unique key get no table, but belong in the list of exceptions. They
         are many, so they are decided in bulk, on just the rows that repeat that key.
         """
-        names = [c for c in self.search.columns if c in columns and c not in self._aliases]
+        names = [c for c in self.varying if c in columns and c not in self._aliases]
         known = [*self.accepted, *self.reasons]
         self._sort(self.search.hard_in_bulk(known, columns=names, depths=[depth]))
 
     def lookups(self) -> list[Lookup]:
         sizes = {d.lhs: n for d, n in self.accepted.items() if not self._aliases & set(d.lhs)}
-        return propose_lookups(self.search.columns, self.search.total_weight, self.accepted, sizes)
+        return propose_lookups(self.varying, self.search.total_weight, self.accepted, sizes)
 
     def tables(self) -> dict[str, set[str]]:
         """The columns of each table that the accepted dependencies lead to."""
         lookups = self.lookups()
-        main = set(self.search.columns).difference(*(each.moved for each in lookups))
+        main = set(self.varying).difference(*(each.moved for each in lookups))
         return {MAIN: main} | {each.name: {*each.key, *each.moved} for each in lookups}
 
     def passed_over(self) -> list[tuple[str, tuple[str, ...], str, str]]:
@@ -212,10 +213,10 @@ def normalize_schema(
     table, and the reason.
     """
     spark = df.sparkSession
-    n_values = dict(distinct_counts(df, columns).collect())
-    varying = [name for name in columns if n_values[name] > 1]
-    with Search(df, varying, max_lhs) as search:
-        design = _Design(search, n_values)
+    with Search(df, columns, max_lhs) as search:
+        coded = search.coded() if search.works_on_codes else None
+        design = _Design(search, dict(distinct_counts(df, columns, coded).collect()))
+        varying = design.varying
         for depth in search.depths[1:]:
             # Pairs shape the design as a whole; longer keys matter only within its tables.
             scopes, searched = [set(varying)] if depth == 2 else design.tables().values(), []

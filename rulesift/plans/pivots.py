@@ -28,6 +28,9 @@ from rulesift.operators.blocks import (
 # From this many candidates on, one block per pivot refutes enough of them to repay another scan.
 _CANDIDATES_PER_TRIAL = 64
 
+# The blocks per pivot of each trial, and how many blocks a table must exceed to be given it.
+_TRIALS = ((1, 1), (8, 20))
+
 
 def holding_by_pivots(
     rows: DataFrame, n_rows: int, candidates: Sequence[Dependency], coded: CodedTable | None = None
@@ -40,10 +43,12 @@ def holding_by_pivots(
     if not n_rows or not holding:
         return holding
     table = coded or CodedTable.of(rows, columns_of(candidates), ROWS_PER_BLOCK)
-    if len(holding) >= _CANDIDATES_PER_TRIAL and n_rows > table.rows_per_block:
-        holding = _passing(table, holding, partial(_in_blocks, trial=True))
-    n_common = _passing(table, holding, _in_runs)
-    return {each: n_common[each] + n for each, n in _passing(table, n_common, _in_blocks).items()}
+    for n_tried, n_blocks in _TRIALS:
+        if len(holding) >= _CANDIDATES_PER_TRIAL and n_rows > n_blocks * table.rows_per_block:
+            holding = _passing(table, holding, partial(_in_blocks, trial=n_tried))
+    # What a screen misses is mostly broken in a small group, so the blocks go first.
+    n_rare = _passing(table, holding, _in_blocks)
+    return {each: n_rare[each] + n for each, n in _passing(table, n_rare, _in_runs).items()}
 
 
 def _passing(
@@ -102,14 +107,17 @@ def _in_runs(table: CodedTable, rights: Sides) -> DataFrame:
     )
 
 
-def _in_blocks(table: CodedTable, rights: Sides, trial: bool = False) -> DataFrame:
+def _in_blocks(table: CodedTable, rights: Sides, trial: int = 0) -> DataFrame:
     """``side, pos, holds, n`` for the ``n`` groups of each block."""
+    # Each task has its own copy, and stops looking at what one of its blocks has refuted.
+    hopeful = {side: set(names) for side, names in rights.items()}
 
     def decide(block: Block) -> Iterator[dict]:
         for number, (side, names) in enumerate(rights.items()):
-            if serves(block.codings, block.pivot, side):
+            if hopeful[side] and serves(block.codings, block.pivot, side):
                 groups = block.groups(side, drop_alone=True)
-                verdicts = [not _varies(block, groups, name) for name in names]
+                hopeful[side] = {name for name in hopeful[side] if not _varies(block, groups, name)}
+                verdicts = [name in hopeful[side] for name in names]
                 yield {"side": number, "verdicts": verdicts, "n": groups.count + groups.n_alone}
 
     fields = "side int, verdicts array<boolean>, n long"

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rulesift.dependency import Dependency
 from rulesift.functions.text import quoted
-from rulesift.operators.blocks import BULK_OBSERVATIONS, ROWS_PER_BLOCK
+from rulesift.operators.blocks import BULK_OBSERVATIONS, ROWS_PER_BLOCK, CodedTable, block_cells
 from rulesift.operators.columns import WEIGHT
 from rulesift.operators.contingency import expand_candidates, group_key
 from rulesift.operators.sampling import SEED
@@ -24,6 +24,8 @@ from rulesift.plans.lattice import Lattice
 from rulesift.plans.witnesses import refute
 from rulesift.shipping import ship_package
 
+BYTES_PER_HASH = 8
+
 _BYTES_PER_BLOCK = 128 << 20
 _FEWEST_BLOCKS = 4
 _BLOCKS_PER_CORE = 4
@@ -61,7 +63,7 @@ def screen_by_blocks(
     cells = rows.selectExpr(
         *(f"{cell.format(quoted(name))} AS c{place}" for place, name in enumerate(lattice.columns))
     )
-    n_blocks = math.ceil(max(_FEWEST_BLOCKS, n_rows / ROWS_PER_BLOCK, n_bytes / _BYTES_PER_BLOCK))
+    n_blocks = _count_blocks(n_rows, n_bytes)
 
     n_shares = min(n_cores, math.ceil(len(lattice) / _CANDIDATES_PER_TASK))
     n_random = max(n_blocks, n_shares)
@@ -86,6 +88,31 @@ def screen_by_blocks(
         _search(blocks, lattice, share_of[pivots, None], len(by), delta)
 
 
+class StoredScreen:
+    """The random blocks of :func:`screen_by_blocks`, drawn once for any number of lattices.
+
+    They come from the coded table, so no screen reads the rows again.
+    """
+
+    def __init__(self, table: CodedTable, n_rows: int) -> None:
+        n_cores = table.rows.sparkSession.sparkContext.defaultParallelism
+        n_blocks = _count_blocks(n_rows, BYTES_PER_HASH * n_rows * len(table.names))
+        self._names, self._n_drawn = table.names, min(n_blocks, n_cores, _MAX_TASKS)
+        self._blocks = table.random_blocks(n_blocks, self._n_drawn, SEED)
+
+    def __call__(self, lattice: Lattice) -> None:
+        needed = (f"c{self._names.index(name)}" for name in lattice.columns)
+        blocks = self._blocks.select("task", "n_rows", *needed)
+        n_shares = min(self._n_drawn, math.ceil(len(lattice) / _CANDIDATES_PER_TASK))
+        by_right = np.arange(len(lattice.columns))[None, :] % n_shares
+        dealt = blocks.repartitionById(self._n_drawn, "task")
+        _search(dealt, lattice, by_right, n_shares, 0, block_cells)
+
+
+def _count_blocks(n_rows: int, n_bytes: int) -> int:
+    return math.ceil(max(_FEWEST_BLOCKS, n_rows / ROWS_PER_BLOCK, n_bytes / _BYTES_PER_BLOCK))
+
+
 def _random_blocks(cells: DataFrame, n_blocks: int, n_searched: int) -> DataFrame:
     """Deal the rows into ``n_blocks`` and make a task of each of the first few."""
     dealt = cells.withColumn("task", (F.rand(SEED) * n_blocks).cast("int"))
@@ -105,7 +132,12 @@ def _clustered_blocks(
 
 
 def _search(
-    blocks: DataFrame, lattice: Lattice, share_of: np.ndarray, n_shares: int, delta: int
+    blocks: DataFrame,
+    lattice: Lattice,
+    share_of: np.ndarray,
+    n_shares: int,
+    delta: int,
+    unpack: Callable[[pa.Table], pa.Table] = lambda cells: cells,
 ) -> Counter[str]:
     """Close what the tasks refute, and return the number of values that they saw of each column.
 
@@ -118,7 +150,7 @@ def _search(
         shares.append((lefts, targets, own[np.ix_(lefts, targets)]))
 
     def search_block(block: pa.Table) -> pa.Table:
-        share, cells = block["task"][0].as_py() % n_shares, block.drop_columns("task")
+        share, cells = block["task"][0].as_py() % n_shares, unpack(block.drop_columns("task"))
         lefts, targets, asked = shares[share]
         refuted = refute(cells, members[lefts], targets, asked, delta) if asked.size else asked
         n_values = [len(column.unique()) for column in cells.columns]

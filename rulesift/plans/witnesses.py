@@ -31,11 +31,17 @@ class _Block:
         for column in lhs:
             if n_keys * self.n_codes[column] >= 1 << 63:
                 key, n_keys = np.unique(key, return_inverse=True)[1], len(rows)
-            key = key * self.n_codes[column] + self.codes[column][rows]
+            codes = self.codes[column][:n_rows]
+            key *= self.n_codes[column]
+            key += codes if len(rows) == n_rows else codes[rows]
             n_keys *= self.n_codes[column]
-        order = np.argsort(key)
-        tied = np.flatnonzero(np.diff(key[order]) == 0)
-        return rows[order[tied]], rows[order[tied + 1]]
+        # Sorting each key together with its row is several times faster than asking for the order.
+        n_bits = n_rows.bit_length()
+        if n_keys << n_bits >= 1 << 63:
+            key = np.unique(key, return_inverse=True)[1]
+        ordered = np.sort(key << n_bits | rows)
+        tied, row_bits = np.flatnonzero(np.diff(ordered >> n_bits) == 0), (1 << n_bits) - 1
+        return ordered[tied] & row_bits, ordered[tied + 1] & row_bits
 
     def agree(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         ours = self.codes[:, first]

@@ -74,6 +74,14 @@ def test_every_group_is_seen_once(uneven, bulk):
     assert pivots.holding_by_pivots(uneven, len(rows), candidates, coded) == expected
 
 
+def test_growing_trials_change_no_verdict(uneven, bulk):
+    rows, candidates = records(uneven), all_candidates(uneven.columns)
+    candidates += [Dependency(each.lhs, name) for each in candidates for name in each.lhs]
+    expected = {each: len(tables.groups(rows, each)) for each in candidates if holds(rows, each)}
+    coded = blocks.CodedTable.of(uneven, uneven.columns, rows_per_block=10)
+    assert pivots.holding_by_pivots(uneven, len(rows), candidates, coded) == expected
+
+
 def test_rows_that_clash_only_across_tasks_are_noticed(spark):
     df = spark.range(0, 90, 1, 3).selectExpr("id % 2 AS a", "id DIV 30 AS b")
     assert pivots.holding_by_pivots(df, 90, all_candidates(["a", "b"])) == {}
@@ -148,6 +156,34 @@ def test_a_large_table_is_normalized_from_one_coding(spark, bulk, monkeypatch, t
     assert len(codings) == 1
 
 
+def test_a_wide_table_is_read_once_to_design_its_normal_form(spark, bulk, monkeypatch, tmp_path):
+    cells = ["id % 4 AS a", "id % 5 AS b", "id % 3 AS c", "(a + b) % 3 AS of_two", "0 AS same"]
+    cells += ["(a + b + c) % 2 AS of_three", "id DIV 2 AS couple"]
+    df = spark.range(0, 420, 1, 2).selectExpr("id AS row_id", *cells)
+    n_read, n_read_for_design = spark.sparkContext.accumulator(0), []
+
+    def read(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    def write(counted, *rest, original=normalization.write_decomposition):
+        n_read_for_design.append(n_read.value)
+        return original(df, *rest)
+
+    def normalized(rows, folder):
+        described = normalization.normalize_schema(rows, df.columns[1:], str(folder))
+        return tuples(described), tuples(spark.read.parquet(str(folder / "passed_over")))
+
+    expected = normalized(df, tmp_path / "narrow")
+    monkeypatch.setattr(search, "WIDEST_COLLAPSE", 2)
+    monkeypatch.setattr(search, "is_columnar", lambda _: True)
+    monkeypatch.setattr(normalization, "write_decomposition", write)
+    assert normalized(df.mapInArrow(read, df.schema), tmp_path / "wide") == expected
+    # One pass reads the cells. The other counts the rows, which a stored table does by its footers.
+    assert n_read_for_design == [2 * 420]
+
+
 def test_greedy_steps_on_a_large_table_take_one_grouping_each(uneven, bulk, monkeypatch):
     passes = []
 
