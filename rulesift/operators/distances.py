@@ -15,14 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulesift.dependency import DELTA, Candidates
+from rulesift.dependency import DELTA, Candidates, numbered
 from rulesift.functions.edits import bounded_distance, widest_distance
 from rulesift.operators.contingency import (
+    PART,
+    bulk_tasks,
     by_group,
     distinct_rhs_values,
     group_key,
     group_majorities,
     pair_counts,
+    parts_by_group,
 )
 from rulesift.operators.sampling import sample_rows
 from rulesift.operators.skew import lookup_join, shuffle_width
@@ -59,6 +62,26 @@ def group_diameters(
     )
 
 
+def sized_diameters(df: DataFrame, candidates: Candidates, delta: int) -> DataFrame:
+    """The :func:`group_diameters` of ``df``, with each group's number of rows ``n_group``.
+
+    A group's extremes are among those of its parts. So where extremes decide, a large table is
+    judged part by part, and then by group in as many tasks as its size needs.
+    """
+    by_id, size = numbered(candidates), F.sum("n_rows").alias("n_group")
+    counts = pair_counts(df, by_id, in_parts=delta <= 1)
+    if PART not in counts.columns:
+        return group_diameters(counts, delta, size)
+    parts = by_group(counts).agg(F.count("*").alias("_n_values"), _extremes(), size)
+    totals = ["_n_values", "n_group"]
+    values = parts.select(
+        *group_key(parts), *totals, F.posexplode("_extremes").alias("_place", "rhs_value")
+    )
+    once_per_part = (F.sum(F.when(F.col("_place") == 0, F.col(n))).alias(n) for n in totals)
+    groups = parts_by_group(values, bulk_tasks(df, len(by_id))).agg(_extremes(), *once_per_part)
+    return _bound_by_extremes(groups, delta).drop("_extremes", "_n_values")
+
+
 def _varying_stretch() -> Column:
     """The most characters between a group's common prefix and suffix; no distance is greater."""
     shortest = "array_min(transform(_extremes, each -> length(each)))"
@@ -71,8 +94,8 @@ def _varying_stretch() -> Column:
     return F.expr(f"length(_extremes[0]) - {shared}")
 
 
-def _judge_by_extremes(values: DataFrame, delta: int, *extra: Column) -> DataFrame:
-    """Per group a lower bound ``max_dist`` that is exact where it is 0, 1 or above ``delta``."""
+def _extremes() -> Column:
+    """The aggregate ``_extremes`` of the right values."""
     value = F.col("rhs_value")
     extremes = F.array(
         F.max_by(value, F.length(value)),
@@ -82,9 +105,16 @@ def _judge_by_extremes(values: DataFrame, delta: int, *extra: Column) -> DataFra
         F.reverse(F.min(F.reverse(value))),
         F.reverse(F.max(F.reverse(value))),
     )
-    groups = by_group(values).agg(
-        F.count("*").alias("_n_values"), F.array_distinct(extremes).alias("_extremes"), *extra
-    )
+    return F.array_distinct(extremes).alias("_extremes")
+
+
+def _judge_by_extremes(values: DataFrame, delta: int, *extra: Column) -> DataFrame:
+    """Per group a lower bound ``max_dist`` that is exact where it is 0, 1 or above ``delta``."""
+    groups = by_group(values).agg(F.count("*").alias("_n_values"), _extremes(), *extra)
+    return _bound_by_extremes(groups, delta)
+
+
+def _bound_by_extremes(groups: DataFrame, delta: int) -> DataFrame:
     found = F.col("_extremes")
     shorter = F.filter(found, lambda each: F.length(each) < F.length(found[0]))
     outgrows_triangle = (F.col("_n_values") > 3) & (F.size(shorter) > 1)

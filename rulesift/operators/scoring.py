@@ -21,6 +21,7 @@ from rulesift.operators.contingency import (
     expand_candidates,
     group_key,
     group_majorities,
+    group_summaries,
     left_values,
     pair_counts,
     summarize_groups,
@@ -56,7 +57,7 @@ def soft_scores(
     their group's majority. ``sample`` scores that fraction of the rows.
     """
     rows = df if sample is None else sample_rows(df, sample)
-    return score_groups(summarize_groups(pair_counts(rows, candidates, weight)))
+    return score_groups(group_summaries(rows, candidates, weight))
 
 
 def scores_on_samples(

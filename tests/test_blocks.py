@@ -1,7 +1,9 @@
 """Work on coded blocks and runs, checked against plain Python."""
 
 import math
+import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 import rulesift
 from rulesift import Dependency
 from rulesift.dependency import all_candidates
-from rulesift.operators import blocks, contingency, pairwise, rules, scoring, shapes
+from rulesift.operators import blocks, contingency, distances, pairwise, rules, scoring, shapes
 from rulesift.plans import delivery, greedy, normalization, pivots, screens, search, verification
 from rulesift.plans.discovery import trial_run
 from rulesift.plans.peaks import high_peaks
@@ -286,6 +288,22 @@ def test_rules_are_validated_on_a_large_table_within_runs(spark, uneven, stored,
     assert tuples(rules.validate_rules(stored, declared)) == expected
 
 
+def test_no_task_validates_a_fixed_share_of_the_groups(spark, stored, monkeypatch, capsys):
+    monkeypatch.setattr(contingency, "OBSERVATIONS_PER_TASK", 1)
+    claims = [(0, "hard", ["phone"], "name"), (1, "delta", ["phone"], "name")]
+    fields = "rule_id long, kind string, lhs array<string>, rhs string"
+    rules.validate_rules(stored, local_table(spark, claims, fields)).explain()
+    widths = re.findall(r"Exchange hashpartitioning\(.*x1#.*, (\d+)\)", capsys.readouterr().out)
+    assert widths == [str(stored.count())] * 4
+
+
+@pytest.mark.parametrize("delta", [0, 1])
+def test_groups_are_put_together_from_their_parts(uneven, stored, delta):
+    candidates = all_candidates(uneven.columns, max_lhs=2)
+    for measure in (contingency.group_summaries, partial(distances.sized_diameters, delta=delta)):
+        assert tuples(measure(stored, candidates)) == tuples(measure(uneven, candidates))
+
+
 def test_distances_in_a_large_table_start_from_runs(uneven, stored, monkeypatch):
     monkeypatch.setattr(contingency, "expand_candidates", refuse)
     rows, candidates = records(uneven), all_candidates(uneven.columns, max_lhs=1)
