@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +30,10 @@ from rulesift.sources.tables import is_columnar
 
 OBSERVATIONS_PER_TASK = 2_500_000
 
+# A task holds its pairs until it has sorted them for the shuffle. Runs combine most observations,
+# so a scan counts up to this many per task; beyond them it hands its runs to more tasks.
+OBSERVATIONS_PER_SCAN_TASK = 8 * OBSERVATIONS_PER_TASK
+
 # As a further left value, this keeps the parts of one group apart.
 PART = "x0"
 
@@ -128,6 +132,46 @@ def count_pairs(observations: DataFrame, weight: str | None = None) -> DataFrame
     return pairs.agg(_total(weight).alias("n_rows"))
 
 
+def _map_runs(
+    cells: DataFrame,
+    work: Callable[[pa.Table], Iterator[pa.RecordBatch]],
+    fields: str,
+    n_tasks: int,
+) -> DataFrame:
+    """What ``work`` yields for each run of dictionary-coded ``cells``, in ``n_tasks`` or more.
+
+    Files are split by their compressed size. If that gives too few tasks, the runs are dealt out,
+    each as one compressed value.
+    """
+    size = ROWS_PER_BLOCK
+
+    def coded_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for run in runs(batches, size):
+            coded = [column.combine_chunks().dictionary_encode() for column in run.columns]
+            yield pa.table(coded, run.column_names)
+
+    def work_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in coded_runs(batches):
+            yield from work(run)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in coded_runs(batches):
+            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+            with pa.ipc.new_stream(sink, run.schema, options=options) as stream:
+                stream.write_table(run)
+            yield pa.record_batch({"run": [sink.getvalue().to_pybytes()]})
+
+    def work_on_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch["run"]:
+                yield from work(pa.ipc.open_stream(packed.as_py()).read_all())
+
+    if cells.rdd.getNumPartitions() >= n_tasks:
+        return cells.mapInArrow(work_in_place, fields)
+    dealt = cells.mapInArrow(pack, "run binary").repartition(n_tasks)
+    return dealt.mapInArrow(work_on_packed, fields)
+
+
 def _counted_in_runs(
     df: DataFrame,
     by_id: Mapping[int, Dependency],
@@ -136,29 +180,29 @@ def _counted_in_runs(
     in_parts: bool = False,
 ) -> DataFrame:
     """The :func:`pair_counts` of each run of rows, dealt to ``n_tasks`` by pair or by part."""
-    names, key, size = columns_of(by_id), [*group_names(by_id), "rhs_value"], ROWS_PER_BLOCK
+    names, key = columns_of(by_id), [*group_names(by_id), "rhs_value"]
     require_columns(df.columns, names)
     ship_package(df.sparkSession)
     alias = {name: f"c{place}" for place, name in enumerate(names)}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches, size):
-            coded = [column.combine_chunks().dictionary_encode() for column in run.columns]
-            coded, text = pa.table(coded, run.column_names), run.schema.types[0]
-            for number, each in by_id.items():
-                used = sorted({alias[name] for name in each.columns})
-                pairs = coded.group_by(used, use_threads=False).aggregate([([], "count_all")])
-                *lefts, right = (pairs[alias[name]].cast(text) for name in each.columns)
-                ids = pa.repeat(pa.scalar(number, pa.int64()), len(pairs))
-                blanks = [pa.repeat(pa.scalar("", text), len(pairs))] * (len(key) - 2 - len(lefts))
-                found = pa.table([ids, *lefts, *blanks, right], key)
-                found = found.append_column("n_rows", pairs["count_all"])
-                for name in key[1 : 1 + len(lefts)] if filled_lhs else ():
-                    found = found.filter(pc.not_equal(found[name], ""))
-                yield from found.to_batches()
+    def count(coded: pa.Table) -> Iterator[pa.RecordBatch]:
+        text = coded.schema.types[0].value_type
+        for number, each in by_id.items():
+            used = sorted({alias[name] for name in each.columns})
+            pairs = coded.group_by(used, use_threads=False).aggregate([([], "count_all")])
+            *lefts, right = (pairs[alias[name]].cast(text) for name in each.columns)
+            ids = pa.repeat(pa.scalar(number, pa.int64()), len(pairs))
+            blanks = [pa.repeat(pa.scalar("", text), len(pairs))] * (len(key) - 2 - len(lefts))
+            found = pa.table([ids, *lefts, *blanks, right], key)
+            found = found.append_column("n_rows", pairs["count_all"])
+            for name in key[1 : 1 + len(lefts)] if filled_lhs else ():
+                found = found.filter(pc.not_equal(found[name], ""))
+            yield from found.to_batches()
 
     cells = df.selectExpr(*(f"{text_sql(name)} AS {alias[name]}" for name in names))
-    counts = cells.mapInArrow(count, f"{group_fields(by_id)}, rhs_value string, n_rows long")
+    fields = f"{group_fields(by_id)}, rhs_value string, n_rows long"
+    n_counting = math.ceil(n_tasks * OBSERVATIONS_PER_TASK / OBSERVATIONS_PER_SCAN_TASK)
+    counts = _map_runs(cells, count, fields, n_counting)
     if in_parts:
         counts = counts.withColumn(PART, F.pmod(F.xxhash64("rhs_value"), F.lit(n_tasks)))
     return counts.repartition(n_tasks, *(group_key(counts) if in_parts else key))

@@ -317,3 +317,19 @@ def test_tasks_for_distinct_values_grow_with_the_table(uneven, stored):
     n_tasks = values.select(F.spark_partition_id()).distinct().count()
     assert n_tasks * contingency.OBSERVATIONS_PER_TASK >= stored.count() * len(candidates)
     assert tuples(values) == tuples(contingency.distinct_rhs_values(uneven, candidates))
+
+
+def test_the_runs_of_a_long_file_are_counted_by_several_tasks(uneven, stored, monkeypatch):
+    counted = []
+
+    def repartition(pairs, *by, original=type(stored).repartition):
+        if "rhs_value" in by:
+            counted.extend(n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return original(pairs, *by)
+
+    monkeypatch.setattr(contingency, "OBSERVATIONS_PER_SCAN_TASK", 900, raising=False)
+    monkeypatch.setattr(type(stored), "repartition", repartition)
+    candidates = all_candidates(uneven.columns, max_lhs=1)
+    values = contingency.distinct_rhs_values(stored, candidates)
+    assert max(counted) < sum(counted) / 4
+    assert tuples(values) == tuples(contingency.distinct_rhs_values(uneven, candidates))
